@@ -17,8 +17,7 @@ def reason_code_pairs(spark: SparkSession, data_dir: str, *, min_patients: int =
     A ``lift`` above 1 means that more patients have both than chance would give.
     """
     encounters = Extracts(spark, data_dir).cleaned(ENCOUNTERS, "patient_id", "reason_code")
-    diagnoses = encounters.select("patient_id", "reason_code").dropna().distinct()
-    holdings = checkpoint(diagnoses.toDF("holder", "item"))
+    holdings = checkpoint(encounters.dropna().distinct().toDF("holder", "item"))
     patients = holdings.select("holder").distinct().count()
     pairs = frequent_pairs(holdings, min_patients).toDF(
         "code_a", "code_b", "patients_a", "patients_b", "patients_both"

@@ -30,7 +30,7 @@ def earns_points() -> Column:
 
 def distinct_with_conditions(extracts: Extracts, rules: RuleSet, *columns: str) -> DataFrame:
     """The cleaned, distinct encounters with ``patient_id``, the named columns and conditions."""
-    encounters = extracts.cleaned(ENCOUNTERS, "patient_id", *columns, *REASON)
+    encounters = extracts.digested(ENCOUNTERS, "patient_id", *columns, *REASON)
     return count_once(with_conditions(encounters, rules))
 
 
@@ -85,7 +85,7 @@ def trailing_risk(encounters: DataFrame, rules: RuleSet, window_days: int) -> Da
 
 def cleaned_risk_scores(extracts: Extracts, rules: RuleSet) -> DataFrame:
     """``risk_scores`` of the cleaned extract. Only encounters that earn points are deduplicated."""
-    encounters = with_conditions(extracts.cleaned(ENCOUNTERS, "patient_id", *REASON), rules)
+    encounters = with_conditions(extracts.digested(ENCOUNTERS, "patient_id", *REASON), rules)
     return risk_scores(count_once(encounters, only=earns_points()), rules)
 
 

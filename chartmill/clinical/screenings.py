@@ -12,7 +12,7 @@ from chartmill.clinical.measures import is_in_denominator
 from chartmill.functions.logic import any_of, flag, holds
 from chartmill.functions.temporal import age_in_years, years_before
 from chartmill.models.entities import LIFE, OBSERVATIONS, OBSERVED, PATIENTS
-from chartmill.operators.joins import lookup
+from chartmill.operators.joins import salted_lookup
 from chartmill.operators.tables import literal_table
 from chartmill.rules import DETAIL, EXTRACT_DATE, MART, RuleSet, Screening
 from chartmill.sources.extracts import Extracts
@@ -113,7 +113,7 @@ def gaps_over_time(
     )
     old_enough = age_in_years(F.col("birth_date"), as_of) >= rules.denominator_age
     counts = (
-        lookup(patients, coverage, ["patient_id"])
+        salted_lookup(patients, coverage, ["patient_id"])
         .withColumn("as_of", each_date)
         .where(old_enough & ~holds(F.col("death_date") <= as_of))
         .groupBy("as_of")
@@ -164,7 +164,7 @@ def screening_rates(
 
     rates = {f"{screening.name}_rate": rate(screening) for screening in rules.screenings}
     return (
-        lookup(patients.where(is_in_denominator(as_of, rules)), evidence, ["patient_id"])
+        salted_lookup(patients.where(is_in_denominator(as_of, rules)), evidence, ["patient_id"])
         .cube(*groups)
         .agg(
             F.grouping_id().cast("int").alias("grouping_level"),

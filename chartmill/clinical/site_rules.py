@@ -40,7 +40,7 @@ def site_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     extracts = Extracts(spark, data_dir)
     rules = _rules_for(extracts.raw("concept_rules"), ENCOUNTERS)
     weights = rules.groupBy("concept").agg(F.zeroifnull(F.max("weight")).alias("points"))
-    encounters = extracts.cleaned(ENCOUNTERS, "patient_id", *REASON).dropna(subset="patient_id")
+    encounters = extracts.digested(ENCOUNTERS, "patient_id", *REASON).dropna(subset="patient_id")
     weighted = rules.join(weights, "concept")
     matched = with_matches(encounters, weighted, *REASON, labels=["concept", "points"])
     return (
@@ -74,7 +74,6 @@ def site_care_gaps(spark: SparkSession, data_dir: str, *, as_of: date = EXTRACT_
     schedule = screenings.agg(F.collect_list(F.struct("concept", "years"))).scalar()
     due = (
         extracts.cleaned(PATIENTS, "patient_id")
-        .select("patient_id")
         .dropna()
         .distinct()
         .withColumn("schedule", schedule)

@@ -47,4 +47,5 @@ def in_days(micros: Column) -> Column:
 
 def whole_seconds(time: Column) -> Column:
     """A zone-free timestamp without its fraction of a second."""
-    return time - F.make_dt_interval(secs=F.date_part(F.lit("SECOND"), time) % 1)
+    midnight = time.cast("date").cast("timestamp_ntz")
+    return midnight + (time - midnight).cast("bigint").cast("interval second")

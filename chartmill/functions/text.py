@@ -10,12 +10,6 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.codegen import compiled_apart
 
-# The characters with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
 # Cell values that mean "missing" to the typed load and to the text load.
 TYPED_NULL_TOKENS = ("", "NA", "null")
 TEXT_NULL_TOKENS = ("", "NA", "null", "NULL")
@@ -34,6 +28,11 @@ def quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def sql_literal(text: str) -> str:
+    """The text as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def named(name: str) -> Column:
     """The top-level column with exactly this name."""
     return F.col(quoted(name))
@@ -41,21 +40,29 @@ def named(name: str) -> Column:
 
 def without_tokens(text: Column, null_tokens: Sequence[str] = TEXT_NULL_TOKENS) -> Column:
     """Null for an exact missing-value token; any other text unchanged."""
-    return F.when(~text.isin(*null_tokens), text)
+    tokens = F.expr(f"array({_literals(null_tokens)})")
+    return F.when(~F.array_contains(tokens, text), text)
 
 
-def stripped(text: Column, null_tokens: Sequence[str] = TYPED_NULL_TOKENS) -> Column:
-    """Null for an exact missing-value token or a blank; otherwise without outer white space."""
-    # Trimming by a character set is ten times dearer than seeing that both ends are printable
-    # ASCII, which is nearly always the case.
-    last_byte = F.substring(text.cast("binary"), -1, 1)
-    unpadded = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
-    trimmed = F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(""))
+def stripped(column: str, null_tokens: Sequence[str] = TYPED_NULL_TOKENS) -> Column:
+    """The named column without outer Unicode white space; null if blank or exactly a token."""
+    # The pattern is ten times dearer than seeing that both ends are printable ASCII, as they nearly
+    # always are. This is SQL because it is built for every column of wide tables, in one call each.
+    text = quoted(column)
     return compiled_apart(
-        F.when(text.isin(*null_tokens), None).when(unpadded, text).otherwise(trimmed)
+        F.expr(
+            rf"""CASE WHEN {text} IN ({_literals(null_tokens)}) THEN NULL
+                WHEN {text} >= '!' AND {text} <= '~'
+                    AND substring(binary({text}), -1) BETWEEN X'21' AND X'7E' THEN {text}
+                ELSE regexp_substr({text}, r'(?Us)\S(?:.*\S)?') END"""
+        )
     )
 
 
+def _literals(texts: Iterable[str]) -> str:
+    return ", ".join(map(sql_literal, texts))
+
+
 def normalize_name(name: str) -> str:
     """A safe table or column name: the label's ASCII words in lower case, joined by underscores."""
     words = "_".join(re.findall(_NAME_WORD, name.lower())) or EMPTY_NAME
@@ -69,9 +76,8 @@ def normalized_name(name: Column) -> Column:
     return F.substring(F.regexp_replace(filled, "^(?=[0-9])", DIGIT_PREFIX), 1, MAX_NAME_LENGTH)
 
 
-def digest(texts: Iterable[Column]) -> Column:
-    """A 32-byte SHA-256 stand-in for a row of stripped text, in which empty equals null."""
+def digest(columns: Iterable[str]) -> Column:
+    """A 32-byte SHA-256 stand-in for these columns of stripped text, in which empty equals null."""
     # The byte FF never occurs in UTF-8, so no value can pass for two.
-    separator = F.lit(b"\xff")
-    fields = [F.coalesce(text, F.lit("")).cast("binary") for text in texts]
-    return F.unhex(F.sha2(F.concat(*(part for f in fields for part in (f, separator))), 256))
+    fields = ", ".join(f"binary(coalesce({quoted(name)}, '')), X'FF'" for name in columns)
+    return F.expr(f"unhex(sha2(concat({fields}), 256))")

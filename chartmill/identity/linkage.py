@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from chartmill.identity.duplicates import full_name
 from chartmill.identity.papers import PAPER, PAPERS, paper_links, papers_held
 from chartmill.models.entities import PATIENTS
-from chartmill.operators.joins import lookup
+from chartmill.operators.graph import connected_components
+from chartmill.operators.joins import lookup, salted_lookup
 from chartmill.operators.similarity import MAX_EDITS, near_texts
 from chartmill.operators.tables import cells, union_all
 from chartmill.sources.extracts import Extracts, cleaned
@@ -31,7 +32,7 @@ FIELDS = ("first_name", "last_name", "born", "home")
 OUTCOMES = ("same", "close", "different")
 
 # Profiles with nearly the same name are compared if they agree on all columns of one of these.
-BLOCKS = (("born",), ("born", "zip"), ("born", "home"), ("home",))
+BLOCKS = (("born",), ("born", "zip"), ("born", "home"), ("home",), ("zip",))
 
 # What is assumed of one person's registrations, counted as this many observed pairs. It only
 # matters where papers connect very few.
@@ -135,22 +136,24 @@ class MatchWeights:
         random = dealt[0].join(dealt[1], "slot").where("a.patient_id != b.patient_id")
         return cls(outcome_rates(known, _ASSUMED_MATCHES), outcome_rates(random, _ASSUMED_STRANGERS))
 
-    def weigh(self, pairs: DataFrame, people: DataFrame, population: int) -> DataFrame:
+    def weigh(self, pairs: DataFrame, profiles: DataFrame, population: int) -> DataFrame:
         """The ``match_weight`` in bits of each pair of ids, from its best pair of profiles.
 
-        Agreeing on a value counts for no more than that value's rarity, so a filler birth date or
-        a common surname proves little.
+        How likely strangers are to have the same value depends on the value, so its own share of
+        the population is used: a filler birth date proves little and a rare surname a lot.
         """
-        bearers = (
-            cells(people.select("profile.*"), FIELDS)
-            .toDF("field", "value")
-            .groupBy("field", "value")
-            .agg(((F.count("*") - 1) / population).alias("share"))
+        key = ["field", "value"]
+        values = cells(profiles.select("profile.*"), FIELDS, ["patient_id"]).toDF("patient_id", *key)
+        others = F.count_distinct("patient_id") - 1
+        shares = values.groupBy(*key).agg((others / population).alias("share"))
+        by_chance = (
+            F.when(F.col("outcome") == "same", F.col("share"))
+            .when(F.col("outcome") == "close", F.greatest("share", _rate(self.strangers)))
+            .otherwise(_rate(self.strangers))
         )
-        share = F.when(F.col("outcome") != "different", F.col("share"))
-        weight = F.log2(_rate(self.matches) / F.greatest(_rate(self.strangers), share))
+        weight = F.log2(_rate(self.matches) / by_chance)
         return (
-            lookup(comparisons(pairs), bearers, ["field", "value"])
+            salted_lookup(comparisons(pairs), shares, key, keys=values)
             .groupBy("a", "b")
             .agg(F.round(F.sum(weight), 6).alias("weight"))
             .groupBy(*(F.col(f"{side}.patient_id").alias(f"patient_id_{side}") for side in "ab"))
@@ -189,7 +192,7 @@ def link_registrations(registrations: DataFrame, known_links: DataFrame) -> Data
     )
     weights = MatchWeights.learn(people, population, known_links)
     log.info("Learned %s", weights)
-    weighed = checkpoint(weights.weigh(candidate_pairs(profiles), people, population))
+    weighed = checkpoint(weights.weigh(candidate_pairs(profiles), profiles, population))
     against = F.pow(2, -(F.col("match_weight") + prior_weight(weighed, population)))
     return weighed.withColumn("match_probability", 1 / (1 + against))
 
@@ -200,18 +203,22 @@ def probabilistic_patient_linkage(
     """Link registrations of one person that share no papers, from names, births and addresses.
 
     Later versions in ``patient_updates`` count too, so someone who moved or married is still found.
+    The links connect a person's ids without listing every pair of them; ``master_id`` is the
+    smallest id that links and papers together reach.
     """
     extracts = Extracts(spark, data_dir)
     columns = ["patient_id", "first_name", "last_name", "birth_date", "address", "zip"]
     registrations = union_all(
         cleaned(extracts.raw(table), PATIENTS, columns) for table in ("patients", "patient_updates")
     )
-    papers = checkpoint(papers_held(extracts.cleaned(PATIENTS, "patient_id", *PAPERS)))
-    links = link_registrations(registrations, paper_links(papers)).where(
-        F.col("match_probability") >= min_probability
-    )
+    papers = papers_held(extracts.cleaned(PATIENTS, "patient_id", *PAPERS))
+    known = checkpoint(paper_links(papers))
+    likely = F.col("match_probability") >= min_probability
+    links = link_registrations(registrations, known).where(likely)
     pair = ["patient_id_a", "patient_id_b"]
-    with_papers = links.join(papers.toDF(pair[0], *PAPER), pair[0]).join(
-        papers.toDF(pair[1], *PAPER), [pair[1], *PAPER], "semi"
+    with_papers = links.join(papers.toDF(pair[1], *PAPER), pair[1]).join(
+        papers.toDF(pair[0], *PAPER), [pair[0], *PAPER], "semi"
     )
-    return links.join(with_papers.select(*pair), pair, "anti")
+    masters = connected_components(known.union(links.select(*pair))).toDF(pair[1], "master_id")
+    without_papers = links.join(with_papers.select(*pair), pair, "anti")
+    return lookup(without_papers, masters, [pair[1]])

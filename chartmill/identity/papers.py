@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from chartmill.models.entities import PATIENTS
 from chartmill.operators.graph import connected_components
-from chartmill.operators.joins import lookup
+from chartmill.operators.joins import salted_lookup
 from chartmill.operators.tables import cells
 from chartmill.sources.extracts import Extracts
+from chartmill.sources.scratch import checkpoint
 
 PAPERS = ("ssn", "drivers_license", "passport")
 
@@ -20,9 +21,9 @@ PAPER = ["paper_kind", "paper_number"]
 
 
 def papers_held(patients: DataFrame) -> DataFrame:
-    """One row per ``patient_id`` and paper on any of its registrations."""
+    """One row per ``patient_id`` and paper on any of its registrations, ready for rereading."""
     papers = cells(patients, PAPERS, ids=["patient_id"]).toDF("patient_id", *PAPER)
-    return papers.dropna().where(~F.col("paper_number").isin(*FILLERS)).distinct()
+    return checkpoint(papers.dropna().where(~F.col("paper_number").isin(*FILLERS)).distinct())
 
 
 def paper_links(papers: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def paper_links(papers: DataFrame) -> DataFrame:
         .agg(F.min("patient_id").alias("first_holder"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    links = lookup(papers, shared, PAPER, "inner").select("first_holder", "patient_id")
+    links = salted_lookup(papers, shared, PAPER, "inner").select("first_holder", "patient_id")
     return links.where(F.col("first_holder") != F.col("patient_id"))
 
 
@@ -51,6 +52,6 @@ def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(members, "patient_id", "left")
         .withColumn("master_id", F.coalesce("master_id", "patient_id"))
     )
-    return lookup(mastered, others, ["master_id"]).select(
+    return salted_lookup(mastered, others, ["master_id"], keys=members).select(
         "patient_id", "master_id", (F.zeroifnull("others") + 1).alias("cluster_size")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.temporal import age_in_years
 from chartmill.models.entities import PATIENTS
-from chartmill.operators.joins import lookup
+from chartmill.operators.joins import salted_lookup
 from chartmill.operators.tables import literal_table
 from chartmill.sources.extracts import Extracts
 from chartmill.sources.warehouse import Warehouse
@@ -21,7 +21,10 @@ _OLDEST_AGE = 120
 
 
 def with_demographics(rows: DataFrame, extracts: Extracts) -> DataFrame:
-    """Add each patient's earliest ``birth_date`` and ``is_female``; null for unknown patients."""
+    """Add each patient's earliest ``birth_date`` and ``is_female``; null for unknown patients.
+
+    ``rows`` is read twice, so it should be saved.
+    """
     people = (
         extracts.cleaned(PATIENTS, "patient_id", "birth_date", "gender")
         .groupBy("patient_id")
@@ -30,7 +33,7 @@ def with_demographics(rows: DataFrame, extracts: Extracts) -> DataFrame:
             F.bool_or(F.lower("gender").isin("f", "female")).alias("is_female"),
         )
     )
-    return lookup(rows, people, ["patient_id"])
+    return salted_lookup(rows, people, ["patient_id"])
 
 
 def demographic_features(time: str) -> dict[str, Column]:

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.learning import features
-from chartmill.models.entities import ENCOUNTERS, REASON
 from chartmill.rules import DETAIL, RuleSet
 from chartmill.sources.extracts import Extracts
 from chartmill.sources.scratch import checkpoint
@@ -70,14 +69,13 @@ def expected_los_model(
 
 def _examples(extracts: Extracts, rules: RuleSet) -> DataFrame:
     """Every admission with its length and the ``features`` that were known when it began."""
-    columns = dict.fromkeys(["encounter_id", "patient_id", *CATEGORIES, *REASON])
-    encounters = extracts.distinct(ENCOUNTERS, *columns, *admissions.ADMISSION_COLUMNS)
+    columns = ["encounter_id", *CATEGORIES, "reason_description"]
     numeric = {
         **features.demographic_features("admitted_at"),
         "chronic_stay": rules.chronic.is_reason(),
         "acute_stay": rules.acute.is_reason(),
     }
-    stays = features.with_demographics(admissions.admissions_of(encounters), extracts)
+    stays = features.with_demographics(admissions.distinct_admissions(extracts, *columns), extracts)
     hasher = FeatureHasher(
         numFeatures=_HASH_SLOTS, inputCols=[*numeric, *CATEGORIES], outputCol="features"
     )

@@ -49,8 +49,9 @@ def discharges_with_history(extracts: Extracts, rules: RuleSet) -> DataFrame:
         name: F.when(F.col("observation_code") == code, F.struct("dated", "measured"))
         for name, code in VITALS.items()
     }
-    discharges = as_of(
-        admissions.with_readmission(admissions.admissions_of(encounters)),
+    stays = checkpoint(features.with_demographics(admissions.admissions_of(encounters), extracts))
+    return as_of(
+        admissions.with_readmission(stays),
         records,
         by=["patient_id"],
         row_time="discharged_at",
@@ -58,7 +59,6 @@ def discharges_with_history(extracts: Extracts, rules: RuleSet) -> DataFrame:
         **{name: total(holds.cast("int"), Reach.THROUGH) for name, holds in counted.items()},
         **{f"last_{name}": greatest(value, Reach.THROUGH) for name, value in latest.items()},
     )
-    return features.with_demographics(discharges, extracts)
 
 
 def _features() -> dict[str, Column]:

@@ -55,7 +55,7 @@ def patient_segments(
     extracts = Extracts(spark, data_dir)
     births = (
         extracts.cleaned(PATIENTS, "patient_id", "birth_date")
-        .dropna(subset=["patient_id", "birth_date"])
+        .dropna()
         .groupBy("patient_id")
         .agg(F.min("birth_date").alias("birth_date"))
     )

@@ -10,6 +10,7 @@ from chartmill.operators import statistics
 from chartmill.operators.ranking import top_rows
 from chartmill.operators.tables import union_all
 from chartmill.sources.extracts import Extracts
+from chartmill.sources.scratch import checkpoint
 
 READING_COLUMNS = ("patient_id", "observation_timestamp", "observation_code", "units", "measured")
 
@@ -23,7 +24,7 @@ def latest_two(readings: DataFrame) -> DataFrame:
     Where several readings share a time, the greatest value stands for it.
     """
     key = ["patient_id", *_SERIES]
-    times = readings.groupBy(*key, "observed_at").agg(F.max("measured").alias("measured"))
+    times = checkpoint(readings.groupBy(*key, "observed_at").agg(F.max("measured").alias("measured")))
     latest = times.groupBy(*key).agg(
         F.count("*").alias("reading_times"),
         F.max("observed_at").alias("latest_at"),

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.logic import any_of, flag
 from chartmill.models.entities import ENCOUNTERS, OBSERVATIONS
-from chartmill.operators.joins import lookup
+from chartmill.operators.joins import salted_lookup
 from chartmill.operators.ordered import Reach, as_of, greatest
 from chartmill.rules import MART, RuleSet
-from chartmill.sources.extracts import Extracts
+from chartmill.sources.extracts import Extracts, cleaned
 
 # The observation codes of upper blood pressure and long-term blood sugar.
 VITALS = MappingProxyType({"pressure": "7101-1", "sugar": "72011-3"})
@@ -22,9 +22,10 @@ VITALS = MappingProxyType({"pressure": "7101-1", "sugar": "72011-3"})
 def coded_readings(extracts: Extracts, codes: Mapping[str, str]) -> DataFrame:
     """The cleaned, timed numeric readings that have one of the codes."""
     columns = ["patient_id", "observation_code", "observation_timestamp", "measured"]
+    # Unlike the test on the stripped code, Parquet can apply this one while it reads.
     might_match = any_of(F.col("code").contains(code) for code in codes.values())
-    observations = extracts.cleaned(OBSERVATIONS, *columns, scan_filter=might_match)
-    return observations.where(F.col("observation_code").isin(*codes.values())).dropna(subset=columns)
+    observations = cleaned(extracts.raw("observations").where(might_match), OBSERVATIONS, columns)
+    return observations.where(F.col("observation_code").isin(*codes.values())).dropna()
 
 
 def with_last_readings(
@@ -80,7 +81,7 @@ def encounter_observation_summary(
         )
     )
     screening_codes = [code for s in rules.screenings for code in s.concept.codes]
-    return lookup(encounters, summaries, ["encounter_id"]).select(
+    return salted_lookup(encounters, summaries, ["encounter_id"]).select(
         *encounters.columns,
         F.zeroifnull("observations").alias("observation_count"),
         F.coalesce("codes", F.array()).alias("codes"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,18 +23,16 @@ ROW_DIGEST = "row_digest"
 
 def null_tokens(rows: DataFrame, tokens: Sequence[str] = TEXT_NULL_TOKENS) -> DataFrame:
     """Turn exact missing-value tokens into nulls in every text column."""
-    return _map_text(rows, lambda text: without_tokens(text, tokens))
+    return rows.withColumns({n: without_tokens(named(n), tokens) for n in _text_columns(rows)})
 
 
 def strip_text(rows: DataFrame, tokens: Sequence[str] = TYPED_NULL_TOKENS) -> DataFrame:
     """In every text column, null the exact tokens, then strip white space and null the blanks."""
-    return _map_text(rows, lambda text: stripped(text, tokens))
+    return rows.withColumns({name: stripped(name, tokens) for name in _text_columns(rows)})
 
 
-def _map_text(rows: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
-    return rows.select(
-        *(change(named(n)).alias(n) if kind == "string" else named(n) for n, kind in rows.dtypes)
-    )
+def _text_columns(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
 
 
 def count_once(rows: DataFrame, only: Column | None = None) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.operators.joins import lookup
-from chartmill.operators.tables import union_all
+from chartmill.operators.joins import joined_by_size, lookup, salted_lookup
 from chartmill.sources.scratch import checkpoint_and_measure, spill
 
+_BYTES_PER_SCORE = 32
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map every linked ``node`` to the smallest node of its component, its ``root``.
@@ -33,7 +34,7 @@ def _downward(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link on from its root to that root's smallest neighbour."""
     onward = links.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
-    return lookup(links, onward, ["root"]).select(
+    return salted_lookup(links, onward, ["root"]).select(
         "node", F.coalesce("smallest", "root").alias("root")
     )
 
@@ -62,26 +63,32 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     ``edges`` has one row per ``source`` and ``target``, with a positive ``weight``. A node passes
     its score on in proportion to the weights, or evenly to all nodes if it has no edges.
     """
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = spill(
-        lookup(edges, outflow, ["source"]).select(
-            F.col("source").alias("node"),
-            "target",
-            (F.col("weight") / F.col("outflow")).alias("share"),
-        )
-    )
-    nothing = spill(nodes.select("node", F.lit(0.0).alias("received")))
-    node_count = max(nothing.count(), 1)
-    scores = nothing.select("node", F.lit(1 / node_count).alias("score"))
+    numbered = spill(nodes.select("node", F.monotonically_increasing_id().alias("id")))
+    node_count = max(numbered.count(), 1)
+    shares = spill(_numbered_shares(edges, numbered))
+    passed_on = F.sum(F.col("score") * F.col("share")) * damping
+    scores = numbered.select("id", F.lit(1 / node_count).alias("score"))
     for _ in range(iterations):
-        passed = lookup(shares, scores, ["node"], "inner").select(
-            F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("received")
+        sent = lookup(shares, joined_by_size(scores, node_count * _BYTES_PER_SCORE), ["id"])
+        received, along_edges = checkpoint_and_measure(
+            sent.groupBy(F.col("target_id").alias("id")).agg(passed_on.alias("received")),
+            F.sum("received"),
         )
-        received = union_all([passed, nothing]).groupBy("node").agg(
-            (F.sum("received") * damping).alias("received")
-        )
-        received, along_edges = checkpoint_and_measure(received, F.sum("received"))
         # Scores sum to 1, so whatever did not travel along an edge is shared evenly.
         even_share = (1 - along_edges) / node_count
-        scores = received.select("node", (F.col("received") + even_share).alias("score"))
-    return scores
+        scores = received.select("id", (F.col("received") + even_share).alias("score"))
+    return numbered.join(scores, "id").drop("id")
+
+
+def _numbered_shares(edges: DataFrame, numbered: DataFrame) -> DataFrame:
+    """The share of its score that each node ``id`` passes to each ``target_id``.
+
+    Every node also passes nothing to itself, which keeps those that nobody points to in the result.
+    """
+    outflows = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    sources = outflows.join(numbered.toDF("source", "id"), "source")
+    leaving = salted_lookup(edges, sources, ["source"])
+    shares = salted_lookup(leaving, numbered.toDF("target", "target_id"), ["target"], keys=edges)
+    return shares.select("id", "target_id", (F.col("weight") / F.col("outflow")).alias("share")).union(
+        numbered.select("id", "id", F.lit(0.0))
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,17 +13,25 @@ from chartmill.sources.scratch import checkpoint_and_measure
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 ROWS_PER_TILE = 256
 
+# A key is hot if it spans one of this many equal slices of the rows, a slice being no smaller than
+# the given number of rows.
+HOT_KEY_SLICES = 500
+HOT_KEY_MIN_ROWS = 1_000
 
-def broadcast_if_small(table: DataFrame, limit_bytes: int | None = None) -> DataFrame:
+
+def joined_by_size(table: DataFrame, size_bytes: float) -> DataFrame:
+    """Mark a table of known size for a broadcast join if it is within the limit, else a shuffle."""
+    return table.hint("broadcast" if size_bytes <= BROADCAST_LIMIT_BYTES else "merge")
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute the table, measure it, and mark it for broadcast only if it is within the limit.
 
     The planner takes an aggregate to be as large as its input, and would shuffle the other side of
     a join before it learns better. A table over the limit is joined by shuffle.
     """
-    limit = BROADCAST_LIMIT_BYTES if limit_bytes is None else limit_bytes
     size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
-    saved, measured = checkpoint_and_measure(table, size)
-    return F.broadcast(saved) if measured <= limit else saved.hint("merge")
+    return joined_by_size(*checkpoint_and_measure(table, size))
 
 
 def lookup(
@@ -56,6 +65,44 @@ def lookup(
     )
 
 
+def hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    """The hashes of the keys that hold an outsize share of the rows; at most ``HOT_KEY_SLICES``.
+
+    Such a key shows up at several evenly spaced quantiles of the hashes, which one scan finds
+    without shuffling any rows.
+    """
+    fractions = ", ".join(f"{n / HOT_KEY_SLICES}D" for n in range(HOT_KEY_SLICES + 1))
+    sketch = F.percentile_approx(F.hash(*on), F.expr(f"array({fractions})"), 2 * HOT_KEY_SLICES)
+    size, quantiles = rows.agg(F.count("*"), sketch).first()
+    rows_per_slice = size / HOT_KEY_SLICES
+    spans = Counter(quantiles)
+    return [key for key, seen in spans.items() if (seen - 1) * rows_per_slice >= HOT_KEY_MIN_ROWS]
+
+
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    keys: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup`` in a table that is too large to broadcast, with the hot keys spread beforehand.
+
+    The rows of a hot key are dealt over all tasks and its table rows are sent to each. Hot keys are
+    found by scanning ``rows`` or, where those are dear to compute, any ``keys`` with a like skew.
+    """
+    hot = hot_key_hashes(rows if keys is None else keys, on)
+    if not hot:
+        return lookup(rows, table, on, how)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.hash(*on).isin(hot), max(partitions, 64)).otherwise(1)
+    # The partition id separates copies of a row and, unlike a random number, is the same on a retry.
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, copied, [*on, "_salt"], how).drop("_salt")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join for keys that repeat on both sides, where the matches are the wanted result.
 

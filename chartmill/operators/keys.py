@@ -23,7 +23,9 @@ def broken_keys(rows: DataFrame, column: str) -> DataFrame:
 def orphan_keys(children: DataFrame, column: str, parents: DataFrame, key: str) -> DataFrame:
     """The ``key`` and ``row_count`` of each non-null child value that no parent has."""
     used = key_counts(children, column).where(F.isnotnull("key"))
-    return used.join(key_counts(parents, key), "key", "anti")
+    known = key_counts(parents, key).toDF("key", "parent_rows")
+    # Spark would move an anti join below the counting, and shuffle every child row by its key.
+    return used.join(known, "key", "left").where(F.isnull("parent_rows")).drop("parent_rows")
 
 
 def differing_columns(rows: DataFrame, key: str) -> DataFrame:

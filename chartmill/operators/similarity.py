@@ -15,7 +15,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.operators.joins import lookup
+from chartmill.operators.joins import broadcast_if_small, lookup
 from chartmill.sources.scratch import checkpoint
 
 MAX_EDITS = 2
@@ -31,12 +31,12 @@ def near_texts(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
     Returns the ``block`` columns, ``text_a``, ``text_b`` and ``distance``. An edit inserts, deletes
     or replaces one code point. Rows with a null text or block column match nothing.
     """
-    texts = rows.select(*block, F.col(text).alias("text")).dropna().distinct()
+    texts = checkpoint(rows.select(*block, F.col(text).alias("text")).dropna().distinct())
     segments = F.lit(None)
     for smallest_block, count in SEGMENTS_BY_BLOCK_SIZE.items():
         segments = F.when(F.count("*") >= smallest_block, count).otherwise(segments)
-    blocks = texts.groupBy(*block).agg(segments.alias("segments")).dropna()
-    texts = checkpoint(lookup(texts, blocks, block, "inner").hint("rebalance", "text"))
+    blocks = broadcast_if_small(texts.groupBy(*block).agg(segments.alias("segments")).dropna())
+    texts = lookup(texts, blocks, block, "inner")
 
     filed = _signatures(texts, block, probing=False).withColumnRenamed("text", "text_a")
     probes = _signatures(texts, block, probing=True).withColumnRenamed("text", "text_b")

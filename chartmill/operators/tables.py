@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from chartmill.errors import SchemaError
-from chartmill.functions.text import named
+from chartmill.functions.text import named, quoted
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -53,12 +53,15 @@ def fence(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Spark pushes a filter below a projection by copying the column's expression into it, once for
     every mention. Parsed text gains nothing from that, as Parquet cannot apply such a filter, and
     would be parsed several times per row. Filters on the other columns still pass.
+
+    Spark does not share work above a fence between two branches of a plan, so checkpoint rows that
+    are used twice.
     """
     if not columns:
         return rows
-    others = [named(name) for name in rows.columns if name not in columns]
-    fenced = F.inline(F.array(F.struct(*map(named, columns))))
-    return rows.select(*others, fenced).select(*map(named, rows.columns))
+    others = [quoted(name) for name in rows.columns if name not in columns]
+    fenced = f"inline(array(struct({', '.join(map(quoted, columns))})))"
+    return rows.selectExpr(*others, fenced).selectExpr(*map(quoted, rows.columns))
 
 
 def align_to(rows: DataFrame, schema: StructType) -> DataFrame:

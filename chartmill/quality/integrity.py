@@ -9,11 +9,11 @@ from chartmill.functions.logic import holds
 from chartmill.models.entities import ENCOUNTERS, OBSERVATIONS, PATIENTS, STAY, Model
 from chartmill.operators import keys
 from chartmill.operators.cleaning import count_once, strip_text
-from chartmill.operators.joins import broadcast_if_small, lookup
+from chartmill.operators.joins import broadcast_if_small, lookup, salted_lookup
 from chartmill.operators.ordered import Reach, as_of, greatest
 from chartmill.operators.tables import labelled, union_all
 from chartmill.sources.extracts import Extracts
-from chartmill.sources.scratch import checkpoint_and_measure
+from chartmill.sources.scratch import checkpoint_and_measure, spill
 
 _VISIT = ["encounter_id", "patient_id"]
 
@@ -45,7 +45,7 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the patients that encounters and observations name but that are not registered."""
     extracts = Extracts(spark, data_dir)
     patients = extracts.cleaned(PATIENTS, "patient_id")
-    children = {m.table: extracts.cleaned(m, "patient_id") for m in (ENCOUNTERS, OBSERVATIONS)}
+    children = {m.table: extracts.digested(m, "patient_id") for m in (ENCOUNTERS, OBSERVATIONS)}
     unknown = keys.orphan_keys(union_all(children.values()), "patient_id", patients, "patient_id")
     # Finding the ids first means that only the orphans have to be deduplicated.
     orphan_ids = broadcast_if_small(unknown.select(F.col("key").alias("patient_id")))
@@ -56,19 +56,24 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled(orphans).groupBy("table_name", "patient_id").agg(F.count("*").alias("row_count"))
 
 
-def link_statuses(observations: DataFrame, encounters: DataFrame) -> DataFrame:
+def link_statuses(
+    observations: DataFrame, encounters: DataFrame, visit_keys: DataFrame | None = None
+) -> DataFrame:
     """The ``count`` of observations by ``category``, ``patient_id`` and link ``status``.
 
     A combination may be on several rows. One join on encounter and patient settles nearly all
     observations; the few that it leaves open are counted and then looked at separately.
+    ``visit_keys`` may offer the observations' two key columns more cheaply, to find hot keys in.
     """
     start, stop, time = (F.col(name) for name in (*STAY, "observation_timestamp"))
     forward = start <= stop
-    visits = encounters.groupBy(*_VISIT).agg(
-        F.bool_or(forward.isNotNull()).alias("has_stay"),
-        F.min(F.when(forward, start)).alias("opens"),
-        F.max(F.when(forward, stop)).alias("closes"),
-        (F.max(F.when(forward, start)) <= F.min(F.when(forward, stop))).alias("is_unbroken"),
+    visits = spill(
+        encounters.groupBy(*_VISIT).agg(
+            F.bool_or(forward.isNotNull()).alias("has_stay"),
+            F.min(F.when(forward, start)).alias("opens"),
+            F.max(F.when(forward, stop)).alias("closes"),
+            (F.max(F.when(forward, start)) <= F.min(F.when(forward, stop))).alias("is_unbroken"),
+        )
     )
     status = (
         F.when(F.isnull("encounter_id"), "no_encounter")
@@ -80,7 +85,7 @@ def link_statuses(observations: DataFrame, encounters: DataFrame) -> DataFrame:
     )
     unmatched, between_stays = F.col("status") == "unmatched", F.col("status") == "between_stays"
     counted, any_between_stays = checkpoint_and_measure(
-        lookup(observations, visits, _VISIT)
+        salted_lookup(observations, visits, _VISIT, keys=visit_keys)
         .withColumn("status", status)
         .groupBy(
             "category",
@@ -94,18 +99,18 @@ def link_statuses(observations: DataFrame, encounters: DataFrame) -> DataFrame:
     )
     parts = [
         counted.where(~unmatched & ~between_stays),
-        _settle_unmatched(counted.where(unmatched), encounters),
+        _settle_unmatched(counted.where(unmatched), visits),
     ]
     if any_between_stays:
         parts.append(_settle_between_stays(counted.where(between_stays), encounters.where(forward)))
     return union_all(parts).select("category", "patient_id", "status", "count")
 
 
-def _settle_unmatched(observations: DataFrame, encounters: DataFrame) -> DataFrame:
+def _settle_unmatched(observations: DataFrame, visits: DataFrame) -> DataFrame:
     """No row has both their encounter and their patient. Does any have the encounter?"""
-    known = encounters.select("encounter_id", F.lit(True).alias("is_known")).distinct()
+    known = visits.select("encounter_id", F.lit(True).alias("is_known")).distinct()
     status = F.when(F.col("is_known"), "other_patient").otherwise("unknown_encounter")
-    return lookup(observations, known, ["encounter_id"]).withColumn("status", status)
+    return salted_lookup(observations, known, ["encounter_id"]).withColumn("status", status)
 
 
 def _settle_between_stays(observations: DataFrame, stays: DataFrame) -> DataFrame:
@@ -130,8 +135,9 @@ def observation_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     extracts = Extracts(spark, data_dir)
     observations = extracts.distinct(OBSERVATIONS, *_VISIT, "category", "observation_timestamp")
+    encounters = extracts.cleaned(ENCOUNTERS, *_VISIT, *STAY)
     return (
-        link_statuses(observations, extracts.cleaned(ENCOUNTERS, *_VISIT, *STAY))
+        link_statuses(observations, encounters, extracts.cleaned(OBSERVATIONS, *_VISIT))
         .groupBy("category", "status")
         .agg(
             F.sum("count").alias("observation_count"),

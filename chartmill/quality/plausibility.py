@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from chartmill.functions.logic import any_of
 from chartmill.models.entities import ENCOUNTERS, LIFE, OBSERVATIONS, PATIENTS
 from chartmill.operators.cleaning import count_once
-from chartmill.operators.joins import lookup
-from chartmill.operators.tables import labelled
+from chartmill.operators.joins import salted_lookup
+from chartmill.operators.tables import labelled, union_all
 from chartmill.rules import EXTRACT_DATE
 from chartmill.sources.extracts import Extracts
 
@@ -52,7 +52,7 @@ def timeline_violations(
     times = {ENCOUNTERS: "start_timestamp", OBSERVATIONS: "observation_timestamp"}
     events = labelled(
         {
-            model.table: extracts.cleaned(model, "patient_id", time).withColumnRenamed(time, "time")
+            model.table: extracts.digested(model, "patient_id", time).withColumnRenamed(time, "time")
             for model, time in times.items()
         }
     )
@@ -62,9 +62,10 @@ def timeline_violations(
         "after_death": day > F.col("death"),
         "future": day > F.lit(as_of),
     }
-    suspect = lookup(events, lives, ["patient_id"], "inner").where(any_of(rules.values()))
+    named = union_all(extracts.cleaned(model, "patient_id") for model in times)
+    dated = salted_lookup(events, lives, ["patient_id"], "inner", keys=named)
     return (
-        count_once(suspect)
+        count_once(dated.where(any_of(rules.values())))
         .withColumn("rule", F.explode(F.array(*(F.when(broken, r) for r, broken in rules.items()))))
         .dropna(subset="rule")
         .groupBy("patient_id", "table_name", "rule")

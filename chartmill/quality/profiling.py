@@ -31,7 +31,7 @@ def profile_cells(raw_cells: DataFrame) -> DataFrame:
         .otherwise("blank")
     )
     values = (
-        raw_cells.withColumn("text", stripped(raw))
+        raw_cells.withColumn("text", stripped("cell"))
         .groupBy(*_COLUMN, kind.alias("kind"), F.col("text").alias("cell"))
         .count()
     )
@@ -83,7 +83,7 @@ def date_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
     day = F.coalesce("iso", parsing.parse_leading_day_first(text), parsing.parse_month_first(text))
     return (
         _cells_read_as(Extracts(spark, data_dir).core_tables(), DAY, TIME)
-        .withColumn("text", stripped(F.col("cell"), TEXT_NULL_TOKENS))
+        .withColumn("text", stripped("cell", TEXT_NULL_TOKENS))
         .withColumn("iso", parsing.parse_time(text).cast("date"))
         .withColumn("day", day)
         .groupBy(*_COLUMN, first_that_fits.alias("shape"))

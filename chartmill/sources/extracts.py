@@ -10,10 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from chartmill.functions.text import digest, named, stripped
+from chartmill.functions.text import digest, named, stripped, without_tokens
 from chartmill.models.entities import Model
 from chartmill.operators.cleaning import ROW_DIGEST, count_once, null_tokens
 from chartmill.operators.tables import fence
@@ -66,37 +65,38 @@ class Extracts:
         """The named model columns, untrimmed and with repeated rows."""
         return as_delivered(self.raw(model.table), model, columns)
 
-    def cleaned(self, model: Model, *columns: str, scan_filter: Column | None = None) -> DataFrame:
-        """The named model columns from stripped text, plus a digest of each whole row.
+    def cleaned(self, model: Model, *columns: str) -> DataFrame:
+        """The named model columns from stripped text, for jobs on which copies have no effect."""
+        return cleaned(self.raw(model.table), model, columns)
 
-        Copies are still there. Pass the rows to ``count_once`` where copies would change the
-        answer; if nothing uses the digest, the other columns are not even read.
-        ``scan_filter`` is a condition on the raw columns that Parquet can apply while reading.
-        """
+    def digested(self, model: Model, *columns: str) -> DataFrame:
+        """Like ``cleaned``, plus a digest of each whole row. Narrow it, then ``count_once``."""
         raw = self.raw(model.table)
-        return cleaned(raw if scan_filter is None else raw.where(scan_filter), model, columns)
+        originals = {f"_raw_{n}": named(name).cast("string") for n, name in enumerate(raw.columns)}
+        # The digest comes last, so that it is computed only for rows that pass the job's filters.
+        return (
+            cleaned(raw.withColumns(originals), model, columns, keep=list(originals))
+            .withColumns({name: stripped(name) for name in originals})
+            .select(*columns, digest(originals).alias(ROW_DIGEST))
+        )
 
     def distinct(self, model: Model, *columns: str) -> DataFrame:
         """The named model columns from stripped text, counting wholly equal rows once."""
-        return count_once(self.cleaned(model, *columns))
+        return count_once(self.digested(model, *columns))
 
 
 def as_delivered(
     raw: DataFrame, model: Model, columns: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
     """Model columns of a raw table or stream, read as delivered, and the ``keep`` columns."""
-    return fence(model.select(null_tokens(raw), columns, keep=keep), model.parsed(columns))
+    text = raw.withColumns({name: without_tokens(named(name)) for name in model.sources(columns)})
+    return fence(model.select(text, columns, keep=keep), model.parsed(columns))
 
 
-def cleaned(raw: DataFrame, model: Model, columns: Sequence[str]) -> DataFrame:
-    """Model columns of a raw table, read from stripped text, and the digest of each whole row."""
-    originals = {name: f"_raw_{place}" for place, name in enumerate(raw.columns)}
+def cleaned(
+    raw: DataFrame, model: Model, columns: Sequence[str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """Model columns of a raw table, read from stripped text, and the ``keep`` columns."""
     sources = model.sources(columns)
-    text = raw.select(
-        *(stripped(named(name)).alias(name) for name in sources),
-        *(named(name).cast("string").alias(original) for name, original in originals.items()),
-    )
-    typed = model.select(fence(text, sources), columns, keep=originals.values())
-    # The digest comes last, so that it is computed only for rows that pass the caller's filters.
-    whole_row = digest(stripped(F.col(original)) for original in originals.values())
-    return fence(typed, model.parsed(columns)).select(*columns, whole_row.alias(ROW_DIGEST))
+    text = fence(raw.select(*(stripped(name).alias(name) for name in sources), *keep), sources)
+    return fence(model.select(text, columns, keep=keep), model.parsed(columns))

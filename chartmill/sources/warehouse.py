@@ -16,11 +16,10 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chartmill.errors import SchemaError
-from chartmill.functions.text import quoted
+from chartmill.functions.text import quoted, sql_literal
 from chartmill.session import concurrently
 from chartmill.sources.files import Journal, make_folder
 from chartmill.sources.scratch import new_folder
@@ -54,7 +53,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None) -> None:
         self.spark = spark
         self.database = database
-        where = f" LOCATION {_literal(location)}" if location else ""
+        where = f" LOCATION {sql_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}{where}")
         self.location = spark.catalog.getDatabase(quoted(database)).locationUri.rstrip("/")
         self._lock = Lock()
@@ -135,12 +134,12 @@ class Warehouse:
     def _point_at(self, draft: Draft) -> None:
         table, schema = self.qualified(draft.name), StructType.fromJson(draft.schema)
         if self._can_move(draft.name, schema):
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(draft.folder)}")
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_literal(draft.folder)}")
             return
         self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         self.spark.sql(
             f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet "
-            f"LOCATION {_literal(draft.folder)} TBLPROPERTIES ('chartmill.released' = 'true')"
+            f"LOCATION {sql_literal(draft.folder)} TBLPROPERTIES ('chartmill.released' = 'true')"
         )
 
     def _can_move(self, name: str, schema: StructType) -> bool:
@@ -157,7 +156,7 @@ class Warehouse:
             layout = f"PARTITIONED BY ({quoted(partition)})" if partition else ""
             self.spark.sql(
                 f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet "
-                f"{layout} LOCATION {_literal(folder)}"
+                f"{layout} LOCATION {sql_literal(folder)}"
             )
             make_folder(self.spark, folder)
             if partition:
@@ -168,7 +167,3 @@ class Warehouse:
 def store(rows: DataFrame, name: str, warehouse: Warehouse | None) -> DataFrame:
     """Replace a table in the warehouse, or in a scratch one if none is given, and read it back."""
     return (warehouse or Warehouse.scratch(rows.sparkSession)).replace(name, rows)
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

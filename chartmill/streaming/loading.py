@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartmill.functions.text import digest, named, without_tokens
+from chartmill.functions.text import digest, without_tokens
 from chartmill.ingest import downloads
 from chartmill.operators import changes
 from chartmill.operators.cleaning import ROW_DIGEST, null_tokens, strip_text
@@ -68,7 +68,7 @@ def stream_clean_observations(
     """Strip arriving observations and append those not seen before to the transformed table."""
     job = StreamJob(TRANSFORMED + "observations", spark, data_dir, warehouse, pace)
     cleaned = strip_text(job.source("observations"))
-    keyed = cleaned.withColumn(ROW_DIGEST, digest(map(named, cleaned.columns)))
+    keyed = cleaned.withColumn(ROW_DIGEST, digest(cleaned.columns))
     return job.append(first_arrivals(keyed, ROW_DIGEST).drop(ROW_DIGEST))
 
 

@@ -12,13 +12,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from chartmill.sources.extracts import Extracts
 from chartmill.sources.warehouse import Warehouse
 
-# State that no watermark trims outgrows the heap. RocksDB keeps it on disk, and with a change log
-# each batch uploads only what it changed. A session's own values for these settings are respected.
+# State that no watermark trims outgrows the heap. RocksDB keeps it on disk, with a change log each
+# batch uploads only what it changed, and not counting rows saves a read per write. A session's own
+# values for these settings are respected.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

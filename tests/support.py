@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from pathlib import Path
 from typing import Any
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from chartmill.definitions import SqlDefinitions
@@ -16,13 +20,50 @@ from chartmill.definitions import SqlDefinitions
 DEFINITIONS = SqlDefinitions()
 
 
+def _text(names: str) -> list[tuple[str, pa.DataType]]:
+    return [(name, pa.string()) for name in names.split()]
+
+
+_CHANGE = [("update_id", pa.int64()), ("changed_at", pa.timestamp("us"))]
+_ENCOUNTER = _text(
+    "id start stop patient organization provider payer encounterclass code description "
+    "base_encounter_cost total_claim_cost payer_coverage reasoncode reasondescription"
+)
+SCHEMAS = {
+    "patients": _text(
+        "id birthdate deathdate ssn drivers passport prefix first middle last marital race "
+        "ethnicity gender birthplace address city state zip healthcare_expenses "
+        "healthcare_coverage suffix mrn household income consent registered"
+    ),
+    "encounters": _ENCOUNTER,
+    "observations": _text("date patient encounter category code description value units"),
+    "encounter_updates": _CHANGE + _text("change_type") + _ENCOUNTER,
+    "patient_updates": _CHANGE
+    + _text("id birthdate deathdate first last marital race gender address city state zip")
+    + _text("contact_channel"),
+    "extract_files": [("file_id", pa.int64()), *_text("source_name content")],
+    "concept_rules": _text("concept applies_to match_kind term")
+    + [("weight", pa.int32()), ("lookback_years", pa.int32())],
+}
+
+
+def write_tables(folder: Path, **tables: list[dict]) -> str:
+    """Deliver one more Parquet file of each named table. Columns that a row leaves out are null."""
+    for name, rows in tables.items():
+        files = folder / f"{name}.parquet"
+        files.mkdir(parents=True, exist_ok=True)
+        table = pa.Table.from_pylist(rows, pa.schema(SCHEMAS[name]))
+        pq.write_table(table, files / f"{uuid4().hex}.parquet")
+    return str(folder)
+
+
 def sql_rows(statement: str, data_dir: str | Path) -> pa.Table:
     """Run a DuckDB statement with the folder's tables as views."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def defined_rows(name: str, data_dir: str | Path) -> pa.Table:
@@ -57,6 +98,14 @@ def by_key(frame: DataFrame, *key: str) -> Mapping[Any, Any]:
     }
 
 
+def final_plan(frame: DataFrame) -> str:
+    """Run the query and return the physical plan that it ended up with."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def _kind(data_type: pa.DataType) -> str:
     if pa.types.is_list(data_type):
         return f"list of {_kind(data_type.value_type)}"
