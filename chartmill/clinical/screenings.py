@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartmill.clinical.measures import is_in_denominator
 from chartmill.functions.logic import any_of, flag, holds
+from chartmill.functions.parsing import parse_screening_day
 from chartmill.functions.temporal import age_in_years, years_before
 from chartmill.models.entities import LIFE, OBSERVATIONS, OBSERVED, PATIENTS
 from chartmill.operators.joins import salted_lookup
@@ -21,6 +22,8 @@ from chartmill.sources.warehouse import Warehouse, store
 GAPS_TABLE = "clinical_care_gaps"
 EVIDENCE_COLUMNS = ("patient_id", "observation_timestamp", *OBSERVED)
 
+DayReader = Callable[[Column], Column]
+
 
 def screening_gaps(observations: DataFrame, as_of: date, rules: RuleSet) -> DataFrame:
     """For everyone with an observation: a gap flag and the last ``screening_day`` per screening.
@@ -38,10 +41,14 @@ def screening_gaps(observations: DataFrame, as_of: date, rules: RuleSet) -> Data
     return observations.groupBy("patient_id").agg(*flags, *last_days)
 
 
-def cleaned_gaps(extracts: Extracts, as_of: date, rules: RuleSet) -> DataFrame:
-    """``screening_gaps`` of the cleaned extract."""
-    observations = extracts.cleaned(OBSERVATIONS, "patient_id", "screening_day", *OBSERVED)
-    return screening_gaps(observations, as_of, rules)
+def cleaned_gaps(
+    extracts: Extracts, as_of: date, rules: RuleSet, read_day: DayReader = parse_screening_day
+) -> DataFrame:
+    """``screening_gaps`` of the cleaned extract. Only the dates of screenings are parsed."""
+    observations = extracts.cleaned(OBSERVATIONS, "patient_id", "date_as_written", *OBSERVED)
+    is_screening = any_of(screening.concept.is_observed() for screening in rules.screenings)
+    day = F.when(is_screening, read_day(F.col("date_as_written")).cast("date"))
+    return screening_gaps(observations.withColumn("screening_day", day), as_of, rules)
 
 
 def last_done_at(screening: Screening) -> str:
@@ -138,10 +145,47 @@ def care_gaps(
     *,
     as_of: date = EXTRACT_DATE,
     rules: RuleSet = DETAIL,
+    read_day: DayReader = parse_screening_day,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Replace ``clinical_care_gaps``: who is overdue for a screening, and when it was last done."""
-    return store(cleaned_gaps(Extracts(spark, data_dir), as_of, rules), GAPS_TABLE, warehouse)
+    """Replace ``clinical_care_gaps``: who is overdue for a screening, and when it was last done.
+
+    By default a date without a clock time closes no gap unless it is written day first. Pass
+    another ``read_day``, such as ``parsing.parse_any_time``, to accept other spellings.
+    """
+    gaps = cleaned_gaps(Extracts(spark, data_dir), as_of, rules, read_day)
+    return store(gaps, GAPS_TABLE, warehouse)
+
+
+def screenings_due_soon(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = EXTRACT_DATE,
+    rules: RuleSet = MART,
+    within_days: int = 180,
+) -> DataFrame:
+    """List the gaps that the mart will show in half a year, so that patients can be called in time.
+
+    These are screenings that are still valid, of denominator patients who are not excluded.
+    """
+    extracts = Extracts(spark, data_dir)
+    patients = extracts.as_delivered(PATIENTS, "patient_id", "gender", *LIFE)
+    evidence = care_evidence(extracts.as_delivered(OBSERVATIONS, *EVIDENCE_COLUMNS), rules)
+    later = as_of + timedelta(days=within_days)
+    lapsing = [
+        F.when(
+            ~has_gap(s, as_of) & has_gap(s, later),
+            F.struct(F.lit(s.name).alias("screening"), F.col(last_done_at(s)).alias("last_done_at")),
+        )
+        for s in rules.screenings
+    ]
+    return (
+        salted_lookup(patients.where(is_in_denominator(as_of, rules)), evidence, ["patient_id"])
+        .where(F.col("is_hospice_excluded") == 0)
+        .select("patient_id", F.inline(F.array_compact(F.array(*lapsing))))
+        .distinct()
+    )
 
 
 def screening_rates(

@@ -20,7 +20,7 @@ from chartmill.identity.duplicates import full_name
 from chartmill.identity.papers import PAPER, PAPERS, paper_links, papers_held
 from chartmill.models.entities import PATIENTS
 from chartmill.operators.graph import connected_components
-from chartmill.operators.joins import lookup, salted_lookup
+from chartmill.operators.joins import lookup, salted_lookup, sized_lookup
 from chartmill.operators.similarity import MAX_EDITS, near_texts
 from chartmill.operators.tables import cells, union_all
 from chartmill.sources.extracts import Extracts, cleaned
@@ -80,7 +80,7 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
     firsts = checkpoint(
         filed.groupBy("block", "text").agg(F.min("profile").alias("first"), F.count("*").alias("n"))
     )
-    equal = lookup(filed, firsts.where("n > 1"), ["block", "text"], "inner")
+    equal = sized_lookup(filed, firsts.where("n > 1"), ["block", "text"], "inner")
     near = near_texts(firsts, ["block"], "text")
     for side in "ab":
         named = firsts.drop("n").toDF("block", f"text_{side}", side)

@@ -40,13 +40,19 @@ def paper_links(papers: DataFrame) -> DataFrame:
     return links.where(F.col("first_holder") != F.col("patient_id"))
 
 
+def master_ids(patients: DataFrame) -> DataFrame:
+    """The ``master_id`` of each ``patient_id`` that papers connect to a smaller one."""
+    links = paper_links(papers_held(patients))
+    return connected_components(links).toDF("patient_id", "master_id")
+
+
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give all ids that papers connect, over any number of steps, the smallest as ``master_id``."""
-    patients = Extracts(spark, data_dir).cleaned(PATIENTS, "patient_id", *PAPERS)
-    members = connected_components(paper_links(papers_held(patients))).toDF("patient_id", "master_id")
+    extracts = Extracts(spark, data_dir)
+    members = master_ids(extracts.cleaned(PATIENTS, "patient_id", *PAPERS))
     others = members.groupBy("master_id").agg(F.count("*").alias("others"))
     mastered = (
-        patients.select("patient_id")
+        extracts.cleaned(PATIENTS, "patient_id")
         .dropna()
         .distinct()
         .join(members, "patient_id", "left")

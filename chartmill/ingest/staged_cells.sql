@@ -14,7 +14,7 @@ WITH typed AS (
         WHEN count(moment) >= 0.9 * count(v) THEN 'TIMESTAMP' ELSE as_text END AS sql_type
     FROM read_cells GROUP BY table_name, column_name
 )
-SELECT table_name, row_no, column_name, sql_type, CASE
+SELECT read_cells.*, sql_type, CASE
     WHEN sql_type = 'BOOLEAN' THEN truth::VARCHAR
     WHEN sql_type IN ('SMALLINT', 'INTEGER', 'BIGINT') THEN try_cast(v AS BIGINT)::VARCHAR
     WHEN sql_type = 'DOUBLE PRECISION' THEN regexp_replace(if(number = 0, 0, number)::VARCHAR, '\.0$', '')

@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from chartmill.clinical import comorbidity, mart, measures, risk, screenings, site_rules, stays
-from chartmill.identity import duplicates, linkage, papers
+from chartmill.identity import duplicates, linkage, papers, people
 from chartmill.ingest import downloads, transforming
 from chartmill.learning import length_of_stay, readmission, risk_weights, segments
 from chartmill.measurements import readings, visits
@@ -37,6 +37,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         tables.model_encounters,
         tables.model_observations,
         profiling.column_profile,
+        profiling.type_inference_losses,
         profiling.date_format_census,
         profiling.strict_cast_failures,
         profiling.approx_column_distincts,
@@ -57,6 +58,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         measures.hospice_exclusion_evidence,
         measures.chart_review_sample,
         screenings.care_gaps,
+        screenings.screenings_due_soon,
         screenings.screening_rates,
         screenings.care_gap_trend,
         screenings.screening_intervals,
@@ -84,6 +86,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         visits.encounter_observation_summary,
         duplicates.duplicate_patient_pairs,
         papers.patient_identity_clusters,
+        people.person_level_measures,
         linkage.probabilistic_patient_linkage,
         publishing.publish_with_quarantine,
         publishing.schema_preserving_reload,

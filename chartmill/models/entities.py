@@ -175,6 +175,7 @@ OBSERVATIONS = Model(
     ),
     extras=(
         Field("screening_day", "date", SCREENING_DAY),
+        Field("date_as_written", "date"),
         Field("measured", "value", NUMBER),
     ),
 )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.functions.logic import holds
-from chartmill.operators.joins import lookup
+from chartmill.operators.joins import lookup, sized_lookup
 from chartmill.operators.ranking import first_rows
 from chartmill.operators.tables import union_all
 
@@ -41,7 +41,7 @@ def newer_than(winners: DataFrame, applied: DataFrame) -> DataFrame:
 
 def replace_rows(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """Each winner removes all stored rows of its id and, unless it is a deletion, adds its own."""
-    untouched = lookup(stored, winners.select("id"), ["id"], "anti")
+    untouched = sized_lookup(stored, winners.select("id"), ["id"], "anti")
     return union_all([untouched, winners.where(~is_deletion()).drop("changed_at", "change_type")])
 
 
@@ -58,6 +58,6 @@ def patch_rows(stored: DataFrame, winners: DataFrame) -> DataFrame:
         old = F.col(name) if name in stored.columns else None
         return F.when(F.isnotnull("_patch"), F.col("_patch")[name]).otherwise(old)
 
-    updated = lookup(stored, packed, ["id"]).withColumns({name: patched(name) for name in columns})
+    updated = sized_lookup(stored, packed, ["id"]).withColumns({name: patched(name) for name in columns})
     added = patches.join(stored.select("id").distinct(), "id", "anti")
     return union_all([updated.drop("_patch"), added])

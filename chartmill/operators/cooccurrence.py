@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.operators.joins import broadcast_if_small, lookup, tiled_join
+from chartmill.operators.joins import lookup, sized_lookup, tiled_join
 from chartmill.sources.scratch import checkpoint
 
 
@@ -27,8 +27,8 @@ def frequent_pairs(holdings: DataFrame, min_holders: int) -> DataFrame:
         .limit(min_holders - 1)
         .select("holder", F.lit(True).alias("is_wide"))
     )
-    marked = lookup(holdings, broadcast_if_small(widest), ["holder"])
-    items = broadcast_if_small(
+    marked = sized_lookup(holdings, widest, ["holder"])
+    items = checkpoint(
         marked.groupBy("item")
         .agg(
             F.count("*").alias("holders"),
@@ -36,9 +36,8 @@ def frequent_pairs(holdings: DataFrame, min_holders: int) -> DataFrame:
         )
         .where(F.col("holders") >= min_holders)
     )
-    ordinary = checkpoint(
-        lookup(marked.where(F.isnull("is_wide")), items, ["item"], "semi").select("holder", "item")
-    )
+    narrow = marked.where(F.isnull("is_wide")).select("holder", "item")
+    ordinary = checkpoint(sized_lookup(narrow, items, ["item"], "semi"))
     pairs = (
         tiled_join(ordinary.toDF("holder", "item_a"), ordinary.toDF("holder", "item_b"), ["holder"])
         .where(F.col("item_a") < F.col("item_b"))

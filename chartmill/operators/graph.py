@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.operators.joins import joined_by_size, lookup, salted_lookup
-from chartmill.sources.scratch import checkpoint_and_measure, spill
+from chartmill.operators.joins import hinted_by_size, lookup, salted_lookup
+from chartmill.sources.scratch import checkpoint, checkpoint_and_measure, spill
 
 _BYTES_PER_SCORE = 32
 
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = spill(_downward(edges.toDF("a", "b")).distinct())
     while not _is_stars(links):
-        links = spill(_small_star(_large_star(links)))
+        links = spill(_small_star(checkpoint(_large_star(links))))
     return links
 
 
@@ -44,7 +44,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
     return (
-        lookup(links, smallest, ["node"])
+        salted_lookup(links, smallest, ["node"])
         .select(moved.alias("node"), F.col("smallest").alias("root"))
         .distinct()
     )
@@ -69,7 +69,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     passed_on = F.sum(F.col("score") * F.col("share")) * damping
     scores = numbered.select("id", F.lit(1 / node_count).alias("score"))
     for _ in range(iterations):
-        sent = lookup(shares, joined_by_size(scores, node_count * _BYTES_PER_SCORE), ["id"])
+        sent = lookup(shares, hinted_by_size(scores, node_count * _BYTES_PER_SCORE), ["id"])
         received, along_edges = checkpoint_and_measure(
             sent.groupBy(F.col("target_id").alias("id")).agg(passed_on.alias("received")),
             F.sum("received"),

@@ -1,4 +1,12 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+The three lookups join ``rows``, which may be skewed, to a ``table`` with few rows per key. They
+give the same result and differ in what they find out first:
+
+* ``lookup`` finds out nothing. It is lazy and leaves hot keys to adaptive execution.
+* ``salted_lookup`` looks for hot keys. It is for tables that grow with the rows.
+* ``sized_lookup`` measures the table, to broadcast it if it is small and else to salt.
+"""
 
 from __future__ import annotations
 
@@ -8,30 +16,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.session import task_slots
 from chartmill.sources.scratch import checkpoint_and_measure
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 ROWS_PER_TILE = 256
 
-# A key is hot if it spans one of this many equal slices of the rows, a slice being no smaller than
-# the given number of rows.
+# Rows are cut into this many equal slices. A key is hot if it fills whole slices, and those hold at
+# least the given number of rows.
 HOT_KEY_SLICES = 500
 HOT_KEY_MIN_ROWS = 1_000
-
-
-def joined_by_size(table: DataFrame, size_bytes: float) -> DataFrame:
-    """Mark a table of known size for a broadcast join if it is within the limit, else a shuffle."""
-    return table.hint("broadcast" if size_bytes <= BROADCAST_LIMIT_BYTES else "merge")
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Compute the table, measure it, and mark it for broadcast only if it is within the limit.
-
-    The planner takes an aggregate to be as large as its input, and would shuffle the other side of
-    a join before it learns better. A table over the limit is joined by shuffle.
-    """
-    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
-    return joined_by_size(*checkpoint_and_measure(table, size))
+_MIN_SALTS = 64
 
 
 def lookup(
@@ -42,10 +37,7 @@ def lookup(
     *,
     match_nulls: bool = False,
 ) -> DataFrame:
-    """Join ``rows``, which may be skewed, to a ``table`` with few rows per key.
-
-    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. With ``match_nulls``, null is a key like
-    any other.
+    """A ``left``, ``inner``, ``semi`` or ``anti`` join. With ``match_nulls``, null is a key too.
 
     Adaptive execution splits a hot key over many tasks only if both sides arrive straight from a
     shuffle. A table that was just aggregated by the key does not, so the key's hash joins the
@@ -65,42 +57,70 @@ def lookup(
     )
 
 
-def hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """The hashes of the keys that hold an outsize share of the rows; at most ``HOT_KEY_SLICES``.
-
-    Such a key shows up at several evenly spaced quantiles of the hashes, which one scan finds
-    without shuffling any rows.
-    """
-    fractions = ", ".join(f"{n / HOT_KEY_SLICES}D" for n in range(HOT_KEY_SLICES + 1))
-    sketch = F.percentile_approx(F.hash(*on), F.expr(f"array({fractions})"), 2 * HOT_KEY_SLICES)
-    size, quantiles = rows.agg(F.count("*"), sketch).first()
-    rows_per_slice = size / HOT_KEY_SLICES
-    spans = Counter(quantiles)
-    return [key for key, seen in spans.items() if (seen - 1) * rows_per_slice >= HOT_KEY_MIN_ROWS]
-
-
 def salted_lookup(
     rows: DataFrame,
     table: DataFrame,
     on: Sequence[str],
     how: str = "left",
     *,
+    match_nulls: bool = False,
     keys: DataFrame | None = None,
 ) -> DataFrame:
-    """``lookup`` in a table that is too large to broadcast, with the hot keys spread beforehand.
+    """``lookup`` that deals the rows of each hot key over all tasks, and its table rows to each.
 
-    The rows of a hot key are dealt over all tasks and its table rows are sent to each. Hot keys are
-    found by scanning ``rows`` or, where those are dear to compute, any ``keys`` with a like skew.
+    Hot keys are found by scanning ``rows`` or, where those are dear to compute, any ``keys`` with a
+    like skew.
     """
     hot = hot_key_hashes(rows if keys is None else keys, on)
     if not hot:
-        return lookup(rows, table, on, how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.hash(*on).isin(hot), max(partitions, 64)).otherwise(1)
-    # The partition id separates copies of a row and, unlike a random number, is the same on a retry.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+        return lookup(rows, table, on, how, match_nulls=match_nulls)
+    spread = max(task_slots(rows.sparkSession), _MIN_SALTS)
+    salts = F.when(F.hash(*on).isin(hot), spread).otherwise(1)
+    # The partition id separates copies of a row and, unlike a random number, survives a retry.
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), "*"), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(salted, copied, [*on, "_salt"], how).drop("_salt")
+    return lookup(salted, copied, [*on, "_salt"], how, match_nulls=match_nulls).drop("_salt")
+
+
+def sized_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    match_nulls: bool = False,
+) -> DataFrame:
+    """``lookup`` that computes and measures the table first, and salts if it is not small.
+
+    The planner takes an aggregate to be as large as its input, and would shuffle all the rows
+    before it learns that the table could have been broadcast.
+    """
+    saved, size_bytes = _saved_with_size(table)
+    join = lookup if size_bytes <= BROADCAST_LIMIT_BYTES else salted_lookup
+    return join(rows, hinted_by_size(saved, size_bytes), on, how, match_nulls=match_nulls)
+
+
+def hinted_by_size(table: DataFrame, size_bytes: float) -> DataFrame:
+    """Mark a table of known size for a broadcast join if it is within the limit, else a shuffle."""
+    return table.hint("broadcast" if size_bytes <= BROADCAST_LIMIT_BYTES else "merge")
+
+
+def _saved_with_size(table: DataFrame) -> tuple[DataFrame, float]:
+    return checkpoint_and_measure(table, F.sum(F.octet_length(F.to_json(F.struct("*")))))
+
+
+def hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
+    """The hashes of the keys that hold an outsize share of the rows; at most a few hundred.
+
+    Such a key shows up at several evenly spaced quantiles of the hashes, which one scan finds
+    without shuffling any rows.
+    """
+    fractions = ", ".join(f"{n / HOT_KEY_SLICES}D" for n in range(HOT_KEY_SLICES + 1))
+    sketch = F.percentile_approx(F.hash(*on), F.expr(f"array({fractions})"), 2 * HOT_KEY_SLICES)
+    size, quantiles = rows.agg(F.count("*"), sketch).first()
+    rows_per_slice = size / HOT_KEY_SLICES
+    spans = Counter(quantiles)
+    return [key for key, seen in spans.items() if (seen - 1) * rows_per_slice >= HOT_KEY_MIN_ROWS]
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -110,7 +130,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     every tile, so the matches of a large key are produced by many tasks.
     """
     tile_counts = left.groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_TILE).alias("_tiles"))
-    large_keys = broadcast_if_small(tile_counts.where(F.col("_tiles") > 1))
+    large_keys = hinted_by_size(*_saved_with_size(tile_counts.where(F.col("_tiles") > 1)))
     tiles = F.coalesce("_tiles", F.lit(1))
     dealt = lookup(left, large_keys, on).select(
         *left.columns, F.pmod(F.xxhash64(*left.columns), tiles).alias("_tile")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from chartmill.operators.joins import lookup
+from chartmill.operators.joins import sized_lookup
 from chartmill.operators.tables import fence
 
 # Up to this many distinct rules are tested on every row. Longer lists are matched by joins.
@@ -79,6 +79,7 @@ def _met_by_joins(probes: DataFrame, tests: DataFrame) -> DataFrame:
         .groupBy("_text")
         .agg(F.collect_list("label").alias("_by_keyword"))
     )
-    return lookup(lookup(probes, by_code, ["_code"]), by_keyword, ["_text"]).withColumn(
+    coded = sized_lookup(probes, by_code, ["_code"])
+    return sized_lookup(coded, by_keyword, ["_text"]).withColumn(
         "matches", F.flatten(F.array_compact(F.array("_by_code", "_by_keyword")))
     )

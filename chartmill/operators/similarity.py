@@ -15,7 +15,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.operators.joins import broadcast_if_small, lookup
+from chartmill.operators.joins import sized_lookup
 from chartmill.sources.scratch import checkpoint
 
 MAX_EDITS = 2
@@ -35,8 +35,8 @@ def near_texts(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
     segments = F.lit(None)
     for smallest_block, count in SEGMENTS_BY_BLOCK_SIZE.items():
         segments = F.when(F.count("*") >= smallest_block, count).otherwise(segments)
-    blocks = broadcast_if_small(texts.groupBy(*block).agg(segments.alias("segments")).dropna())
-    texts = lookup(texts, blocks, block, "inner")
+    blocks = texts.groupBy(*block).agg(segments.alias("segments")).dropna()
+    texts = sized_lookup(texts, blocks, block, "inner")
 
     filed = _signatures(texts, block, probing=False).withColumnRenamed("text", "text_a")
     probes = _signatures(texts, block, probing=True).withColumnRenamed("text", "text_b")

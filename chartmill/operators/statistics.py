@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.functions.logic import holds
-from chartmill.operators.joins import broadcast_if_small, lookup
+from chartmill.operators.joins import lookup, sized_lookup
 from chartmill.operators.ordered import OrderedGroups, Reach, total
 from chartmill.operators.ranking import first_rows
 from chartmill.operators.tables import union_all
+from chartmill.sources.scratch import checkpoint
 
 # A value exactly on the limit is no outlier. This relative slack keeps floating-point noise in the
 # deviation, which varies with the order of the rows, from deciding that case.
@@ -45,7 +46,7 @@ def with_group_statistics(
     common group stay spread over all tasks.
     """
     statistics = group_statistics(rows, by, value).select(*by, "mean", "deviation")
-    return lookup(rows, broadcast_if_small(statistics), by, match_nulls=null_is_group)
+    return sized_lookup(rows, statistics, by, match_nulls=null_is_group)
 
 
 def is_high(value: str, deviations: float) -> Column:
@@ -111,15 +112,15 @@ def trimmed_statistics(
     """
     has_outliers = is_outlier("lowest", deviations) | is_outlier("highest", deviations)
     survives = F.col(value).between(F.col("lowest"), F.col("highest"))
-    history = [broadcast_if_small(group_statistics(rows, by, value))]
+    history = [checkpoint(group_statistics(rows, by, value))]
     for _ in range(max_passes):
         unfinished = history[-1].where(has_outliers)
         if unfinished.isEmpty():
             break
-        kept = lookup(rows, unfinished, by, "inner", match_nulls=True).where(
+        kept = sized_lookup(rows, unfinished, by, "inner", match_nulls=True).where(
             survives & ~is_outlier(value, deviations)
         )
-        history.append(broadcast_if_small(group_statistics(kept.select(*by, value), by, value)))
+        history.append(checkpoint(group_statistics(kept.select(*by, value), by, value)))
     states = union_all(state.withColumn("passes", F.lit(n)) for n, state in enumerate(history))
     initial = history[0].select(*by, F.col("size").alias("initial_size"))
     return lookup(first_rows(states, by, [F.desc("passes")]), initial, by, match_nulls=True)

@@ -18,11 +18,11 @@ from chartmill.models.entities import ENCOUNTERS, REASON
 from chartmill.operators import changes
 from chartmill.operators.changes import VERSION
 from chartmill.operators.cleaning import null_tokens
-from chartmill.operators.joins import broadcast_if_small, lookup
+from chartmill.operators.joins import lookup, sized_lookup
 from chartmill.operators.tables import union_all
 from chartmill.rules import MART, RuleSet
 from chartmill.sources.extracts import Extracts
-from chartmill.sources.scratch import checkpoint
+from chartmill.sources.scratch import checkpoint, spill
 from chartmill.sources.warehouse import QUARANTINE, Warehouse
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ class Merge:
         if warehouse.exists(self._versions):
             self._applied = warehouse.read(self._versions)
         self.stored = warehouse.read(target)
-        self.winners = broadcast_if_small(changes.newer_than(winners, self._applied))
+        self.winners = checkpoint(changes.newer_than(winners, self._applied))
 
     def commit(self, merged: DataFrame, **derived: DataFrame) -> None:
         """Release the merged rows, the rejected changes and any ``derived`` tables together."""
@@ -136,9 +136,9 @@ def incremental_risk_refresh(
     merge = Merge(warehouse, REASONS_TABLE, null_tokens(updates))
     after = changes.replace_rows(merge.stored, merge.winners)
 
-    touched = union_all([lookup(merge.stored, merge.winners, ["id"], "semi"), merge.winners])
-    affected = broadcast_if_small(touched.select("patient").dropna().distinct())
-    rescored = checkpoint(scores_of(lookup(after, affected, ["patient"], "semi")))
+    replaced = sized_lookup(merge.stored, merge.winners.select("id"), ["id"], "semi")
+    affected = spill(union_all([replaced, merge.winners]).select("patient").dropna().distinct())
+    rescored = checkpoint(scores_of(sized_lookup(after, affected, ["patient"], "semi")))
     before, affected_ids = warehouse.read(SCORES_TABLE), affected.toDF("patient_id")
     unaffected = lookup(before, affected_ids, ["patient_id"], "anti")
     merge.commit(after, **{SCORES_TABLE: union_all([unaffected, rescored])})

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from chartmill.errors import SchemaError
 from chartmill.operators import keys
 from chartmill.operators.cleaning import strip_text
-from chartmill.operators.joins import broadcast_if_small, lookup
+from chartmill.operators.joins import sized_lookup
 from chartmill.operators.tables import align_to, labelled, literal_table, union_all
 from chartmill.sources.extracts import Extracts
+from chartmill.sources.scratch import checkpoint
 from chartmill.sources.warehouse import QUARANTINE, STRUCTURED, TRANSFORMED, Warehouse
 
 log = logging.getLogger(__name__)
@@ -90,6 +91,21 @@ def publish_validated(warehouse: Warehouse) -> KeyCheck:
     return check
 
 
+def publish_report(warehouse: Warehouse, check: KeyCheck) -> DataFrame:
+    """For each structured table: what was offered, the verdict, and the rows that it holds now."""
+
+    def line(name: str) -> tuple:
+        published = warehouse.read(name).count() if warehouse.exists(name) else None
+        return name, check.offered_rows[name], check.violating_rows[name], check.passed, published
+
+    return literal_table(
+        warehouse.spark,
+        map(line, check.offered_rows),
+        "table_name string, offered_rows bigint, violating_rows bigint, accepted boolean, "
+        "published_rows bigint",
+    )
+
+
 def with_violation(tables: Mapping[str, DataFrame], patient_ids: DataFrame) -> dict[str, DataFrame]:
     """Each source's rows with the ``reason`` why they cannot be published, or null.
 
@@ -99,17 +115,17 @@ def with_violation(tables: Mapping[str, DataFrame], patient_ids: DataFrame) -> d
     children = {s: rows for s, rows in tables.items() if s != "patients" and "patient" in rows.columns}
     conflicting = keys.broken_keys(patient_ids, "id").withColumn("is_conflict", F.lit(True))
     unknown = [keys.orphan_keys(rows, "patient", patient_ids, "id") for rows in children.values()]
-    faults = broadcast_if_small(union_all([conflicting, *unknown]).drop("row_count").distinct())
+    faults = checkpoint(union_all([conflicting, *unknown]).drop("row_count").distinct())
 
     def judged(source: str, rows: DataFrame) -> DataFrame:
         if source == "patients":
             reasons = faults.select(F.col("key").alias("id"), F.lit("conflicting_key").alias("reason"))
             reason = F.when(F.isnull("id"), "null_key").otherwise(F.col("reason"))
-            return lookup(rows, reasons, ["id"]).withColumn("reason", reason)
+            return sized_lookup(rows, reasons, ["id"]).withColumn("reason", reason)
         if source in children:
             reason = F.when(F.col("is_conflict"), "held_patient").otherwise("unknown_patient")
             reasons = faults.select(F.col("key").alias("patient"), reason.alias("reason"))
-            return lookup(rows, reasons, ["patient"])
+            return sized_lookup(rows, reasons, ["patient"])
         return rows.withColumn("reason", F.lit(None).cast("string"))
 
     return {source: judged(source, rows) for source, rows in tables.items()}

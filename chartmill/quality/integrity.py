@@ -9,11 +9,11 @@ from chartmill.functions.logic import holds
 from chartmill.models.entities import ENCOUNTERS, OBSERVATIONS, PATIENTS, STAY, Model
 from chartmill.operators import keys
 from chartmill.operators.cleaning import count_once, strip_text
-from chartmill.operators.joins import broadcast_if_small, lookup, salted_lookup
+from chartmill.operators.joins import lookup, salted_lookup, sized_lookup
 from chartmill.operators.ordered import Reach, as_of, greatest
 from chartmill.operators.tables import labelled, union_all
 from chartmill.sources.extracts import Extracts
-from chartmill.sources.scratch import checkpoint_and_measure, spill
+from chartmill.sources.scratch import checkpoint, checkpoint_and_measure, spill
 
 _VISIT = ["encounter_id", "patient_id"]
 
@@ -31,8 +31,9 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def _key_violations(extracts: Extracts, model: Model, key: str) -> DataFrame:
     """Broken ids are found from digests; only their rows are then compared column by column."""
     counted = keys.broken_keys(extracts.distinct(model, key), key)
-    broken = broadcast_if_small(counted.withColumnRenamed("key", "id"))
-    rows = lookup(strip_text(extracts.raw(model.table)), broken, ["id"], "semi", match_nulls=True)
+    broken = checkpoint(counted.withColumnRenamed("key", "id"))
+    all_rows = strip_text(extracts.raw(model.table))
+    rows = sized_lookup(all_rows, broken, ["id"], "semi", match_nulls=True)
     return lookup(keys.differing_columns(rows, "id"), broken, ["id"], match_nulls=True).select(
         "id",
         F.when(F.isnull("id"), "null_key").otherwise("duplicate_key").alias("violation"),
@@ -48,9 +49,9 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     children = {m.table: extracts.digested(m, "patient_id") for m in (ENCOUNTERS, OBSERVATIONS)}
     unknown = keys.orphan_keys(union_all(children.values()), "patient_id", patients, "patient_id")
     # Finding the ids first means that only the orphans have to be deduplicated.
-    orphan_ids = broadcast_if_small(unknown.select(F.col("key").alias("patient_id")))
+    orphan_ids = checkpoint(unknown.select(F.col("key").alias("patient_id")))
     orphans = {
-        name: count_once(lookup(rows, orphan_ids, ["patient_id"], "semi"))
+        name: count_once(sized_lookup(rows, orphan_ids, ["patient_id"], "semi"))
         for name, rows in children.items()
     }
     return labelled(orphans).groupBy("table_name", "patient_id").agg(F.count("*").alias("row_count"))

@@ -10,7 +10,8 @@ from chartmill.functions.sketches import distinct_estimate, distinct_sketch
 from chartmill.functions.text import TEXT_NULL_TOKENS, TYPED_NULL_TOKENS, named, stripped
 from chartmill.models.entities import AMOUNT, DAY, MODELS, TIME, Reading
 from chartmill.operators.cleaning import null_tokens
-from chartmill.operators.inference import with_readings
+from chartmill.operators.inference import infer_types, with_readings
+from chartmill.operators.joins import sized_lookup
 from chartmill.operators.tables import cells, labelled, union_all
 from chartmill.sources.extracts import Extracts
 
@@ -66,6 +67,33 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_cells(labelled({name: cells(rows) for name, rows in tables.items()}))
 
 
+def type_inference_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what a load with inferred types would destroy, to see which columns need an override.
+
+    The ``loss`` is a value that is nulled as ``unreadable``, a number's ``leading_zeros``, a time's
+    ``zone``, or a ``sex`` that is stored as true or false.
+    """
+    tables = Extracts(spark, data_dir).core_tables()
+    raw_cells = labelled({name: cells(rows) for name, rows in tables.items()})
+    sql_type, cell = F.col("sql_type"), F.col("cell")
+    converted = infer_types(raw_cells, _COLUMN).where(~sql_type.startswith("VARCHAR"))
+    is_temporal, is_boolean = sql_type.isin("DATE", "TIMESTAMP"), sql_type == "BOOLEAN"
+    sexes = sorted(set(parsing.YES_NO_OR_SEX.all) - set(parsing.YES_NO.all))
+    loss = (
+        F.when(is_temporal & cell.isNotNull() & parsing.parse_any_time(cell).isNull(), "unreadable")
+        .when(is_temporal & cell.rlike(r"[+-](?!00:00)\d\d:\d\d\z"), "zone")
+        .when(is_boolean & F.lower(cell).isin(sexes), "sex")
+        .when(~is_temporal & cell.rlike(r"\A[+-]?0\d"), "leading_zeros")
+    )
+    return (
+        sized_lookup(raw_cells, converted, _COLUMN, "inner")
+        .withColumn("cell", stripped("cell"))
+        .groupBy(*_COLUMN, "sql_type", loss.alias("loss"))
+        .agg(F.count(loss).alias("row_count"))
+        .where(F.col("row_count") > 0)
+    )
+
+
 def date_format_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the spellings in each date column, to show what a given parser would silently lose."""
     text = F.col("text")

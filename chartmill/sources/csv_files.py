@@ -5,13 +5,22 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from chartmill.errors import EmptySourceError, SchemaError
-from chartmill.functions.csv_text import count_fields
+from chartmill.functions.csv_text import count_fields, split_fields
 from chartmill.functions.text import normalize_name
+from chartmill.session import task_slots
+from chartmill.sources.files import Journal, unique_name
+from chartmill.sources.large_csv import fixed_blocks, read_records
+from chartmill.sources.scratch import spill
+
+# Spark's own reader needs no shuffle but gives each file to one task. That is the slower way only
+# for a file beyond this size that is also so many times a task's fair share of the source.
+LARGE_FILE_BYTES = 512 * 1024 * 1024
+_FAIR_SHARES = 4
 
 _RAGGED = "_ragged_record"
 
@@ -19,33 +28,66 @@ _RAGGED = "_ragged_record"
 def read_csv(spark: SparkSession, location: str, *, multiline: bool = True) -> DataFrame:
     """Read a file, or a folder of files with one header, as text under normalised column names.
 
-    Short records are filled up with nulls. A record with more fields than the header, or a file
-    with another header, fails the job that reads it, because values would be lost or misplaced.
+    Empty values and those that a short record lacks are null. A record with more fields than the
+    header, or a file with another header, fails the job, as values would be lost or misplaced.
 
-    Quoted line breaks need ``multiline``, under which each file is read by one task. Turn it off
-    for huge files that have none, and Spark splits them.
+    Files of any size are read in parallel. If no value holds a line break, turn ``multiline`` off:
+    a very large file then needs neither a shuffle nor an intermediate copy.
     """
-
-    def reader() -> DataFrameReader:
-        return spark.read.options(escape='"', multiLine=multiline)
-
-    first_record = reader().csv(location).first()
+    first_record = _reader(spark, multiline).csv(location).first()
     if first_record is None:
         raise EmptySourceError(f"{location} has no header.")
     header = [name or "" for name in first_record]
-    names = safe_names(header)
+    if multiline and needs_splitting(spark, location):
+        return _read_by_blocks(spark, location, header)
+    return _read_by_files(spark, location, header, multiline)
+
+
+def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
+    return spark.read.options(escape='"', multiLine=multiline)
+
+
+def needs_splitting(spark: SparkSession, location: str) -> bool:
+    """Whether one of the files is so large that its task would keep all the others waiting."""
+    files = spark.read.format("binaryFile").load(location)
+    largest, total = files.agg(F.max("length"), F.sum("length")).first()
+    return largest > max(LARGE_FILE_BYTES, _FAIR_SHARES * total / task_slots(spark))
+
+
+def _read_by_files(
+    spark: SparkSession, location: str, header: list[str], multiline: bool
+) -> DataFrame:
+    first, *others = names = safe_names(header)
     schema = StructType([StructField(name, StringType()) for name in [*header, _RAGGED]])
     # Spark cannot compare the headers of files that leave a name blank.
     by_position = "" in header
     records = (
-        reader()
+        _reader(spark, multiline)
         .options(header=True, enforceSchema=by_position, columnNameOfCorruptRecord=_RAGGED)
         .csv(location, schema=schema)
         .toDF(*names, _RAGGED)
     )
-    too_long = F.raise_error(F.lit(f"{location} has a record with more fields than its header."))
-    checked = F.when(count_fields(F.col(_RAGGED)) > len(names), too_long).otherwise(F.col(names[0]))
-    return records.select(checked.alias(names[0]), *names[1:])
+    checked = _unless_too_long(F.col(first), count_fields(F.col(_RAGGED)) > len(names), location)
+    return records.select(checked.alias(first), *others)
+
+
+def _read_by_blocks(spark: SparkSession, location: str, header: list[str]) -> DataFrame:
+    names = safe_names(header)
+    fields = F.col("fields")
+    values = [F.nullif(F.get(fields, place), F.lit("")) for place in range(len(names))]
+    values[0] = _unless_too_long(values[0], F.array_size(fields) > len(names), location)
+    with fixed_blocks(spark):
+        split = read_records(spark, location).withColumn("fields", split_fields(F.col("record")))
+        records = spill(split.select("is_header", *values).toDF("_is_header", *names))
+    headers = records.where("_is_header").select(*map(F.lower, names)).distinct()
+    if headers.count() > 1:
+        raise SchemaError(f"The files in {location} have different headers.")
+    return records.where(~F.col("_is_header")).drop("_is_header")
+
+
+def _unless_too_long(value: Column, is_too_long: Column, location: str) -> Column:
+    problem = f"{location} has a record with more fields than its header."
+    return F.when(is_too_long, F.raise_error(F.lit(problem))).otherwise(value)
 
 
 def safe_names(labels: Sequence[str]) -> list[str]:
@@ -59,13 +101,36 @@ def safe_names(labels: Sequence[str]) -> list[str]:
 
 
 def write_csv(
-    rows: DataFrame, folder: str, *, partition_by: Sequence[str] = (), mode: str = "error"
+    rows: DataFrame, folder: str, *, partition_by: Sequence[str] = (), rows_per_file: int = 0
 ) -> None:
-    """Write headed CSV files that ``read_csv`` reads back value for value."""
+    """Write headed CSV files into a new folder. ``read_csv`` reads them back value for value."""
     rows.write.partitionBy(*partition_by).options(
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        partitionOverwriteMode="static",
-    ).csv(folder, mode=mode)
+        maxRecordsPerFile=rows_per_file,
+    ).csv(folder)
+
+
+class CsvExport:
+    """A set of CSV files that is handed to others again and again.
+
+    Each edition gets a new sub-folder, and the newest entry in ``_current`` names the valid one. An
+    export that fails therefore leaves the earlier one in force, and nothing is deleted.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._folder = folder.rstrip("/")
+        self._editions = Journal(spark, f"{self._folder}/_current")
+
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Make the rows the valid edition and return its folder."""
+        edition = f"{self._folder}/{unique_name('edition')}"
+        write_csv(rows, edition, partition_by=partition_by)
+        self._editions.append({"folder": edition})
+        return edition
+
+    def current(self) -> str | None:
+        """The folder of the valid edition, if there is one."""
+        return self._editions.last().get("folder")

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+Entry = dict[str, Any]
+
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves ``location``, and the location as a path on it."""
@@ -22,31 +26,43 @@ def make_folder(spark: SparkSession, location: str) -> None:
     files.mkdirs(path)
 
 
+def unique_name(stem: str) -> str:
+    """A file or folder name that no other run or attempt uses."""
+    return f"{stem}-{uuid4().hex[:16]}"
+
+
 class Journal:
-    """An append-only sequence of small JSON entries, one file each, with one writer at a time."""
+    """An append-only sequence of small JSON entries, one numbered file each."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._files, self._folder = hadoop_path(spark, folder)
+        self._lock = Lock()
 
-    def entries(self) -> list[dict[str, Any]]:
+    def entries(self) -> list[Entry]:
         """All entries, oldest first."""
         return [self._read(number) for number in range(self._length())]
 
-    def last(self) -> dict[str, Any] | None:
-        """The newest entry, if there is one."""
-        length = self._length()
-        return self._read(length - 1) if length else None
-
-    def append(self, entry: dict[str, Any]) -> None:
-        """Add an entry. It is renamed into place, so it appears whole or not at all."""
-        pending = self._folder.suffix(f"/{uuid4().hex}.pending")
-        stream = self._files.create(pending, False)
-        try:
-            stream.write(json.dumps(entry).encode())
-        finally:
-            stream.close()
-        if not self._files.rename(pending, self._path(self._length())):
-            raise OSError(f"Could not append to {self._folder}; is another job writing to it?")
+    def last(self) -> Entry:
+        """The newest entry; empty if there is none."""
+        return self._read(self._length() - 1)
+
+    def append(self, entry: Entry) -> None:
+        """Add an entry."""
+        self.advance(lambda _: entry)
+
+    def advance(self, following: Callable[[Entry], Entry]) -> None:
+        """Add an entry made from the newest. It is renamed into place, so it appears whole."""
+        with self._lock:
+            number = self._length()
+            pending = self._folder.suffix(f"/{unique_name('pending')}")
+            stream = self._files.create(pending, False)
+            try:
+                stream.write(json.dumps(following(self._read(number - 1))).encode())
+            finally:
+                stream.close()
+            target = self._path(number)
+            if self._files.exists(target) or not self._files.rename(pending, target):
+                raise OSError(f"Another job wrote to {self._folder} at the same moment.")
 
     def _path(self, number: int) -> JavaObject:
         return self._folder.suffix(f"/{number:08d}.json")
@@ -54,7 +70,9 @@ class Journal:
     def _length(self) -> int:
         return len(self._files.globStatus(self._folder.suffix("/*.json")) or ())
 
-    def _read(self, number: int) -> dict[str, Any]:
+    def _read(self, number: int) -> Entry:
+        if number < 0:
+            return {}
         stream = self._files.open(self._path(number))
         try:
             return json.loads(stream.readAllBytes())

@@ -1,0 +1,80 @@
+"""Read one very large CSV file with many tasks, although its values may hold line breaks.
+
+Spark gives such a file to a single task, because a task that starts in the middle cannot know
+whether it is inside quotes. Counting settles that: a line with an odd number of quotes either opens
+or closes a record of several lines. So with ``k`` such lines before it, a line is inside quotes if
+``k`` is odd, and belongs to the record of several lines numbered ``k div 2``.
+"""
+
+from __future__ import annotations
+
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from chartmill.functions.csv_text import is_well_formed
+from chartmill.functions.logic import flag
+from chartmill.operators.joins import sized_lookup
+from chartmill.session import default_settings, task_slots
+
+_BLOCK = ["file", "block"]
+
+
+def fixed_blocks(spark: SparkSession) -> AbstractContextManager:
+    """Make every scan cut files at the same places, even if executors come and go meanwhile."""
+    return default_settings(spark, {"spark.sql.files.minPartitionNum": str(task_slots(spark))})
+
+
+def read_records(spark: SparkSession, location: str) -> DataFrame:
+    """Every ``record`` of the files as written, and whether it ``is_header``.
+
+    The count is only reliable if quotes are used properly, so a stray or unclosed one is an error.
+    The files are scanned more than once: build and use the result within ``fixed_blocks``.
+    """
+    lines = _counted_lines(spark, location)
+    text, odd_before = F.col("text"), F.col("odd_before")
+    starts_inside, ends_inside = odd_before % 2 == 1, (odd_before + F.col("odd")) % 2 == 1
+    has_carriage_return = ~ends_inside & text.endswith("\r")
+    ended = F.when(has_carriage_return, F.left(text, F.length(text) - 1)).otherwise(text)
+    opening, closing = (F.when(inside, '"').otherwise("") for inside in (starts_inside, ends_inside))
+    is_sound = ~text.contains('"') | is_well_formed(F.concat(opening, ended, closing))
+    problem = F.raise_error(F.concat("file", F.lit(" has a stray or unclosed quote.")))
+    checked = F.when(is_sound & (F.col("odd_in_file") % 2 == 0), ended).otherwise(problem)
+
+    is_part = starts_inside | ends_inside
+    whole = lines.where(~is_part & ~text.isin("", "\r")).select(checked.alias("record"), "is_header")
+    parts = F.sort_array(F.collect_list(F.struct("block", "line", checked.alias("part"))))
+    joined = (
+        lines.where(is_part)
+        .groupBy("file", F.shiftright(odd_before, 1))
+        .agg(F.array_join(parts["part"], "\n").alias("record"), F.max("is_header").alias("is_header"))
+    )
+    return whole.union(joined.select("record", "is_header"))
+
+
+def _counted_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The files' lines with ``odd``, ``odd_before`` and ``odd_in_file`` counts of quote parity."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    lines = spark.read.text(location, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        F.col("value").alias("text"),
+        (quotes % 2).alias("odd"),
+    )
+    # The first window holds one row per block of a file, and the second the lines of one block.
+    file = Window.partitionBy("file")
+    earlier_blocks = file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*_BLOCK).orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy(*_BLOCK).agg(
+        F.zeroifnull(F.sum(F.sum("odd")).over(earlier_blocks)).alias("odd_before"),
+        F.sum(F.sum("odd")).over(file).alias("odd_in_file"),
+    )
+    filled_before = F.zeroifnull(F.sum(flag(~F.col("text").isin("", "\r"))).over(earlier))
+    return sized_lookup(lines, blocks, _BLOCK).withColumns(
+        {
+            "odd_before": F.col("odd_before") + F.zeroifnull(F.sum("odd").over(earlier)),
+            "is_header": (F.col("block") == 0) & (filled_before == 0),
+        }
+    )

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import tempfile
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from chartmill.errors import ConfigurationError
 from chartmill.session import is_local
-from chartmill.sources.files import hadoop_path
+from chartmill.sources.files import hadoop_path, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -31,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Make a uniquely named folder on shared storage that lasts until the application ends."""
-    folder = f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{unique_name(purpose)}"
     files, path = hadoop_path(spark, folder)
     files.mkdirs(path)
     files.deleteOnExit(path)

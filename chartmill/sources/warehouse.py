@@ -3,7 +3,9 @@
 New rows always go to a new folder. A release then records, in one journal entry, which folder each
 table stands for, and points the catalog there. So a failed write leaves the old table as it was,
 several tables change together or not at all, and a table can be rebuilt from its own rows.
-Superseded folders stay for readers that are still using them; ``superseded_folders`` lists them.
+
+Nothing is ever deleted: superseded folders stay for readers that are still using them, and
+``superseded_folders`` lists them for a retention job.
 """
 
 from __future__ import annotations
@@ -11,8 +13,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
-from threading import Lock
-from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructType
 from chartmill.errors import SchemaError
 from chartmill.functions.text import quoted, sql_literal
 from chartmill.session import concurrently
-from chartmill.sources.files import Journal, make_folder
+from chartmill.sources.files import Journal, make_folder, unique_name
 from chartmill.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,10 @@ TRANSFORMED = "transformed_"
 STRUCTURED = "structured_"
 QUARANTINE = "quarantine_"
 
+# The table property that marks this package's tables, and its two values.
+_KIND = "chartmill.kind"
+_RELEASED, _GROWING = "released", "growing"
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -39,7 +44,7 @@ class Draft:
 
     name: str
     folder: str
-    schema: dict[str, Any]
+    columns: str
     row_count: int
 
 
@@ -55,12 +60,10 @@ class Warehouse:
         self.database = database
         where = f" LOCATION {sql_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}{where}")
-        self.location = spark.catalog.getDatabase(quoted(database)).locationUri.rstrip("/")
-        self._lock = Lock()
+        self.location = unquote(spark.catalog.getDatabase(quoted(database)).locationUri).rstrip("/")
         self._releases = Journal(spark, f"{self.location}/_releases")
-        self._live = {name: Draft(**entry) for name, entry in (self._releases.last() or {}).items()}
-        for draft in self._live.values():
-            self._point_at(draft)
+        for entry in self._releases.last().values():
+            self._point_at(Draft(**entry))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -77,14 +80,6 @@ class Warehouse:
         names = (table.tableName for table in listed if not table.isTemporary)
         return sorted(name for name in names if name.startswith(prefix))
 
-    def layer(self, prefix: str) -> dict[str, DataFrame]:
-        """The tables of a layer by source name. Patients come first, as the others point to them."""
-        sources = [name.removeprefix(prefix) for name in self.names(prefix)]
-        if not sources:
-            raise SchemaError(f"Database {self.database} has no {prefix}* tables.")
-        sources.sort(key=lambda source: source != "patients")
-        return {source: self.read(prefix + source) for source in sources}
-
     def exists(self, name: str) -> bool:
         """Whether the catalog has the table."""
         return self.spark.catalog.tableExists(self.qualified(name))
@@ -94,74 +89,86 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
+    def layer(self, prefix: str) -> dict[str, DataFrame]:
+        """The tables of a layer by source name, patients first, as the others point to them."""
+        sources = [name.removeprefix(prefix) for name in self.names(prefix)]
+        if not sources:
+            raise SchemaError(f"Database {self.database} has no {prefix}* tables.")
+        sources.sort(key=lambda source: source != "patients")
+        return {source: self.read(prefix + source) for source in sources}
+
     def write(self, name: str, rows: DataFrame) -> Draft:
         """Write the next contents of a table without showing them yet."""
-        folder = f"{self.location}/{name}.{uuid4().hex[:16]}"
+        folder = f"{self.location}/{unique_name(name)}"
         rows.write.parquet(folder)
         stored = self.spark.read.schema(rows.schema).parquet(folder)
-        return Draft(name, folder, rows.schema.jsonValue(), stored.count())
+        return Draft(name, folder, _column_list(rows.schema), stored.count())
+
+    def write_all(self, tables: Mapping[str, DataFrame]) -> list[Draft]:
+        """Write drafts of several tables side by side."""
+        return concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)
 
     def release(self, *drafts: Draft) -> None:
         """Make the drafts the contents of their tables, all together and in the given order."""
-        with self._lock:
-            live = self._live | {draft.name: draft for draft in drafts}
-            self._releases.append({name: asdict(draft) for name, draft in live.items()})
-            self._live = live
-            for draft in drafts:
-                self._point_at(draft)
-                log.info("%s.%s now holds %d rows", self.database, draft.name, draft.row_count)
+        self._releases.advance(lambda live: live | {draft.name: asdict(draft) for draft in drafts})
+        for draft in drafts:
+            self._point_at(draft)
+            log.info("%s.%s now holds %d rows", self.database, draft.name, draft.row_count)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table's schema and rows, and read it back."""
         self.release(self.write(name, rows))
         return self.read(name)
 
-    def write_all(self, tables: Mapping[str, DataFrame]) -> list[Draft]:
-        """Write drafts of several tables side by side."""
-        return concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)
-
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
         """Replace all the tables or, if any write fails, none. Returns their row counts."""
         drafts = self.write_all(tables)
         self.release(*drafts)
         return {draft.name: draft.row_count for draft in drafts}
 
+    def growing_table(self, name: str, schema: StructType, partition: str | None = None) -> str:
+        """Declare a table that a stream adds to, and return the folder to write into."""
+        folder = f"{self.location}/{name}"
+        if not self.exists(name):
+            make_folder(self.spark, folder)
+            layout = f"PARTITIONED BY ({quoted(partition)})" if partition else ""
+            self._declare(name, _column_list(schema), folder, _GROWING, layout)
+        elif self._kind_of(name) != _GROWING:
+            raise SchemaError(f"{self.database}.{name} exists and was not made by a stream.")
+        return folder
+
     def superseded_folders(self) -> list[str]:
-        """Folders that a table once stood for and no longer does, for a retention job."""
-        released = {t["folder"] for entry in self._releases.entries() for t in entry.values()}
-        return sorted(released - {draft.folder for draft in self._live.values()})
+        """Folders that a table once stood for and no longer does."""
+        history = [{table["folder"] for table in live.values()} for live in self._releases.entries()]
+        return sorted(set().union(*history) - history[-1]) if history else []
 
     def _point_at(self, draft: Draft) -> None:
-        table, schema = self.qualified(draft.name), StructType.fromJson(draft.schema)
-        if self._can_move(draft.name, schema):
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_literal(draft.folder)}")
-            return
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        name, table = draft.name, self.qualified(draft.name)
+        if self.exists(name):
+            if self._kind_of(name) != _RELEASED:
+                # Dropping a table that someone else made could delete its files.
+                aside = self.qualified(f"superseded_{name}_{uuid4().hex[:8]}")
+                self.spark.sql(f"ALTER TABLE {table} RENAME TO {aside}")
+            elif _column_list(self.read(name).schema) == draft.columns:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_literal(draft.folder)}")
+                return
+            else:
+                self.spark.sql(f"DROP TABLE {table}")
+        self._declare(name, draft.columns, draft.folder, _RELEASED)
+
+    def _declare(self, name: str, columns: str, folder: str, kind: str, layout: str = "") -> None:
+        """Create an external table, whose files stay when it is dropped."""
         self.spark.sql(
-            f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet "
-            f"LOCATION {sql_literal(draft.folder)} TBLPROPERTIES ('chartmill.released' = 'true')"
+            f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet {layout} "
+            f"LOCATION {sql_literal(folder)} TBLPROPERTIES ('{_KIND}' = '{kind}')"
         )
 
-    def _can_move(self, name: str, schema: StructType) -> bool:
-        """Whether the catalog entry can stay, with its grants, and only change location."""
-        if not self.exists(name) or self.read(name).schema.simpleString() != schema.simpleString():
-            return False
-        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
-        return any(entry.key == "chartmill.released" for entry in properties)
+    def _kind_of(self, name: str) -> str | None:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()).get(_KIND)
 
-    def growing_table(self, name: str, schema: StructType, partition: str | None = None) -> str:
-        """Declare a table that a stream appends to, and return the folder to write into."""
-        table, folder = self.qualified(name), f"{self.location}/{name}"
-        if not self.exists(name):
-            layout = f"PARTITIONED BY ({quoted(partition)})" if partition else ""
-            self.spark.sql(
-                f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet "
-                f"{layout} LOCATION {sql_literal(folder)}"
-            )
-            make_folder(self.spark, folder)
-            if partition:
-                self.spark.catalog.recoverPartitions(table)
-        return folder
+
+def _column_list(schema: StructType) -> str:
+    return schema.toNullable().toDDL()
 
 
 def store(rows: DataFrame, name: str, warehouse: Warehouse | None) -> DataFrame:

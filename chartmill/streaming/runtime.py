@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from chartmill.session import default_settings
 from chartmill.sources.extracts import Extracts
 from chartmill.sources.warehouse import Warehouse
 
@@ -67,7 +67,7 @@ class StreamJob:
     def _run(self, writer: DataStreamWriter) -> None:
         interval = self._pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _default_settings(self.warehouse.spark, STATE_SETTINGS):
+        with default_settings(self.warehouse.spark, STATE_SETTINGS):
             query = (
                 writer.queryName(f"{self.warehouse.database}.{self.name}")
                 .option("checkpointLocation", f"{self.warehouse.location}/_streams/{self.name}")
@@ -78,16 +78,3 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a while. A query keeps those that it was started with."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

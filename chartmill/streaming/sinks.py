@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from chartmill.functions.text import quoted
+from chartmill.functions.text import quoted, sql_literal
+from chartmill.sources.files import Journal, unique_name
 from chartmill.sources.warehouse import Warehouse
 
 BATCH = "batch_id"
@@ -16,19 +17,37 @@ COMPACT_EVERY_BATCHES = 32
 
 
 class BatchTable:
-    """A table with one partition per batch."""
+    """A table with one partition per batch. A batch counts once it is noted in the journal."""
 
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType) -> None:
         self.name = name
         self._warehouse = warehouse
+        is_known = warehouse.exists(name)
         with_batch = StructType([*schema, StructField(BATCH, LongType())])
         self._folder = warehouse.growing_table(name, with_batch, partition=BATCH)
+        self._batches = Journal(warehouse.spark, f"{self._folder}/_batches")
+        if not is_known:
+            for batch in self._batches.entries():
+                self._show(**batch)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Make the rows the batch's partition, in place of what a failed try left there."""
-        rows.write.parquet(f"{self._folder}/{BATCH}={batch_id}", mode="overwrite")
+        """Add the batch's rows, unless they were added before the stream was stopped."""
+        batch = self._batches.last()
+        if batch.get("batch_id") == batch_id:
+            # The rows must still be computed, because that is what updates the stream's state.
+            rows.write.format("noop").mode("append").save()
+        else:
+            batch = {"batch_id": batch_id, "folder": f"{self._folder}/{unique_name('batch')}"}
+            rows.write.parquet(batch["folder"])
+            self._batches.append(batch)
+        self._show(**batch)
+
+    def _show(self, batch_id: int, folder: str) -> None:
         table, spark = self._warehouse.qualified(self.name), self._warehouse.spark
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({BATCH} = {batch_id})")
+        spark.sql(
+            f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({BATCH} = {batch_id}) "
+            f"LOCATION {sql_literal(folder)}"
+        )
         spark.catalog.refreshTable(table)
 
     def read(self) -> DataFrame:
@@ -94,17 +113,15 @@ class UpsertTable:
 
     def _newest_rows(self) -> str:
         warehouse, columns = self._warehouse, _listed([*self._columns, BATCH])
-        versions = f"SELECT {columns}, false AS in_base FROM {warehouse.qualified(self._changes.name)}"
+        versions = f"SELECT {columns} FROM {warehouse.qualified(self._changes.name)}"
         if warehouse.exists(self._base):
-            # The last folded batch is read again, since it may have been folded half written.
-            folded = warehouse.read(self._base).agg(F.max(BATCH)).first()[0] or 0
-            versions += (
-                f" WHERE {BATCH} >= {folded}"
-                f" UNION ALL SELECT {columns}, true FROM {warehouse.qualified(self._base)}"
-            )
-        newest_first = ", ".join(f"{quoted(name)} DESC" for name in [*self._version, "in_base"])
+            folded = warehouse.read(self._base).agg(F.coalesce(F.max(BATCH), F.lit(-1))).first()[0]
+            versions += f" WHERE {BATCH} > {folded}"
+            versions += f" UNION ALL SELECT {columns} FROM {warehouse.qualified(self._base)}"
+        newest_first = ", ".join(f"{quoted(name)} DESC" for name in self._version)
         place = f"row_number() OVER (PARTITION BY {_listed(self._key)} ORDER BY {newest_first})"
-        return f"SELECT {columns} FROM (SELECT *, {place} AS place FROM ({versions})) WHERE place = 1"
+        ranked = f"SELECT *, {place} AS _place FROM ({versions})"
+        return f"SELECT {columns} FROM ({ranked}) WHERE _place = 1"
 
 
 def _listed(columns: Sequence[str]) -> str:

@@ -9,7 +9,7 @@ from chartmill.clinical import stays
 from chartmill.functions.temporal import MICROS_PER_HOUR, micros_between
 from chartmill.models.entities import ENCOUNTERS, OBSERVATIONS, STAY
 from chartmill.operators.changes import is_deletion
-from chartmill.operators.joins import broadcast_if_small, lookup
+from chartmill.operators.joins import lookup
 from chartmill.rules import MART, RuleSet
 from chartmill.sources.extracts import as_delivered
 from chartmill.sources.warehouse import Warehouse
@@ -41,7 +41,7 @@ def stream_los_alerts(
     if not job.warehouse.exists(BASELINES_TABLE):
         history = job.extracts.as_delivered(ENCOUNTERS, *stays.PROCEDURE, *STAY)
         job.warehouse.replace(BASELINES_TABLE, stays.procedure_baselines(history))
-    baselines = broadcast_if_small(job.warehouse.read(BASELINES_TABLE))
+    baselines = job.warehouse.read(BASELINES_TABLE)
     named = ["encounter_id", "patient_id", *stays.PROCEDURE]
     updates = job.source("encounter_updates").where(~is_deletion())
     reported = as_delivered(updates, ENCOUNTERS, [*named, *STAY], keep=["update_id"])

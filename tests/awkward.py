@@ -77,6 +77,11 @@ RULES = [
     ("not_a_screening", "observations", "code", "Z66", None, 0),
     ("elsewhere", "claims", "code", "I10", 1, 1),
 ]
+DUE_SOON = {"id": "due", "birthdate": "1950-01-01", "gender": "F"}
+LAST_SCREENINGS = [
+    {"patient": "due", "code": "24606-6", "date": "2024-02-01T23:59:59"},
+    {"patient": "due", "code": "73761001", "date": "2016-02-02"},
+]
 
 
 class _Generator(random.Random):
@@ -108,6 +113,9 @@ class _Generator(random.Random):
             "passport": self.dirty(f"paper{self.randrange(300)}"),
             "first": self.dirty(*FIRST_NAMES),
             "last": self.dirty(*LAST_NAMES),
+            "prefix": self.choice(["M", " f", "male", "NA"]),
+            "suffix": self.choice(["007", "7", "-12 ", None]),
+            "birthplace": self.choice(["1950-01-01T06:00:00.5+01:00", "1/1/1950"] * 15 + ["home"]),
             "marital": self.dirty("M", "M", "S"),
             "race": self.dirty("white", "other"),
             "gender": self.dirty("F", "F", "M", "f", "Female"),
@@ -203,9 +211,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     sources = ["Ward List (beds)", " WARD list beds", "24h Log", "???"]
     rule_columns = ("concept", "applies_to", "match_kind", "term", "weight", "lookback_years")
     return {
-        "patients": make.table(make.patient, 90),
+        "patients": [*make.table(make.patient, 90), DUE_SOON, DUE_SOON],
         "encounters": make.table(make.encounter, 700),
-        "observations": make.table(make.observation, 2_500),
+        "observations": [*make.table(make.observation, 2_500), *LAST_SCREENINGS],
         "encounter_updates": make.table(make.encounter_update, 250),
         "patient_updates": make.table(make.patient_update, 150),
         "extract_files": [

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from chartmill.operators import joins
 from chartmill.session import build_session
 from chartmill.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_tables
@@ -52,8 +53,10 @@ def settings(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 
 @pytest.fixture
-def many_tasks(settings: Callable[[str, object], None]) -> None:
-    """Treat small data like large: keep all shuffle partitions and broadcast nothing unasked."""
+def many_tasks(settings: Callable[[str, object], None], monkeypatch: pytest.MonkeyPatch) -> None:
+    """Treat small data like large: keep all partitions, broadcast no table and salt hot keys."""
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(joins, "HOT_KEY_MIN_ROWS", 3)
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
 

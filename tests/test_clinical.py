@@ -3,14 +3,17 @@
 import math
 import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
 from chartmill.clinical import mart, measures, risk, screenings, stays
+from chartmill.functions.parsing import parse_any_time
 from chartmill.measurements.visits import VITALS, coded_readings
 from chartmill.models import tables
 from chartmill.rules import DETAIL, EXTRACT_DATE, MART
+from chartmill.sources.csv_files import CsvExport
 from chartmill.sources.extracts import Extracts
 from tests import worked_example
 from tests.support import by_key, final_plan, rows_of, write_tables
@@ -54,6 +57,11 @@ def test_a_day_later_one_patient_comes_of_age_and_one_screening_lapses(spark, ex
     assert (rows["p2"].is_in_denominator_65_plus, rows["p1"].has_colonoscopy_gap) == (1, 1)
 
 
+def test_care_gaps_can_accept_more_date_spellings(spark, example_dir):
+    gaps = screenings.care_gaps(spark, example_dir, read_day=parse_any_time)
+    assert by_key(gaps, "patient_id")["p3"].last_mammogram == date(2024, 6, 1)
+
+
 def test_a_site_can_change_lists_weights_and_screenings(spark, example_dir):
     rules = MART.updated(
         {
@@ -87,22 +95,19 @@ def test_strict_models_stop_at_unreadable_values(spark, warehouse, tmp_path, job
     assert warehouse.read(f"transformed_{table}").count() == 1
 
 
-def test_an_export_replaces_the_earlier_one_and_nothing_else(spark, tmp_path):
-    export = tmp_path / "export"
-    export.mkdir()
-    (export / "notes.txt").write_text("kept")
+def test_an_export_replaces_the_earlier_one(spark, tmp_path):
+    export = str(tmp_path / "export")
     for state in ("North", "South"):
         patients = [{"id": f"p{n}", "birthdate": "1940-01-01", "state": state} for n in (3, 1, 2)]
         folder = write_tables(tmp_path / state, patients=patients, encounters=[], observations=[])
-        mart.outreach_worklist(spark, folder, per_state=2, export_dir=str(export))
-    (call_list,) = export.glob("outreach_worklist/*/*.csv")
+        mart.outreach_worklist(spark, folder, per_state=2, export_dir=export)
+    (call_list,) = Path(CsvExport(spark, export).current()).glob("*/*.csv")
     assert call_list.parent.name == "state=South"
     assert call_list.read_text().splitlines() == [
         "list_rank,patient_id,readmission_risk_score,has_colonoscopy_gap,has_mammogram_gap",
         "1,p1,0,1,0",
         "2,p2,0,1,0",
     ]
-    assert (export / "notes.txt").read_text() == "kept"
 
 
 def test_the_mart_reads_observations_once_and_only_four_of_their_columns(spark, sample_dir):

@@ -66,7 +66,8 @@ def test_one_group_with_one_time_is_still_scanned_by_many_tasks(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
-def test_salted_lookup_equals_a_plain_join(spark, how):
+def test_salted_lookup_equals_a_plain_join(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "HOT_KEY_MIN_ROWS", 1_000)
     rows = spark.createDataFrame([(k,) for k in skewed_keys(random.Random(2), 6_000)], "key string")
     table = spark.createDataFrame([("hot", 1), ("hot", 2), ("k1", 3), (None, 4)], ["key", "value"])
     assert len(joins.hot_key_hashes(rows, ["key"])) == 2
@@ -91,8 +92,7 @@ def test_adaptive_execution_can_split_a_lookup_in_an_aggregate(spark, settings):
 @pytest.mark.parametrize(("limit", "join"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
 def test_only_a_measured_small_table_is_broadcast(spark, monkeypatch, limit, join):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", limit)
-    table = joins.broadcast_if_small(spark.range(100))
-    assert join in final_plan(joins.lookup(spark.range(1_000), table, ["id"], "inner"))
+    assert join in final_plan(joins.sized_lookup(spark.range(1_000), spark.range(100), ["id"]))
 
 
 def test_tiled_join_spreads_the_matches_of_one_key(spark, monkeypatch):

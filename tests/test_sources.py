@@ -1,5 +1,8 @@
 """CSV files, the relational sink, scratch storage and the warehouse."""
 
+import csv
+import io
+import random
 from types import SimpleNamespace
 
 import pytest
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chartmill.errors import ConfigurationError, EmptySourceError, SchemaError
 from chartmill.ingest.staging import InferredColumns, TextColumns, stage_csv, stage_in_database
+from chartmill.sources import csv_files
 from chartmill.sources.csv_files import read_csv, write_csv
 from chartmill.sources.jdbc import Database
 from chartmill.sources.scratch import new_folder, shared_folder
@@ -27,31 +31,73 @@ def csv_file(folder, content, name="source.csv"):
     return str(path)
 
 
+@pytest.fixture
+def as_large_files(settings, monkeypatch):
+    """Treat every CSV file as too large for one task."""
+    monkeypatch.setattr(csv_files, "needs_splitting", lambda spark, location: True)
+    settings("spark.sql.files.openCostInBytes", 1)
+
+
+@pytest.fixture(params=["small", "large", "single-line"])
+def read(request, spark):
+    if request.param == "large":
+        request.getfixturevalue("as_large_files")
+    return lambda location: read_csv(spark, location, multiline=request.param != "single-line")
+
+
 def test_csv_values_survive_writing_and_reading(spark, tmp_path):
     rows = [*zip(TRICKY, reversed(TRICKY)), (None, None)]
     write_csv(spark.createDataFrame(rows, "a string, b string"), str(tmp_path / "out"))
     assert rows_of(read_csv(spark, str(tmp_path / "out"))) == in_order(rows)
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_csv_headers_are_normalised_and_short_records_filled(spark, tmp_path, multiline):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_is_split_even_inside_values(spark, settings, as_large_files, tmp_path, line_end):
+    settings("spark.sql.files.maxPartitionBytes", 97)
+    rng = random.Random(1)
+    values = [*TRICKY[:-1], None, "plain", "x,y\n" * 80, '\n\n"\n', "ends\r\n"]
+    rows = [(str(number), *rng.choices(values, k=2)) for number in range(150)]
+    text = io.StringIO()
+    csv.writer(text, lineterminator=line_end).writerows([("n", "two\nlines", "b"), *rows])
+    assert rows_of(read_csv(spark, csv_file(tmp_path, text.getvalue()))) == in_order(rows)
+
+
+@pytest.mark.parametrize("records", ['1,5" nail\n2,x\n3,6" nail\n', '1,x\n2,"cut off\nhere'])
+def test_a_large_file_with_misused_quotes_fails(spark, as_large_files, tmp_path, records):
+    with pytest.raises(SPARK_ERRORS, match="stray or unclosed quote"):
+        read_csv(spark, csv_file(tmp_path, "a,b\n" + records))
+
+
+def test_csv_headers_are_normalised_and_short_records_filled(read, tmp_path):
     content = '\N{ZERO WIDTH NO-BREAK SPACE}"Cost, $",,Select\r\n1,2,3\r\n\r\n"4,5"\r\n'
-    rows = read_csv(spark, csv_file(tmp_path, content), multiline=multiline)
+    rows = read(csv_file(tmp_path, content))
     assert rows.columns == ["cost", "col", "select"]
     assert rows_of(rows) == [("1", "2", "3"), ("4,5", None, None)]
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_a_long_csv_record_fails_even_if_its_extra_field_is_empty(spark, tmp_path, multiline):
+def test_a_long_csv_record_fails_even_if_its_extra_field_is_empty(read, tmp_path):
     with pytest.raises(SPARK_ERRORS, match="more fields than its header"):
-        read_csv(spark, csv_file(tmp_path, "a,b\n1,2\n1,2,\n"), multiline=multiline).collect()
+        read(csv_file(tmp_path, "a,b\n1,2\n1,2,\n")).collect()
 
 
-def test_files_with_reordered_columns_are_not_read_by_position(spark, tmp_path):
+def test_files_with_reordered_columns_are_not_read_by_position(read, tmp_path):
     csv_file(tmp_path, "a,b\n1,2\n", "first.csv")
-    csv_file(tmp_path, "b,a\n2,1\n", "second.csv")
-    with pytest.raises(SPARK_ERRORS):
-        read_csv(spark, str(tmp_path)).collect()
+    csv_file(tmp_path, "A,B\n3,4\n", "second.csv")
+    assert rows_of(read(str(tmp_path))) == [("1", "2"), ("3", "4")]
+    csv_file(tmp_path, "b,a\n6,5\n", "third.csv")
+    with pytest.raises((SchemaError, *SPARK_ERRORS)):
+        read(str(tmp_path)).collect()
+
+
+def test_only_a_file_that_dwarfs_the_others_is_split(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(csv_files, "task_slots", lambda spark: 8)
+    csv_file(tmp_path, "a\n1\n", "0.csv")
+    assert not csv_files.needs_splitting(spark, str(tmp_path))
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1)
+    assert csv_files.needs_splitting(spark, str(tmp_path))
+    for number in range(1, 8):
+        csv_file(tmp_path, "a\n1\n", f"{number}.csv")
+    assert not csv_files.needs_splitting(spark, str(tmp_path))
 
 
 def test_colliding_headers_are_named(spark, tmp_path):
@@ -155,6 +201,31 @@ def test_tables_are_found_again_without_a_metastore(spark, warehouse):
     assert elsewhere.read("t").count() == 3
 
 
+def test_two_jobs_keep_each_others_tables(spark, warehouse):
+    warehouse.replace("a", spark.range(1))
+    other = Warehouse(spark, warehouse.database)
+    warehouse.replace("a", spark.range(2))
+    other.replace("b", spark.range(3))
+    reopened = Warehouse(spark, warehouse.database)
+    assert [reopened.read(name).count() for name in "ab"] == [2, 3]
+
+
+def test_a_table_that_someone_else_made_is_set_aside_with_its_rows(spark, warehouse):
+    spark.range(4).write.saveAsTable(warehouse.qualified("t"))
+    with pytest.raises(SchemaError, match="not made by a stream"):
+        warehouse.growing_table("t", spark.range(1).schema)
+    assert warehouse.replace("t", spark.range(1)).count() == 1
+    (aside,) = warehouse.names("superseded_t_")
+    assert warehouse.read(aside).count() == 4
+
+
+def test_a_location_may_hold_spaces_and_quotes(spark, tmp_path):
+    folder = tmp_path / "St Mary's 100%"
+    Warehouse(spark, "oddly_placed", str(folder)).replace("t", spark.range(2))
+    assert spark.table("oddly_placed.t").count() == 2
+    assert [path.name for path in tmp_path.iterdir()] == [folder.name]
+
+
 def test_a_prefix_is_taken_literally(spark, warehouse):
     warehouse.replace_all(dict.fromkeys(["staging_a", "stagingxb", "old_staging_c"], spark.range(1)))
     assert warehouse.names("staging_") == ["staging_a"]
