@@ -6,14 +6,15 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
 from chartmill.errors import ChartmillError, ConfigurationError
 from chartmill.ingest import staging
+from chartmill.ingest.transforming import transform_staging
 from chartmill.jobs import JOBS
-from chartmill.plans.publishing import publish_validated
+from chartmill.plans.publishing import publish_report, publish_validated
 from chartmill.plans.refresh import refresh_detail, refresh_mart
 from chartmill.rules import DETAIL, MART
 from chartmill.session import build_session
@@ -29,6 +30,7 @@ EXIT_FAILED = 1
 EXIT_NOT_PUBLISHED = 3
 
 _SHOWN_ROWS = 100
+_JOB_OPTIONS = ("as_of", "rules", "strict", "pace", "export_dir")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -76,7 +78,8 @@ def _refresh_mart(args: argparse.Namespace) -> int:
 def _stage(args: argparse.Namespace) -> int:
     """Only load CSV extracts into staging tables."""
     typing = staging.TextColumns() if args.text else staging.InferredColumns(dict(args.column_type))
-    loaded = staging.stage_csv(dict(args.source), _warehouse(args), typing, multiline=args.multiline)
+    warehouse = _warehouse(args)
+    loaded = staging.stage_csv(dict(args.source), warehouse, typing, multiline=args.multiline)
     loaded.orderBy("table_name", "ordinal").show(_SHOWN_ROWS, truncate=False)
     return EXIT_OK
 
@@ -90,9 +93,18 @@ def _stage_jdbc(args: argparse.Namespace) -> int:
     return EXIT_OK
 
 
+def _clean(args: argparse.Namespace) -> int:
+    """Only clean and deduplicate every staging table into a transformed table."""
+    transform_staging(_warehouse(args)).show(_SHOWN_ROWS, truncate=False)
+    return EXIT_OK
+
+
 def _publish(args: argparse.Namespace) -> int:
     """Only check the keys of the transformed tables and publish them."""
-    return EXIT_OK if publish_validated(_warehouse(args)).passed else EXIT_NOT_PUBLISHED
+    warehouse = _warehouse(args)
+    check = publish_validated(warehouse)
+    publish_report(warehouse, check).show(_SHOWN_ROWS, truncate=False)
+    return EXIT_OK if check.passed else EXIT_NOT_PUBLISHED
 
 
 def _list_jobs(args: argparse.Namespace) -> int:
@@ -106,8 +118,7 @@ def _run(args: argparse.Namespace) -> int:
     """Run one job on a folder of delivered Parquet tables."""
     job = JOBS[args.job]
     accepted = inspect.signature(job).parameters
-    given = {name: getattr(args, name) for name in ("as_of", "rules", "strict", "pace", "export_dir")}
-    options = {name: value for name, value in given.items() if value}
+    options = {name: value for name, value in vars(args).items() if name in _JOB_OPTIONS and value}
     if unknown := options.keys() - accepted.keys():
         raise ConfigurationError(f"{args.job} does not take {', '.join(sorted(unknown))}.")
     if "as_of" in accepted:
@@ -174,15 +185,20 @@ def _parser() -> argparse.ArgumentParser:
         metavar="SOURCE.COLUMN=TYPE",
         help="use this SQL type instead of the inferred one",
     )
-    measures.add_argument("--as-of", type=date.fromisoformat, help="evaluation date (default: today)")
+    measures.add_argument(
+        "--as-of", type=date.fromisoformat, help="evaluation date (default: today)"
+    )
     measures.add_argument("--rules", type=_json_file, help="JSON file of code lists and weights")
     strictness.add_argument("--strict", action="store_true", help="fail on unreadable values")
 
     parser = argparse.ArgumentParser(prog="chartmill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, action, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=shared, help=action.__doc__, description=action.__doc__)
+    def command(
+        name: str, action: Callable[[argparse.Namespace], int], *shared: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
+        purpose = action.__doc__
+        added = commands.add_parser(name, parents=shared, help=purpose, description=purpose)
         added.set_defaults(command=action)
         return added
 
@@ -196,6 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     jdbc = command("stage-jdbc", _stage_jdbc, sources)
     jdbc.add_argument("--url", required=True, help="JDBC URL")
     jdbc.add_argument("--properties", type=_json_file, default={}, help="JSON file of JDBC options")
+    command("clean", _clean, target)
     command("publish", _publish, target)
     command("jobs", _list_jobs)
     run = command("run", _run, target, measures, strictness)

@@ -94,30 +94,17 @@ def gaps_over_time(
     Observations are reduced to the dates on which they cover their patient, so all dates together
     take one scan and one join.
     """
-    as_of, day = F.col("as_of"), F.col("observation_timestamp").cast("date")
+    as_of = F.col("as_of")
     each_date = F.explode(F.lit(list(dates)))
+    coverage = _covered_dates(_relevant(observations, rules).withColumn("as_of", each_date), rules)
 
-    def dates_when(condition: Column) -> Column:
-        return F.collect_set(F.when(condition, as_of))
-
-    def covered_by(name: str) -> Column:
+    def is_covered(name: str) -> Column:
         return holds(F.array_contains(f"{name}_dates", as_of))
 
-    coverage = (
-        _relevant(observations, rules)
-        .withColumn("as_of", each_date)
-        .where(day <= as_of)
-        .groupBy("patient_id")
-        .agg(
-            dates_when(rules.hospice.is_observed()).alias("hospice_dates"),
-            *(
-                dates_when(s.concept.is_observed() & ~s.is_overdue(day, as_of)).alias(
-                    f"{s.name}_dates"
-                )
-                for s in rules.screenings
-            ),
-        )
-    )
+    def gaps(screening: Screening) -> Column:
+        is_due = screening.applies_to(F.col("gender")) & ~is_covered(screening.name)
+        return F.count_if(is_due).alias(f"{screening.name}_gaps")
+
     old_enough = age_in_years(F.col("birth_date"), as_of) >= rules.denominator_age
     counts = (
         salted_lookup(patients, coverage, ["patient_id"])
@@ -126,19 +113,28 @@ def gaps_over_time(
         .groupBy("as_of")
         .agg(
             F.count("*").alias("denominator"),
-            F.count_if(covered_by("hospice")).alias("excluded"),
-            *(
-                F.count_if(s.applies_to(F.col("gender")) & ~covered_by(s.name)).alias(
-                    f"{s.name}_gaps"
-                )
-                for s in rules.screenings
-            ),
+            F.count_if(is_covered("hospice")).alias("excluded"),
+            *map(gaps, rules.screenings),
         )
     )
-    calendar = literal_table(patients.sparkSession, [(d,) for d in dates], "as_of date")
+    calendar = literal_table(patients.sparkSession, [(day,) for day in dates], "as_of date")
     return calendar.join(counts, "as_of", "left").fillna(0)
 
 
+def _covered_dates(observations: DataFrame, rules: RuleSet) -> DataFrame:
+    """For each patient and concept, the ``as_of`` dates on which an observation was in force."""
+    as_of, day = F.col("as_of"), F.col("observation_timestamp").cast("date")
+    in_force = {"hospice": rules.hospice.is_observed()} | {
+        screening.name: screening.concept.is_observed() & ~screening.is_overdue(day, as_of)
+        for screening in rules.screenings
+    }
+    dates = [
+        F.collect_set(F.when(condition, as_of)).alias(f"{name}_dates")
+        for name, condition in in_force.items()
+    ]
+    return observations.where(day <= as_of).groupBy("patient_id").agg(*dates)
+
+
 def care_gaps(
     spark: SparkSession,
     data_dir: str,
@@ -173,17 +169,17 @@ def screenings_due_soon(
     patients = extracts.as_delivered(PATIENTS, "patient_id", "gender", *LIFE)
     evidence = care_evidence(extracts.as_delivered(OBSERVATIONS, *EVIDENCE_COLUMNS), rules)
     later = as_of + timedelta(days=within_days)
-    lapsing = [
-        F.when(
-            ~has_gap(s, as_of) & has_gap(s, later),
-            F.struct(F.lit(s.name).alias("screening"), F.col(last_done_at(s)).alias("last_done_at")),
-        )
-        for s in rules.screenings
-    ]
+
+    def if_lapsing(screening: Screening) -> Column:
+        last_done = F.col(last_done_at(screening)).alias("last_done_at")
+        entry = F.struct(F.lit(screening.name).alias("screening"), last_done)
+        return F.when(~has_gap(screening, as_of) & has_gap(screening, later), entry)
+
+    lapsing = F.array_compact(F.array(*map(if_lapsing, rules.screenings)))
     return (
         salted_lookup(patients.where(is_in_denominator(as_of, rules)), evidence, ["patient_id"])
         .where(F.col("is_hospice_excluded") == 0)
-        .select("patient_id", F.inline(F.array_compact(F.array(*lapsing))))
+        .select("patient_id", F.inline(lapsing))
         .distinct()
     )
 

@@ -65,8 +65,9 @@ def site_care_gaps(spark: SparkSession, data_dir: str, *, as_of: date = EXTRACT_
         .agg(F.max("lookback_years").alias("years"))
     )
     observations = extracts.cleaned(OBSERVATIONS, "patient_id", "observation_timestamp", *OBSERVED)
+    screening_rules = rules.join(screenings, "concept", "semi")
     done = (
-        with_matches(observations, rules.join(screenings, "concept", "semi"), *OBSERVED, ["concept"])
+        with_matches(observations, screening_rules, *OBSERVED, labels=["concept"])
         .select("patient_id", "observation_timestamp", F.inline("matches"))
         .groupBy("patient_id", "concept")
         .agg(F.max("observation_timestamp").cast("date").alias("last_done"))

@@ -64,5 +64,9 @@ class SqlDefinitions:
         for line in _USES.findall(text):
             for used in line.split(", "):
                 found |= self._with_uses(used)
-        expanded = _READER_CALL.sub(lambda call: f"({READERS[call[1]].replace('@', call[2])})", text)
-        return found | {name: expanded}
+        return found | {name: _READER_CALL.sub(_spelled_out, text)}
+
+
+def _spelled_out(call: re.Match) -> str:
+    reader, column = call.groups()
+    return f"({READERS[reader].replace('@', column)})"

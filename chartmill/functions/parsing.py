@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, LongType
+from pyspark.sql.types import DataType, DecimalType
 
 AMOUNT = DecimalType(38, 10)
 
@@ -119,7 +119,8 @@ def parse_number(text: Column) -> Column:
     value = text.try_cast("double")
     # A value just under the limit becomes the limit as a double; only a decimal can tell.
     borderline = (F.abs(value) == _NUMBER_LIMIT) & text.try_cast(AMOUNT).isNotNull()
-    return F.when(text.rlike(_NUMBER) & (plain | (F.abs(value) < _NUMBER_LIMIT) | borderline), value)
+    in_range = plain | (F.abs(value) < _NUMBER_LIMIT) | borderline
+    return F.when(text.rlike(_NUMBER) & in_range, value)
 
 
 def parse_decimal(text: Column, data_type: DecimalType = AMOUNT) -> Column:
@@ -133,8 +134,9 @@ def parse_decimal(text: Column, data_type: DecimalType = AMOUNT) -> Column:
     )
 
 
-def parse_integer(text: Column, data_type: DataType = LongType()) -> Column:
+def parse_integer(text: Column, data_type: DataType | str = "bigint") -> Column:
     """The number if it is whole and within the type's range, so ``12.0`` and ``1e3`` count."""
+    # Wholeness is judged on the digits, as a double or a decimal would round a far fraction away.
     places = F.length(F.regexp_extract(text, r"\.(\d*)", 1))
     digits = F.regexp_replace(text, r"[eE].*|\D", "")
     significant = F.length(F.rtrim(digits, F.lit("0")))

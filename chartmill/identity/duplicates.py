@@ -25,7 +25,8 @@ def duplicate_patient_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     patients = Extracts(spark, data_dir).cleaned(
         PATIENTS, "patient_id", "birth_date", "first_name", "last_name"
     )
-    people = checkpoint(patients.select("birth_date", full_name(), "patient_id").dropna().distinct())
+    named = patients.select("birth_date", full_name(), "patient_id")
+    people = checkpoint(named.dropna().distinct())
     namesakes = people.groupBy("birth_date", "name").count().where(F.col("count") > 1)
     matches = near_texts(people, ["birth_date"], "name").union(
         namesakes.select("birth_date", "name", "name", F.lit(0))

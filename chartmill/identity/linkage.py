@@ -94,7 +94,7 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
 
 
 def comparisons(pairs: DataFrame) -> DataFrame:
-    """One row per pair and ``field`` that both profiles have, with the ``outcome`` and a's ``value``."""
+    """The ``outcome``, and a's ``value``, for each pair and ``field`` that both profiles have."""
 
     def compared(field: str) -> Column:
         a, b = F.col("a")[field], F.col("b")[field]
@@ -127,14 +127,12 @@ class MatchWeights:
     def learn(cls, people: DataFrame, population: int, known_links: DataFrame) -> MatchWeights:
         """Learn from one ``profile`` per ``patient_id`` and from pairs of ids known to match."""
         known = known_links.toDF("id_a", "id_b").distinct()
-        slots = max(population // _STRANGERS_PER_PERSON, 1)
-        dealt = []
         for side in "ab":
             known = lookup(known, people.toDF(f"id_{side}", side), [f"id_{side}"], "inner")
-            slot = F.pmod(F.xxhash64("patient_id", F.lit(side)), slots)
-            dealt.append(people.select(slot.alias("slot"), F.col("profile").alias(side)))
-        random = dealt[0].join(dealt[1], "slot").where("a.patient_id != b.patient_id")
-        return cls(outcome_rates(known, _ASSUMED_MATCHES), outcome_rates(random, _ASSUMED_STRANGERS))
+        return cls(
+            matches=outcome_rates(known, _ASSUMED_MATCHES),
+            strangers=outcome_rates(_random_pairs(people, population), _ASSUMED_STRANGERS),
+        )
 
     def weigh(self, pairs: DataFrame, profiles: DataFrame, population: int) -> DataFrame:
         """The ``match_weight`` in bits of each pair of ids, from its best pair of profiles.
@@ -143,7 +141,8 @@ class MatchWeights:
         the population is used: a filler birth date proves little and a rare surname a lot.
         """
         key = ["field", "value"]
-        values = cells(profiles.select("profile.*"), FIELDS, ["patient_id"]).toDF("patient_id", *key)
+        flat = profiles.select("profile.*")
+        values = cells(flat, FIELDS, ids=["patient_id"]).toDF("patient_id", *key)
         others = F.count_distinct("patient_id") - 1
         shares = values.groupBy(*key).agg((others / population).alias("share"))
         by_chance = (
@@ -161,6 +160,17 @@ class MatchWeights:
         )
 
 
+def _random_pairs(people: DataFrame, population: int) -> DataFrame:
+    """Pair everyone with a few others, by dealing the ids into slots with two different hashes."""
+    slots = max(population // _STRANGERS_PER_PERSON, 1)
+
+    def dealt(side: str) -> DataFrame:
+        slot = F.pmod(F.xxhash64("patient_id", F.lit(side)), slots)
+        return people.select(slot.alias("slot"), F.col("profile").alias(side))
+
+    return dealt("a").join(dealt("b"), "slot").where("a.patient_id != b.patient_id")
+
+
 def _rate(rates: Rates) -> Column:
     return F.coalesce(
         *(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from chartmill.functions import csv_text
 from chartmill.functions.codegen import compiled_apart
 from chartmill.functions.text import normalized_name, without_tokens
 from chartmill.operators.inference import infer_types
-from chartmill.operators.tables import column_summary, fence, labelled, literal_table, union_all
+from chartmill.operators.tables import column_summary, fence, labelled, literal_table
 from chartmill.sources.extracts import Extracts
 from chartmill.sources.scratch import spill
 from chartmill.sources.warehouse import QUARANTINE, STAGING, Warehouse
@@ -162,23 +162,31 @@ def multi_source_ingest(
         .groupBy("table_name", "column_name")
         .agg(F.count("*").alias("files_with_column"), F.avg("place").alias("place"))
     )
-    layouts = defaultdict(list)
-    for column in sorted(columns.collect(), key=lambda c: (c.place, c.column_name)):
-        layouts[column.table_name].append(column.column_name)
     tables = {
         name: records_by_name(loadable.where(F.col("table_name") == name), layout)
-        for name, layout in layouts.items()
+        for name, layout in _layouts(columns).items()
     }
     written = warehouse.replace_all({**tables, REJECTED_FILES_TABLE: rejected_files(files)})
     if written[REJECTED_FILES_TABLE]:
         log.warning("%d files were set aside", written[REJECTED_FILES_TABLE])
+    stored = _stored_columns(warehouse, tables)
+    return columns.join(stored, ["table_name", "column_name"]).drop("place", "ordinal")
+
+
+def _layouts(columns: DataFrame) -> dict[str, list[str]]:
+    """The column names of each table, in the order that its files mostly have them in."""
+    layouts = defaultdict(list)
+    for column in sorted(columns.collect(), key=lambda column: (column.place, column.column_name)):
+        layouts[column.table_name].append(column.column_name)
+    return layouts
 
+
+def _stored_columns(warehouse: Warehouse, tables: Iterable[str]) -> DataFrame:
+    summaries = {name: column_summary(warehouse.read(name)) for name in tables}
+    if summaries:
+        return labelled(summaries)
     figures = "row_count bigint, null_count bigint, total_length bigint"
-    no_table = literal_table(spark, [], f"table_name string, column_name string, {figures}")
-    stored = [labelled({name: column_summary(warehouse.read(name))}) for name in tables]
-    return columns.join(union_all([no_table, *stored]), ["table_name", "column_name"]).drop(
-        "place", "ordinal"
-    )
+    return literal_table(warehouse.spark, [], f"table_name string, column_name string, {figures}")
 
 
 def extract_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def discharges_with_history(extracts: Extracts, rules: RuleSet) -> DataFrame:
         by=["patient_id"],
         row_time="discharged_at",
         fact_time="dated",
-        **{name: total(holds.cast("int"), Reach.THROUGH) for name, holds in counted.items()},
+        **{name: total(kind.cast("int"), Reach.THROUGH) for name, kind in counted.items()},
         **{f"last_{name}": greatest(value, Reach.THROUGH) for name, value in latest.items()},
     )
 
@@ -71,7 +71,10 @@ def _features() -> dict[str, Column]:
         "length": F.log1p(admissions.los_days()),
         "chronic_stay": F.col("is_chronic"),
         "acute_stay": F.col("is_acute"),
-        **{f"{k}_history": F.log1p(f"{k}_count") for k in ("visit", "inpatient", "chronic", "acute")},
+        "visit_history": F.log1p("visit_count"),
+        "inpatient_history": F.log1p("inpatient_count"),
+        "chronic_history": F.log1p("chronic_count"),
+        "acute_history": F.log1p("acute_count"),
         **{name: vital(name, *scale) for name, scale in _VITAL_SCALES.items()},
     }
 
@@ -111,11 +114,9 @@ def readmission_model(
     the ROC curve for the scored period goes to ``readmission_model_metrics``.
     """
     columns = ["encounter_id", "patient_id", "discharged_at", "readmitted"]
-    named = _features()
-    described = features.with_features(discharges_with_history(Extracts(spark, data_dir), rules), named)
-    examples = checkpoint(described.select(*columns, F.array(*named).alias("features"))).withColumn(
-        "features", array_to_vector(F.col("features"))
-    )
+    discharges, inputs = discharges_with_history(Extracts(spark, data_dir), rules), _features()
+    vector = array_to_vector(F.array(*inputs)).alias("features")
+    examples = checkpoint(features.with_features(discharges, inputs).select(*columns, vector))
     day = F.col("discharged_at").cast("date")
     train_before = score_from - timedelta(days=admissions.READMISSION_DAYS + 1)
     scored = with_probability(examples.where(day < train_before), examples.where(day >= score_from))

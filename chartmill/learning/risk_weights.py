@@ -53,7 +53,10 @@ def _likelihood_terms(
     miss, hit = F.exp(-_softplus(log_odds)), F.exp(-_softplus(-log_odds))
     parts = groups.withColumn("log_odds", sum(t * w for t, w in zip(terms, weights.tolist())))
     parts = parts.withColumns(
-        {"residual": positives * miss - negatives * hit, "spread": (positives + negatives) * hit * miss}
+        {
+            "residual": positives * miss - negatives * hit,
+            "spread": (positives + negatives) * hit * miss,
+        }
     )
     loss, gradient, curvature = parts.agg(
         F.sum(positives * _softplus(-log_odds) + negatives * _softplus(log_odds)),

@@ -24,15 +24,20 @@ def latest_two(readings: DataFrame) -> DataFrame:
     Where several readings share a time, the greatest value stands for it.
     """
     key = ["patient_id", *_SERIES]
-    times = checkpoint(readings.groupBy(*key, "observed_at").agg(F.max("measured").alias("measured")))
+    times = checkpoint(readings.groupBy(*key, "observed_at").agg(F.max("measured").alias("value")))
     latest = times.groupBy(*key).agg(
         F.count("*").alias("reading_times"),
         F.max("observed_at").alias("latest_at"),
-        F.max_by("measured", "observed_at").alias("latest_value"),
+        F.max_by("value", "observed_at").alias("latest_value"),
     )
-    previous = top_rows(times, key, [F.desc("observed_at")], 2, "place").where("place = 2").select(
-        *key, F.col("observed_at").alias("previous_at"), F.col("measured").alias("previous_value")
+    previous = (
+        top_rows(times, key, [F.desc("observed_at")], 2, "place")
+        .where(F.col("place") == 2)
+        .drop("place")
+        .toDF(*key, "previous_at", "previous_value")
     )
+    # Both halves are partitioned by the key, so this merges them without a further shuffle and,
+    # unlike a plain join, keeps the series without a unit.
     halves = union_all([latest, previous])
     return halves.groupBy(*key).agg(*(F.max(c).alias(c) for c in halves.columns if c not in key))
 

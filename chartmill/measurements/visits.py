@@ -41,13 +41,18 @@ def with_last_readings(
         for name, code in codes.items()
     }
     found = as_of(
-        rows, readings, by=["patient_id"], row_time=time, fact_time="observation_timestamp", **latest
-    )
-    parts = {"_at": "observation_timestamp", "": "measured"}
-    return found.select(
-        *rows.columns,
-        *(F.col(name)[part].alias(name + suffix) for name in codes for suffix, part in parts.items()),
+        rows,
+        readings,
+        by=["patient_id"],
+        row_time=time,
+        fact_time="observation_timestamp",
+        **latest,
     )
+    parts = []
+    for name in codes:
+        parts.append(F.col(name)["observation_timestamp"].alias(f"{name}_at"))
+        parts.append(F.col(name)["measured"].alias(name))
+    return found.select(*rows.columns, *parts)
 
 
 def measurements_before_encounter(

@@ -58,6 +58,7 @@ def patch_rows(stored: DataFrame, winners: DataFrame) -> DataFrame:
         old = F.col(name) if name in stored.columns else None
         return F.when(F.isnotnull("_patch"), F.col("_patch")[name]).otherwise(old)
 
-    updated = sized_lookup(stored, packed, ["id"]).withColumns({name: patched(name) for name in columns})
+    matched = sized_lookup(stored, packed, ["id"])
+    updated = matched.withColumns({name: patched(name) for name in columns}).drop("_patch")
     added = patches.join(stored.select("id").distinct(), "id", "anti")
-    return union_all([updated.drop("_patch"), added])
+    return union_all([updated, added])

@@ -88,7 +88,6 @@ def _numbered_shares(edges: DataFrame, numbered: DataFrame) -> DataFrame:
     outflows = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     sources = outflows.join(numbered.toDF("source", "id"), "source")
     leaving = salted_lookup(edges, sources, ["source"])
-    shares = salted_lookup(leaving, numbered.toDF("target", "target_id"), ["target"], keys=edges)
-    return shares.select("id", "target_id", (F.col("weight") / F.col("outflow")).alias("share")).union(
-        numbered.select("id", "id", F.lit(0.0))
-    )
+    arriving = salted_lookup(leaving, numbered.toDF("target", "target_id"), ["target"], keys=edges)
+    shares = arriving.select("id", "target_id", (F.col("weight") / F.col("outflow")).alias("share"))
+    return shares.union(numbered.select("id", "id", F.lit(0.0)))

@@ -77,7 +77,7 @@ def _signatures(texts: DataFrame, block: Sequence[str], *, probing: bool) -> Dat
 
 
 def _layouts(segments: int, probing: bool) -> list[dict[str, int]]:
-    """The choices of two edited segments, of the total growth, and of the first one's part in it."""
+    """Every choice of two edited segments, their total growth and the first one's part in it."""
     edits = MAX_EDITS if probing else 0
     return [
         {"first": first, "second": second, "growth": growth, "shift": shift}

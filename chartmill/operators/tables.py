@@ -19,11 +19,9 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
-def labelled(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """All rows of the tables, each preceded by its ``table_name``."""
-    return union_all(
-        rows.select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()
-    )
+def labelled(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
+    """All rows of the tables, each preceded by its table's name in the column ``label``."""
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
@@ -36,13 +34,13 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: st
     return table.select(F.inline(F.array(*structs)))
 
 
-def cells(rows: DataFrame, columns: Sequence[str] | None = None, ids: Sequence[str] = ()) -> DataFrame:
+def cells(rows: DataFrame, columns: Sequence[str] = (), ids: Sequence[str] = ()) -> DataFrame:
     """One row per cell of the text columns: the ``ids``, ``column_name`` and ``cell``.
 
     One set of expressions then serves a table of any width.
     """
     columns = [name for name in columns or rows.columns if name not in ids]
-    # Not `unpivot`: the code that Spark generates for shared subexpressions above it fails to compile.
+    # Not `unpivot`: the code generated for shared subexpressions above it fails to compile.
     entries = [F.struct(F.lit(n).alias("column_name"), named(n).alias("cell")) for n in columns]
     return rows.select(*ids, F.inline(F.array(*entries)))
 
@@ -100,7 +98,7 @@ def table_summary(rows: DataFrame, *more: Column) -> DataFrame:
 
 
 def column_summary(rows: DataFrame) -> DataFrame:
-    """One row per column: ``ordinal``, ``row_count``, ``null_count`` and, for text, ``total_length``."""
+    """One row per column: ``ordinal``, ``row_count``, ``null_count`` and ``total_length``."""
     summaries = [
         F.struct(
             F.lit(name).alias("column_name"),

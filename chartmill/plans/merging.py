@@ -8,7 +8,7 @@ and an old change in a later delivery neither overwrites a newer one nor revives
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +51,7 @@ class Merge:
         self.stored = warehouse.read(target)
         self.winners = checkpoint(changes.newer_than(winners, self._applied))
 
-    def commit(self, merged: DataFrame, **derived: DataFrame) -> None:
+    def commit(self, merged: DataFrame, derived: Mapping[str, DataFrame] | None = None) -> None:
         """Release the merged rows, the rejected changes and any ``derived`` tables together."""
         quarantine = QUARANTINE + self._target
         rejected = self._rejected
@@ -59,9 +59,8 @@ class Merge:
             rejected = union_all([self._warehouse.read(quarantine), rejected]).distinct()
         unchanged = lookup(self._applied, self.winners, ["id"], "anti")
         versions = union_all([unchanged, self.winners.select("id", *VERSION)])
-        written = self._warehouse.replace_all(
-            {self._target: merged, self._versions: versions, quarantine: rejected, **derived}
-        )
+        tables = {self._target: merged, self._versions: versions, quarantine: rejected}
+        written = self._warehouse.replace_all({**tables, **(derived or {})})
         if written[quarantine]:
             log.warning("%s holds %d changes without an id", quarantine, written[quarantine])
 
@@ -108,6 +107,35 @@ def merge_patient_updates(
     return merge_updates(warehouse, PATIENTS_TABLE, updates, changes.patch_rows)
 
 
+def rescore_affected(warehouse: Warehouse, updates: DataFrame, rules: RuleSet) -> DataFrame:
+    """Merge the changes into the stored reasons, and score again whoever lost or gained a visit.
+
+    Returns the patients whose score moved. A score is null for a patient without encounters.
+    """
+    merge = Merge(warehouse, REASONS_TABLE, updates)
+    reasons = changes.replace_rows(merge.stored, merge.winners)
+    replaced = sized_lookup(merge.stored, merge.winners.select("id"), ["id"], "semi")
+    affected = spill(union_all([replaced, merge.winners]).select("patient").dropna().distinct())
+    rescored = checkpoint(_scores(sized_lookup(reasons, affected, ["patient"], "semi"), rules))
+
+    stored, affected_ids = warehouse.read(SCORES_TABLE), affected.toDF("patient_id")
+    unaffected = stored.join(affected_ids, "patient_id", "anti")
+    merge.commit(reasons, derived={SCORES_TABLE: union_all([unaffected, rescored])})
+
+    score = F.col("readmission_risk_score")
+    return (
+        stored.join(affected_ids, "patient_id", "semi")
+        .select("patient_id", score.alias("old_score"))
+        .join(rescored.select("patient_id", score.alias("new_score")), "patient_id", "full")
+        .where(~F.col("old_score").eqNullSafe(F.col("new_score")))
+    )
+
+
+def _scores(reasons: DataFrame, rules: RuleSet) -> DataFrame:
+    encounters = ENCOUNTERS.select(reasons.dropna(subset="patient"), ["patient_id", *REASON])
+    return risk_scores(with_conditions(encounters, rules), rules)
+
+
 def incremental_risk_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -117,36 +145,13 @@ def incremental_risk_refresh(
 ) -> DataFrame:
     """Update ``merged_risk_scores`` after encounter changes, and report the scores that moved.
 
-    Only patients who lose or gain an encounter are scored again. A score is null for a patient
-    without encounters. The first run stores the scores of the extract.
+    The first run stores the extract's scores, and the four columns that they depend on.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     extracts = Extracts(spark, data_dir)
-    scored_columns = ["patient_id", *REASON]
-    needed = ["id", *ENCOUNTERS.sources(scored_columns)]
-
-    def scores_of(encounters: DataFrame) -> DataFrame:
-        reasons = ENCOUNTERS.select(encounters.dropna(subset="patient"), scored_columns)
-        return risk_scores(with_conditions(reasons, rules), rules)
-
+    columns = ENCOUNTERS.sources(["encounter_id", "patient_id", *REASON])
     if not warehouse.exists(SCORES_TABLE):
-        initial = null_tokens(extracts.raw("encounters").select(*needed))
-        warehouse.replace_all({REASONS_TABLE: initial, SCORES_TABLE: scores_of(initial)})
-    updates = extracts.raw("encounter_updates").select(*VERSION, "change_type", *needed)
-    merge = Merge(warehouse, REASONS_TABLE, null_tokens(updates))
-    after = changes.replace_rows(merge.stored, merge.winners)
-
-    replaced = sized_lookup(merge.stored, merge.winners.select("id"), ["id"], "semi")
-    affected = spill(union_all([replaced, merge.winners]).select("patient").dropna().distinct())
-    rescored = checkpoint(scores_of(sized_lookup(after, affected, ["patient"], "semi")))
-    before, affected_ids = warehouse.read(SCORES_TABLE), affected.toDF("patient_id")
-    unaffected = lookup(before, affected_ids, ["patient_id"], "anti")
-    merge.commit(after, **{SCORES_TABLE: union_all([unaffected, rescored])})
-
-    score = F.col("readmission_risk_score")
-    old = lookup(before, affected_ids, ["patient_id"], "semi")
-    return (
-        old.select("patient_id", score.alias("old_score"))
-        .join(rescored.select("patient_id", score.alias("new_score")), "patient_id", "full")
-        .where(~F.col("old_score").eqNullSafe(F.col("new_score")))
-    )
+        reasons = null_tokens(extracts.raw("encounters").select(*columns))
+        warehouse.replace_all({REASONS_TABLE: reasons, SCORES_TABLE: _scores(reasons, rules)})
+    updates = extracts.raw("encounter_updates").select(*VERSION, "change_type", *columns)
+    return rescore_affected(warehouse, null_tokens(updates), rules)

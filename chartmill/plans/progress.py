@@ -8,14 +8,14 @@ from typing import Any
 from urllib.parse import quote
 
 from chartmill.errors import ConfigurationError
-from chartmill.sources.files import Journal
+from chartmill.sources.files import Journal, unique_name
 from chartmill.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
 
 class Progress:
-    """One attempt at the run ``run_id``, recorded beside the warehouse's tables.
+    """One attempt at the run ``run_id``, or at a new run, recorded beside the warehouse's tables.
 
     ``inputs`` describes what the run works on. An attempt with other inputs is refused, as it
     would mix tables from both. ``on_table`` is called with each table's name once it is released.
@@ -24,12 +24,13 @@ class Progress:
     def __init__(
         self,
         warehouse: Warehouse,
-        run_id: str,
-        inputs: dict[str, Any],
+        run_id: str | None,
+        inputs: str,
         on_table: Callable[[str], None] | None = None,
     ) -> None:
         self._warehouse = warehouse
         self._on_table = on_table
+        run_id = run_id or unique_name("run")
         folder = f"{warehouse.location}/_runs/{quote(run_id, safe='')}"
         self._journal = Journal(warehouse.spark, folder)
         self._entries = self._journal.entries()
@@ -39,7 +40,9 @@ class Progress:
         self._record(inputs=inputs)
         log.info("Run %s, attempt %d", run_id, self.attempt)
 
-    def step(self, name: str, write: Callable[[], Sequence[Draft]], *, atomic: bool = False) -> None:
+    def step(
+        self, name: str, write: Callable[[], Sequence[Draft]], *, atomic: bool = False
+    ) -> None:
         """Write and release a step's tables, unless an earlier attempt finished the step.
 
         A step that was cut short is redone whole. With ``atomic`` its tables appear together.
@@ -48,17 +51,24 @@ class Progress:
             log.info("Step '%s' is already finished", name)
             return
         drafts = write()
-        for group in [drafts] if atomic else [[draft] for draft in drafts]:
-            self._warehouse.release(*group)
-            self._record(tables=[draft.name for draft in group])
-            for draft in group if self._on_table else ():
-                self._on_table(draft.name)
+        if atomic:
+            self._release(*drafts)
+        else:
+            for draft in drafts:
+                self._release(draft)
         self._record(finished=name)
 
     def attempts_by_table(self) -> dict[str, int]:
         """The attempt that last wrote each table of this run."""
         return {name: e["attempt"] for e in self._entries for name in e.get("tables", ())}
 
+    def _release(self, *drafts: Draft) -> None:
+        self._warehouse.release(*drafts)
+        self._record(tables=[draft.name for draft in drafts])
+        if self._on_table:
+            for draft in drafts:
+                self._on_table(draft.name)
+
     def _record(self, **facts: Any) -> None:
         entry = {"attempt": self.attempt, **facts}
         self._journal.append(entry)

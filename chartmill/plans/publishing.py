@@ -17,7 +17,8 @@ from chartmill.errors import SchemaError
 from chartmill.operators import keys
 from chartmill.operators.cleaning import strip_text
 from chartmill.operators.joins import sized_lookup
-from chartmill.operators.tables import align_to, labelled, literal_table, union_all
+from chartmill.operators.tables import align_to, labelled, literal_table
+from chartmill.session import concurrently
 from chartmill.sources.extracts import Extracts
 from chartmill.sources.scratch import checkpoint
 from chartmill.sources.warehouse import QUARANTINE, STRUCTURED, TRANSFORMED, Warehouse
@@ -106,29 +107,30 @@ def publish_report(warehouse: Warehouse, check: KeyCheck) -> DataFrame:
     )
 
 
-def with_violation(tables: Mapping[str, DataFrame], patient_ids: DataFrame) -> dict[str, DataFrame]:
-    """Each source's rows with the ``reason`` why they cannot be published, or null.
+def with_key_faults(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each source's text rows with the ``reason`` why they cannot be published, or null.
 
-    ``patient_ids`` has the ``id`` of every distinct patients row. Only ids that are at fault are
-    joined to the large tables, and there are usually few enough to broadcast.
+    Mere copies of a patients row are no conflict. Only the ids that are at fault are joined to the
+    large tables, and there are usually few enough of them to broadcast.
     """
-    children = {s: rows for s, rows in tables.items() if s != "patients" and "patient" in rows.columns}
-    conflicting = keys.broken_keys(patient_ids, "id").withColumn("is_conflict", F.lit(True))
-    unknown = [keys.orphan_keys(rows, "patient", patient_ids, "id") for rows in children.values()]
-    faults = checkpoint(union_all([conflicting, *unknown]).drop("row_count").distinct())
+    patients = tables["patients"]
+    conflicting = checkpoint(keys.broken_keys(patients.distinct(), "id"))
 
-    def judged(source: str, rows: DataFrame) -> DataFrame:
+    def with_reason(rows: DataFrame, column: str, **faults: DataFrame) -> DataFrame:
+        reasons = labelled(faults, "reason").select(F.col("key").alias(column), "reason")
+        return sized_lookup(rows, reasons, [column])
+
+    def judged(source: str) -> DataFrame:
+        rows = tables[source]
         if source == "patients":
-            reasons = faults.select(F.col("key").alias("id"), F.lit("conflicting_key").alias("reason"))
             reason = F.when(F.isnull("id"), "null_key").otherwise(F.col("reason"))
-            return sized_lookup(rows, reasons, ["id"]).withColumn("reason", reason)
-        if source in children:
-            reason = F.when(F.col("is_conflict"), "held_patient").otherwise("unknown_patient")
-            reasons = faults.select(F.col("key").alias("patient"), reason.alias("reason"))
-            return sized_lookup(rows, reasons, ["patient"])
-        return rows.withColumn("reason", F.lit(None).cast("string"))
+            return with_reason(rows, "id", conflicting_key=conflicting).withColumn("reason", reason)
+        if "patient" not in rows.columns:
+            return rows.withColumn("reason", F.lit(None).cast("string"))
+        unknown = keys.orphan_keys(rows, "patient", patients, "id")
+        return with_reason(rows, "patient", unknown_patient=unknown, held_patient=conflicting)
 
-    return {source: judged(source, rows) for source, rows in tables.items()}
+    return dict(zip(tables, concurrently(patients.sparkSession, judged, tables)))
 
 
 def publish_with_quarantine(
@@ -142,12 +144,11 @@ def publish_with_quarantine(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     tables = {s: strip_text(rows) for s, rows in Extracts(spark, data_dir).core_tables().items()}
-    judged = with_violation(tables, tables["patients"].distinct())
-    is_sound = F.isnull("reason")
-    written = warehouse.replace_all(
-        {STRUCTURED + s: r.where(is_sound).drop("reason").distinct() for s, r in judged.items()}
-        | {QUARANTINE + s: r.where(~is_sound).distinct() for s, r in judged.items()}
-    )
+    outputs = {}
+    for source, rows in with_key_faults(tables).items():
+        outputs[STRUCTURED + source] = rows.where(F.isnull("reason")).drop("reason").distinct()
+        outputs[QUARANTINE + source] = rows.where(F.isnotnull("reason")).distinct()
+    written = warehouse.replace_all(outputs)
 
     def outcomes(source: str) -> DataFrame:
         published = written[STRUCTURED + source]

@@ -8,7 +8,6 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +17,15 @@ from chartmill.errors import SchemaError
 from chartmill.ingest import staging
 from chartmill.ingest.staging import InferredColumns, TextColumns
 from chartmill.ingest.transforming import transformed_layer
-from chartmill.models.entities import ENCOUNTERS, LIFE, OBSERVATIONS, OBSERVED, PATIENTS, REASON, STAY
+from chartmill.models.entities import (
+    ENCOUNTERS,
+    LIFE,
+    OBSERVATIONS,
+    OBSERVED,
+    PATIENTS,
+    REASON,
+    STAY,
+)
 from chartmill.models.tables import typed_patients
 from chartmill.operators.tables import labelled, literal_table, table_summary
 from chartmill.plans.progress import Progress
@@ -49,7 +56,7 @@ class Refresh:
         A sudden change in ``signal_total`` from one refresh to the next deserves a look.
         """
         stored = {
-            name: table_summary(self.warehouse.read(name), _signal_total(self.signals.get(name, ())))
+            name: table_summary(self.warehouse.read(name), self._signal_total(name))
             for name, attempt in self.attempts.items()
             if attempt
         }
@@ -57,10 +64,9 @@ class Refresh:
         tables = literal_table(self.warehouse.spark, self.attempts.items(), schema)
         return tables.join(labelled(stored), "table_name", "left")
 
-
-def _signal_total(columns: Sequence[str]) -> Column:
-    total = sum(F.zeroifnull(F.sum(name)) for name in columns) if columns else F.lit(None)
-    return total.cast("bigint").alias("signal_total")
+    def _signal_total(self, table: str) -> Column:
+        sums = [F.zeroifnull(F.sum(column)) for column in self.signals.get(table, ())]
+        return (sum(sums) if sums else F.lit(None)).cast("bigint").alias("signal_total")
 
 
 def refresh_detail(
@@ -80,8 +86,9 @@ def refresh_detail(
     observations. The structured tables are published only if the keys hold; see ``key_check``.
     Passing the ``run_id`` of a run that stopped resumes it after its last finished step.
     """
-    run = _start(locations, warehouse, as_of, rules, run_id, on_table)
-    _load_sources(run, warehouse, locations, typing or InferredColumns(), multiline)
+    sources, typing = _checked_sources(locations), typing or InferredColumns()
+    run = Progress(warehouse, run_id, repr((sources, as_of, rules, typing)), on_table)
+    _load_sources(run, warehouse, sources, typing, multiline)
     run.step("transform", lambda: warehouse.write_all(transformed_layer(warehouse)))
     run.step("analyse", lambda: warehouse.write_all(clinical_tables(warehouse, as_of, rules)))
     offered = offered_tables(warehouse)
@@ -144,10 +151,12 @@ def refresh_mart(
         return write_layer(TRANSFORMED, models)
 
     def write_mart() -> list[Draft]:
-        return [warehouse.write(mart.MART_TABLE, mart.build_mart(*layer(TRANSFORMED), as_of, rules))]
+        rows = mart.build_mart(*layer(TRANSFORMED), as_of, rules)
+        return [warehouse.write(mart.MART_TABLE, rows)]
 
-    run = _start(locations, warehouse, as_of, rules, run_id, on_table)
-    _load_sources(run, warehouse, locations, TextColumns(), multiline)
+    sources = _checked_sources(locations)
+    run = Progress(warehouse, run_id, repr((sources, as_of, rules)), on_table)
+    _load_sources(run, warehouse, sources, TextColumns(), multiline)
     run.step("transform", write_models, atomic=True)
     run.step("analyse", write_mart)
     run.step("publish", lambda: write_layer(STRUCTURED, layer(TRANSFORMED)), atomic=True)
@@ -156,34 +165,28 @@ def refresh_mart(
     return Refresh(warehouse, run.attempts_by_table(), signals)
 
 
-def _start(
-    locations: Mapping[str, str],
-    warehouse: Warehouse,
-    as_of: date,
-    rules: RuleSet,
-    run_id: str | None,
-    on_table: Callable[[str], None] | None,
-) -> Progress:
+def _checked_sources(locations: Mapping[str, str]) -> dict[str, str]:
     sources = staging.named_sources(locations)
     missing = [table for table in CORE_TABLES if table not in sources]
     if missing:
         raise SchemaError(f"A refresh needs these sources too: {missing}")
-    inputs = {"sources": sources, "as_of": as_of.isoformat(), "rules": repr(rules)}
-    return Progress(warehouse, run_id or uuid4().hex, inputs, on_table)
+    return dict(sorted(sources.items()))
 
 
 def _load_sources(
     run: Progress,
     warehouse: Warehouse,
-    locations: Mapping[str, str],
+    sources: Mapping[str, str],
     typing: staging.Typing,
     multiline: bool,
 ) -> None:
-    """Load the sources side by side. Each is a step, so a restart repeats only those that failed."""
-    sources = staging.named_sources(locations)
+    """Load the sources side by side. Each is a step, so a restart repeats only the failed ones."""
 
     def write(source: str) -> list[Draft]:
         rows = read_csv(warehouse.spark, sources[source], multiline=multiline)
         return [staging.write_staging(warehouse, source, rows, typing).draft]
 
-    concurrently(warehouse.spark, lambda s: run.step(f"load {s}", lambda: write(s)), sources)
+    def load(source: str) -> None:
+        run.step(f"load {source}", lambda: write(source))
+
+    concurrently(warehouse.spark, load, sources)

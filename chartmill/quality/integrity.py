@@ -54,7 +54,8 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
         name: count_once(sized_lookup(rows, orphan_ids, ["patient_id"], "semi"))
         for name, rows in children.items()
     }
-    return labelled(orphans).groupBy("table_name", "patient_id").agg(F.count("*").alias("row_count"))
+    counted = labelled(orphans).groupBy("table_name", "patient_id").count()
+    return counted.withColumnRenamed("count", "row_count")
 
 
 def link_statuses(

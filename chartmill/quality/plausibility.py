@@ -50,12 +50,10 @@ def timeline_violations(
         .agg(F.min("birth_date").alias("birth"), F.max("death_date").alias("death"))
     )
     times = {ENCOUNTERS: "start_timestamp", OBSERVATIONS: "observation_timestamp"}
-    events = labelled(
-        {
-            model.table: extracts.digested(model, "patient_id", time).withColumnRenamed(time, "time")
-            for model, time in times.items()
-        }
-    )
+    timed = {
+        model.table: extracts.digested(model, "patient_id", time).withColumnRenamed(time, "time")
+        for model, time in times.items()
+    }
     day = F.col("time").cast("date")
     rules = {
         "before_birth": day < F.col("birth"),
@@ -63,7 +61,7 @@ def timeline_violations(
         "future": day > F.lit(as_of),
     }
     named = union_all(extracts.cleaned(model, "patient_id") for model in times)
-    dated = salted_lookup(events, lives, ["patient_id"], "inner", keys=named)
+    dated = salted_lookup(labelled(timed), lives, ["patient_id"], "inner", keys=named)
     return (
         count_once(dated.where(any_of(rules.values())))
         .withColumn("rule", F.explode(F.array(*(F.when(broken, r) for r, broken in rules.items()))))

@@ -53,7 +53,7 @@ def task_slots(spark: SparkSession) -> int:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves unset, for one block and one thread at a time."""
+    """Fill in settings that the session leaves unset, for one block and one thread at a time."""
     with _SETTINGS_LOCK:
         unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:

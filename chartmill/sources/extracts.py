@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartmill.functions.text import digest, named, stripped, without_tokens
 from chartmill.models.entities import Model
-from chartmill.operators.cleaning import ROW_DIGEST, count_once, null_tokens
+from chartmill.operators.cleaning import ROW_DIGEST, count_once
 from chartmill.operators.tables import fence
+from chartmill.sources.csv_files import read_csv
+from chartmill.sources.files import exists
 
 CORE_TABLES = ("patients", "encounters", "observations")
 
@@ -39,7 +41,10 @@ STREAM_SCHEMAS = {
 
 
 class Extracts:
-    """A folder with one ``<table>.parquet`` file or sub-folder per delivered table."""
+    """A folder with one ``<table>.parquet`` file or sub-folder per delivered table.
+
+    For batch jobs, patients, encounters and observations may also lie there as ``<table>.csv``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -47,7 +52,10 @@ class Extracts:
 
     def raw(self, table: str) -> DataFrame:
         """The table exactly as it is stored."""
-        return self.spark.read.parquet(f"{self.folder}/{table}.parquet")
+        parquet, csv = (f"{self.folder}/{table}.{suffix}" for suffix in ("parquet", "csv"))
+        if table in CORE_TABLES and not exists(self.spark, parquet) and exists(self.spark, csv):
+            return read_csv(self.spark, csv)
+        return self.spark.read.parquet(parquet)
 
     def core_tables(self) -> dict[str, DataFrame]:
         """Patients, encounters and observations exactly as they are stored."""

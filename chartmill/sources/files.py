@@ -20,6 +20,12 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
+    files, path = hadoop_path(spark, location)
+    return files.exists(path)
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create the folder and its parents unless they exist."""
     files, path = hadoop_path(spark, location)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartmill.functions.csv_text import is_well_formed
@@ -32,25 +32,38 @@ def read_records(spark: SparkSession, location: str) -> DataFrame:
     The count is only reliable if quotes are used properly, so a stray or unclosed one is an error.
     The files are scanned more than once: build and use the result within ``fixed_blocks``.
     """
-    lines = _counted_lines(spark, location)
-    text, odd_before = F.col("text"), F.col("odd_before")
-    starts_inside, ends_inside = odd_before % 2 == 1, (odd_before + F.col("odd")) % 2 == 1
-    has_carriage_return = ~ends_inside & text.endswith("\r")
-    ended = F.when(has_carriage_return, F.left(text, F.length(text) - 1)).otherwise(text)
-    opening, closing = (F.when(inside, '"').otherwise("") for inside in (starts_inside, ends_inside))
-    is_sound = ~text.contains('"') | is_well_formed(F.concat(opening, ended, closing))
-    problem = F.raise_error(F.concat("file", F.lit(" has a stray or unclosed quote.")))
-    checked = F.when(is_sound & (F.col("odd_in_file") % 2 == 0), ended).otherwise(problem)
-
-    is_part = starts_inside | ends_inside
-    whole = lines.where(~is_part & ~text.isin("", "\r")).select(checked.alias("record"), "is_header")
-    parts = F.sort_array(F.collect_list(F.struct("block", "line", checked.alias("part"))))
+    lines = _counted_lines(spark, location).withColumns(
+        {
+            "starts_inside": F.col("odd_before") % 2 == 1,
+            "ends_inside": (F.col("odd_before") + F.col("odd")) % 2 == 1,
+        }
+    )
+    is_part = F.col("starts_inside") | F.col("ends_inside")
+    whole = lines.where(~is_part & _is_filled()).select(_checked_line(), "is_header")
+    parts = F.sort_array(F.collect_list(F.struct("block", "line", _checked_line().alias("part"))))
     joined = (
         lines.where(is_part)
-        .groupBy("file", F.shiftright(odd_before, 1))
-        .agg(F.array_join(parts["part"], "\n").alias("record"), F.max("is_header").alias("is_header"))
+        .groupBy("file", F.shiftright("odd_before", 1).alias("number"))
+        .agg(F.array_join(parts["part"], "\n"), F.max("is_header"))
+        .drop("file", "number")
     )
-    return whole.union(joined.select("record", "is_header"))
+    return whole.union(joined).toDF("record", "is_header")
+
+
+def _is_filled() -> Column:
+    return ~F.col("text").isin("", "\r")
+
+
+def _checked_line() -> Column:
+    """The line without the carriage return that ends a record. Misused quotes fail the job."""
+    text = F.col("text")
+    has_return = text.endswith("\r") & ~F.col("ends_inside")
+    line = F.when(has_return, F.left(text, F.length(text) - 1)).otherwise(text)
+    opening = F.when(F.col("starts_inside"), '"').otherwise("")
+    closing = F.when(F.col("ends_inside"), '"').otherwise("")
+    is_sound = ~text.contains('"') | is_well_formed(F.concat(opening, line, closing))
+    problem = F.raise_error(F.concat("file", F.lit(" has a stray or unclosed quote.")))
+    return F.when(is_sound & (F.col("odd_in_file") % 2 == 0), line).otherwise(problem)
 
 
 def _counted_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -71,7 +84,7 @@ def _counted_lines(spark: SparkSession, location: str) -> DataFrame:
         F.zeroifnull(F.sum(F.sum("odd")).over(earlier_blocks)).alias("odd_before"),
         F.sum(F.sum("odd")).over(file).alias("odd_in_file"),
     )
-    filled_before = F.zeroifnull(F.sum(flag(~F.col("text").isin("", "\r"))).over(earlier))
+    filled_before = F.zeroifnull(F.sum(flag(_is_filled())).over(earlier))
     return sized_lookup(lines, blocks, _BLOCK).withColumns(
         {
             "odd_before": F.col("odd_before") + F.zeroifnull(F.sum("odd").over(earlier)),

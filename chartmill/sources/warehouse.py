@@ -139,8 +139,9 @@ class Warehouse:
 
     def superseded_folders(self) -> list[str]:
         """Folders that a table once stood for and no longer does."""
-        history = [{table["folder"] for table in live.values()} for live in self._releases.entries()]
-        return sorted(set().union(*history) - history[-1]) if history else []
+        releases = self._releases.entries() or [{}]
+        folders = [{table["folder"] for table in live.values()} for live in releases]
+        return sorted(set().union(*folders) - folders[-1])
 
     def _point_at(self, draft: Draft) -> None:
         name, table = draft.name, self.qualified(draft.name)
@@ -164,7 +165,8 @@ class Warehouse:
         )
 
     def _kind_of(self, name: str) -> str | None:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()).get(_KIND)
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()
+        return dict(properties).get(_KIND)
 
 
 def _column_list(schema: StructType) -> str:

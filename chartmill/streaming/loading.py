@@ -87,7 +87,12 @@ def stream_encounter_upserts(
         *values, "update_id", "changed_at", changes.is_deletion().alias("is_deleted")
     )
     current = UpsertTable(
-        job.warehouse, job.name, updates.schema, ["id"], version=changes.VERSION, hidden="is_deleted"
+        job.warehouse,
+        job.name,
+        updates.schema,
+        key=["id"],
+        version=changes.VERSION,
+        hidden="is_deleted",
     )
     rejected = BatchTable(
         job.warehouse, QUARANTINE + job.name, changes.rejected_changes(updates).schema

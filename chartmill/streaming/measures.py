@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.clinical.risk import risk_scores, with_conditions
 from chartmill.clinical.screenings import EVIDENCE_COLUMNS, care_evidence, last_done_at
 from chartmill.functions.logic import flag
 from chartmill.models.entities import ENCOUNTERS, OBSERVATIONS, PATIENTS, REASON
-from chartmill.rules import EXTRACT_DATE, MART, RuleSet
+from chartmill.rules import EXTRACT_DATE, MART, RuleSet, Screening
 from chartmill.sources.extracts import as_delivered
 from chartmill.sources.scratch import spill
 from chartmill.sources.warehouse import Warehouse
@@ -31,7 +31,8 @@ def stream_readmission_risk(
     """Keep every patient's score in ``current_risk_scores`` as encounters arrive."""
     job = StreamJob("current_risk_scores", spark, data_dir, warehouse, pace)
     encounters = as_delivered(job.source("encounters"), ENCOUNTERS, ["patient_id", *REASON])
-    return _keep_current(job, risk_scores(with_conditions(encounters, rules), rules), ["patient_id"])
+    scores = risk_scores(with_conditions(encounters, rules), rules)
+    return _keep_current(job, scores, ["patient_id"])
 
 
 def stream_weekly_visits(
@@ -88,18 +89,7 @@ def stream_care_gaps(
         .groupBy("patient_id")
         .agg(F.struct(*needs).alias("needs"))
     )
-    columns = [
-        "patient_id",
-        *map(last_done_at, rules.screenings),
-        *(
-            flag(F.col("needs")[s.name] & s.is_overdue(F.col(last_done_at(s)), F.lit(as_of))).alias(
-                f"has_{s.name}_gap"
-            )
-            for s in rules.screenings
-        ),
-        F.zeroifnull("is_hospice_excluded").alias("is_hospice_excluded"),
-        F.isnull("needs").alias("is_unregistered"),
-    ]
+    columns = _gap_columns(as_of, rules)
 
     def gaps_of(changed: DataFrame) -> DataFrame:
         return changed.join(registered, "patient_id", "left").select(*columns)
@@ -111,3 +101,19 @@ def stream_care_gaps(
     table.rebase(everyone.select(*columns, F.coalesce(BATCH, F.lit(-1)).alias(BATCH)))
     job.for_each_batch(evidence, lambda changed, batch_id: table.upsert(gaps_of(changed), batch_id))
     return table.read()
+
+
+def _gap_columns(as_of: date, rules: RuleSet) -> list[Column | str]:
+    """The gap table's columns, from a patient's care evidence and the screenings they need."""
+
+    def gap(screening: Screening) -> Column:
+        overdue = screening.is_overdue(F.col(last_done_at(screening)), F.lit(as_of))
+        return flag(F.col("needs")[screening.name] & overdue).alias(f"has_{screening.name}_gap")
+
+    return [
+        "patient_id",
+        *map(last_done_at, rules.screenings),
+        *map(gap, rules.screenings),
+        F.zeroifnull("is_hospice_excluded").alias("is_hospice_excluded"),
+        F.isnull("needs").alias("is_unregistered"),
+    ]

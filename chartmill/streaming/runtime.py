@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from chartmill.session import default_settings
+from chartmill.session import default_settings, is_local
 from chartmill.sources.extracts import Extracts
 from chartmill.sources.warehouse import Warehouse
 
@@ -67,7 +67,11 @@ class StreamJob:
     def _run(self, writer: DataStreamWriter) -> None:
         interval = self._pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with default_settings(self.warehouse.spark, STATE_SETTINGS):
+        spark, settings = self.warehouse.spark, dict(STATE_SETTINGS)
+        if is_local(spark):
+            # Every partition opens a state store, and the default of 200 overloads one machine.
+            settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        with default_settings(spark, settings):
             query = (
                 writer.queryName(f"{self.warehouse.database}.{self.name}")
                 .option("checkpointLocation", f"{self.warehouse.location}/_streams/{self.name}")

@@ -45,12 +45,11 @@ def stream_los_alerts(
     named = ["encounter_id", "patient_id", *stays.PROCEDURE]
     updates = job.source("encounter_updates").where(~is_deletion())
     reported = as_delivered(updates, ENCOUNTERS, [*named, *STAY], keep=["update_id"])
+    los_days = stays.days_of(stays.LENGTH, "los_days")
     alerts = (
         lookup(stays.positive_stays(reported), baselines, stays.PROCEDURE, match_nulls=True)
         .where(stays.is_long_stay(rules))
-        .select(
-            "update_id", *named, stays.days_of(stays.LENGTH, "los_days"), stays.threshold_days(rules)
-        )
+        .select("update_id", *named, los_days, stays.threshold_days(rules))
     )
     return job.append(first_arrivals(alerts, "update_id"))
 
@@ -82,7 +81,7 @@ def observations_during(admissions: DataFrame, observations: DataFrame) -> DataF
 def stream_inpatient_observations(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Append inpatient results to ``inpatient_observations`` with their stay, whichever is first."""
+    """Append results with their stay to ``inpatient_observations``, whichever arrives first."""
     job = StreamJob("inpatient_observations", spark, data_dir, warehouse, pace)
     visit = ["encounter_id", "patient_id"]
     result = ["observation_timestamp", "observation_code", "observation_value"]

@@ -31,7 +31,7 @@ def is_admission() -> Column:
 
 
 def admissions_of(encounters: DataFrame) -> DataFrame:
-    """The admissions among the encounters, with their times as ``admitted_at``, ``discharged_at``."""
+    """The encounters that are admissions, from ``admitted_at`` to ``discharged_at``."""
     names = dict(zip(STAY, ("admitted_at", "discharged_at")))
     return encounters.where(is_admission()).drop("encounter_class").withColumnsRenamed(names)
 
@@ -68,7 +68,8 @@ def admission_outcomes(extracts: Extracts, rules: RuleSet, *columns: str) -> Dat
     """Each admission with ``readmitted`` and the condition counts known when it began."""
     encounters = distinct_with_conditions(extracts, rules, *columns, *ADMISSION_COLUMNS)
     relevant = checkpoint(encounters.where(is_inpatient() | earns_points()))
-    return with_conditions_so_far(with_readmission(admissions_of(relevant)), "admitted_at", relevant)
+    followed = with_readmission(admissions_of(relevant))
+    return with_conditions_so_far(followed, "admitted_at", relevant)
 
 
 def readmissions_30_day(spark: SparkSession, data_dir: str) -> DataFrame:

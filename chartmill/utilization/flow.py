@@ -64,13 +64,14 @@ def approx_active_patients(spark: SparkSession, data_dir: str, *, months: int =
     )
     is_own = F.col("months_later") == 0
     month_patients = distinct_estimate(F.col("patients"), at_most=F.col("visits"))
+    active_patients = distinct_estimate(F.hll_union_agg("patients"), at_most=F.sum("visits"))
     return (
         monthly.withColumn("months_later", F.explode(F.lit(list(range(months)))))
         .groupBy("organization_id", F.add_months("month", "months_later").alias("visit_month"))
         .agg(
             F.max(F.when(is_own, F.col("visits"))).alias("own_visits"),
             F.max(F.when(is_own, month_patients)).alias("month_patients"),
-            distinct_estimate(F.hll_union_agg("patients"), F.sum("visits")).alias("active_patients"),
+            active_patients.alias("active_patients"),
         )
         .dropna(subset="own_visits")
         .withColumnRenamed("own_visits", "visits")

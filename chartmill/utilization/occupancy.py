@@ -59,12 +59,14 @@ def midnight_census(admissions: DataFrame) -> DataFrame:
         F.sum("stays").over(so_far).alias("stays_present"),
         F.sum("patients").over(so_far).alias("patients_present"),
     )
-    return steady_spells.where(F.col("stays_present") > 0).select(
-        "organization_id",
-        F.explode(F.sequence(F.unix_date("day"), F.unix_date("last_day"))).alias("census_day"),
-        "stays_present",
-        "patients_present",
-    ).withColumn("census_day", F.date_from_unix_date("census_day"))
+    # Days are counted as numbers, because a sequence of dates goes through the session's zone.
+    day_numbers = F.sequence(F.unix_date("day"), F.unix_date("last_day"))
+    return (
+        steady_spells.where(F.col("stays_present") > 0)
+        .withColumn("day_number", F.explode(day_numbers))
+        .withColumn("census_day", F.date_from_unix_date("day_number"))
+        .select("organization_id", "census_day", "stays_present", "patients_present")
+    )
 
 
 def _next_midnight(time: str) -> Column:

@@ -39,7 +39,7 @@ NUMBERS = [
 REASON_CODES = ["I10", "E11", "J18", "A41", "185347001", "162673000", "i10", "E11.9", "R1", "R2"]
 REASONS = ["HYPERTENSION", "Prediabetes", "Viral pneumonia", "Diabetes, SEPSIS", "Burn (2% of arm)"]
 CODES = ["Z66", "Z51.5", "73761001", "46680005", "24606-6", "39156-5", "z66", "K1"]
-FINDINGS = ["HOSPICE care", "Colonoscopy and mammogram", "Mammogram", "Größe", "b.ne% scan", "Pulse"]
+FINDINGS = ["HOSPICE", "Colonoscopy and mammogram", "Mammogram", "Größe", "b.ne% scan", "Pulse"]
 FIRST_NAMES = ["Ana", "Anna", "ANNA", "Änna", "Hanna", "A", "\N{MATHEMATICAL BOLD SMALL A}na"]
 LAST_NAMES = ["Oro", "Orro", "Oros", "Roo", "B", "Oro Vale", "Quillfeather-Marsh"]
 CELLS = [

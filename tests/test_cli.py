@@ -39,10 +39,11 @@ def test_a_refused_publish_has_its_own_exit_status(run, warehouse, tmp_path):
     assert dict(warehouse.read("staging_patients").dtypes)["gender"] == "string"
 
 
-def test_staging_alone(spark, run, warehouse, tmp_path):
+def test_single_steps(spark, run, warehouse, tmp_path):
     source = f"--source=People={worked_example.as_csv(tmp_path)['patients']}"
     database = Database.embedded(spark)
-    assert run("stage", source, "--text") == cli.EXIT_OK
+    assert run("stage", source, "--text") == run("clean") == cli.EXIT_OK
+    assert warehouse.names() == ["staging_people", "transformed_people"]
     assert cli.main(["stage-jdbc", source, "--url", database.url]) == cli.EXIT_OK
     assert warehouse.read("staging_people").count() == database.count(spark, "staging_people") == 5
 
@@ -52,7 +53,7 @@ def test_a_report_is_stored_under_its_name_and_takes_rules(run, warehouse, tmp_p
     rules = tmp_path / "rules.json"
     rules.write_text(json.dumps({"hospice": {"codes": ["K2"]}}))
     assert run("run", "hospice_exclusion_evidence", "--data-dir", folder, f"--rules={rules}") == 0
-    assert [row.patient_id for row in warehouse.read("hospice_exclusion_evidence").collect()] == ["p2"]
+    assert rows_of(warehouse.read("hospice_exclusion_evidence").select("patient_id")) == [("p2",)]
 
 
 def test_faults_are_reported_without_a_traceback(run, caplog):

@@ -12,6 +12,7 @@ from chartmill.clinical import mart, measures, risk, screenings, stays
 from chartmill.functions.parsing import parse_any_time
 from chartmill.measurements.visits import VITALS, coded_readings
 from chartmill.models import tables
+from chartmill.models.entities import ENCOUNTERS
 from chartmill.rules import DETAIL, EXTRACT_DATE, MART
 from chartmill.sources.csv_files import CsvExport
 from chartmill.sources.extracts import Extracts
@@ -48,8 +49,19 @@ def test_length_of_stay_variance(spark, example_dir):
 def test_a_repeated_row_counts_in_the_mart_only(spark, tmp_path):
     folder = write_tables(tmp_path, **worked_example.TABLES)
     write_tables(tmp_path, encounters=worked_example.TABLES["encounters"][:1])
-    assert by_key(risk.readmission_risk(spark, folder), "patient_id")["p1"].readmission_risk_score == 7
-    assert by_key(mart.patient_mart(spark, folder), "patient_id")["p1"].readmission_risk_score == 9
+    for job, score in [(risk.readmission_risk, 7), (mart.patient_mart, 9)]:
+        assert by_key(job(spark, folder), "patient_id")["p1"].readmission_risk_score == score
+
+
+def test_jobs_also_read_a_folder_of_csv_extracts(spark, tmp_path):
+    worked_example.as_csv(tmp_path)
+    assert rows_of(mart.patient_mart(spark, str(tmp_path))) == worked_example.MART
+    assert rows_of(risk.readmission_risk(spark, str(tmp_path))) == worked_example.RISK
+
+
+def test_codes_that_were_typed_as_numbers_still_match(spark):
+    typed = spark.createDataFrame([(185347001.0,), (2.5,)], "reasoncode double")
+    assert rows_of(ENCOUNTERS.select(typed, ["reason_code"])) == [("185347001",), ("2.5",)]
 
 
 def test_a_day_later_one_patient_comes_of_age_and_one_screening_lapses(spark, example_dir):
@@ -79,18 +91,19 @@ def test_a_site_can_change_lists_weights_and_screenings(spark, example_dir):
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "passes", "fails"),
+    ("table", "column", "passes", "fails"),
     [
-        (tables.model_patients, "patients", {"birthdate": "1950/01/01"}, {"birthdate": "31-02-2020"}),
-        (tables.model_encounters, "encounters", {"payer_coverage": " "}, {"payer_coverage": "1,000"}),
-        (tables.model_observations, "observations", {"date": "NULL"}, {"date": "01-02-2020"}),
+        ("patients", "birthdate", "1950/01/01", "31-02-2020"),
+        ("encounters", "payer_coverage", " ", "1,000"),
+        ("observations", "date", "NULL", "01-02-2020"),
     ],
 )
-def test_strict_models_stop_at_unreadable_values(spark, warehouse, tmp_path, job, table, passes, fails):
-    folder = write_tables(tmp_path, **{table: [passes]})
+def test_strict_models_stop_at_bad_values(spark, warehouse, tmp_path, table, column, passes, fails):
+    job = getattr(tables, f"model_{table}")
+    folder = write_tables(tmp_path, **{table: [{column: passes}]})
     job(spark, folder, strict=True, warehouse=warehouse)
-    write_tables(tmp_path, **{table: [fails]})
-    with pytest.raises(PySparkException, match=f"Column {next(iter(fails))} has a value"):
+    write_tables(tmp_path, **{table: [{column: fails}]})
+    with pytest.raises(PySparkException, match=f"Column {column} has a value"):
         job(spark, folder, strict=True, warehouse=warehouse)
     assert warehouse.read(f"transformed_{table}").count() == 1
 

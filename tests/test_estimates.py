@@ -26,7 +26,8 @@ def about(count):
 
 
 def test_column_distincts(spark, folder):
-    estimates, exact = approx_column_distincts(spark, folder), defined_rows("exact_column_distincts", folder)
+    estimates = approx_column_distincts(spark, folder)
+    exact = defined_rows("exact_column_distincts", folder)
     for estimate, truth in paired(estimates, exact, "table_name", "column_name"):
         assert estimate.filled_count == truth["filled_count"]
         assert estimate.distinct_estimate == about(truth["distinct_count"])
@@ -34,7 +35,8 @@ def test_column_distincts(spark, folder):
 
 
 def test_active_patients(spark, folder):
-    estimates, exact = approx_active_patients(spark, folder), defined_rows("exact_active_patients", folder)
+    estimates = approx_active_patients(spark, folder)
+    exact = defined_rows("exact_active_patients", folder)
     for estimate, truth in paired(estimates, exact, "organization_id", "visit_month"):
         assert estimate.visits == truth["visits"]
         for name in ("month_patients", "active_patients"):
@@ -43,9 +45,11 @@ def test_active_patients(spark, folder):
 
 def test_measurement_percentiles(spark, folder):
     estimates = approx_measurement_percentiles(spark, folder)
-    for estimate, truth in paired(estimates, defined_rows("sorted_measurements", folder), "code", "units"):
+    exact = defined_rows("sorted_measurements", folder)
+    for estimate, truth in paired(estimates, exact, "code", "units"):
         values = truth["ascending"]
         assert estimate.value_count == len(values)
         for value, fraction in [(estimate.p05, 0.05), (estimate.p50, 0.5), (estimate.p95, 0.95)]:
             places = range(bisect_left(values, value) + 1, bisect_right(values, value) + 1)
-            assert min(abs(place - fraction * len(values)) for place in places) <= 0.01 * len(values) + 1
+            rank_error = min(abs(place - fraction * len(values)) for place in places)
+            assert rank_error <= 0.01 * len(values) + 1

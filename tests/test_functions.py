@@ -29,7 +29,8 @@ CASES = {
             "2024-03-10T02:30:00": datetime(2024, 3, 10, 2, 30),
             " 2024-01-01 10:00:00.25+23:59 ": datetime(2024, 1, 1, 10, 0, 0, 250_000),
             "2024-01-01": datetime(2024, 1, 1),
-            **dict.fromkeys(["2024-01-01T24:00:00", "2024-01-01T10:00", "2024-01-01Z", "01-01-2024"]),
+            **dict.fromkeys(["2024-01-01T24:00:00", "2024-01-01T10:00", "2024-01-01Z"]),
+            "01-01-2024": None,
             **dict.fromkeys(["2024-01-01T10:00:00.1234567", "2024-01-01\t", "2023-02-29", ""]),
         },
     ),
@@ -113,7 +114,7 @@ def test_reading_text(spark, settings, kind, ansi):
 def test_exactly_unicode_white_space_is_stripped(spark):
     separators = set("\x1c\x1d\x1e\x1f")
     spaces = {chr(code) for code in range(sys.maxunicode) if chr(code).isspace()} - separators
-    others = separators | {"\0", "\x7f", "~", "\N{ZERO WIDTH SPACE}", "\N{ZERO WIDTH NO-BREAK SPACE}"}
+    others = separators | set("\0\x7f~\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NO-BREAK SPACE}")
     expected = {f"{c}x{c}": "x" for c in spaces} | {f"{c}x{c}": f"{c}x{c}" for c in others}
     assert evaluate(spark, lambda _: text.stripped("value"), expected) == expected
 

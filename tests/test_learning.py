@@ -14,7 +14,9 @@ from chartmill.learning.readmission import readmission_model
 from chartmill.learning.risk_weights import fit_logistic, risk_weight_fit
 from chartmill.learning.segments import COUNTS, patient_segments
 from chartmill.operators.tables import literal_table
-from tests.support import SCHEMAS, by_key, defined_rows, rows_of, write_tables
+from tests.support import by_key, defined_rows, rows_of, write_tables
+
+LATE_STAY = {"start": "2030-01-01", "stop": "2030-01-09", "encounterclass": "Inpatient"}
 
 
 @pytest.fixture(scope="module")
@@ -78,14 +80,13 @@ def test_later_records_do_not_move_a_readmission_probability(spark, sample_dir,
         scored = readmission_model(spark, str(tmp_path)).where("year(discharged_at) < 2030")
         return rows_of(scored.drop("readmitted"))
 
-    names = ("patients", "encounters", "observations")
-    write_tables(tmp_path, **{n: pq.read_table(f"{sample_dir}/{n}.parquet").to_pylist() for n in names})
+    for name in ("patients", "encounters", "observations"):
+        write_tables(tmp_path, **{name: pq.read_table(f"{sample_dir}/{name}.parquet").to_pylist()})
     before = probabilities()
-    stay = {"start": "2030-01-01", "stop": "2030-01-09", "encounterclass": "inpatient", "reasoncode": "A41"}
     reading = {"date": "2030-01-01", "code": "7101-1", "value": "240"}
     write_tables(
         tmp_path,
-        encounters=[stay | {"patient": row[1]} for row in before],
+        encounters=[LATE_STAY | {"patient": row[1], "reasoncode": "A41"} for row in before],
         observations=[reading | {"patient": row[1]} for row in before],
     )
     assert [row[-1] for row in probabilities()] == pytest.approx([row[-1] for row in before])
@@ -96,7 +97,8 @@ def test_expected_length_beats_the_median(spark, large_dir, warehouse):
     admissions = defined_rows("followed_admissions", large_dir).to_pandas()
     assert len(scored) == (admissions.began >= "2023-01-01").sum()
     median = admissions.micros[admissions.ended < "2023-01-01"].median() / 864e8
-    error, baseline = (np.log(scored.los_days / p).abs().mean() for p in (scored.predicted_los_days, median))
+    error = np.log(scored.los_days / scored.predicted_los_days).abs().mean()
+    baseline = np.log(scored.los_days / median).abs().mean()
     assert error < 0.85 * baseline
     assert dict(rows_of(warehouse.read("expected_los_model_metrics"))) == pytest.approx(
         {"mean_log_error": error, "median_baseline_log_error": baseline}, rel=0.01
@@ -125,9 +127,9 @@ def test_segment_features_equal_a_direct_count(spark, awkward_dir):
 
 
 def test_models_answer_without_anything_to_learn_from(spark, tmp_path):
-    stay = {"patient": "p", "start": "2024-01-01", "stop": "2024-01-03", "encounterclass": "Inpatient"}
     patients = [{"id": name, "birthdate": "1950-01-01"} for name in "ab"]
-    folder = write_tables(tmp_path, **dict.fromkeys(SCHEMAS, []) | {"encounters": [stay], "patients": patients})
+    folder = write_tables(tmp_path, observations=[], patient_updates=[])
+    write_tables(tmp_path, patients=patients, encounters=[LATE_STAY | {"patient": "p"}])
     assert readmission_model(spark, folder).first().probability == 0.5
     assert expected_los_model(spark, folder).first().predicted_los_days == 1
     assert {row.segment for row in patient_segments(spark, folder).collect()} == {0}
@@ -173,7 +175,8 @@ def test_linkage_finds_registrations_that_papers_miss(spark, tmp_path):
         patient_updates=[married],
     )
     hidden = {(a["id"], b["id"]) for a, b in zip(people[::10], again) if not b["ssn"]}
-    found = by_key(probabilistic_patient_linkage(spark, folder), "patient_id_a", "patient_id_b").keys()
+    links = probabilistic_patient_linkage(spark, folder)
+    found = set(rows_of(links.select("master_id", "patient_id_b")))
     assert ("a1", "d") in found
     assert len(found & hidden) >= 0.95 * len(hidden)
     assert len(found & hidden) >= 0.95 * len(found)

@@ -31,7 +31,8 @@ def test_late_and_repeated_deliveries(spark, warehouse, tmp_path, awkward_dir, j
     for folder in deliveries(tmp_path, base, updates):
         merged = job(spark, folder, warehouse=warehouse)
     assert_same_rows(merged.toArrow(), defined_rows(job.__name__, awkward_dir))
-    keyless = {u["update_id"] for u in TABLES[updates] if u["id"] in (None, "", "NA", "null", "NULL")}
+    missing = (None, "", "NA", "null", "NULL")
+    keyless = {change["update_id"] for change in TABLES[updates] if change["id"] in missing}
     rejected = warehouse.read(f"quarantine_merged_{base}").select("update_id")
     assert rows_of(rejected) == sorted((update_id,) for update_id in keyless)
 

@@ -32,7 +32,8 @@ def test_detail_refresh_builds_thirteen_tables_and_can_be_repeated(warehouse, tm
     sources = worked_example.as_csv(tmp_path, encounters=[copy])
     first = by_key(refresh_detail(sources, warehouse, EXTRACT_DATE).summary(), "table_name")
     assert sorted(first) == warehouse.names() and len(first) == 13
-    assert (first["staging_encounters"].row_count, first["structured_encounters"].row_count) == (10, 9)
+    assert first["staging_encounters"].row_count == 10
+    assert first["structured_encounters"].row_count == 9
     assert first["clinical_los_variance"].signal_total == 1
     assert rows_of(warehouse.read("clinical_readmission_risk")) == worked_example.RISK
     assert rows_of(warehouse.read("clinical_quality_measures")) == worked_example.MEASURES
@@ -60,7 +61,7 @@ def test_a_stopped_refresh_resumes_from_storage_alone(spark, warehouse, tmp_path
 
     with pytest.raises(KeyboardInterrupt):
         refresh_detail(sources, warehouse, EXTRACT_DATE, run_id="monday", on_table=stop)
-    assert [n for n in warehouse.names() if not n.startswith("staging_")] == ["transformed_patients"]
+    assert warehouse.names() == [*warehouse.names("staging_"), "transformed_patients"]
 
     (tmp_path / "patients.csv").write_text("no longer readable")
     reopened = Warehouse(spark, f"{warehouse.database}_again", warehouse.location)
@@ -77,7 +78,8 @@ def test_only_the_source_that_failed_is_loaded_again(warehouse, tmp_path):
     (tmp_path / "encounters.csv").write_text("id\n")
     with pytest.raises(EmptySourceError):
         refresh_mart(sources, warehouse, EXTRACT_DATE, run_id="tuesday")
-    refresh = refresh_mart(worked_example.as_csv(tmp_path), warehouse, EXTRACT_DATE, run_id="tuesday")
+    worked_example.as_csv(tmp_path)
+    refresh = refresh_mart(sources, warehouse, EXTRACT_DATE, run_id="tuesday")
     assert {name for name, attempt in refresh.attempts.items() if attempt == 1} == {
         "staging_patients",
         "staging_observations",
@@ -128,7 +130,7 @@ def test_keys_are_checked_under_the_published_schema(warehouse):
     assert not publishing.publish_validated(warehouse).passed
     offer(warehouse, patients=("new string, id string", ["y", "02"]))
     assert publishing.publish_validated(warehouse).passed
-    assert [r.asDict() for r in warehouse.read("structured_patients").collect()] == [{"id": 2, "old": None}]
+    assert warehouse.read("structured_patients").toArrow().to_pylist() == [{"id": 2, "old": None}]
 
 
 @pytest.mark.parametrize("tables", [{}, {"notes": ("id string",)}, {"patients": ("name string",)}])
@@ -147,7 +149,8 @@ def test_a_reload_without_shared_columns_changes_nothing(spark, warehouse):
 
 def test_quarantine_leaves_a_layer_whose_keys_hold(spark, awkward_dir, warehouse):
     first = rows_of(publishing.publish_with_quarantine(spark, awkward_dir, warehouse=warehouse))
-    assert rows_of(publishing.publish_with_quarantine(spark, awkward_dir, warehouse=warehouse)) == first
+    again = rows_of(publishing.publish_with_quarantine(spark, awkward_dir, warehouse=warehouse))
+    assert again == first
     published = {name: warehouse.read(name) for name in warehouse.names("structured_")}
     assert publishing.check_keys(published).passed
     held = warehouse.read("quarantine_encounters")

@@ -39,7 +39,8 @@ def largest_task_share(rows):
 def test_as_of_equals_a_search_of_all_facts(spark, reach):
     rng = random.Random(1)
     rows = [(key, rng.randrange(30)) for key in skewed_keys(rng, 300)]
-    facts = [(key, rng.randrange(30), rng.choice([None, *range(9)])) for key in skewed_keys(rng, 200)]
+    values = [None, *range(9)]
+    facts = [(key, rng.randrange(30), rng.choice(values)) for key in skewed_keys(rng, 200)]
     found = as_of(
         spark.createDataFrame(rows, "key string, at int"),
         spark.createDataFrame(facts, "key string, dated int, value int"),
@@ -128,8 +129,9 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     chain = random.Random(4).sample(range(100, 400), 300)
     star, cycle = [(99, leaf) for leaf in range(10, 99)], [(1, 2), (2, 3), (3, 1), (3, 1), (5, 5)]
     edges = spark.createDataFrame([*zip(chain, chain[1:]), *star, *cycle])
-    expected = {2: 1, 3: 1} | dict.fromkeys(range(11, 100), 10) | dict.fromkeys(range(101, 400), 100)
-    assert rows_of(connected_components(edges)) == sorted(expected.items())
+    components = [range(1, 4), range(10, 100), range(100, 400)]
+    expected = [(node, root) for root, *nodes in components for node in nodes]
+    assert rows_of(connected_components(edges)) == expected
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 1_000_000])

@@ -22,7 +22,8 @@ from tests.support import by_key, in_order, rows_of
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 # Made-up values that trip careless CSV and database code.
-TRICKY = ['"', '""', ' "a" ', "a,b", "a\nb", "a\r\nb", "\\", 'a\\"b', "#1", " x ", "007", "é😀" * 20_000]
+TRICKY = ['"', '""', ' "a" ', "a,b", "a\nb", "a\r\nb", "\\", 'a\\"b', "#1", " x ", "007"]
+TRICKY.append("é😀" * 20_000)
 
 
 def csv_file(folder, content, name="source.csv"):
@@ -52,7 +53,7 @@ def test_csv_values_survive_writing_and_reading(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_large_file_is_split_even_inside_values(spark, settings, as_large_files, tmp_path, line_end):
+def test_a_large_file_is_cut_inside_values(spark, settings, as_large_files, tmp_path, line_end):
     settings("spark.sql.files.maxPartitionBytes", 97)
     rng = random.Random(1)
     values = [*TRICKY[:-1], None, "plain", "x,y\n" * 80, '\n\n"\n', "ends\r\n"]
@@ -108,13 +109,15 @@ def test_colliding_headers_are_named(spark, tmp_path):
 def test_staging_replaces_schema_and_rows_together(warehouse, tmp_path):
     stage_csv({"Ward List": csv_file(tmp_path, "a\nx\n")}, warehouse, TextColumns())
     drifted = csv_file(tmp_path, "Zip,Beds,Note\n02134,12,NULL\n 02135,NA,\n", "drifted.csv")
-    report = stage_csv({"Ward List": drifted}, warehouse, InferredColumns({"ward_list.zip": "VARCHAR"}))
+    typing = InferredColumns({"ward_list.zip": "VARCHAR"})
+    report = stage_csv({"Ward List": drifted}, warehouse, typing)
     assert rows_of(report.select("column_name", "sql_type", "row_count", "null_count")) == [
         ("beds", "SMALLINT", 2, 1),
         ("note", "VARCHAR(10)", 2, 1),
         ("zip", "VARCHAR", 2, 0),
     ]
-    assert rows_of(warehouse.read("staging_ward_list")) == [("02134", 12, "NULL"), ("02135", None, None)]
+    staged = rows_of(warehouse.read("staging_ward_list"))
+    assert staged == [("02134", 12, "NULL"), ("02135", None, None)]
 
 
 @pytest.mark.parametrize("content", ["", "a,b\n"])
@@ -227,5 +230,6 @@ def test_a_location_may_hold_spaces_and_quotes(spark, tmp_path):
 
 
 def test_a_prefix_is_taken_literally(spark, warehouse):
-    warehouse.replace_all(dict.fromkeys(["staging_a", "stagingxb", "old_staging_c"], spark.range(1)))
+    names = ["staging_a", "stagingxb", "old_staging_c"]
+    warehouse.replace_all(dict.fromkeys(names, spark.range(1)))
     assert warehouse.names("staging_") == ["staging_a"]

@@ -28,8 +28,8 @@ STREAMED = {
 
 def forget_last_commit(warehouse):
     """Leave the checkpoint as a crash would, after a batch was written but before it was noted."""
-    commits = sorted(Path(warehouse.location.removeprefix("file:")).glob("_streams/*/commits/[0-9]"))
-    for path in commits[-1].parent.glob(f"*{commits[-1].name}*"):
+    last = max(Path(warehouse.location.removeprefix("file:")).glob("_streams/*/commits/[0-9]"))
+    for path in last.parent.glob(f"*{last.name}*"):
         path.unlink()
 
 

@@ -46,7 +46,13 @@ TABLES = {
 }
 
 RISK = [("p1", 2, 1, 7), ("p2", 1, 1, 5), ("p3", 0, 1, 3), ("p4", 0, 0, 0)]
-MEASURES = [("p1", 65, 1, 1), ("p2", 64, 0, 0), ("p3", 85, 0, 1), ("p4", None, 0, 0), ("p5", 73, 1, 0)]
+MEASURES = [
+    ("p1", 65, 1, 1),
+    ("p2", 64, 0, 0),
+    ("p3", 85, 0, 1),
+    ("p4", None, 0, 0),
+    ("p5", 73, 1, 0),
+]
 GAPS = [
     ("p1", 0, 1, date(2015, 8, 6), date(2023, 8, 5)),
     ("p2", 0, 1, date(2024, 1, 10), None),
