@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.identity.duplicates import full_name
-from chartmill.identity.papers import PAPER, PAPERS, paper_links, papers_held
+from chartmill.identity.papers import PAPERS, paper_links, papers_held
 from chartmill.models.entities import PATIENTS
 from chartmill.operators.graph import connected_components
 from chartmill.operators.joins import lookup, salted_lookup, sized_lookup
@@ -207,6 +207,20 @@ def link_registrations(registrations: DataFrame, known_links: DataFrame) -> Data
     return weighed.withColumn("match_probability", 1 / (1 + against))
 
 
+def new_links(links: DataFrame, known_links: DataFrame) -> DataFrame:
+    """The links between ids that the known links do not connect, each with its ``master_id``."""
+    clusters, placed = connected_components(known_links), links
+    for side in "ab":
+        patient, cluster = f"patient_id_{side}", f"cluster_{side}"
+        placed = sized_lookup(placed, clusters.toDF(patient, cluster), [patient])
+        placed = placed.withColumn(cluster, F.coalesce(cluster, patient))
+    bridges = checkpoint(placed.where(F.col("cluster_a") != F.col("cluster_b")))
+    masters = connected_components(bridges.select("cluster_a", "cluster_b"))
+    keyed = bridges.withColumn("node", F.greatest("cluster_a", "cluster_b"))
+    mastered = salted_lookup(keyed, masters, ["node"])
+    return mastered.select(*links.columns, F.col("root").alias("master_id"))
+
+
 def probabilistic_patient_linkage(
     spark: SparkSession, data_dir: str, *, min_probability: float = 0.5
 ) -> DataFrame:
@@ -221,14 +235,6 @@ def probabilistic_patient_linkage(
     registrations = union_all(
         cleaned(extracts.raw(table), PATIENTS, columns) for table in ("patients", "patient_updates")
     )
-    papers = papers_held(extracts.cleaned(PATIENTS, "patient_id", *PAPERS))
-    known = checkpoint(paper_links(papers))
-    likely = F.col("match_probability") >= min_probability
-    links = link_registrations(registrations, known).where(likely)
-    pair = ["patient_id_a", "patient_id_b"]
-    with_papers = links.join(papers.toDF(pair[1], *PAPER), pair[1]).join(
-        papers.toDF(pair[0], *PAPER), [pair[0], *PAPER], "semi"
-    )
-    masters = connected_components(known.union(links.select(*pair))).toDF(pair[1], "master_id")
-    without_papers = links.join(with_papers.select(*pair), pair, "anti")
-    return lookup(without_papers, masters, [pair[1]])
+    known = checkpoint(paper_links(papers_held(extracts.cleaned(PATIENTS, "patient_id", *PAPERS))))
+    links = link_registrations(registrations, known)
+    return new_links(links.where(F.col("match_probability") >= min_probability), known)

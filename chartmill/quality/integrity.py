@@ -119,7 +119,7 @@ def _settle_between_stays(observations: DataFrame, stays: DataFrame) -> DataFram
     """Their encounter id is on several stays with time in between. Is one of them under way?"""
     placed = as_of(
         observations,
-        lookup(stays, observations.select(*_VISIT).distinct(), _VISIT, "semi"),
+        sized_lookup(stays, observations.select(*_VISIT).distinct(), _VISIT, "semi"),
         by=_VISIT,
         row_time="observation_timestamp",
         fact_time="start_timestamp",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.clinical import stays
@@ -19,9 +19,11 @@ from chartmill.utilization.admissions import ADMISSION_COLUMNS, admissions_of
 
 BASELINES_TABLE = "los_alert_baselines"
 
-# Over how many tasks the observations of one stay are spread. It is part of the stream's state, so
-# a running job cannot change it.
-JOIN_SALTS = 8
+# The observations of one stay and day are spread over so many salts, and day numbers repeat after
+# so many days, which bounds the copies of a stay with a filler end date. Both shape the stream's
+# state, so they must not change while its checkpoint is in use.
+JOIN_SALTS = 4
+JOIN_DAYS = 1_024
 
 
 def stream_los_alerts(
@@ -57,14 +59,23 @@ def stream_los_alerts(
 def observations_during(admissions: DataFrame, observations: DataFrame) -> DataFrame:
     """Pair each observation with the admissions that it names and falls within, ends included.
 
-    Adaptive execution does not rebalance a stateful join, so the key is salted: every admission
-    waits under all salts and every observation under one.
+    Adaptive execution does not rebalance a stateful join, so the key is made finer. An observation
+    waits under its day and one salt, and an admission under all its days and all salts. Even with
+    one encounter id on countless stays, an observation then meets only the stays of its day.
     """
-    everywhere = admissions.withColumn("salt", F.explode(F.lit(list(range(JOIN_SALTS)))))
-    somewhere = observations.withColumn("salt", F.pmod(F.hash(*observations.columns), JOIN_SALTS))
     time, start = F.col("observation_timestamp"), F.col("admitted_at")
+    first_day = _day_number(start)
+    last_day = F.least(_day_number(F.col("discharged_at")), first_day + JOIN_DAYS - 1)
+    everywhere = (
+        admissions.withColumn("day", F.explode(F.sequence(first_day, last_day)))
+        .withColumn("day", F.pmod("day", JOIN_DAYS))
+        .withColumn("salt", F.explode(F.lit(list(range(JOIN_SALTS)))))
+    )
+    somewhere = observations.withColumns(
+        {"day": F.pmod(_day_number(time), JOIN_DAYS), "salt": F.pmod(F.hash("*"), JOIN_SALTS)}
+    )
     return (
-        somewhere.join(everywhere, ["encounter_id", "patient_id", "salt"])
+        somewhere.join(everywhere, ["encounter_id", "patient_id", "day", "salt"])
         .where(time.between(start, F.col("discharged_at")))
         .select(
             "encounter_id",
@@ -78,6 +89,10 @@ def observations_during(admissions: DataFrame, observations: DataFrame) -> DataF
     )
 
 
+def _day_number(time: Column) -> Column:
+    return F.unix_date(time.cast("date"))
+
+
 def stream_inpatient_observations(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

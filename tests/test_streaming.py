@@ -53,6 +53,18 @@ def test_batches_crashes_and_restarts(spark, warehouse, tmp_path, settings, monk
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_a_stay_with_a_filler_end_pairs_with_each_of_its_observations_once(spark, tmp_path):
+    stay = {"id": "e", "start": "2010-01-01T12:00:00", "stop": "9999-12-31"}
+    times = ["2010-01-01", "2010-01-02", "2012-10-21", "2025-01-01", "9999-12-31"]
+    folder = write_tables(
+        tmp_path,
+        encounters=[stay | {"patient": "p", "encounterclass": "inpatient"}],
+        observations=[{"encounter": "e", "patient": "p", "date": t, "value": t} for t in times],
+    )
+    paired = JOBS["stream_inpatient_observations"](spark, folder)
+    assert rows_of(paired.select("value")) == [(time,) for time in times[1:]]
+
+
 def test_care_gaps_follow_new_patients_and_a_new_date(spark, warehouse, tmp_path):
     def gaps(as_of):
         table = stream_care_gaps(spark, str(tmp_path), as_of=as_of, warehouse=warehouse)
