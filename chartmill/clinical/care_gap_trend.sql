@@ -12,7 +12,8 @@ members AS (
     ) known
 )
 SELECT as_of, count(m.as_of) AS denominator, count(m.as_of) FILTER (hospice) AS excluded,
-       count(m.as_of) FILTER (colonoscopy >= as_of - INTERVAL 10 YEAR IS NOT TRUE) AS colonoscopy_gaps,
+       count(m.as_of) FILTER (colonoscopy >= as_of - INTERVAL 10 YEAR IS NOT TRUE)
+           AS colonoscopy_gaps,
        count(m.as_of) FILTER (gender = 'F' AND mammogram >= as_of - INTERVAL 2 YEAR IS NOT TRUE)
            AS mammogram_gaps
 FROM year_ends LEFT JOIN members m USING (as_of) GROUP BY as_of

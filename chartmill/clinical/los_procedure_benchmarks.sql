@@ -1,7 +1,8 @@
 -- The spread of the positive stays of each code.
 -- uses: cleaned_encounters
 WITH stays AS (
-    SELECT code, micros, avg(micros) OVER same_code AS mean, stddev_samp(micros) OVER same_code AS sd
+    SELECT code, micros, avg(micros) OVER same_code AS mean,
+           stddev_samp(micros) OVER same_code AS sd
     FROM cleaned_encounters WHERE micros > 0 AND code IS NOT NULL
     WINDOW same_code AS (PARTITION BY code)
 )

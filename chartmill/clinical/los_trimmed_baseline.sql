@@ -4,8 +4,9 @@ WITH RECURSIVE kept AS (
     SELECT 0 AS pass, code, micros FROM cleaned_encounters WHERE micros > 0 AND code IS NOT NULL
     UNION ALL
     SELECT pass + 1, code, micros
-    FROM kept JOIN (SELECT code, avg(micros) AS mean, stddev_samp(micros) AS sd FROM kept GROUP BY code)
-        USING (code)
+    FROM kept JOIN (
+        SELECT code, avg(micros) AS mean, stddev_samp(micros) AS sd FROM kept GROUP BY code
+    ) USING (code)
     WHERE pass < 10 AND abs(micros - mean) > 2 * sd IS NOT TRUE
 ), sizes AS (
     SELECT code, pass, count(*) AS n, avg(micros) AS mean, stddev_samp(micros) AS sd

@@ -1,7 +1,8 @@
 -- Every stay, in whole seconds, against the stays with the same code.
 -- uses: cleaned_encounters
 WITH stays AS (
-    SELECT patient, code, epoch(date_trunc('second', ended)) - epoch(date_trunc('second', began)) AS s
+    SELECT patient, code,
+           epoch(date_trunc('second', ended)) - epoch(date_trunc('second', began)) AS s
     FROM cleaned_encounters WHERE micros IS NOT NULL
 ), norms AS (SELECT code, avg(s) AS mean, stddev_samp(s) AS deviation FROM stays GROUP BY code)
 SELECT patient AS patient_id, code AS procedure_code, s / 86400 AS los_days,

@@ -2,7 +2,8 @@
 -- uses: patient_mart
 WITH candidates AS (
     SELECT state, patient_id, readmission_risk_score,
-           max(has_colonoscopy_gap) AS has_colonoscopy_gap, max(has_mammogram_gap) AS has_mammogram_gap
+           max(has_colonoscopy_gap) AS has_colonoscopy_gap,
+           max(has_mammogram_gap) AS has_mammogram_gap
     FROM patient_mart m
     WHERE patient_id IS NOT NULL AND is_in_denominator_65_plus = 1 AND is_hospice_excluded = 0
       AND m.has_colonoscopy_gap + m.has_mammogram_gap > 0

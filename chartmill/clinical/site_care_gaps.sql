@@ -9,7 +9,8 @@ WITH screenings AS (
 ), done AS (
     SELECT patient, concept, max(taken)::DATE AS last_done
     FROM cleaned_observations JOIN concept_rules ON applies_to = 'observations' AND CASE match_kind
-        WHEN 'code' THEN code = term WHEN 'keyword' THEN contains(lower(description), lower(term)) END
+        WHEN 'code' THEN code = term
+        WHEN 'keyword' THEN contains(lower(description), lower(term)) END
     GROUP BY ALL
 )
 SELECT patient AS patient_id, concept, last_done,

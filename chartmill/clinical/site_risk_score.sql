@@ -5,7 +5,9 @@ WITH weighted AS (
     FROM concept_rules WHERE applies_to = 'encounters'
 ), matched AS (
     SELECT DISTINCT e AS visit, e.patient, concept, points
-    FROM distinct_encounters e LEFT JOIN weighted ON CASE match_kind WHEN 'code' THEN reasoncode = term
+    FROM distinct_encounters e
+    LEFT JOIN weighted ON CASE match_kind
+        WHEN 'code' THEN reasoncode = term
         WHEN 'keyword' THEN contains(lower(reasondescription), lower(term)) END
     WHERE e.patient IS NOT NULL
 )

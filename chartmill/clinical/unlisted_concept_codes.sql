@@ -6,7 +6,8 @@ WITH spellings AS (
     FROM rule_tested_rows WHERE code IS NOT NULL GROUP BY applies_to, code, description
 ), hits AS (
     SELECT DISTINCT r.concept, s.*
-    FROM spellings s JOIN concept_rules r ON r.applies_to = s.applies_to AND r.match_kind = 'keyword'
+    FROM spellings s
+    JOIN concept_rules r ON r.applies_to = s.applies_to AND r.match_kind = 'keyword'
         AND contains(lower(s.description), lower(r.term))
 )
 SELECT concept, applies_to, code, sum(n)::BIGINT AS hit_rows, code_rows,

@@ -1,7 +1,8 @@
 -- All pairs of ids with one birth day and names at most two edits apart.
 -- uses: cleaned_patients
 WITH people AS (
-    SELECT DISTINCT id, born, string_split(lower(first || ' ' || last), '') AS letters FROM cleaned_patients
+    SELECT DISTINCT id, born, string_split(lower(first || ' ' || last), '') AS letters
+    FROM cleaned_patients
 ), pairs AS (
     SELECT a.id AS id_a, b.id AS id_b, a.letters AS x, b.letters AS y,
            list_sort(list_distinct(x || y)) AS alphabet

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartmill.functions.logic import flag
 from chartmill.identity.duplicates import full_name
 from chartmill.identity.papers import PAPERS, paper_links, papers_held
 from chartmill.models.entities import PATIENTS
@@ -31,8 +32,17 @@ log = logging.getLogger(__name__)
 FIELDS = ("first_name", "last_name", "born", "home")
 OUTCOMES = ("same", "close", "different")
 
-# Profiles with nearly the same name are compared if they agree on all columns of one of these.
-BLOCKS = (("born",), ("born", "zip"), ("born", "home"), ("home",), ("zip",))
+# Two profiles are compared if they agree on one of these blocks of columns, and nearly agree on the
+# column beside it. The last two catch a changed surname and a mistyped birth date.
+BLOCKS = (
+    (("born",), "name"),
+    (("born", "zip"), "name"),
+    (("born", "home"), "name"),
+    (("home",), "name"),
+    (("zip",), "name"),
+    (("born", "home"), "first_name"),
+    (("name", "zip"), "born"),
+)
 
 # What is assumed of one person's registrations, counted as this many observed pairs. It only
 # matters where papers connect very few.
@@ -60,25 +70,24 @@ def profiles_of(registrations: DataFrame) -> DataFrame:
 def candidate_pairs(profiles: DataFrame) -> DataFrame:
     """Pairs of profiles, ``a`` and ``b``, that are worth comparing.
 
-    Profiles with the same name in a block are each paired with the first of them, not with one
-    another, so a filler name costs one pair per bearer. Two of them that agree on more than the
-    block meet again in a narrower block. A changed surname is caught by first name, birth and home.
+    Profiles that are alike in a block are each paired with one of them, not with one another, so a
+    filler name costs one pair per bearer. That one is the emptiest, as it has the least to disagree
+    on. Two that agree on more than the block meet again in a narrower block.
     """
     profile = F.col("profile")
 
-    def entry(number: int, block: tuple[str, ...], text: str) -> Column:
+    def entry(block: tuple[str, ...], text: str) -> Column:
         values = F.array(*(profile[column] for column in block))
+        key = F.xxhash64(F.lit(" ".join([*block, text])), values)
         complete = ~F.exists(values, F.isnull)
-        return F.struct(
-            F.when(complete, F.xxhash64(F.lit(number), values)).alias("block"),
-            profile[text].alias("text"),
-        )
+        return F.struct(F.when(complete, key).alias("block"), profile[text].alias("text"))
 
-    entries = [entry(number, block, "name") for number, block in enumerate(BLOCKS)]
-    entries.append(entry(len(BLOCKS), ("born", "home"), "first_name"))
-    filed = profiles.select("profile", F.inline(F.array(*entries))).dropna(subset=["block", "text"])
+    entries = F.inline(F.array(*(entry(block, text) for block, text in BLOCKS)))
+    filed = profiles.select("profile", entries).dropna(subset=["block", "text"])
+    filled_fields = sum(flag(profile[field].isNotNull()) for field in FIELDS)
+    emptiest = F.min(F.struct(filled_fields, profile))["profile"]
     firsts = checkpoint(
-        filed.groupBy("block", "text").agg(F.min("profile").alias("first"), F.count("*").alias("n"))
+        filed.groupBy("block", "text").agg(emptiest.alias("first"), F.count("*").alias("n"))
     )
     equal = sized_lookup(filed, firsts.where("n > 1"), ["block", "text"], "inner")
     near = near_texts(firsts, ["block"], "text")
@@ -127,8 +136,8 @@ class MatchWeights:
     def learn(cls, people: DataFrame, population: int, known_links: DataFrame) -> MatchWeights:
         """Learn from one ``profile`` per ``patient_id`` and from pairs of ids known to match."""
         known = known_links.toDF("id_a", "id_b").distinct()
-        for side in "ab":
-            known = lookup(known, people.toDF(f"id_{side}", side), [f"id_{side}"], "inner")
+        known = salted_lookup(known, people.toDF("id_a", "a"), ["id_a"], "inner")
+        known = lookup(known, people.toDF("id_b", "b"), ["id_b"], "inner")
         return cls(
             matches=outcome_rates(known, _ASSUMED_MATCHES),
             strangers=outcome_rates(_random_pairs(people, population), _ASSUMED_STRANGERS),

@@ -8,6 +8,8 @@ WITH RECURSIVE held AS (
     SELECT id, id AS other FROM distinct_patients WHERE id IS NOT NULL
     UNION
     SELECT reach.id, b.id
-    FROM reach JOIN held a ON a.id = reach.other JOIN held b ON b.kind = a.kind AND b.paper = a.paper
+    FROM reach
+    JOIN held a ON a.id = reach.other
+    JOIN held b ON b.kind = a.kind AND b.paper = a.paper
 )
 SELECT id AS patient_id, min(other) AS master_id, count(*) AS cluster_size FROM reach GROUP BY id

@@ -7,7 +7,8 @@ WITH readings AS (
     SELECT file_id, table_name, column_name, CASE
         WHEN count(v) = 0 THEN 'VARCHAR'
         WHEN count(DISTINCT lower(v)) <= 4 AND bool_and(lower(v) IN (
-            'true', 't', '1', 'yes', 'y', 'male', 'm', 'false', 'f', '0', 'no', 'n', 'female')) THEN 'BOOLEAN'
+            'true', 't', '1', 'yes', 'y', 'male', 'm', 'false', 'f', '0', 'no', 'n', 'female'
+        )) THEN 'BOOLEAN'
         WHEN bool_and(regexp_full_match(v, '[+-]?\d+')) THEN CASE count(v)
             WHEN count(try_cast(v AS SMALLINT)) THEN 'SMALLINT'
             WHEN count(try_cast(v AS INTEGER)) THEN 'INTEGER'

@@ -10,9 +10,11 @@ WITH cut AS (
 ), fields AS (
     SELECT *, regexp_replace(piece, '(,|\r?\n)$', '') AS written,
            count(*) FILTER (ends_with(piece, chr(10))) OVER (
-               PARTITION BY file_id ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS line
+               PARTITION BY file_id ORDER BY place
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS line
     FROM pieces
 )
 SELECT file_id, (row_number() OVER (PARTITION BY file_id ORDER BY line) - 1)::INT AS record_no,
-       list(if(written[1] = '"', replace(written[2:-2], '""', '"'), written) ORDER BY place) AS fields
+       list(if(written[1] = '"', replace(written[2:-2], '""', '"'), written) ORDER BY place)
+           AS fields
 FROM fields GROUP BY file_id, line HAVING count(*) > 1 OR max(written) <> ''

@@ -2,7 +2,8 @@
 -- text. Timestamps are cut to whole seconds.
 -- uses: read_cells
 WITH typed AS (
-    SELECT table_name, column_name, 'VARCHAR(' || greatest(max(length(v)), 10) || ')' AS as_text, CASE
+    SELECT table_name, column_name,
+           'VARCHAR(' || greatest(max(length(v)), 10) || ')' AS as_text, CASE
         WHEN count(v) = 0 THEN as_text
         WHEN count(DISTINCT lower(v)) <= 4 AND count(truth) = count(v) THEN 'BOOLEAN'
         WHEN bool_and(is_integer) THEN CASE count(v)
@@ -17,7 +18,8 @@ WITH typed AS (
 SELECT read_cells.*, sql_type, CASE
     WHEN sql_type = 'BOOLEAN' THEN truth::VARCHAR
     WHEN sql_type IN ('SMALLINT', 'INTEGER', 'BIGINT') THEN try_cast(v AS BIGINT)::VARCHAR
-    WHEN sql_type = 'DOUBLE PRECISION' THEN regexp_replace(if(number = 0, 0, number)::VARCHAR, '\.0$', '')
+    WHEN sql_type = 'DOUBLE PRECISION'
+        THEN regexp_replace(if(number = 0, 0, number)::VARCHAR, '\.0$', '')
     WHEN sql_type IN ('DATE', 'TIMESTAMP') THEN strftime(moment, '%Y-%m-%dT%H:%M:%S')
     ELSE v END AS staged
 FROM read_cells JOIN typed USING (table_name, column_name)

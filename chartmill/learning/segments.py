@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +13,15 @@ from chartmill.clinical.measures import age_years
 from chartmill.clinical.risk import distinct_with_conditions, risk_aggregates
 from chartmill.models.entities import PATIENTS
 from chartmill.rules import DETAIL, EXTRACT_DATE, RuleSet
+from chartmill.session import concurrently
 from chartmill.sources.extracts import Extracts
 from chartmill.sources.scratch import checkpoint
 
 COUNTS = ("encounter_count", "chronic_count", "acute_count")
 
+# K-means can settle on a poor grouping, so the best of several starts is kept.
+STARTS = 3
+
 
 def with_segment(rows: DataFrame, features: list[Column], segments: int, seed: int) -> DataFrame:
     """Add a k-means ``segment`` over the standardised features. ``rows`` should be saved.
@@ -35,11 +39,15 @@ def with_segment(rows: DataFrame, features: list[Column], segments: int, seed: i
         return rows.withColumn("segment", F.lit(0))
     point = F.array(*standardised)
     points = checkpoint(rows.groupBy(point.alias("point")).count().orderBy("point"))
-    learner = KMeans(
-        k=segments, weightCol="count", predictionCol="segment", maxIter=100, tol=0.02, seed=seed
-    )
-    model = learner.fit(points.withColumn("features", array_to_vector(F.col("point"))))
-    return model.transform(rows.withColumn("features", array_to_vector(point))).drop("features")
+    weighted = points.withColumn("features", array_to_vector(F.col("point")))
+
+    def fit(start: int) -> KMeansModel:
+        learner = KMeans(k=segments, weightCol="count", maxIter=100, tol=0.02, seed=start)
+        return learner.setPredictionCol("segment").fit(weighted)
+
+    models = concurrently(rows.sparkSession, fit, range(seed, seed + STARTS))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(rows.withColumn("features", array_to_vector(point))).drop("features")
 
 
 def patient_segments(

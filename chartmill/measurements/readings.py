@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartmill.models.entities import OBSERVATIONS
 from chartmill.operators import statistics
 from chartmill.operators.ranking import top_rows
-from chartmill.operators.tables import union_all
+from chartmill.operators.tables import for_sketching, union_all
 from chartmill.sources.extracts import Extracts
 from chartmill.sources.scratch import checkpoint
 
@@ -72,7 +72,7 @@ def approx_measurement_percentiles(
     fractions = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     estimates = F.percentile_approx("measured", list(fractions.values()), accuracy)
     return (
-        _numeric_values(spark, data_dir, "observation_code", "units", "measured")
+        for_sketching(_numeric_values(spark, data_dir, "observation_code", "units", "measured"))
         .groupBy(*_SERIES)
         .agg(
             F.count("*").alias("value_count"),

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.operators.tables import for_sketching
 from chartmill.session import task_slots
 from chartmill.sources.scratch import checkpoint_and_measure
 
@@ -117,7 +118,7 @@ def hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
     """
     fractions = ", ".join(f"{n / HOT_KEY_SLICES}D" for n in range(HOT_KEY_SLICES + 1))
     sketch = F.percentile_approx(F.hash(*on), F.expr(f"array({fractions})"), 2 * HOT_KEY_SLICES)
-    size, quantiles = rows.agg(F.count("*"), sketch).first()
+    size, quantiles = for_sketching(rows).agg(F.count("*"), sketch).first()
     rows_per_slice = size / HOT_KEY_SLICES
     spans = Counter(quantiles)
     return [key for key, seen in spans.items() if (seen - 1) * rows_per_slice >= HOT_KEY_MIN_ROWS]

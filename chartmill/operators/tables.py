@@ -12,6 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from chartmill.errors import SchemaError
 from chartmill.functions.text import named, quoted
+from chartmill.session import task_slots
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -62,6 +63,15 @@ def fence(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*others, fenced).selectExpr(*map(quoted, rows.columns))
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The same rows in no more tasks than a shuffle has, without shuffling them.
+
+    Every task makes a sketch of many kilobytes and one task merges them all, which would be the
+    slowest step if there were a task for every block of a huge table.
+    """
+    return rows.coalesce(task_slots(rows.sparkSession))
+
+
 def align_to(rows: DataFrame, schema: StructType) -> DataFrame:
     """The rows under an existing table's schema, matched by column name.
 

@@ -5,7 +5,8 @@ WITH points AS (
            2 * ((reasoncode IN ('I10', 'E11')
                  OR regexp_matches(lower(reasondescription), 'hypertensi|diabet')) IS TRUE)::INT
            + 3 * ((reasoncode IN ('J18', 'A41')
-                   OR regexp_matches(lower(reasondescription), 'pneumoni|sepsis')) IS TRUE)::INT AS earned
+                   OR regexp_matches(lower(reasondescription), 'pneumoni|sepsis')) IS TRUE)::INT
+                       AS earned
     FROM (SELECT *, false AS is_new FROM delivered_encounters
           UNION ALL BY NAME SELECT *, true AS is_new FROM merge_encounter_updates)
 )

@@ -3,7 +3,8 @@
 WITH ids AS (SELECT id, count(*) AS n FROM distinct_patients GROUP BY id),
 judged AS (
     SELECT 'patients' AS table_name,
-           CASE WHEN id IS NULL THEN 'null_key' WHEN n > 1 THEN 'conflicting_key' ELSE 'published' END AS outcome
+           CASE WHEN id IS NULL THEN 'null_key' WHEN n > 1 THEN 'conflicting_key'
+               ELSE 'published' END AS outcome
     FROM distinct_patients LEFT JOIN ids USING (id)
     UNION ALL
     SELECT table_name, CASE WHEN patient IS NULL OR n = 1 THEN 'published'

@@ -3,9 +3,10 @@
 WITH judged AS (
     SELECT category, patient, CASE
         WHEN encounter IS NULL THEN 'no_encounter'
-        WHEN NOT EXISTS (FROM cleaned_encounters e WHERE e.id = o.encounter) THEN 'unknown_encounter'
-        WHEN NOT EXISTS (FROM cleaned_encounters e WHERE e.id = o.encounter AND e.patient = o.patient)
-            THEN 'other_patient'
+        WHEN NOT EXISTS (FROM cleaned_encounters e WHERE e.id = o.encounter)
+            THEN 'unknown_encounter'
+        WHEN NOT EXISTS (FROM cleaned_encounters e WHERE e.id = o.encounter
+            AND e.patient = o.patient) THEN 'other_patient'
         WHEN taken IS NULL OR NOT EXISTS (FROM cleaned_encounters e WHERE e.id = o.encounter
             AND e.patient = o.patient AND micros IS NOT NULL) THEN 'untimed'
         WHEN NOT EXISTS (FROM cleaned_encounters e WHERE e.id = o.encounter

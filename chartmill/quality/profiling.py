@@ -12,7 +12,7 @@ from chartmill.models.entities import AMOUNT, DAY, MODELS, TIME, Reading
 from chartmill.operators.cleaning import null_tokens
 from chartmill.operators.inference import infer_types, with_readings
 from chartmill.operators.joins import sized_lookup
-from chartmill.operators.tables import cells, labelled, union_all
+from chartmill.operators.tables import cells, for_sketching, labelled, union_all
 from chartmill.sources.extracts import Extracts
 
 _COLUMN = ["table_name", "column_name"]
@@ -159,7 +159,7 @@ def _distinct_estimates(rows: DataFrame) -> DataFrame:
         )
         for name, value in zip(rows.columns, map(named, rows.columns))
     ]
-    return rows.agg(F.array(*estimates).alias("columns")).select(F.inline("columns"))
+    return for_sketching(rows).agg(F.array(*estimates).alias("columns")).select(F.inline("columns"))
 
 
 def heavy_values(rows: DataFrame, share: float) -> DataFrame:
@@ -168,7 +168,7 @@ def heavy_values(rows: DataFrame, share: float) -> DataFrame:
     One scan keeps a fixed number of candidates per column, among which every such value must be.
     A second scan counts just those, so the long tail is never shuffled.
     """
-    candidates = rows.stat.freqItems(rows.columns, support=share / 2).first()
+    candidates = for_sketching(rows).stat.freqItems(rows.columns, support=share / 2).first()
     watched = rows.select(
         *(
             F.when(named(name).isin(values), named(name)).alias(name)

@@ -4,8 +4,9 @@ WITH typed AS (
     SELECT table_name, column_name, as_delivered(cell) AS v,
            CASE WHEN column_name IN ('birthdate', 'deathdate') THEN 'day'
                 WHEN column_name IN ('start', 'stop', 'date') THEN 'time'
-                WHEN column_name IN ('healthcare_expenses', 'healthcare_coverage', 'base_encounter_cost',
-                                     'total_claim_cost', 'payer_coverage') THEN 'number' END AS expected
+                WHEN column_name IN ('healthcare_expenses', 'healthcare_coverage',
+                                     'base_encounter_cost', 'total_claim_cost', 'payer_coverage')
+                    THEN 'number' END AS expected
     FROM extract_cells
 )
 SELECT table_name, column_name, v AS bad_value, expected, count(*) AS row_count

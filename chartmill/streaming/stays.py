@@ -9,7 +9,7 @@ from chartmill.clinical import stays
 from chartmill.functions.temporal import MICROS_PER_HOUR, micros_between
 from chartmill.models.entities import ENCOUNTERS, OBSERVATIONS, STAY
 from chartmill.operators.changes import is_deletion
-from chartmill.operators.joins import lookup
+from chartmill.operators.joins import salted_lookup
 from chartmill.rules import MART, RuleSet
 from chartmill.sources.extracts import as_delivered
 from chartmill.sources.warehouse import Warehouse
@@ -37,7 +37,7 @@ def stream_los_alerts(
     """Append to ``los_alerts`` when an update reports a stay far longer than is usual for it.
 
     What is usual comes from the encounters extract. It is stored at the first start and then kept,
-    so restarts judge alike. An update alerts once, and a later correction does not withdraw that.
+    so a restart cannot shift it. An update alerts once, and no correction withdraws that.
     """
     job = StreamJob("los_alerts", spark, data_dir, warehouse, pace)
     if not job.warehouse.exists(BASELINES_TABLE):
@@ -46,12 +46,15 @@ def stream_los_alerts(
     baselines = job.warehouse.read(BASELINES_TABLE)
     named = ["encounter_id", "patient_id", *stays.PROCEDURE]
     updates = job.source("encounter_updates").where(~is_deletion())
-    reported = as_delivered(updates, ENCOUNTERS, [*named, *STAY], keep=["update_id"])
+    visits = as_delivered(updates, ENCOUNTERS, [*named, *STAY], keep=["update_id"])
+    # A stream cannot be scanned for hot codes in advance, but the extract has the same ones.
+    past_codes = job.extracts.as_delivered(ENCOUNTERS, *stays.PROCEDURE)
+    compared = salted_lookup(
+        stays.positive_stays(visits), baselines, stays.PROCEDURE, match_nulls=True, keys=past_codes
+    )
     los_days = stays.days_of(stays.LENGTH, "los_days")
-    alerts = (
-        lookup(stays.positive_stays(reported), baselines, stays.PROCEDURE, match_nulls=True)
-        .where(stays.is_long_stay(rules))
-        .select("update_id", *named, los_days, stays.threshold_days(rules))
+    alerts = compared.where(stays.is_long_stay(rules)).select(
+        "update_id", *named, los_days, stays.threshold_days(rules)
     )
     return job.append(first_arrivals(alerts, "update_id"))
 

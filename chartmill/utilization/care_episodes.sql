@@ -3,7 +3,8 @@
 WITH stays AS (FROM cleaned_encounters WHERE micros > 0 AND patient IS NOT NULL),
 openings AS (
     SELECT DISTINCT patient, began AS opened FROM stays s
-    WHERE NOT EXISTS (FROM stays x WHERE x.patient = s.patient AND x.began < s.began AND x.ended >= s.began)
+    WHERE NOT EXISTS (FROM stays x
+                      WHERE x.patient = s.patient AND x.began < s.began AND x.ended >= s.began)
 )
 SELECT s.patient AS patient_id, opened AS episode_start, max(ended) AS episode_stop,
        (epoch_us(max(ended)) - epoch_us(opened)) / 864e8 AS episode_days, count(*) AS stay_count,

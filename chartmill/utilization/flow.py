@@ -9,6 +9,7 @@ from chartmill.functions.sketches import distinct_estimate, distinct_sketch
 from chartmill.models.entities import ENCOUNTERS
 from chartmill.operators.graph import page_rank
 from chartmill.operators.ordered import OrderedGroups, Reach, greatest
+from chartmill.operators.tables import for_sketching
 from chartmill.sources.extracts import Extracts
 from chartmill.sources.scratch import checkpoint
 
@@ -58,7 +59,7 @@ def approx_active_patients(spark: SparkSession, data_dir: str, *, months: int =
         ENCOUNTERS, "organization_id", "patient_id", "start_timestamp"
     )
     monthly = (
-        encounters.dropna(subset=["patient_id", "start_timestamp"])
+        for_sketching(encounters.dropna(subset=["patient_id", "start_timestamp"]))
         .groupBy("organization_id", F.trunc("start_timestamp", "month").alias("month"))
         .agg(F.count("*").alias("visits"), distinct_sketch(F.col("patient_id")).alias("patients"))
     )

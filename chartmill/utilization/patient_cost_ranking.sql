@@ -5,7 +5,8 @@ WITH totals AS (
     FROM cleaned_encounters GROUP BY patient HAVING claim_total > 0
 )
 SELECT patient_id, claim_total, rank() OVER dearest AS cost_rank,
-       (sum(claim_total) OVER dearest)::DOUBLE / (sum(claim_total) OVER ())::DOUBLE AS cumulative_share,
+       (sum(claim_total) OVER dearest)::DOUBLE / (sum(claim_total) OVER ())::DOUBLE
+           AS cumulative_share,
        readmission_risk_score AS risk_score
 FROM totals JOIN readmission_risk USING (patient_id)
 WINDOW dearest AS (ORDER BY claim_total DESC)

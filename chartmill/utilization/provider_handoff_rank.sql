@@ -13,7 +13,8 @@ providers AS (
     SELECT 0 AS step, provider, n, handoffs_in, handoffs_out, 1 / n AS score FROM providers
     UNION ALL
     SELECT step + 1, provider, n, handoffs_in, handoffs_out,
-           0.15 / n + 0.85 * (coalesce(received, 0) + sum(if(handoffs_out = 0, score, 0)) OVER () / n)
+           0.15 / n + 0.85 * (coalesce(received, 0)
+                              + sum(if(handoffs_out = 0, score, 0)) OVER () / n)
     FROM scores LEFT JOIN (
         SELECT h.provider, sum(s.score / s.handoffs_out) AS received
         FROM handoffs h JOIN scores s ON s.provider = h.earlier GROUP BY h.provider
