@@ -43,6 +43,7 @@ class Journal:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._files, self._folder = hadoop_path(spark, folder)
         self._lock = Lock()
+        self._seen = 0
 
     def entries(self) -> list[Entry]:
         """All entries, oldest first."""
@@ -74,7 +75,12 @@ class Journal:
         return self._folder.suffix(f"/{number:08d}.json")
 
     def _length(self) -> int:
-        return len(self._files.globStatus(self._folder.suffix("/*.json")) or ())
+        """The number of entries. The folder is listed once; after that only its end is probed."""
+        length = self._seen or len(self._files.globStatus(self._folder.suffix("/*.json")) or ())
+        while self._files.exists(self._path(length)):
+            length += 1
+        self._seen = length
+        return length
 
     def _read(self, number: int) -> Entry:
         if number < 0:

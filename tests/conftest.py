@@ -17,12 +17,15 @@ from tests.awkward import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A local session in a zone with clock changes, on which no result may depend."""
+    """A local session in a zone with clock changes, on which no result may depend.
+
+    As on a cluster, a failed task is tried again.
+    """
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "chartmill-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
             "spark.sql.shuffle.partitions": "8",

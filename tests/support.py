@@ -53,7 +53,9 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
         files = folder / f"{name}.parquet"
         files.mkdir(parents=True, exist_ok=True)
         table = pa.Table.from_pylist(rows, pa.schema(SCHEMAS[name]))
-        pq.write_table(table, files / f"{uuid4().hex}.parquet")
+        # A stream that is watching the folder must not see the file half written.
+        pq.write_table(table, files / "_arriving")
+        (files / "_arriving").rename(files / f"{uuid4().hex}.parquet")
     return str(folder)
 
 

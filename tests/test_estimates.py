@@ -5,9 +5,9 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from chartmill.measurements.readings import approx_measurement_percentiles
-from chartmill.quality.profiling import approx_column_distincts
+from chartmill.quality.profiling import approx_column_distincts, heavy_values
 from chartmill.utilization.flow import approx_active_patients
-from tests.support import by_key, defined_rows
+from tests.support import by_key, defined_rows, rows_of
 
 
 @pytest.fixture(params=["large", "awkward"])
@@ -53,3 +53,10 @@ def test_measurement_percentiles(spark, folder):
             places = range(bisect_left(values, value) + 1, bisect_right(values, value) + 1)
             rank_error = min(abs(place - fraction * len(values)) for place in places)
             assert rank_error <= 0.01 * len(values) + 1
+
+
+@pytest.mark.parametrize("placed", ["id < 500", "id >= 49500", "id % 100 = 0"])
+def test_a_value_just_heavy_enough_is_found_among_unique_ones(spark, placed):
+    value = f"if({placed}, 'heavy', if(id % 250 = 1, 'light', string(id))) AS key"
+    rows = spark.range(50_000, numPartitions=7).selectExpr(value)
+    assert rows_of(heavy_values(rows, share=0.01)) == [("key", "heavy", 500)]

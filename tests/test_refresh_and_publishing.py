@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from chartmill.errors import ConfigurationError, EmptySourceError, SchemaError
-from chartmill.ingest.downloads import multi_source_ingest
+from chartmill.ingest.downloads import extract_load_audit, multi_source_ingest
 from chartmill.ingest.transforming import transform_staging
 from chartmill.operators.tables import literal_table
 from chartmill.plans import publishing
@@ -166,3 +166,15 @@ def test_downloaded_files_are_matched_by_name_and_faulty_ones_reported(spark, wa
     assert rows_of(warehouse.read("quarantine_files")) == [
         (2, "staging_beds", "malformed", "Beds ", contents[2])
     ]
+
+
+def test_a_very_long_downloaded_file_is_checked_to_its_end(spark, tmp_path):
+    content = 'a,b\n"' + '""x\n' * 300_000 + '",1\n' + '"2",3\n' * 300_000
+    files = [
+        {"file_id": 1, "source_name": "s", "content": content + "4"},
+        {"file_id": 2, "source_name": "s", "content": content + '"'},
+    ]
+    assert rows_of(extract_load_audit(spark, write_tables(tmp_path, extract_files=files))) == [
+        (1, "staging_s", "loadable", 300_002, 1),
+        (2, "staging_s", "malformed", 0, 0),
+    ]

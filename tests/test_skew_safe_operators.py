@@ -7,6 +7,7 @@ from itertools import combinations, product
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from chartmill.operators import joins, matching, similarity
@@ -66,6 +67,23 @@ def test_one_group_with_one_time_is_still_scanned_by_many_tasks(spark):
     assert largest_task_share(numbered) < 0.5
 
 
+def test_retried_tasks_lose_and_double_nothing(spark, warehouse):
+    def failing_once(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.partitionId() % 2 and task.attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    def flaky(frame):
+        return frame.mapInArrow(failing_once, frame.schema)
+
+    rows = flaky(spark.range(2_000, numPartitions=4).withColumn("key", F.least("id", F.lit(5))))
+    numbered = OrderedGroups.of(rows, ["key"], ["id"]).scan(n=total(F.lit(1), Reach.BEFORE)).rows
+    joined = joins.salted_lookup(flaky(numbered), spark.range(9).toDF("key"), ["key"], "inner")
+    stored = warehouse.replace("numbered", flaky(joined))
+    assert rows_of(stored) == [(n, min(n, 5), max(n - 5, 0)) for n in range(2_000)]
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_salted_lookup_equals_a_plain_join(spark, monkeypatch, how):
     monkeypatch.setattr(joins, "HOT_KEY_MIN_ROWS", 1_000)

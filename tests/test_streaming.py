@@ -1,5 +1,7 @@
 """Streams end in the same tables whatever the batches, the order and the restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -8,7 +10,7 @@ import pytest
 from chartmill.jobs import JOBS
 from chartmill.sources.warehouse import Warehouse
 from chartmill.streaming import sinks
-from chartmill.streaming.measures import stream_care_gaps
+from chartmill.streaming.measures import stream_care_gaps, stream_readmission_risk
 from chartmill.streaming.runtime import STATE_SETTINGS, Pace
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, defined_rows, rows_of, write_tables
@@ -53,6 +55,29 @@ def test_batches_crashes_and_restarts(spark, warehouse, tmp_path, settings, monk
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_a_running_stream_takes_up_new_files(spark, warehouse, tmp_path):
+    visit = {"patient": "p", "reasoncode": "J18"}
+    folder = write_tables(tmp_path, encounters=[visit])
+
+    def await_row(*row):
+        deadline, table = time.monotonic() + 120, "current_risk_scores"
+        while not warehouse.exists(table) or rows_of(warehouse.read(table)) != [row]:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        options = {"warehouse": warehouse, "pace": Pace(interval="1 second")}
+        running = pool.submit(stream_readmission_risk, spark, folder, **options)
+        try:
+            await_row("p", 0, 1, 3)
+            write_tables(tmp_path, encounters=[visit])
+            await_row("p", 0, 2, 6)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result()) == [("p", 0, 2, 6)]
+
+
 def test_a_stay_with_a_filler_end_pairs_with_each_of_its_observations_once(spark, tmp_path):
     stay = {"id": "e", "start": "2010-01-01T12:00:00", "stop": "9999-12-31"}
     times = ["2010-01-01", "2010-01-02", "2012-10-21", "2025-01-01", "9999-12-31"]
