@@ -72,6 +72,7 @@ def site_care_gaps(spark: SparkSession, data_dir: str, *, as_of: date = EXTRACT_
         .groupBy("patient_id", "concept")
         .agg(F.max("observation_timestamp").cast("date").alias("last_done"))
     )
+    # Every patient needs the whole list, which grows with the site's rules and not with the data.
     schedule = screenings.agg(F.collect_list(F.struct("concept", "years"))).scalar()
     due = (
         extracts.cleaned(PATIENTS, "patient_id")

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from chartmill.operators import joins
 from chartmill.session import build_session
 from chartmill.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_tables
+from tests.support import as_if_large, changed_setting
 
 
 @pytest.fixture(scope="session")
@@ -41,27 +42,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def settings(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
-    before = {}
-
-    def change(key: str, value: object) -> None:
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in reversed(before.items()):
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(changed_setting(spark, key, value))
 
 
 @pytest.fixture
-def many_tasks(settings: Callable[[str, object], None], monkeypatch: pytest.MonkeyPatch) -> None:
-    """Treat small data like large: keep all partitions, broadcast no table and salt hot keys."""
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
-    monkeypatch.setattr(joins, "HOT_KEY_MIN_ROWS", 3)
-    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
-    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+def many_tasks(spark: SparkSession) -> Iterator[None]:
+    """Make one test take the paths that large data takes."""
+    with as_if_large(spark):
+        yield
 
 
 @pytest.fixture

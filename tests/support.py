@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from chartmill.definitions import SqlDefinitions
+from chartmill.operators import joins
 
 DEFINITIONS = SqlDefinitions()
 
@@ -59,6 +61,31 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+@contextmanager
+def changed_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Change a session setting for a while."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+@contextmanager
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Treat small data like large: keep all partitions, broadcast no table and salt hot keys."""
+    with (
+        patch.multiple(joins, BROADCAST_LIMIT_BYTES=-1, HOT_KEY_MIN_ROWS=3),
+        changed_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
+        changed_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+    ):
+        yield
+
+
 def sql_rows(statement: str, data_dir: str | Path) -> pa.Table:
     """Run a DuckDB statement with the folder's tables as views."""
     with duckdb.connect() as connection:
