@@ -10,9 +10,9 @@ from chartmill.functions.sketches import distinct_estimate, distinct_sketch
 from chartmill.functions.text import TEXT_NULL_TOKENS, TYPED_NULL_TOKENS, named, stripped
 from chartmill.models.entities import AMOUNT, DAY, MODELS, TIME, Reading
 from chartmill.operators.cleaning import null_tokens
-from chartmill.operators.inference import infer_types, with_readings
-from chartmill.operators.joins import sized_lookup
+from chartmill.operators.inference import infer_column_types, with_readings
 from chartmill.operators.tables import cells, for_sketching, labelled, union_all
+from chartmill.session import concurrently
 from chartmill.sources.extracts import Extracts
 
 _COLUMN = ["table_name", "column_name"]
@@ -74,9 +74,15 @@ def type_inference_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     ``zone``, or a ``sex`` that is stored as true or false.
     """
     tables = Extracts(spark, data_dir).core_tables()
-    raw_cells = labelled({name: cells(rows) for name, rows in tables.items()})
+    return labelled(dict(zip(tables, concurrently(spark, inference_losses, tables.values()))))
+
+
+def inference_losses(rows: DataFrame) -> DataFrame:
+    """The ``row_count`` of each ``loss`` in the columns of a text table that would get a type."""
+    types = infer_column_types(rows)
+    converted = [name for name, inferred in types.items() if not inferred.startswith("VARCHAR")]
+    type_by_name = F.map_from_arrays(F.lit(list(types)), F.lit(list(types.values())))
     sql_type, cell = F.col("sql_type"), F.col("cell")
-    converted = infer_types(raw_cells, _COLUMN).where(~sql_type.startswith("VARCHAR"))
     is_temporal, is_boolean = sql_type.isin("DATE", "TIMESTAMP"), sql_type == "BOOLEAN"
     sexes = sorted(set(parsing.YES_NO_OR_SEX.all) - set(parsing.YES_NO.all))
     loss = (
@@ -86,9 +92,10 @@ def type_inference_losses(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(~is_temporal & cell.rlike(r"\A[+-]?0\d"), "leading_zeros")
     )
     return (
-        sized_lookup(raw_cells, converted, _COLUMN, "inner")
-        .withColumn("cell", stripped("cell"))
-        .groupBy(*_COLUMN, "sql_type", loss.alias("loss"))
+        cells(rows, converted)
+        .where(F.col("column_name").isin(converted))
+        .withColumns({"cell": stripped("cell"), "sql_type": type_by_name[F.col("column_name")]})
+        .groupBy("column_name", "sql_type", loss.alias("loss"))
         .agg(F.count(loss).alias("row_count"))
         .where(F.col("row_count") > 0)
     )
