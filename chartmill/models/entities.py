@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chartmill.errors import SchemaError
 from chartmill.functions import parsing
 from chartmill.functions.logic import holds
 
@@ -95,6 +96,8 @@ class Model:
         An unreadable value becomes null or, with ``strict``, fails the job.
         """
         schema = rows.schema
+        if missing := [source for source in self.sources(columns) if source not in schema.names]:
+            raise SchemaError(f"The {self.table} extract lacks the columns {missing}.")
         return rows.select(
             *(f.read(schema[f.source].dataType, strict).alias(f.name) for f in self._pick(columns)),
             *keep,

@@ -35,7 +35,10 @@ class Progress:
         self._journal = Journal(warehouse.spark, folder)
         self._entries = self._journal.entries()
         if self._entries and self._entries[0]["inputs"] != inputs:
-            raise ConfigurationError(f"Run {run_id} was started with other inputs; use a new id.")
+            raise ConfigurationError(
+                f"Run {run_id} was started with other inputs. "
+                "Give the same sources, date, rules and types, or use a new id."
+            )
         self.attempt = 1 + sum("inputs" in entry for entry in self._entries)
         self._record(inputs=inputs)
         log.info("Run %s, attempt %d", run_id, self.attempt)

@@ -8,13 +8,14 @@ with ``dataclasses.replace`` or ``RuleSet.updated``.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 from datetime import date
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chartmill.errors import ConfigurationError
 from chartmill.functions.logic import any_of, holds
 from chartmill.functions.temporal import years_before
 
@@ -87,6 +88,8 @@ class RuleSet:
     def updated(self, settings: Mapping[str, Any]) -> RuleSet:
         """A copy with fields replaced from plain data, such as a parsed JSON file."""
         changes = dict(settings)
+        if unknown := sorted(changes.keys() - {field.name for field in fields(self)}):
+            raise ConfigurationError(f"A rule set has no fields {unknown}.")
         for name in changes.keys() & {"chronic", "acute", "hospice"}:
             changes[name] = _concept(**changes[name])
         if "screenings" in changes:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from chartmill.errors import ConfigurationError
 from chartmill.functions.text import quoted, sql_literal
 from chartmill.sources.files import Journal, unique_name
 from chartmill.sources.warehouse import Warehouse
@@ -26,14 +27,18 @@ class BatchTable:
         with_batch = StructType([*schema, StructField(BATCH, LongType())])
         self._folder = warehouse.growing_table(name, with_batch, partition=BATCH)
         self._batches = Journal(warehouse.spark, f"{self._folder}/_batches")
-        if not is_known:
-            for batch in self._batches.entries():
-                self._show(**batch)
+        # A catalog that knows the table can only have missed the last batch.
+        missed = [self._batches.last()] if is_known else self._batches.entries()
+        for batch in filter(None, missed):
+            self._show(**batch)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Add the batch's rows, unless they were added before the stream was stopped."""
         batch = self._batches.last()
-        if batch.get("batch_id") == batch_id:
+        last_id = batch.get("batch_id", -1)
+        if batch_id < last_id:
+            raise ConfigurationError(f"{self.name} is ahead of its stream. Is its checkpoint lost?")
+        if batch_id == last_id:
             # The rows must still be computed, because that is what updates the stream's state.
             rows.write.format("noop").mode("append").save()
         else:

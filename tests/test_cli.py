@@ -56,6 +56,22 @@ def test_a_report_is_stored_under_its_name_and_takes_rules(run, warehouse, tmp_p
     assert rows_of(warehouse.read("hospice_exclusion_evidence").select("patient_id")) == [("p2",)]
 
 
+@pytest.mark.parametrize(
+    ("option", "complaint"),
+    [
+        ("--column-type=patients.zip=POSTCODE", "type POSTCODE of zip"),
+        ("--column-type=patients.postcode=VARCHAR", "no columns ['postcode']"),
+        ("--rules={folder}/misspelt.json", "no fields ['cronic']"),
+        ("--source=encounters={folder}/patients.csv", "encounters extract lacks the columns"),
+    ],
+)
+def test_mistakes_in_a_refresh_are_named(run, tmp_path, caplog, option, complaint):
+    (tmp_path / "misspelt.json").write_text(json.dumps({"cronic": {}}))
+    sources = source_options(worked_example.as_csv(tmp_path))
+    assert run("refresh-detail", *sources, option.format(folder=tmp_path)) == cli.EXIT_FAILED
+    assert complaint in caplog.text
+
+
 def test_faults_are_reported_without_a_traceback(run, caplog):
     assert run("refresh-mart", "--source=patients=anywhere") == cli.EXIT_FAILED
     assert run("run", "csv_records", "--data-dir=anywhere", "--strict") == cli.EXIT_FAILED

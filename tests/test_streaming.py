@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from chartmill.errors import ConfigurationError
 from chartmill.jobs import JOBS
 from chartmill.sources.warehouse import Warehouse
 from chartmill.streaming import sinks
@@ -55,6 +56,15 @@ def test_batches_crashes_and_restarts(spark, warehouse, tmp_path, settings, monk
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_a_batch_is_written_once_and_a_stream_cannot_start_over(spark, warehouse):
+    table = sinks.BatchTable(warehouse, "numbers", spark.range(1).schema)
+    for batch_id in (0, 1, 1):
+        table.write(spark.range(1), batch_id)
+    with pytest.raises(ConfigurationError, match="ahead of its stream"):
+        table.write(spark.range(5), 0)
+    assert rows_of(table.read()) == [(0, 0), (0, 1)]
+
+
 def test_a_running_stream_takes_up_new_files(spark, warehouse, tmp_path):
     visit = {"patient": "p", "reasoncode": "J18"}
     folder = write_tables(tmp_path, encounters=[visit])
