@@ -10,12 +10,14 @@ give the same result and differ in what they find out first:
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.functions.text import named
 from chartmill.operators.tables import for_sketching
 from chartmill.session import task_slots
 from chartmill.sources.scratch import checkpoint_and_measure
@@ -28,6 +30,7 @@ ROWS_PER_TILE = 256
 HOT_KEY_SLICES = 500
 HOT_KEY_MIN_ROWS = 1_000
 _MIN_SALTS = 64
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b(?!:)")
 
 
 def lookup(
@@ -78,7 +81,8 @@ def salted_lookup(
     spread = max(task_slots(rows.sparkSession), _MIN_SALTS)
     salts = F.when(F.hash(*on).isin(hot), spread).otherwise(1)
     # The partition id separates copies of a row and, unlike a random number, survives a retry.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), "*"), salts))
+    hashable = [named(name) for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(salted, copied, [*on, "_salt"], how, match_nulls=match_nulls).drop("_salt")
 
