@@ -14,11 +14,14 @@ from chartmill.errors import ChartmillError, ConfigurationError
 from chartmill.ingest import staging
 from chartmill.ingest.transforming import transform_staging
 from chartmill.jobs import JOBS
+from chartmill.plans.cleanup import leftovers
+from chartmill.plans.database_load import control_totals, load_database
 from chartmill.plans.publishing import publish_report, publish_validated
 from chartmill.plans.refresh import refresh_detail, refresh_mart
 from chartmill.rules import DETAIL, MART
 from chartmill.session import build_session
 from chartmill.sources.csv_files import read_csv
+from chartmill.sources.extracts import Extracts
 from chartmill.sources.jdbc import Database
 from chartmill.sources.warehouse import Warehouse
 from chartmill.streaming.runtime import Pace
@@ -53,7 +56,6 @@ def _refresh_detail(args: argparse.Namespace) -> int:
         args.as_of or date.today(),
         rules=DETAIL.updated(args.rules or {}),
         typing=staging.InferredColumns(dict(args.column_type)),
-        multiline=args.multiline,
         run_id=args.run_id,
     )
     refresh.summary().orderBy("table_name").show(_SHOWN_ROWS, truncate=False)
@@ -68,7 +70,6 @@ def _refresh_mart(args: argparse.Namespace) -> int:
         args.as_of or date.today(),
         rules=MART.updated(args.rules or {}),
         strict=args.strict,
-        multiline=args.multiline,
         run_id=args.run_id,
     )
     refresh.summary().orderBy("table_name").show(_SHOWN_ROWS, truncate=False)
@@ -79,17 +80,40 @@ def _stage(args: argparse.Namespace) -> int:
     """Only load CSV extracts into staging tables."""
     typing = staging.TextColumns() if args.text else staging.InferredColumns(dict(args.column_type))
     warehouse = _warehouse(args)
-    loaded = staging.stage_csv(dict(args.source), warehouse, typing, multiline=args.multiline)
+    loaded = staging.stage_csv(dict(args.source), warehouse, typing)
     loaded.orderBy("table_name", "ordinal").show(_SHOWN_ROWS, truncate=False)
     return EXIT_OK
 
 
 def _stage_jdbc(args: argparse.Namespace) -> int:
-    """Load CSV extracts into text staging tables of a relational database."""
+    """Load CSV extracts into staging tables of a relational database, as text or typed."""
     spark, database = build_session(), Database(args.url, args.properties)
+    typing = staging.InferredColumns(dict(args.column_type)) if args.typed else None
     for source, location in staging.named_sources(dict(args.source)).items():
-        rows = read_csv(spark, location, multiline=args.multiline)
-        staging.stage_in_database(spark, database, source, rows).show(_SHOWN_ROWS, truncate=False)
+        rows = read_csv(spark, location)
+        loaded = staging.stage_in_database(spark, database, source, rows, typing)
+        loaded.show(_SHOWN_ROWS, truncate=False)
+    return EXIT_OK
+
+
+def _load_jdbc(args: argparse.Namespace) -> int:
+    """Load a folder's typed extracts and their patient mart into a relational database."""
+    spark, database = build_session(), Database(args.url, args.properties)
+    tables = load_database(
+        Extracts(spark, args.data_dir),
+        database,
+        typing=staging.InferredColumns(dict(args.column_type)),
+        as_of=args.as_of or date.today(),
+        rules=MART.updated(args.rules or {}),
+    )
+    control_totals(spark, database, tables).show(_SHOWN_ROWS, truncate=False)
+    return EXIT_OK
+
+
+def _leftovers(args: argparse.Namespace) -> int:
+    """List the folders of replaced tables and abandoned writes, for a retention job."""
+    for copy in leftovers(_warehouse(args)):
+        print(*copy, sep="\t")
     return EXIT_OK
 
 
@@ -158,9 +182,12 @@ def _json_file(path: str) -> dict:
 
 
 def _parser() -> argparse.ArgumentParser:
-    target, sources, types, measures, strictness = (
-        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    target, sources, types, measures, strictness, jdbc, data = (
+        argparse.ArgumentParser(add_help=False) for _ in range(7)
     )
+    jdbc.add_argument("--url", required=True, help="JDBC URL")
+    jdbc.add_argument("--properties", type=_json_file, default={}, help="JSON file of JDBC options")
+    data.add_argument("--data-dir", required=True, help="folder with one <table>.parquet per table")
     target.add_argument("--database", required=True, help="catalog database to write to")
     target.add_argument("--location", help="where the database keeps its files")
     sources.add_argument(
@@ -171,12 +198,6 @@ def _parser() -> argparse.ArgumentParser:
         metavar="NAME=PATH",
         help="a headed CSV file or folder; repeat for each source",
     )
-    sources.add_argument(
-        "--single-line",
-        dest="multiline",
-        action="store_false",
-        help="no value holds a line break, so large files may be split",
-    )
     types.add_argument(
         "--column-type",
         action="append",
@@ -209,15 +230,15 @@ def _parser() -> argparse.ArgumentParser:
         refresh.add_argument("--run-id", help="name of the run; give it again to resume the run")
     stage = command("stage", _stage, sources, target, types)
     stage.add_argument("--text", action="store_true", help="keep every column as text")
-    jdbc = command("stage-jdbc", _stage_jdbc, sources)
-    jdbc.add_argument("--url", required=True, help="JDBC URL")
-    jdbc.add_argument("--properties", type=_json_file, default={}, help="JSON file of JDBC options")
+    stage_jdbc = command("stage-jdbc", _stage_jdbc, sources, jdbc, types)
+    stage_jdbc.add_argument("--typed", action="store_true", help="infer the columns' types")
+    command("load-jdbc", _load_jdbc, data, jdbc, types, measures)
+    command("leftovers", _leftovers, target)
     command("clean", _clean, target)
     command("publish", _publish, target)
     command("jobs", _list_jobs)
-    run = command("run", _run, target, measures, strictness)
+    run = command("run", _run, data, target, measures, strictness)
     run.add_argument("job", choices=JOBS, metavar="JOB")
-    run.add_argument("--data-dir", required=True, help="folder with one <table>.parquet per table")
     run.add_argument("--save-as", metavar="TABLE", help="store the job's result under this name")
     run.add_argument("--show", type=int, metavar="ROWS", help="print so many rows of the result")
     run.add_argument("--export-dir", help="folder for jobs that export files")

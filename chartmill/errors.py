@@ -9,6 +9,10 @@ class EmptySourceError(ChartmillError):
     """A source has no data rows, which would wipe its table if it were loaded."""
 
 
+class MalformedSourceError(ChartmillError):
+    """A source breaks the rules of its format, so that values would be lost or misplaced."""
+
+
 class SchemaError(ChartmillError):
     """A table or column that the job needs is missing, or two names collide."""
 

@@ -76,7 +76,6 @@ def refresh_detail(
     *,
     rules: RuleSet = DETAIL,
     typing: InferredColumns | None = None,
-    multiline: bool = True,
     run_id: str | None = None,
     on_table: Callable[[str], None] | None = None,
 ) -> Refresh:
@@ -88,7 +87,7 @@ def refresh_detail(
     """
     sources, typing = _checked_sources(locations), typing or InferredColumns()
     run = Progress(warehouse, run_id, repr((sources, as_of, rules, typing)), on_table)
-    _load_sources(run, warehouse, sources, typing, multiline)
+    _load_sources(run, warehouse, sources, typing)
     run.step("transform", lambda: warehouse.write_all(transformed_layer(warehouse)))
     run.step("analyse", lambda: warehouse.write_all(clinical_tables(warehouse, as_of, rules)))
     offered = offered_tables(warehouse)
@@ -125,7 +124,6 @@ def refresh_mart(
     *,
     rules: RuleSet = MART,
     strict: bool = False,
-    multiline: bool = True,
     run_id: str | None = None,
     on_table: Callable[[str], None] | None = None,
 ) -> Refresh:
@@ -155,8 +153,8 @@ def refresh_mart(
         return [warehouse.write(mart.MART_TABLE, rows)]
 
     sources = _checked_sources(locations)
-    run = Progress(warehouse, run_id, repr((sources, as_of, rules)), on_table)
-    _load_sources(run, warehouse, sources, TextColumns(), multiline)
+    run = Progress(warehouse, run_id, repr((sources, as_of, rules, strict)), on_table)
+    _load_sources(run, warehouse, sources, TextColumns())
     run.step("transform", write_models, atomic=True)
     run.step("analyse", write_mart)
     run.step("publish", lambda: write_layer(STRUCTURED, layer(TRANSFORMED)), atomic=True)
@@ -174,16 +172,12 @@ def _checked_sources(locations: Mapping[str, str]) -> dict[str, str]:
 
 
 def _load_sources(
-    run: Progress,
-    warehouse: Warehouse,
-    sources: Mapping[str, str],
-    typing: staging.Typing,
-    multiline: bool,
+    run: Progress, warehouse: Warehouse, sources: Mapping[str, str], typing: staging.Typing
 ) -> None:
     """Load the sources side by side. Each is a step, so a restart repeats only the failed ones."""
 
     def write(source: str) -> list[Draft]:
-        rows = read_csv(warehouse.spark, sources[source], multiline=multiline)
+        rows = read_csv(warehouse.spark, sources[source])
         return [staging.write_staging(warehouse, source, rows, typing).draft]
 
     def load(source: str) -> None:

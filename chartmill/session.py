@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from threading import RLock
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,7 +29,8 @@ RECOMMENDED_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
-_SETTINGS_LOCK = RLock()
+_SETTINGS_LOCK = Lock()
+_SETTING_USERS: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def build_session(
@@ -53,16 +55,22 @@ def task_slots(spark: SparkSession) -> int:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves unset, for one block and one thread at a time."""
+    """Fill in settings that the session leaves unset, for as long as any thread's block runs."""
     with _SETTINGS_LOCK:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+        own = [k for k in settings if _SETTING_USERS[spark, k] or spark.conf.get(k, None) is None]
+        for key in own:
+            if not _SETTING_USERS[spark, key]:
+                spark.conf.set(key, settings[key])
+            _SETTING_USERS[spark, key] += 1
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            for key in own:
+                _SETTING_USERS[spark, key] -= 1
+                if not _SETTING_USERS[spark, key]:
+                    del _SETTING_USERS[spark, key]
+                    spark.conf.unset(key)
 
 
 def concurrently(

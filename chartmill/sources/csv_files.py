@@ -5,89 +5,78 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-from chartmill.errors import EmptySourceError, SchemaError
-from chartmill.functions.csv_text import count_fields, split_fields
-from chartmill.functions.text import normalize_name
-from chartmill.session import task_slots
-from chartmill.sources.files import Journal, unique_name
-from chartmill.sources.large_csv import fixed_blocks, read_records
-from chartmill.sources.scratch import spill
-
-# Spark's own reader needs no shuffle but gives each file to one task. That is the slower way only
-# for a file beyond this size that is also so many times a task's fair share of the source.
-LARGE_FILE_BYTES = 512 * 1024 * 1024
-_FAIR_SHARES = 4
 
-_RAGGED = "_ragged_record"
+from chartmill.errors import MalformedSourceError, SchemaError
+from chartmill.functions.csv_text import is_well_formed, split_fields
+from chartmill.functions.text import normalize_name, normalized_name, quoted
+from chartmill.operators.tables import fence
+from chartmill.sources.csv_blocks import MISUSED_QUOTE, fixed_blocks, scan_files
+from chartmill.sources.files import Journal, list_names, make_folder, move, unique_name
+from chartmill.sources.scratch import spill
 
 
-def read_csv(spark: SparkSession, location: str, *, multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, location: str) -> DataFrame:
     """Read a file, or a folder of files with one header, as text under normalised column names.
 
-    Empty values and those that a short record lacks are null. A record with more fields than the
-    header, or a file with another header, fails the job, as values would be lost or misplaced.
-
-    Files of any size are read in parallel. If no value holds a line break, turn ``multiline`` off:
-    a very large file then needs neither a shuffle nor an intermediate copy.
+    Files of every size are read in parallel and by one grammar, that of ``functions.csv_text``.
+    Empty values and those that a short record lacks are null. Text outside the grammar, a record
+    with more fields than the header, or a file with another header is a ``MalformedSourceError``.
+    The files are parsed once, now, and the rows saved on shared storage.
     """
-    first_record = _reader(spark, multiline).csv(location).first()
-    if first_record is None:
-        raise EmptySourceError(f"{location} has no header.")
-    header = [name or "" for name in first_record]
-    if multiline and needs_splitting(spark, location):
-        return _read_by_blocks(spark, location, header)
-    return _read_by_files(spark, location, header, multiline)
-
-
-def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
-    return spark.read.options(escape='"', multiLine=multiline)
-
-
-def needs_splitting(spark: SparkSession, location: str) -> bool:
-    """Whether one of the files is so large that its task would keep all the others waiting."""
-    files = spark.read.format("binaryFile").load(location)
-    largest, total = files.agg(F.max("length"), F.sum("length")).first()
-    return largest > max(LARGE_FILE_BYTES, _FAIR_SHARES * total / task_slots(spark))
-
-
-def _read_by_files(
-    spark: SparkSession, location: str, header: list[str], multiline: bool
-) -> DataFrame:
-    first, *others = names = safe_names(header)
-    schema = StructType([StructField(name, StringType()) for name in [*header, _RAGGED]])
-    # Spark cannot compare the headers of files that leave a name blank.
-    by_position = "" in header
-    records = (
-        _reader(spark, multiline)
-        .options(header=True, enforceSchema=by_position, columnNameOfCorruptRecord=_RAGGED)
-        .csv(location, schema=schema)
-        .toDF(*names, _RAGGED)
+    try:
+        with fixed_blocks(spark):
+            labels, pieces, has_fragments = scan_files(spark, location)
+            names = safe_names(labels)
+            saved = spill(_parsed(pieces, names))
+        if not has_fragments:
+            return saved.drop("_fragment")
+        mended = spill(_parsed(_joined(saved.select("_fragment.*").dropna(subset="text")), names))
+    except SparkRuntimeException as error:
+        if problem := (error.getMessageParameters() or {}).get("errorMessage"):
+            raise MalformedSourceError(f"{location} has {problem}.") from None
+        raise
+    return saved.where(F.isnull("_fragment")).drop("_fragment").union(mended.drop("_fragment"))
+
+
+def _parsed(pieces: DataFrame, names: list[str]) -> DataFrame:
+    """The values of each data record. A piece that is only a ``_fragment`` of one is passed on."""
+    text, fields = F.col("text"), F.col("fields")
+    is_whole = ~F.col("starts_inside") & ~F.col("ends_inside")
+    opening, closing = (F.when(F.col(f"{e}_inside"), '"').otherwise("") for e in ("starts", "ends"))
+    is_plain = ~text.contains('"') & ~text.contains("\r")
+    other_names = F.transform(fields, lambda label: normalized_name(label)) != _array(names)
+    problem = (
+        F.when(~(is_plain | is_well_formed(F.concat(opening, text, closing))), MISUSED_QUOTE)
+        .when(F.col("is_header") & other_names, "files with different headers")
+        .when(F.array_size(fields) > len(names), "a record with more fields than its header")
+    )
+    is_data = F.when(problem.isNull(), ~(is_whole & F.col("is_header")))
+    split = fence(pieces.withColumn("fields", F.when(is_whole, split_fields(text))), ["fields"])
+    return (
+        split.where(is_data.otherwise(F.raise_error(problem)))
+        .withColumn("_fragment", F.when(~is_whole, F.struct(*pieces.columns)))
+        .selectExpr(
+            *(f"nullif(get(fields, {n}), '') AS {quoted(name)}" for n, name in enumerate(names)),
+            "_fragment",
+        )
     )
-    checked = _unless_too_long(F.col(first), count_fields(F.col(_RAGGED)) > len(names), location)
-    return records.select(checked.alias(first), *others)
 
 
-def _read_by_blocks(spark: SparkSession, location: str, header: list[str]) -> DataFrame:
-    names = safe_names(header)
-    fields = F.col("fields")
-    values = [F.nullif(F.get(fields, place), F.lit("")) for place in range(len(names))]
-    values[0] = _unless_too_long(values[0], F.array_size(fields) > len(names), location)
-    with fixed_blocks(spark):
-        split = read_records(spark, location).withColumn("fields", split_fields(F.col("record")))
-        records = spill(split.select("is_header", *values).toDF("_is_header", *names))
-    headers = records.where("_is_header").select(*map(F.lower, names)).distinct()
-    if headers.count() > 1:
-        raise SchemaError(f"The files in {location} have different headers.")
-    return records.where(~F.col("_is_header")).drop("_is_header")
+def _array(names: list[str]) -> Column:
+    return F.split(F.lit(" ".join(names)), " ")
 
 
-def _unless_too_long(value: Column, is_too_long: Column, location: str) -> Column:
-    problem = f"{location} has a record with more fields than its header."
-    return F.when(is_too_long, F.raise_error(F.lit(problem))).otherwise(value)
+def _joined(fragments: DataFrame) -> DataFrame:
+    """The records that ran over the end of a block, each as one whole piece."""
+    in_order = F.sort_array(F.collect_list(F.struct("block", "text")))
+    return (
+        fragments.groupBy("first_block")
+        .agg(F.array_join(in_order.text, "\n").alias("text"), F.max("is_header").alias("is_header"))
+        .withColumns({"starts_inside": F.lit(False), "ends_inside": F.lit(False)})
+    )
 
 
 def safe_names(labels: Sequence[str]) -> list[str]:
@@ -113,24 +102,25 @@ def write_csv(
     ).csv(folder)
 
 
-class CsvExport:
-    """A set of CSV files that is handed to others again and again.
+def replace_export(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Make the rows the CSV files that the folder shows, in place of an earlier export.
 
-    Each edition gets a new sub-folder, and the newest entry in ``_current`` names the valid one. An
-    export that fails therefore leaves the earlier one in force, and nothing is deleted.
+    The new files are written out of sight first, so a failed job leaves the earlier ones in force.
+    These are then kept under ``_superseded``, a name that Spark, Hive and Arrow pass over. Files
+    that no export made are left alone.
     """
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._folder = folder.rstrip("/")
-        self._editions = Journal(spark, f"{self._folder}/_current")
-
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Make the rows the valid edition and return its folder."""
-        edition = f"{self._folder}/{unique_name('edition')}"
-        write_csv(rows, edition, partition_by=partition_by)
-        self._editions.append({"folder": edition})
-        return edition
-
-    def current(self) -> str | None:
-        """The folder of the valid edition, if there is one."""
-        return self._editions.last().get("folder")
+    spark, folder = rows.sparkSession, folder.rstrip("/")
+    edition = unique_name("export")
+    draft, archive = f"{folder}/_new/{edition}", f"{folder}/_superseded/{edition}"
+    write_csv(rows, draft, partition_by=partition_by)
+    exports, names = Journal(spark, f"{folder}/_exports"), list_names(spark, draft)
+    present = set(list_names(spark, folder))
+    earlier = present.intersection(exports.last().get("names", ()))
+    if taken := sorted(present.intersection(names) - earlier):
+        raise FileExistsError(f"{folder} holds {taken}, which no export made.")
+    make_folder(spark, archive)
+    for name in earlier:
+        move(spark, f"{folder}/{name}", f"{archive}/{name}")
+    exports.append({"names": names})
+    for name in names:
+        move(spark, f"{draft}/{name}", f"{folder}/{name}")

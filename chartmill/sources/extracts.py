@@ -49,12 +49,15 @@ class Extracts:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._parsed: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:
         """The table exactly as it is stored."""
         parquet, csv = (f"{self.folder}/{table}.{suffix}" for suffix in ("parquet", "csv"))
         if table in CORE_TABLES and not exists(self.spark, parquet) and exists(self.spark, csv):
-            return read_csv(self.spark, csv)
+            if table not in self._parsed:
+                self._parsed[table] = read_csv(self.spark, csv)
+            return self._parsed[table]
         return self.spark.read.parquet(parquet)
 
     def core_tables(self) -> dict[str, DataFrame]:
@@ -69,6 +72,11 @@ class Extracts:
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
 
+    def arrived(self, table: str) -> DataFrame:
+        """What a stream of the table would read now, which may be nothing yet."""
+        reader = self.spark.read.schema(STREAM_SCHEMAS[table])
+        return reader.parquet(f"{self.folder}/{table}.parquet")
+
     def as_delivered(self, model: Model, *columns: str) -> DataFrame:
         """The named model columns, untrimmed and with repeated rows."""
         return as_delivered(self.raw(model.table), model, columns)

@@ -32,13 +32,30 @@ def make_folder(spark: SparkSession, location: str) -> None:
     files.mkdirs(path)
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The folder's entries in sorted order, without those that readers take to be hidden."""
+    files, path = hadoop_path(spark, folder)
+    names = (entry.getPath().getName() for entry in files.listStatus(path))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
+def move(spark: SparkSession, location: str, target: str) -> None:
+    """Give a file or folder another place, which must be free, on the same file system."""
+    files, path = hadoop_path(spark, location)
+    if exists(spark, target) or not files.rename(path, hadoop_path(spark, target)[1]):
+        raise OSError(f"Could not move {location} to {target}.")
+
+
 def unique_name(stem: str) -> str:
     """A file or folder name that no other run or attempt uses."""
     return f"{stem}-{uuid4().hex[:16]}"
 
 
 class Journal:
-    """An append-only sequence of small JSON entries, one numbered file each."""
+    """An append-only sequence of small JSON entries, one numbered file each.
+
+    It takes one writer at a time: only on HDFS is a second one sure to be noticed.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._files, self._folder = hadoop_path(spark, folder)

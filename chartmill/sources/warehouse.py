@@ -4,15 +4,17 @@ New rows always go to a new folder. A release then records, in one journal entry
 table stands for, and points the catalog there. So a failed write leaves the old table as it was,
 several tables change together or not at all, and a table can be rebuilt from its own rows.
 
-Nothing is ever deleted: superseded folders stay for readers that are still using them, and
-``superseded_folders`` lists them for a retention job.
+Superseded folders stay for readers that are still using them; ``plans.cleanup`` deals with them.
+A database takes one writing job at a time.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -22,7 +24,7 @@ from pyspark.sql.types import StructType
 from chartmill.errors import SchemaError
 from chartmill.functions.text import quoted, sql_literal
 from chartmill.session import concurrently
-from chartmill.sources.files import Journal, make_folder, unique_name
+from chartmill.sources.files import Journal, hadoop_path, list_names, make_folder, unique_name
 from chartmill.sources.scratch import new_folder
 
 log = logging.getLogger(__name__)
@@ -37,6 +39,18 @@ QUARANTINE = "quarantine_"
 _KIND = "chartmill.kind"
 _RELEASED, _GROWING = "released", "growing"
 
+# A written folder is what its table stands for, was so once, or was never released.
+CURRENT, SUPERSEDED, ABANDONED = "current", "superseded", "abandoned"
+_DRAFT = re.compile("(?P<table>.+)-[0-9a-f]{16}")
+
+
+class Copy(NamedTuple):
+    """One stored version of a table's rows."""
+
+    table_name: str
+    state: str
+    folder: str
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -62,6 +76,7 @@ class Warehouse:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}{where}")
         self.location = unquote(spark.catalog.getDatabase(quoted(database)).locationUri).rstrip("/")
         self._releases = Journal(spark, f"{self.location}/_releases")
+        self._written: set[str] = set()
         for entry in self._releases.last().values():
             self._point_at(Draft(**entry))
 
@@ -100,6 +115,7 @@ class Warehouse:
     def write(self, name: str, rows: DataFrame) -> Draft:
         """Write the next contents of a table without showing them yet."""
         folder = f"{self.location}/{unique_name(name)}"
+        self._written.add(folder)
         rows.write.parquet(folder)
         stored = self.spark.read.schema(rows.schema).parquet(folder)
         return Draft(name, folder, _column_list(rows.schema), stored.count())
@@ -137,11 +153,34 @@ class Warehouse:
             raise SchemaError(f"{self.database}.{name} exists and was not made by a stream.")
         return folder
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that a table once stood for and no longer does."""
-        releases = self._releases.entries() or [{}]
-        folders = [{table["folder"] for table in live.values()} for live in releases]
-        return sorted(set().union(*folders) - folders[-1])
+    def define_view(self, name: str, query: str) -> None:
+        """Create or replace a view."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+
+    def released_folders(self) -> dict[str, str]:
+        """The folder that each released table stands for now."""
+        return {name: table["folder"] for name, table in self._releases.last().items()}
+
+    def copies(self) -> list[Copy]:
+        """Every folder of rows that was written for a table and is still there."""
+        released = (table["folder"] for live in self._releases.entries() for table in live.values())
+        states = dict.fromkeys(released, SUPERSEDED)
+        states |= dict.fromkeys(self.released_folders().values(), CURRENT)
+        found = []
+        for match in filter(None, map(_DRAFT.fullmatch, list_names(self.spark, self.location))):
+            folder = f"{self.location}/{match[0]}"
+            found.append(Copy(match["table"], states.get(folder, ABANDONED), folder))
+        return found
+
+    def free_own_leftovers(self) -> None:
+        """Delete the folders that this object wrote and that no table stands for.
+
+        Call it only when no draft awaits its release and nobody reads a replaced table any more.
+        """
+        for folder in self._written - set(self.released_folders().values()):
+            files, path = hadoop_path(self.spark, folder)
+            files.delete(path, True)
+            self._written.remove(folder)
 
     def _point_at(self, draft: Draft) -> None:
         name, table = draft.name, self.qualified(draft.name)

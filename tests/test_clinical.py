@@ -14,7 +14,6 @@ from chartmill.measurements.visits import VITALS, coded_readings
 from chartmill.models import tables
 from chartmill.models.entities import ENCOUNTERS
 from chartmill.rules import DETAIL, EXTRACT_DATE, MART
-from chartmill.sources.csv_files import CsvExport
 from chartmill.sources.extracts import Extracts
 from tests import worked_example
 from tests.support import by_key, final_plan, rows_of, write_tables
@@ -114,7 +113,8 @@ def test_an_export_replaces_the_earlier_one(spark, tmp_path):
         patients = [{"id": f"p{n}", "birthdate": "1940-01-01", "state": state} for n in (3, 1, 2)]
         folder = write_tables(tmp_path / state, patients=patients, encounters=[], observations=[])
         mart.outreach_worklist(spark, folder, per_state=2, export_dir=export)
-    (call_list,) = Path(CsvExport(spark, export).current()).glob("*/*.csv")
+    assert rows_of(spark.read.csv(export, header=True).select("state")) == [("South",)] * 2
+    (call_list,) = Path(export).glob("*/*.csv")
     assert call_list.parent.name == "state=South"
     assert call_list.read_text().splitlines() == [
         "list_rank,patient_id,readmission_risk_score,has_colonoscopy_gap,has_mammogram_gap",

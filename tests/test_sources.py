@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
@@ -10,9 +11,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from chartmill.errors import ConfigurationError, EmptySourceError, SchemaError
+from chartmill.errors import ConfigurationError, EmptySourceError, MalformedSourceError, SchemaError
 from chartmill.ingest.staging import InferredColumns, TextColumns, stage_csv, stage_in_database
-from chartmill.sources import csv_files
+from chartmill.plans.cleanup import clean_up, leftovers, storage_report
+from chartmill.plans.database_load import control_totals
 from chartmill.sources.csv_files import read_csv, write_csv
 from chartmill.sources.jdbc import Database
 from chartmill.sources.scratch import new_folder, shared_folder
@@ -32,18 +34,11 @@ def csv_file(folder, content, name="source.csv"):
     return str(path)
 
 
-@pytest.fixture
-def as_large_files(settings, monkeypatch):
-    """Treat every CSV file as too large for one task."""
-    monkeypatch.setattr(csv_files, "needs_splitting", lambda spark, location: True)
-    settings("spark.sql.files.openCostInBytes", 1)
-
-
-@pytest.fixture(params=["small", "large", "single-line"])
-def read(request, spark):
-    if request.param == "large":
-        request.getfixturevalue("as_large_files")
-    return lambda location: read_csv(spark, location, multiline=request.param != "single-line")
+@pytest.fixture(params=["whole files", "tiny blocks"])
+def read(request, spark, settings):
+    if request.param == "tiny blocks":
+        settings("spark.sql.files.maxPartitionBytes", 5)
+    return lambda location: read_csv(spark, location)
 
 
 def test_csv_values_survive_writing_and_reading(spark, tmp_path):
@@ -53,7 +48,9 @@ def test_csv_values_survive_writing_and_reading(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_large_file_is_cut_inside_values(spark, settings, as_large_files, tmp_path, line_end):
+def test_a_large_file_is_cut_inside_values(spark, settings, tmp_path, line_end):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    settings("spark.sql.files.openCostInBytes", 1)
     settings("spark.sql.files.maxPartitionBytes", 97)
     rng = random.Random(1)
     values = [*TRICKY[:-1], None, "plain", "x,y\n" * 80, '\n\n"\n', "ends\r\n"]
@@ -63,10 +60,31 @@ def test_a_large_file_is_cut_inside_values(spark, settings, as_large_files, tmp_
     assert rows_of(read_csv(spark, csv_file(tmp_path, text.getvalue()))) == in_order(rows)
 
 
-@pytest.mark.parametrize("records", ['1,5" nail\n2,x\n3,6" nail\n', '1,x\n2,"cut off\nhere'])
-def test_a_large_file_with_misused_quotes_fails(spark, as_large_files, tmp_path, records):
-    with pytest.raises(SPARK_ERRORS, match="stray or unclosed quote"):
-        read_csv(spark, csv_file(tmp_path, "a,b\n" + records))
+@pytest.mark.parametrize(
+    "records",
+    [
+        '1,x\n2,"cut\n3,y\n4,z\n',
+        '1,5" nail\n',
+        '1,5" nail\n2,x\n3,6" nail\n',
+        '1,"a"b\n',
+        "1,x\r2,y\n",
+    ],
+)
+def test_text_outside_the_grammar_fails_the_whole_file(read, tmp_path, records):
+    with pytest.raises(MalformedSourceError, match="stray or unclosed quote"):
+        read(csv_file(tmp_path, "a,b\n" + records))
+
+
+@pytest.mark.parametrize(
+    ("content", "rows"),
+    [
+        ('a,b\r\n1,"x\r\ny"\r\n', [("1", "x\r\ny")]),
+        ("a,b\n1,NA\r\n2,y\r\n", [("1", "NA"), ("2", "y")]),
+        ('\n\r\n\n\n\n\n\na,b\n1,"\n\n\n\n\n\n\n\n"\n\n2', [("1", "\n" * 8), ("2", None)]),
+    ],
+)
+def test_line_ends_may_be_mixed_and_stay_inside_values(read, tmp_path, content, rows):
+    assert rows_of(read(csv_file(tmp_path, content))) == rows
 
 
 def test_csv_headers_are_normalised_and_short_records_filled(read, tmp_path):
@@ -76,29 +94,18 @@ def test_csv_headers_are_normalised_and_short_records_filled(read, tmp_path):
     assert rows_of(rows) == [("1", "2", "3"), ("4,5", None, None)]
 
 
-def test_a_long_csv_record_fails_even_if_its_extra_field_is_empty(read, tmp_path):
-    with pytest.raises(SPARK_ERRORS, match="more fields than its header"):
-        read(csv_file(tmp_path, "a,b\n1,2\n1,2,\n")).collect()
+def test_a_long_csv_record_fails_whichever_columns_are_read(read, tmp_path):
+    with pytest.raises(MalformedSourceError, match="more fields than its header"):
+        read(csv_file(tmp_path, "a,b\n1,2\n1,2,\n")).select("b").collect()
 
 
 def test_files_with_reordered_columns_are_not_read_by_position(read, tmp_path):
-    csv_file(tmp_path, "a,b\n1,2\n", "first.csv")
-    csv_file(tmp_path, "A,B\n3,4\n", "second.csv")
-    assert rows_of(read(str(tmp_path))) == [("1", "2"), ("3", "4")]
-    csv_file(tmp_path, "b,a\n6,5\n", "third.csv")
-    with pytest.raises((SchemaError, *SPARK_ERRORS)):
-        read(str(tmp_path)).collect()
-
-
-def test_only_a_file_that_dwarfs_the_others_is_split(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr(csv_files, "task_slots", lambda spark: 8)
-    csv_file(tmp_path, "a\n1\n", "0.csv")
-    assert not csv_files.needs_splitting(spark, str(tmp_path))
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1)
-    assert csv_files.needs_splitting(spark, str(tmp_path))
-    for number in range(1, 8):
-        csv_file(tmp_path, "a\n1\n", f"{number}.csv")
-    assert not csv_files.needs_splitting(spark, str(tmp_path))
+    csv_file(tmp_path, "a,b,\n1,2\n", "first.csv")
+    csv_file(tmp_path, "A,B,\n3,4\n", "second.csv")
+    assert rows_of(read(str(tmp_path))) == [("1", "2", None), ("3", "4", None)]
+    csv_file(tmp_path, "b,a,\n6,5\n", "third.csv")
+    with pytest.raises(MalformedSourceError, match="different headers"):
+        read(str(tmp_path))
 
 
 def test_colliding_headers_are_named(spark, tmp_path):
@@ -137,15 +144,37 @@ def test_database_reload_replaces_rows_and_keeps_the_table(spark):
 
     with pytest.raises(EmptySourceError):
         database.reload("staging_notes", values.limit(0))
-    stored = rows_of(database.read_text_table(spark, "staging_notes"))
+    stored = rows_of(database.read(spark, "staging_notes"))
     assert stored == in_order((value, None) for value in [*TRICKY, None])
 
 
+def test_a_typed_load_gives_the_database_typed_columns(spark, tmp_path):
+    content = "n,ok,day,at,note\n5,y,31-12-1999,2024-03-10 02:30:00.5,é\r\nNA,n,,,\r\n12,,,,x\n"
+    database, rows = Database.embedded(spark), read_csv(spark, csv_file(tmp_path, content))
+    for _ in range(2):
+        stage_in_database(spark, database, "s", rows, InferredColumns())
+    for split_by in (None, "n", "day"):
+        assert rows_of(database.read(spark, "staging_s", split_by)) == [
+            (None, False, None, None, None),
+            (5, True, date(1999, 12, 31), datetime(2024, 3, 10, 2, 30, 0, 500_000), "é"),
+            (12, None, None, None, "x"),
+        ]
+    assert rows_of(control_totals(spark, database, ["staging_s"]).drop("table_name")) == [
+        ("at", "TIMESTAMP", 3, 2, 1_710_037_800.5),
+        ("day", "DATE", 3, 2, 946_598_400),
+        ("n", "SMALLINT", 3, 1, 17),
+        ("note", "VARCHAR", 3, 1, 2),
+        ("ok", "BOOLEAN", 3, 1, 1),
+    ]
+    database.reload("staging_s", spark.range(2), keep_schema=False)
+    assert rows_of(database.read(spark, "staging_s")) == [(0,), (1,)]
+
+
 def test_database_reload_repairs_rows_doubled_by_a_retried_task(spark, monkeypatch):
     overwrite, copies = Database._overwrite, [1, 2]
 
-    def doubling_once(database, table, rows):
-        overwrite(database, table, rows.union(rows) if copies.pop() == 2 else rows)
+    def doubling_once(database, table, rows, keep_schema):
+        overwrite(database, table, rows.union(rows) if copies.pop() == 2 else rows, keep_schema)
 
     monkeypatch.setattr(Database, "_overwrite", doubling_once)
     database = Database.embedded(spark)
@@ -178,8 +207,23 @@ def test_a_table_can_be_rebuilt_from_itself_while_it_is_read(spark, warehouse):
     before = warehouse.replace("t", spark.range(2))
     after = warehouse.replace("t", before.select((F.col("id") + 10).alias("id")))
     assert (rows_of(before), rows_of(after)) == ([(0,), (1,)], [(10,), (11,)])
-    (superseded,) = warehouse.superseded_folders()
-    assert rows_of(spark.read.parquet(superseded)) == [(0,), (1,)]
+    (superseded,) = leftovers(warehouse)
+    assert rows_of(spark.read.parquet(superseded.folder)) == [(0,), (1,)]
+
+
+def test_a_run_frees_its_own_leftovers_and_lists_those_of_others(spark, warehouse):
+    warehouse.replace("t", spark.range(1))
+    warehouse.write("t", spark.range(2))
+    later = Warehouse(spark, warehouse.database)
+    later.replace("t", spark.range(10))
+    later.replace("t", spark.range(20))
+    later.write("t", spark.range(40))
+    assert rows_of(storage_report(later)) == [("t", 20, 0, 73)]
+    for _ in range(2):
+        assert sorted(copy.state for copy in clean_up(later)) == ["abandoned", "superseded"]
+    assert rows_of(storage_report(later)) == [("t", 20, 0, 23)]
+    assert clean_up(warehouse) == []
+    assert rows_of(storage_report(later)) == [("t", 20, 0, 20)]
 
 
 def test_opening_finishes_an_interrupted_release(spark, warehouse, monkeypatch):
