@@ -17,8 +17,9 @@ log = logging.getLogger(__name__)
 class Progress:
     """One attempt at the run ``run_id``, or at a new run, recorded beside the warehouse's tables.
 
-    ``inputs`` describes what the run works on. An attempt with other inputs is refused, as it
-    would mix tables from both. ``on_table`` is called with each table's name once it is released.
+    ``inputs`` describes what the run works on. An attempt is refused if it has other inputs, or if
+    the tables of a finished step have been replaced since, as it would mix two runs' tables.
+    ``on_table`` is called with each table's name once it is released.
     """
 
     def __init__(
@@ -37,7 +38,13 @@ class Progress:
         if self._entries and self._entries[0]["inputs"] != inputs:
             raise ConfigurationError(
                 f"Run {run_id} was started with other inputs. "
-                "Give the same sources, date, rules and types, or use a new id."
+                "Give the same sources, date, rules, types and strictness, or use a new id."
+            )
+        live = warehouse.released_folders()
+        own = {name: at for e in self._entries for name, at in e.get("folders", {}).items()}
+        if replaced := sorted(name for name in own if own[name] != live.get(name)):
+            raise ConfigurationError(
+                f"Run {run_id} cannot be resumed, as {replaced} were replaced since. Use a new id."
             )
         self.attempt = 1 + sum("inputs" in entry for entry in self._entries)
         self._record(inputs=inputs)
@@ -59,7 +66,7 @@ class Progress:
         else:
             for draft in drafts:
                 self._release(draft)
-        self._record(finished=name)
+        self._record(finished=name, folders={draft.name: draft.folder for draft in drafts})
 
     def attempts_by_table(self) -> dict[str, int]:
         """The attempt that last wrote each table of this run."""

@@ -73,6 +73,23 @@ def test_a_stopped_refresh_resumes_from_storage_alone(spark, warehouse, tmp_path
     assert reopened.read("structured_patients").count() == 5
 
 
+def test_a_run_is_not_resumed_on_other_tables_or_more_strictly(warehouse, tmp_path_factory):
+    own = worked_example.as_csv(tmp_path_factory.mktemp("own"))
+    other = worked_example.as_csv(tmp_path_factory.mktemp("other"), patients=[{"id": "stranger"}])
+
+    def stop(table):
+        if table == "transformed_patients":
+            raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        refresh_mart(own, warehouse, EXTRACT_DATE, run_id="a", on_table=stop)
+    with pytest.raises(ConfigurationError, match="other inputs"):
+        refresh_mart(own, warehouse, EXTRACT_DATE, run_id="a", strict=True)
+    refresh_mart(other, warehouse, EXTRACT_DATE, run_id="b")
+    with pytest.raises(ConfigurationError, match="staging_patients.* were replaced"):
+        refresh_mart(own, warehouse, EXTRACT_DATE, run_id="a")
+
+
 def test_only_the_source_that_failed_is_loaded_again(warehouse, tmp_path):
     sources = worked_example.as_csv(tmp_path)
     (tmp_path / "encounters.csv").write_text("id\n")
