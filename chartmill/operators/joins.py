@@ -14,20 +14,20 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.functions.text import named
-from chartmill.operators.tables import for_sketching
+from chartmill.operators.tables import partial_sketches
 from chartmill.session import task_slots
 from chartmill.sources.scratch import checkpoint_and_measure
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 ROWS_PER_TILE = 256
 
-# Rows are cut into this many equal slices. A key is hot if it fills whole slices, and those hold at
-# least the given number of rows.
-HOT_KEY_SLICES = 500
+# Rows are cut into equal slices, one per task within these bounds. A key is hot if it fills whole
+# slices, and those hold at least the given number of rows.
+HOT_KEY_SLICES, MAX_SLICES = 500, 16_000
 HOT_KEY_MIN_ROWS = 1_000
 _MIN_SALTS = 64
 _UNHASHABLE = re.compile(r"\bmap<|\bvariant\b(?!:)")
@@ -115,17 +115,33 @@ def _saved_with_size(table: DataFrame) -> tuple[DataFrame, float]:
 
 
 def hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """The hashes of the keys that hold an outsize share of the rows; at most a few hundred.
+    """The hashes of the keys that hold an outsize share of the rows; at most one per slice."""
+    slices = min(max(HOT_KEY_SLICES, task_slots(rows.sparkSession)), MAX_SLICES)
+    size, (spans,) = hash_spans(rows, [F.hash(*on)], slices)
+    return [key for key, filled in spans.items() if filled * size / slices >= HOT_KEY_MIN_ROWS]
 
-    Such a key shows up at several evenly spaced quantiles of the hashes, which one scan finds
-    without shuffling any rows.
+
+def hash_spans(
+    rows: DataFrame, hashes: Sequence[Column], slices: int
+) -> tuple[int, list[dict[int, int]]]:
+    """The row count and, for each hash, how many whole slices of the rows each value fills.
+
+    Such a value shows up at several evenly spaced quantiles, which one scan finds without
+    shuffling any rows.
     """
-    fractions = ", ".join(f"{n / HOT_KEY_SLICES}D" for n in range(HOT_KEY_SLICES + 1))
-    sketch = F.percentile_approx(F.hash(*on), F.expr(f"array({fractions})"), 2 * HOT_KEY_SLICES)
-    size, quantiles = for_sketching(rows).agg(F.count("*"), sketch).first()
-    rows_per_slice = size / HOT_KEY_SLICES
-    spans = Counter(quantiles)
-    return [key for key, seen in spans.items() if (seen - 1) * rows_per_slice >= HOT_KEY_MIN_ROWS]
+    names = [f"hash_{n}" for n in range(len(hashes))]
+    accuracy = 4 * slices
+    sketches = partial_sketches(
+        rows.select(*hashes).toDF(*names),
+        F.count("*").alias("size"),
+        *(F.kll_sketch_agg_bigint(name, accuracy).alias(name) for name in names),
+    )
+    ranks = F.split(F.lit(" ".join(str(n / slices) for n in range(slices + 1))), " ")
+    merged = (F.kll_merge_agg_bigint(name, accuracy) for name in names)
+    quantiles = (F.kll_sketch_get_quantile_bigint(m, ranks.cast("array<double>")) for m in merged)
+    total = F.zeroifnull(F.sum("size"))
+    size, *found = sketches.agg(total, *(F.when(total > 0, q) for q in quantiles)).first()
+    return size, [{key: n - 1 for key, n in Counter(own).items() if n > 1} for own in found]
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -135,7 +151,8 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     every tile, so the matches of a large key are produced by many tasks.
     """
     tile_counts = left.groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_TILE).alias("_tiles"))
-    large_keys = hinted_by_size(*_saved_with_size(tile_counts.where(F.col("_tiles") > 1)))
+    large_keys, large_bytes = _saved_with_size(tile_counts.where(F.col("_tiles") > 1))
+    large_keys = hinted_by_size(large_keys, large_bytes)
     tiles = F.coalesce("_tiles", F.lit(1))
     dealt = lookup(left, large_keys, on).select(
         *left.columns, F.pmod(F.xxhash64(*left.columns), tiles).alias("_tile")
@@ -143,4 +160,8 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     copied = lookup(right, large_keys, on).select(
         *right.columns, F.explode(F.sequence(F.lit(0), tiles - 1)).alias("_tile")
     )
+    if large_bytes:
+        # Tiles are small in bytes but large in work, so Spark must not merge their partitions.
+        tasks = task_slots(left.sparkSession)
+        dealt, copied = (side.repartition(tasks, *on, "_tile") for side in (dealt, copied))
     return dealt.join(copied.hint("merge"), [*on, "_tile"]).drop("_tile")

@@ -12,7 +12,8 @@ from pyspark.sql.types import StructField, StructType
 
 from chartmill.errors import SchemaError
 from chartmill.functions.text import named, quoted
-from chartmill.session import task_slots
+
+_MERGING_TASKS = 256
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -63,13 +64,14 @@ def fence(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.selectExpr(*others, fenced).selectExpr(*map(quoted, rows.columns))
 
 
-def for_sketching(rows: DataFrame) -> DataFrame:
-    """The same rows in no more tasks than a shuffle has, without shuffling them.
+def partial_sketches(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Up to a few hundred rows of mergeable aggregates, each over a share of the scanning tasks.
 
-    Every task makes a sketch of many kilobytes and one task merges them all, which would be the
-    slowest step if there were a task for every block of a huge table.
+    Every task makes a sketch of many kilobytes. Were one task to merge them all, that would be the
+    slowest step of scanning a huge table.
     """
-    return rows.coalesce(task_slots(rows.sparkSession))
+    shared_out = rows.withColumn("_merger", F.spark_partition_id() % _MERGING_TASKS)
+    return shared_out.groupBy("_merger").agg(*aggregates).drop("_merger")
 
 
 def align_to(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartmill.errors import ConfigurationError
 from chartmill.functions import parsing
 from chartmill.functions.sketches import distinct_estimate, distinct_sketch
 from chartmill.functions.text import TEXT_NULL_TOKENS, TYPED_NULL_TOKENS, named, stripped
 from chartmill.models.entities import AMOUNT, DAY, MODELS, TIME, Reading
 from chartmill.operators.cleaning import null_tokens
 from chartmill.operators.inference import infer_column_types, with_readings
-from chartmill.operators.tables import cells, for_sketching, labelled, union_all
+from chartmill.operators.joins import MAX_SLICES, hash_spans
+from chartmill.operators.tables import cells, labelled, partial_sketches, union_all
 from chartmill.session import concurrently
 from chartmill.sources.extracts import Extracts
 
@@ -71,7 +73,8 @@ def type_inference_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what a load with inferred types would destroy, to see which columns need an override.
 
     The ``loss`` is a value that is nulled as ``unreadable``, a number's ``leading_zeros``, a time's
-    ``zone``, or a ``sex`` that is stored as true or false.
+    ``zone``, or a ``sex`` that is stored as true or false. F is a sex only in a column that also
+    holds M, male or female; beside T it means false.
     """
     tables = Extracts(spark, data_dir).core_tables()
     return labelled(dict(zip(tables, concurrently(spark, inference_losses, tables.values()))))
@@ -88,7 +91,7 @@ def inference_losses(rows: DataFrame) -> DataFrame:
     loss = (
         F.when(is_temporal & cell.isNotNull() & parsing.parse_any_time(cell).isNull(), "unreadable")
         .when(is_temporal & cell.rlike(r"[+-](?!00:00)\d\d:\d\d\z"), "zone")
-        .when(is_boolean & F.lower(cell).isin(sexes), "sex")
+        .when(is_boolean & F.lower(cell).isin(*sexes, "f"), "sex")
         .when(~is_temporal & cell.rlike(r"\A[+-]?0\d"), "leading_zeros")
     )
     return (
@@ -96,8 +99,9 @@ def inference_losses(rows: DataFrame) -> DataFrame:
         .where(F.col("column_name").isin(converted))
         .withColumns({"cell": stripped("cell"), "sql_type": type_by_name[F.col("column_name")]})
         .groupBy("column_name", "sql_type", loss.alias("loss"))
-        .agg(F.count(loss).alias("row_count"))
-        .where(F.col("row_count") > 0)
+        .agg(F.count("*").alias("row_count"), F.bool_or(F.lower(cell).isin(sexes)).alias("sexes"))
+        .where((F.col("loss") != "sex") | F.col("sexes"))
+        .drop("sexes")
     )
 
 
@@ -158,28 +162,39 @@ def approx_column_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _distinct_estimates(rows: DataFrame) -> DataFrame:
-    estimates = [
-        F.struct(
+    def sketched(name: str) -> Column:
+        value = named(name)
+        return F.struct(F.count(value).alias("n"), distinct_sketch(value).alias("hll")).alias(name)
+
+    def estimated(name: str) -> Column:
+        filled = F.zeroifnull(F.sum(named(name).n))
+        return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(value).alias("filled_count"),
-            distinct_estimate(distinct_sketch(value), F.count(value)).alias("distinct_estimate"),
+            filled.alias("filled_count"),
+            distinct_estimate(F.hll_union_agg(named(name).hll), filled).alias("distinct_estimate"),
         )
-        for name, value in zip(rows.columns, map(named, rows.columns))
-    ]
-    return for_sketching(rows).agg(F.array(*estimates).alias("columns")).select(F.inline("columns"))
+
+    return (
+        partial_sketches(rows, *map(sketched, rows.columns))
+        .agg(F.array(*map(estimated, rows.columns)).alias("columns"))
+        .select(F.inline("columns"))
+    )
 
 
 def heavy_values(rows: DataFrame, share: float) -> DataFrame:
     """For each text column, the values on at least ``share`` of the rows, with their row counts.
 
-    One scan keeps a fixed number of candidates per column, among which every such value must be.
-    A second scan counts just those, so the long tail is never shuffled.
+    One scan finds a bounded number of candidates per column, down to a fifth of that share. A
+    second scan counts just those, so the long tail is never shuffled.
     """
-    candidates = for_sketching(rows).stat.freqItems(rows.columns, support=share / 2).first()
+    if not 5 / MAX_SLICES <= share <= 1:
+        raise ConfigurationError(f"The share must lie between {5 / MAX_SLICES} and 1.")
+    hashes = [F.xxhash64(named(name)) for name in rows.columns]
+    size, candidates = hash_spans(rows, hashes, round(5 / share))
     watched = rows.select(
         *(
-            F.when(named(name).isin(values), named(name)).alias(name)
-            for name, values in zip(rows.columns, candidates)
+            F.when(hashed.isin(list(spans)), named(name)).alias(name)
+            for name, hashed, spans in zip(rows.columns, hashes, candidates)
         )
     )
     return (
@@ -187,7 +202,7 @@ def heavy_values(rows: DataFrame, share: float) -> DataFrame:
         .dropna()
         .groupBy("column_name", F.col("cell").alias("key_value"))
         .agg(F.count("*").alias("estimated_rows"))
-        .where(F.col("estimated_rows") / max(rows.count(), 1) >= share)
+        .where(F.col("estimated_rows") / max(size, 1) >= share)
     )
 
 
