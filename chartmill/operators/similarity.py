@@ -4,22 +4,30 @@ Cut a text into segments. Two edits touch at most two of them, so a near text re
 segments, moved by at most two places. Each text is therefore filed under every way of leaving two
 segments out, and only texts that meet under one of these signatures are compared. No match is
 missed. The idea is that of Li et al., "Pass-Join" (2011).
+
+Texts with a long part in common, such as a filler name and a serial code, crowd under one
+signature. They can differ only in its two left-out segments, so just these are cut up again. What
+stays crowded at two characters all matches, and is paired in tiles.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.operators.joins import sized_lookup
+from chartmill.operators.joins import sized_lookup, tiled_join
+from chartmill.operators.tables import union_all
 from chartmill.sources.scratch import checkpoint
 
 MAX_EDITS = 2
 
+# A signature with more texts than this is crowded.
+CROWD = 100
+
 # The number of segments for a block with at least so many texts. More segments mean more
 # signatures per text, but longer ones, which fewer unrelated texts share.
 SEGMENTS_BY_BLOCK_SIZE = {2: 3, 500: 5, 200_000: 8}
@@ -36,28 +44,56 @@ def near_texts(rows: DataFrame, block: Sequence[str], text: str) -> DataFrame:
     for smallest_block, count in SEGMENTS_BY_BLOCK_SIZE.items():
         segments = F.when(F.count("*") >= smallest_block, count).otherwise(segments)
     blocks = texts.groupBy(*block).agg(segments.alias("segments")).dropna()
-    texts = sized_lookup(texts, blocks, block, "inner")
-
-    filed = _signatures(texts, block, probing=False).withColumnRenamed("text", "text_a")
-    probes = _signatures(texts, block, probing=True).withColumnRenamed("text", "text_b")
+    texts = sized_lookup(texts, blocks, block, "inner").withColumns(
+        {"signature": F.xxhash64(*block), "rest": F.col("text")}
+    )
     in_order = (F.length("text_a") < F.length("text_b")) | (F.col("text_a") < F.col("text_b"))
     distance = F.levenshtein("text_a", "text_b", MAX_EDITS)
     return (
-        probes.join(filed.hint("merge"), ["signature", *block])
+        union_all(_meetings(texts, block))
         .where(in_order & (distance > 0))
         .select(*block, "text_a", "text_b", distance.alias("distance"))
         .distinct()
     )
 
 
-def _signatures(texts: DataFrame, block: Sequence[str], *, probing: bool) -> DataFrame:
-    """A text's own signatures or, when probing, those of its near texts of no greater length."""
+def _meetings(texts: DataFrame, block: Sequence[str]) -> Iterator[DataFrame]:
+    """The pairs of texts that share a signature, with crowded signatures made finer."""
+    key, sides = ["signature", *block], (texts, texts)
+
+    def named_texts(condition: Column) -> list[DataFrame]:
+        return [
+            side.where(condition).select(*key, F.col("text").alias(name))
+            for side, name in zip(sides, ("text_a", "text_b"))
+        ]
+
+    while True:
+        sides = [_signatures(side, probing=probing) for side, probing in zip(sides, (False, True))]
+        counts = sides[0].groupBy("signature", (F.length("rest") > MAX_EDITS).alias("divisible"))
+        crowds = checkpoint(counts.count().where(F.col("count") > CROWD).drop("count"))
+        if crowds.isEmpty():
+            filed, probes = named_texts(F.lit(True))
+            yield probes.join(filed.hint("merge"), key)
+            return
+        sides = [sized_lookup(side, crowds, ["signature"]) for side in sides]
+        filed, probes = named_texts(F.isnull("divisible"))
+        yield probes.join(filed.hint("merge"), key)
+        if not crowds.where("NOT divisible").isEmpty():
+            yield tiled_join(*named_texts(~F.col("divisible")), key)
+        sides = [checkpoint(side.where("divisible").drop("divisible").distinct()) for side in sides]
+
+
+def _signatures(texts: DataFrame, *, probing: bool) -> DataFrame:
+    """Finer signatures from each text's ``rest``, each with the two segments left out as its rest.
+
+    These are the text's own or, when probing, those of its near texts of no greater length.
+    """
     layouts = {n: _layouts(n, probing) for n in SEGMENTS_BY_BLOCK_SIZE.values()}
     by_segments = F.from_json(
         F.lit(json.dumps(layouts)),
         "map<string, array<struct<first: int, second: int, growth: int, shift: int>>>",
     )
-    text, growth, shift = F.col("text"), F.col("growth"), F.col("shift")
+    text, growth, shift = F.col("rest"), F.col("growth"), F.col("shift")
     length = F.col("characters") - growth
 
     def start_of(segment: Column) -> Column:
@@ -67,12 +103,17 @@ def _signatures(texts: DataFrame, block: Sequence[str], *, probing: bool) -> Dat
     head = F.substr(text, F.lit(1), start_of(first))
     middle = F.substr(text, start_of(first + 1) + shift + 1, start_of(second) - start_of(first + 1))
     tail = F.substr(text, start_of(second + 1) + growth + 1)
-    signature = F.xxhash64(*block, length, first, second, head, middle, tail)
+    left_out = [
+        F.substr(text, start_of(place) + moved + 1, start_of(place + 1) - start_of(place) + grown)
+        for place, moved, grown in ((first, 0, shift), (second, shift, growth - shift))
+    ]
+    signature = F.xxhash64("signature", length, first, second, head, middle, tail)
     return (
         texts.withColumn("characters", F.length(text))
         .select("*", F.inline(by_segments[F.col("segments").cast("string")]))
         .where(length >= 0)
-        .select(*block, "text", signature.alias("signature"))
+        .withColumns({"signature": signature, "rest": F.concat(*left_out)})
+        .select(*texts.columns)
     )
 
 

@@ -171,8 +171,9 @@ def edit_distance(a, b):
     return row[-1]
 
 
-@pytest.mark.parametrize("segments", [3, 5, 8])
-def test_near_texts_equal_a_comparison_of_all_pairs(spark, monkeypatch, segments):
+@pytest.mark.parametrize(("segments", "crowd"), [(3, 100), (5, 100), (8, 100), (3, 12), (5, 3)])
+def test_near_texts_equal_a_comparison_of_all_pairs(spark, monkeypatch, segments, crowd):
+    monkeypatch.setattr(similarity, "CROWD", crowd)
     monkeypatch.setattr(similarity, "SEGMENTS_BY_BLOCK_SIZE", {2: segments})
     rng, letters = random.Random(5), "abé😀"
     texts = ["", *("".join(rng.choices(letters, k=length)) for length in (1, 2, 4, 7, 12, 40))]
@@ -187,6 +188,15 @@ def test_near_texts_equal_a_comparison_of_all_pairs(spark, monkeypatch, segments
     assert sorted((*sorted([r.text_a, r.text_b]), r.distance) for r in found) == expected
 
 
+def test_names_with_a_long_shared_part_are_not_all_compared(spark):
+    rng, letters = random.Random(7), "abcdefghijklmnopqrstuvwxyz"
+    names = [(f"unidentified {''.join(rng.choices(letters, k=7))}",) for _ in range(12_000)]
+    texts = spark.createDataFrame(names, ["text"]).selectExpr(
+        "text", "text AS rest", "0L AS signature", "5 AS segments"
+    )
+    assert sum(pairs.count() for pairs in similarity._meetings(texts, [])) < 100 * len(names)
+
+
 @pytest.mark.parametrize("min_holders", [1, 2, 5])
 def test_frequent_pairs_equal_a_count_of_all_pairs(spark, min_holders):
     rng = random.Random(6)
