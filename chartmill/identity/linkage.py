@@ -16,16 +16,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartmill.errors import ConfigurationError
 from chartmill.functions.logic import flag
-from chartmill.identity.duplicates import full_name
 from chartmill.identity.papers import PAPERS, paper_links, papers_held
 from chartmill.models.entities import PATIENTS
 from chartmill.operators.graph import connected_components
-from chartmill.operators.joins import lookup, salted_lookup, sized_lookup
+from chartmill.operators.joins import lookup, salted_lookup, sized_lookup, tiled_join
 from chartmill.operators.similarity import MAX_EDITS, near_texts
 from chartmill.operators.tables import cells, union_all
 from chartmill.sources.extracts import Extracts, cleaned
-from chartmill.sources.scratch import checkpoint, checkpoint_and_measure
+from chartmill.sources.scratch import checkpoint, checkpoint_and_measure, spill
 
 log = logging.getLogger(__name__)
 
@@ -50,6 +50,8 @@ _ASSUMED_MATCHES = {"same": 7.0, "close": 2.0, "different": 1.0}
 _ASSUMED_STRANGERS = dict.fromkeys(OUTCOMES, 0.5)
 _STRANGERS_PER_PERSON = 8
 
+_VALUE = ["field", "value"]
+
 Rates = dict[tuple[str, str], float]
 
 
@@ -57,7 +59,7 @@ def profiles_of(registrations: DataFrame) -> DataFrame:
     """The distinct ``profile`` structs of all registrations with an id."""
     profile = F.struct(
         "patient_id",
-        full_name(),
+        F.lower(F.concat("first_name", F.lit("\t"), "last_name")).alias("name"),
         F.lower("first_name").alias("first_name"),
         F.lower("last_name").alias("last_name"),
         F.col("birth_date").cast("string").alias("born"),
@@ -67,36 +69,43 @@ def profiles_of(registrations: DataFrame) -> DataFrame:
     return registrations.dropna(subset="patient_id").select(profile.alias("profile")).distinct()
 
 
-def candidate_pairs(profiles: DataFrame) -> DataFrame:
-    """Pairs of profiles, ``a`` and ``b``, that are worth comparing.
+def candidate_pairs(profiles: DataFrame, weights: MatchWeights, min_weight: float) -> DataFrame:
+    """Pairs of profiles, ``a`` and ``b``: all that share a block and could reach ``min_weight``.
 
-    Profiles that are alike in a block are each paired with one of them, not with one another, so a
-    filler name costs one pair per bearer. That one is the emptiest, as it has the least to disagree
-    on. Two that agree on more than the block meet again in a narrower block.
+    Profiles that are equal in every field weigh the same against any other, so each is paired with
+    the first of them, which then stands for all. The pairs of a large block are made in tiles.
     """
     profile = F.col("profile")
 
     def entry(block: tuple[str, ...], text: str) -> Column:
         values = F.array(*(profile[column] for column in block))
         key = F.xxhash64(F.lit(" ".join([*block, text])), values)
-        complete = ~F.exists(values, F.isnull)
-        return F.struct(F.when(complete, key).alias("block"), profile[text].alias("text"))
+        alike = [column for column in (*FIELDS, "zip") if column.endswith((*block, text))]
+        return F.struct(
+            F.when(~F.exists(values, F.isnull), key).alias("block"),
+            profile[text].alias("text"),
+            F.lit(alike).alias("alike"),
+        )
+
+    described = profiles.withColumn("fields", profile.dropFields("patient_id"))
+    firsts = spill(described.groupBy("fields").agg(F.min(profile).alias("first")))
+    equal = salted_lookup(described, firsts, ["fields"]).select("first", "profile")
 
     entries = F.inline(F.array(*(entry(block, text) for block, text in BLOCKS)))
-    filed = profiles.select("profile", entries).dropna(subset=["block", "text"])
-    filled_fields = sum(flag(profile[field].isNotNull()) for field in FIELDS)
-    emptiest = F.min(F.struct(filled_fields, profile))["profile"]
-    firsts = checkpoint(
-        filed.groupBy("block", "text").agg(emptiest.alias("first"), F.count("*").alias("n"))
+    filed = firsts.selectExpr("first AS profile").select("profile", entries).dropna()
+    namesakes = filed.groupBy("block", "text", "alike").agg(
+        F.min(profile).alias("profile"), F.count("*").alias("n")
     )
-    equal = sized_lookup(filed, firsts.where("n > 1"), ["block", "text"], "inner")
-    near = near_texts(firsts, ["block"], "text")
+    promising = weights.ceilings(namesakes.where("n > 1")).where(F.col("ceiling") >= min_weight)
+    near = near_texts(filed, ["block"], "text").drop("distance")
+    pairs = near.union(promising.select("block", "text", "text"))
     for side in "ab":
-        named = firsts.drop("n").toDF("block", f"text_{side}", side)
-        near = lookup(near, named, ["block", f"text_{side}"])
-    pairs = near.select("a", "b").union(equal.select("first", "profile"))
+        key = ["block", f"text_{side}"]
+        pairs = tiled_join(filed.drop("alike").toDF(side, *key), pairs, key)
     return (
-        pairs.where(F.col("a.patient_id") != F.col("b.patient_id"))
+        pairs.select("a", "b")
+        .union(equal)
+        .where(F.col("a.patient_id") != F.col("b.patient_id"))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
@@ -127,46 +136,81 @@ def outcome_rates(pairs: DataFrame, assumed: dict[str, float]) -> Rates:
 
 @dataclass(frozen=True)
 class MatchWeights:
-    """How often each outcome occurs between one person's registrations, and between strangers."""
+    """How often each outcome occurs between one person's registrations, and between strangers.
+
+    How likely strangers are to have the same value depends on the value, so its own ``share`` of
+    the population is used: a filler birth date proves little and a rare surname a lot.
+    """
 
     matches: Rates
     strangers: Rates
+    shares: DataFrame
+    population: int
 
     @classmethod
-    def learn(cls, people: DataFrame, population: int, known_links: DataFrame) -> MatchWeights:
-        """Learn from one ``profile`` per ``patient_id`` and from pairs of ids known to match."""
+    def learn(cls, profiles: DataFrame, known_links: DataFrame) -> MatchWeights:
+        """Learn from the profiles and from pairs of ids known to match."""
+        people, population = checkpoint_and_measure(
+            profiles.groupBy(F.col("profile.patient_id").alias("patient_id")).agg(
+                F.min_by("profile", F.xxhash64("profile")).alias("profile")
+            ),
+            F.greatest(F.count("*"), F.lit(1)),
+        )
         known = known_links.toDF("id_a", "id_b").distinct()
         known = salted_lookup(known, people.toDF("id_a", "a"), ["id_a"], "inner")
         known = lookup(known, people.toDF("id_b", "b"), ["id_b"], "inner")
+        values = cells(profiles.select("profile.*"), FIELDS, ids=["patient_id"])
+        share = ((F.count_distinct("patient_id") - 1) / population).alias("share")
         return cls(
             matches=outcome_rates(known, _ASSUMED_MATCHES),
             strangers=outcome_rates(_random_pairs(people, population), _ASSUMED_STRANGERS),
+            shares=spill(values.toDF("patient_id", *_VALUE).groupBy(*_VALUE).agg(share)),
+            population=population,
         )
 
-    def weigh(self, pairs: DataFrame, profiles: DataFrame, population: int) -> DataFrame:
-        """The ``match_weight`` in bits of each pair of ids, from its best pair of profiles.
+    def weigh(self, pairs: DataFrame) -> DataFrame:
+        """The ``match_weight`` in bits of each pair of ids, from its best pair of profiles."""
+        return (
+            self._by_field(pairs)
+            .groupBy("a", "b")
+            .agg(F.round(F.sum("weight"), 6).alias("weight"))
+            .groupBy(*(F.col(f"{side}.patient_id").alias(f"patient_id_{side}") for side in "ab"))
+            .agg(F.max("weight").alias("match_weight"))
+        )
+
+    def ceilings(self, namesakes: DataFrame) -> DataFrame:
+        """The most that two profiles can weigh if only the columns ``alike`` are the same.
 
-        How likely strangers are to have the same value depends on the value, so its own share of
-        the population is used: a filler birth date proves little and a rare surname a lot.
+        Two that are the same in a further column also meet in a narrower block, so the bearers of a
+        filler name need not all be paired to find that they are strangers.
         """
-        key = ["field", "value"]
-        flat = profiles.select("profile.*")
-        values = cells(flat, FIELDS, ids=["patient_id"]).toDF("patient_id", *key)
-        others = F.count_distinct("patient_id") - 1
-        shares = values.groupBy(*key).agg((others / population).alias("share"))
+
+        def at_best(field: str) -> Column:
+            close, different = (
+                math.log2(max(self.matches[field, o] / self.strangers[field, o], 1))
+                for o in ("close", "different")
+            )
+            can_be_close = F.array_contains("alike", "zip") | (field != "home")
+            unlike = F.when(can_be_close, max(close, different)).otherwise(different)
+            return flag(~F.array_contains("alike", field)) * unlike
+
+        others = sum(map(at_best, FIELDS))
+        twins = namesakes.selectExpr("block", "text", "alike", "profile AS a", "profile AS b")
+        return (
+            self._by_field(twins)
+            .where(F.array_contains("alike", F.col("field")))
+            .groupBy("block", "text", "alike")
+            .agg((F.sum("weight") + others).alias("ceiling"))
+        )
+
+    def _by_field(self, pairs: DataFrame) -> DataFrame:
         by_chance = (
-            F.when(F.col("outcome") == "same", F.col("share"))
+            F.when(F.col("outcome") == "same", F.greatest("share", F.lit(1 / self.population)))
             .when(F.col("outcome") == "close", F.greatest("share", _rate(self.strangers)))
             .otherwise(_rate(self.strangers))
         )
-        weight = F.log2(_rate(self.matches) / by_chance)
-        return (
-            salted_lookup(comparisons(pairs), shares, key, keys=values)
-            .groupBy("a", "b")
-            .agg(F.round(F.sum(weight), 6).alias("weight"))
-            .groupBy(*(F.col(f"{side}.patient_id").alias(f"patient_id_{side}") for side in "ab"))
-            .agg(F.max("weight").alias("match_weight"))
-        )
+        compared = salted_lookup(comparisons(spill(pairs)), self.shares, _VALUE)
+        return compared.withColumn("weight", F.log2(_rate(self.matches) / by_chance))
 
 
 def _random_pairs(people: DataFrame, population: int) -> DataFrame:
@@ -192,28 +236,33 @@ def _rate(rates: Rates) -> Column:
 def prior_weight(weighed: DataFrame, population: int) -> float:
     """The log2 odds that two ids picked at random are one person, by expectation maximisation."""
     histogram = weighed.groupBy(F.round("match_weight", 1)).count().collect()
-    all_pairs = math.comb(population, 2) + 1
     matches = sum(count for _, count in histogram)
     for _ in range(100):
-        odds = (matches + 0.5) / all_pairs
+        odds = _prior_odds(matches, population)
         matches = sum(count / (1 + 2**-weight / odds) for weight, count in histogram)
     return math.log2(odds)
 
 
-def link_registrations(registrations: DataFrame, known_links: DataFrame) -> DataFrame:
-    """All candidate pairs of ids, with their ``match_weight`` and ``match_probability``."""
+def _prior_odds(matches: float, population: int) -> float:
+    """Most people are registered once, so there are taken to be no more matching pairs than ids."""
+    return (min(matches, population) + 0.5) / (math.comb(population, 2) + 1)
+
+
+def link_registrations(
+    registrations: DataFrame, known_links: DataFrame, min_probability: float
+) -> DataFrame:
+    """The likely enough pairs of ids, with their ``match_weight`` and ``match_probability``."""
+    if not 0 < min_probability < 1:
+        raise ConfigurationError("The least probability of a link must lie between 0 and 1.")
     profiles = checkpoint(profiles_of(registrations))
-    people, population = checkpoint_and_measure(
-        profiles.groupBy(F.col("profile.patient_id").alias("patient_id")).agg(
-            F.min_by("profile", F.xxhash64("profile")).alias("profile")
-        ),
-        F.greatest(F.count("*"), F.lit(1)),
-    )
-    weights = MatchWeights.learn(people, population, known_links)
+    weights = MatchWeights.learn(profiles, known_links)
     log.info("Learned %s", weights)
-    weighed = checkpoint(weights.weigh(candidate_pairs(profiles), profiles, population))
-    against = F.pow(2, -(F.col("match_weight") + prior_weight(weighed, population)))
-    return weighed.withColumn("match_probability", 1 / (1 + against))
+    best_odds = _prior_odds(math.inf, weights.population)
+    min_weight = math.log2(min_probability / (1 - min_probability) / best_odds)
+    weighed = checkpoint(weights.weigh(candidate_pairs(profiles, weights, min_weight)))
+    against = F.pow(2, -(F.col("match_weight") + prior_weight(weighed, weights.population)))
+    likely = weighed.withColumn("match_probability", 1 / (1 + against))
+    return likely.where(F.col("match_probability") >= min_probability)
 
 
 def new_links(links: DataFrame, known_links: DataFrame) -> DataFrame:
@@ -245,5 +294,4 @@ def probabilistic_patient_linkage(
         cleaned(extracts.raw(table), PATIENTS, columns) for table in ("patients", "patient_updates")
     )
     known = checkpoint(paper_links(papers_held(extracts.cleaned(PATIENTS, "patient_id", *PAPERS))))
-    links = link_registrations(registrations, known)
-    return new_links(links.where(F.col("match_probability") >= min_probability), known)
+    return new_links(link_registrations(registrations, known, min_probability), known)

@@ -1,13 +1,16 @@
 """Learned models are accurate on held-out rows and cope with data that teaches nothing."""
 
+import math
 import math
 import random
+from datetime import date, timedelta
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from chartmill.identity import linkage
 from chartmill.identity.linkage import probabilistic_patient_linkage
 from chartmill.learning.length_of_stay import expected_los_model
 from chartmill.learning.readmission import readmission_model
@@ -180,3 +183,37 @@ def test_linkage_finds_registrations_that_papers_miss(spark, tmp_path):
     assert ("a1", "d") in found
     assert len(found & hidden) >= 0.95 * len(hidden)
     assert len(found & hidden) >= 0.95 * len(found)
+
+
+def test_a_true_pair_is_linked_although_an_emptier_stranger_shares_its_only_block(spark, tmp_path):
+    # All people here are made up. Papers show that someone registered twice has one birth date.
+    def person(n):
+        word = f"{n * 7919**3:x}"
+        born = date(1930, 1, 1) + timedelta(days=n * 97)
+        return {"first": word, "last": word[::-1], "birthdate": str(born), "ssn": f"paper{n}"}
+
+    known = [person(n) | {"id": f"{copy}{n}"} for n in range(1, 200) for copy in "ab"]
+    namesake = {"first": "Ann", "last": "Quill", "address": "1 Elm Way"}
+    block = [
+        namesake | {"id": "p1", "birthdate": "1991-12-30"},
+        namesake | {"id": "p2", "birthdate": "1950-03-04"},
+        namesake | {"id": "p3", "birthdate": "1950-03-05"},
+        namesake | {"id": "p0"},
+    ]
+    folder = write_tables(tmp_path, patients=known + block, patient_updates=[])
+    links = probabilistic_patient_linkage(spark, folder)
+    assert ("p2", "p3") in rows_of(links.select("patient_id_a", "patient_id_b"))
+
+
+def test_bearers_of_a_filler_name_with_different_homes_are_not_all_paired(spark):
+    registrations = spark.range(3_000).selectExpr(
+        "string(id) AS patient_id",
+        "'Unknown' AS first_name",
+        "'Unknown' AS last_name",
+        "DATE '1900-01-01' AS birth_date",
+        "concat(id div 2, ' Elm Way') AS address",
+        "string(id div 2) AS zip",
+    )
+    profiles = linkage.profiles_of(registrations)
+    weights = linkage.MatchWeights.learn(profiles, spark.createDataFrame([], "a string, b string"))
+    assert linkage.candidate_pairs(profiles, weights, math.log2(1_500)).count() <= 1_500
