@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.functions.logic import holds
-from chartmill.operators.joins import lookup, sized_lookup
+from chartmill.operators.joins import lookup
 from chartmill.operators.ranking import first_rows
-from chartmill.operators.tables import union_all
 
 VERSION = ("changed_at", "update_id")
 
@@ -24,7 +23,8 @@ def is_deletion() -> Column:
 
 def rejected_changes(changes: DataFrame) -> DataFrame:
     """The changes that name no row, each once, with the ``reason``."""
-    return changes.where(F.isnull("id")).distinct().withColumn("reason", F.lit("null_key"))
+    keyless = changes.where(F.isnull("id")).dropDuplicates(["update_id"])
+    return keyless.withColumn("reason", F.lit("null_key"))
 
 
 def winning_changes(changes: DataFrame) -> DataFrame:
@@ -39,26 +39,6 @@ def newer_than(winners: DataFrame, applied: DataFrame) -> DataFrame:
     return lookup(winners, known, ["id"]).where(~outdated).drop("_applied")
 
 
-def replace_rows(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """Each winner removes all stored rows of its id and, unless it is a deletion, adds its own."""
-    untouched = sized_lookup(stored, winners.select("id"), ["id"], "anti")
-    return union_all([untouched, winners.where(~is_deletion()).drop("changed_at", "change_type")])
-
-
-def patch_rows(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """Each winner overwrites its own columns in all stored rows of its id, or else adds a row.
-
-    A null overwrites too. Other stored columns keep their values and new columns are added.
-    """
-    patches = winners.drop(*VERSION)
-    columns = [name for name in patches.columns if name != "id"]
-    packed = patches.select("id", F.struct(*columns).alias("_patch"))
-
-    def patched(name: str) -> Column:
-        old = F.col(name) if name in stored.columns else None
-        return F.when(F.isnotnull("_patch"), F.col("_patch")[name]).otherwise(old)
-
-    matched = sized_lookup(stored, packed, ["id"])
-    updated = matched.withColumns({name: patched(name) for name in columns}).drop("_patch")
-    added = patches.join(stored.select("id").distinct(), "id", "anti")
-    return union_all([updated, added])
+def not_yet_stored(rejected: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rejected changes that no earlier delivery brought."""
+    return rejected.join(stored.select("update_id"), "update_id", "anti").select(*rejected.columns)

@@ -1,29 +1,31 @@
 """Bring stored tables up to date from change records instead of reloading the extracts.
 
-Beside each target, ``versions_<target>`` remembers the change last applied to every id, deletions
-included. It is released together with the target, so a merge that stopped can simply be run again,
-and an old change in a later delivery neither overwrites a newer one nor revives a deleted row.
+A target is a view. It lays each id's newest change, from ``<target>_newest``, over the rows that it
+started with, ``<target>_extract``. A delivery therefore writes only the changes that are news, in
+one step: a merge that stopped can simply be run again, and an old change in a later delivery
+neither overwrites a newer one nor revives a deleted row.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.clinical.risk import risk_scores, with_conditions
+from chartmill.functions.text import named, quoted, sql_literal
 from chartmill.models.entities import ENCOUNTERS, REASON
 from chartmill.operators import changes
 from chartmill.operators.changes import VERSION
 from chartmill.operators.cleaning import null_tokens
-from chartmill.operators.joins import lookup, sized_lookup
+from chartmill.operators.joins import sized_lookup
 from chartmill.operators.tables import union_all
 from chartmill.rules import MART, RuleSet
 from chartmill.sources.extracts import Extracts
-from chartmill.sources.scratch import checkpoint, spill
+from chartmill.sources.scratch import spill
 from chartmill.sources.warehouse import QUARANTINE, Warehouse
+from chartmill.streaming.sinks import BatchTable, UpsertTable
 
 log = logging.getLogger(__name__)
 
@@ -34,47 +36,92 @@ SCORES_TABLE = "merged_risk_scores"
 
 
 class Merge:
-    """One delivery of changes on its way into a stored table.
+    """One delivery of changes on its way into a target, which starts as ``extract``.
 
-    ``winners`` are the changes that are news to the table: at most one per id.
+    ``winners`` are the changes that are news to the target: at most one per id. Each removes all
+    rows of its id and, unless it is a deletion, adds its own.
     """
 
-    def __init__(self, warehouse: Warehouse, target: str, updates: DataFrame) -> None:
-        self._warehouse = warehouse
-        self._target = target
-        self._versions = f"versions_{target}"
+    def __init__(
+        self, warehouse: Warehouse, target: str, extract: DataFrame, updates: DataFrame
+    ) -> None:
+        self._warehouse, self._target = warehouse, target
+        if not warehouse.exists(f"{target}_extract"):
+            warehouse.replace(f"{target}_extract", extract)
+        self._columns = warehouse.read(f"{target}_extract").columns
+        self._newest = UpsertTable(
+            warehouse, f"{target}_newest", updates.schema, ["id"], version=VERSION
+        )
         self._rejected = changes.rejected_changes(updates)
-        winners = changes.winning_changes(updates)
-        self._applied = winners.select("id", *VERSION).limit(0)
-        if warehouse.exists(self._versions):
-            self._applied = warehouse.read(self._versions)
-        self.stored = warehouse.read(target)
-        self.winners = checkpoint(changes.newer_than(winners, self._applied))
-
-    def commit(self, merged: DataFrame, derived: Mapping[str, DataFrame] | None = None) -> None:
-        """Release the merged rows, the rejected changes and any ``derived`` tables together."""
-        quarantine = QUARANTINE + self._target
-        rejected = self._rejected
-        if self._warehouse.exists(quarantine):
-            rejected = union_all([self._warehouse.read(quarantine), rejected]).distinct()
-        unchanged = lookup(self._applied, self.winners, ["id"], "anti")
-        versions = union_all([unchanged, self.winners.select("id", *VERSION)])
-        tables = {self._target: merged, self._versions: versions, quarantine: rejected}
-        written = self._warehouse.replace_all({**tables, **(derived or {})})
-        if written[quarantine]:
-            log.warning("%s holds %d changes without an id", quarantine, written[quarantine])
-
-
-def merge_updates(
-    warehouse: Warehouse,
-    target: str,
-    updates: DataFrame,
-    apply: Callable[[DataFrame, DataFrame], DataFrame],
-) -> DataFrame:
-    """Apply a delivery to a table by ``changes.replace_rows`` or ``changes.patch_rows``."""
-    merge = Merge(warehouse, target, updates)
-    merge.commit(apply(merge.stored, merge.winners))
-    return warehouse.read(target)
+        self.winners = spill(self._news(changes.winning_changes(updates)))
+
+    def rows(self) -> DataFrame:
+        """The target as it is now."""
+        parts = (self._warehouse.qualified(f"{self._target}_{p}") for p in ("extract", "newest"))
+        self._warehouse.define_view(self._target, self._overlay(*parts))
+        return self._warehouse.read(self._target)
+
+    def commit(self) -> DataFrame:
+        """Store the rejected changes and the winners, where there are new ones, and read back."""
+        quarantine = BatchTable(self._warehouse, QUARANTINE + self._target, self._rejected.schema)
+        rejected = changes.not_yet_stored(self._rejected, quarantine.read())
+        if count := rejected.count():
+            quarantine.write(rejected, quarantine.next_id())
+            log.warning("%d changes without an id went to %s", count, quarantine.name)
+        if not self.winners.isEmpty():
+            self._newest.upsert(self.winners)
+        return self.rows()
+
+    def _news(self, winners: DataFrame) -> DataFrame:
+        return changes.newer_than(winners, self._newest.read())
+
+    def _overlay(self, extract: str, newest: str) -> str:
+        columns = ", ".join(map(quoted, self._columns))
+        return f"""
+            SELECT {columns}, NULL AS update_id FROM {extract} ANTI JOIN {newest} USING (id)
+            UNION ALL
+            SELECT {columns}, update_id FROM {newest} WHERE change_type IS DISTINCT FROM 'delete'"""
+
+
+class Patch(Merge):
+    """A merge in which a winner overwrites only its own text columns, or else adds a row.
+
+    A null overwrites too. Changes are stored as maps, so that each delivery may have its own
+    columns; new ones are added to the target.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, target: str, extract: DataFrame, updates: DataFrame
+    ) -> None:
+        self._patched = updates.drop("id", *VERSION).columns
+        values = F.array(*(named(name).cast("string") for name in self._patched))
+        patch = F.map_from_arrays(F.lit(self._patched), values).alias("patch")
+        super().__init__(warehouse, target, extract, updates.select("id", *VERSION, patch))
+
+    def _news(self, winners: DataFrame) -> DataFrame:
+        earlier = self._newest.read().selectExpr("id", "patch AS earlier")
+        untouched = F.map_filter("earlier", lambda name, _: ~F.map_contains_key("patch", name))
+        patch = F.coalesce(F.map_concat("patch", untouched), "patch").alias("patch")
+        return super()._news(winners).join(earlier, "id", "left").select("id", *VERSION, patch)
+
+    def _overlay(self, extract: str, newest: str) -> str:
+        stored = self._newest.read().select(F.explode(F.map_keys("patch"))).distinct().collect()
+        patched = [*self._patched, *sorted(name for (name,) in stored)]
+
+        def value(name: str, is_stored: bool) -> str:
+            own = quoted(name)
+            old = own if name == "id" or (is_stored and name in self._columns) else "NULL"
+            key = sql_literal(name)
+            new = f"if(map_contains_key(n.patch, {key}), n.patch[{key}], {old})"
+            return f"{new if name in patched else old} AS {own}"
+
+        names = dict.fromkeys([*self._columns, *patched])
+        updated, added = (", ".join(value(name, s) for name in names) for s in (True, False))
+        return f"""
+            SELECT {updated} FROM {extract} LEFT JOIN {newest} n USING (id)
+            UNION ALL
+            SELECT {added} FROM {newest} n
+            ANTI JOIN (SELECT DISTINCT id FROM {extract}) USING (id)"""
 
 
 def merge_encounter_updates(
@@ -84,12 +131,9 @@ def merge_encounter_updates(
 
     The table starts from the extract. ``update_id`` is null on rows that no change has touched.
     """
-    warehouse = warehouse or Warehouse.scratch(spark)
     extracts = Extracts(spark, data_dir)
-    if not warehouse.exists(ENCOUNTERS_TABLE):
-        warehouse.replace(ENCOUNTERS_TABLE, null_tokens(extracts.raw("encounters")))
-    updates = null_tokens(extracts.raw("encounter_updates"))
-    return merge_updates(warehouse, ENCOUNTERS_TABLE, updates, changes.replace_rows)
+    tables = (null_tokens(extracts.raw(name)) for name in ("encounters", "encounter_updates"))
+    return Merge(warehouse or Warehouse.scratch(spark), ENCOUNTERS_TABLE, *tables).commit()
 
 
 def merge_patient_updates(
@@ -99,36 +143,9 @@ def merge_patient_updates(
 
     Columns that the changes lack keep their values, and columns that they bring are added.
     """
-    warehouse = warehouse or Warehouse.scratch(spark)
     extracts = Extracts(spark, data_dir)
-    if not warehouse.exists(PATIENTS_TABLE):
-        warehouse.replace(PATIENTS_TABLE, null_tokens(extracts.raw("patients")))
-    updates = null_tokens(extracts.raw("patient_updates"))
-    return merge_updates(warehouse, PATIENTS_TABLE, updates, changes.patch_rows)
-
-
-def rescore_affected(warehouse: Warehouse, updates: DataFrame, rules: RuleSet) -> DataFrame:
-    """Merge the changes into the stored reasons, and score again whoever lost or gained a visit.
-
-    Returns the patients whose score moved. A score is null for a patient without encounters.
-    """
-    merge = Merge(warehouse, REASONS_TABLE, updates)
-    reasons = changes.replace_rows(merge.stored, merge.winners)
-    replaced = sized_lookup(merge.stored, merge.winners.select("id"), ["id"], "semi")
-    affected = spill(union_all([replaced, merge.winners]).select("patient").dropna().distinct())
-    rescored = checkpoint(_scores(sized_lookup(reasons, affected, ["patient"], "semi"), rules))
-
-    stored, affected_ids = warehouse.read(SCORES_TABLE), affected.toDF("patient_id")
-    unaffected = stored.join(affected_ids, "patient_id", "anti")
-    merge.commit(reasons, derived={SCORES_TABLE: union_all([unaffected, rescored])})
-
-    score = F.col("readmission_risk_score")
-    return (
-        stored.join(affected_ids, "patient_id", "semi")
-        .select("patient_id", score.alias("old_score"))
-        .join(rescored.select("patient_id", score.alias("new_score")), "patient_id", "full")
-        .where(~F.col("old_score").eqNullSafe(F.col("new_score")))
-    )
+    tables = (null_tokens(extracts.raw(name)) for name in ("patients", "patient_updates"))
+    return Patch(warehouse or Warehouse.scratch(spark), PATIENTS_TABLE, *tables).commit()
 
 
 def _scores(reasons: DataFrame, rules: RuleSet) -> DataFrame:
@@ -145,13 +162,39 @@ def incremental_risk_refresh(
 ) -> DataFrame:
     """Update ``merged_risk_scores`` after encounter changes, and report the scores that moved.
 
-    The first run stores the extract's scores, and the four columns that they depend on.
+    The first run stores the extract's scores, and the four columns that they depend on. After that
+    only those who lost or gained a visit are scored. A score is null without any encounter.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     extracts = Extracts(spark, data_dir)
     columns = ENCOUNTERS.sources(["encounter_id", "patient_id", *REASON])
-    if not warehouse.exists(SCORES_TABLE):
-        reasons = null_tokens(extracts.raw("encounters").select(*columns))
-        warehouse.replace_all({REASONS_TABLE: reasons, SCORES_TABLE: _scores(reasons, rules)})
+    reasons = extracts.raw("encounters").select(*columns)
     updates = extracts.raw("encounter_updates").select(*VERSION, "change_type", *columns)
-    return rescore_affected(warehouse, null_tokens(updates), rules)
+    merge = Merge(warehouse, REASONS_TABLE, null_tokens(reasons), null_tokens(updates))
+    stored = merge.rows()
+    everyone = _scores(stored, rules).withColumn("is_gone", F.lit(False))
+    scores = UpsertTable(warehouse, SCORES_TABLE, everyone.schema, ["patient_id"], hidden="is_gone")
+    if scores.is_new():
+        scores.upsert(everyone)
+
+    # The scores go first: until the merge is committed, another attempt arrives at the same ones.
+    rescored = spill(_rescored(stored, merge.winners, rules))
+    new_score = F.col("readmission_risk_score")
+    if not rescored.isEmpty():
+        scores.upsert(rescored.withColumn("is_gone", new_score.isNull()).drop("old_score"))
+    merge.commit()
+    moved = rescored.where(~F.col("old_score").eqNullSafe(new_score))
+    return moved.select("patient_id", "old_score", new_score.alias("new_score"))
+
+
+def _rescored(stored: DataFrame, winners: DataFrame, rules: RuleSet) -> DataFrame:
+    """The ``old_score`` and the new counts and score of everyone whom the winners concern."""
+    changed = winners.select("id")
+    replaced = sized_lookup(stored, changed, ["id"], "semi")
+    affected = union_all([replaced, winners]).select("patient").dropna().distinct()
+    before = spill(sized_lookup(stored, affected, ["patient"], "semi"))
+    after = union_all(
+        [sized_lookup(before, changed, ["id"], "anti"), winners.where(~changes.is_deletion())]
+    )
+    old = _scores(before, rules).selectExpr("patient_id", "readmission_risk_score AS old_score")
+    return old.join(_scores(after, rules), "patient_id", "full")

@@ -78,7 +78,7 @@ def stream_encounter_upserts(
     """Keep each encounter's current version in ``current_encounters`` as changes arrive.
 
     A late, older change neither overwrites a newer one nor revives a deleted encounter. Changes
-    without an id go to ``quarantine_current_encounters``.
+    without an id go to ``quarantine_current_encounters``, each once.
     """
     job = StreamJob("current_encounters", spark, data_dir, warehouse, pace)
     delivered = null_tokens(job.source("encounter_updates"))
@@ -100,7 +100,8 @@ def stream_encounter_upserts(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         current.upsert(changes.winning_changes(batch), batch_id)
-        rejected.write(changes.rejected_changes(batch), batch_id)
+        keyless = changes.rejected_changes(batch)
+        rejected.write(changes.not_yet_stored(keyless, rejected.read()), batch_id)
 
     job.for_each_batch(updates, apply)
     return current.read()

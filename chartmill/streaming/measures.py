@@ -11,6 +11,7 @@ from chartmill.clinical.risk import risk_scores, with_conditions
 from chartmill.clinical.screenings import EVIDENCE_COLUMNS, care_evidence, last_done_at
 from chartmill.functions.logic import flag
 from chartmill.models.entities import ENCOUNTERS, OBSERVATIONS, PATIENTS, REASON
+from chartmill.operators.joins import sized_lookup
 from chartmill.rules import EXTRACT_DATE, MART, RuleSet, Screening
 from chartmill.sources.extracts import as_delivered
 from chartmill.sources.scratch import spill
@@ -76,8 +77,9 @@ def stream_care_gaps(
 ) -> DataFrame:
     """Close gaps and set hospice exclusions in ``current_care_gaps`` as observations arrive.
 
-    Every start re-evaluates the table for ``as_of`` and the patients registered by then. Evidence
-    about a patient who is not registered yet is kept, hidden, until they are.
+    Every start re-evaluates the table for ``as_of`` and the patients registered by then, and
+    rewrites it only if that changes a row. Evidence about a patient who is not registered yet is
+    kept, hidden, until they are.
     """
     job = StreamJob("current_care_gaps", spark, data_dir, warehouse, pace)
     observations = as_delivered(job.source("observations"), OBSERVATIONS, EVIDENCE_COLUMNS)
@@ -91,15 +93,18 @@ def stream_care_gaps(
     )
     columns = _gap_columns(as_of, rules)
 
-    def gaps_of(changed: DataFrame) -> DataFrame:
-        return changed.join(registered, "patient_id", "left").select(*columns)
-
-    table = UpsertTable(
-        job.warehouse, job.name, gaps_of(evidence).schema, ["patient_id"], hidden="is_unregistered"
-    )
+    schema = evidence.join(registered, "patient_id", "left").select(*columns).schema
+    table = UpsertTable(job.warehouse, job.name, schema, ["patient_id"], hidden="is_unregistered")
     everyone = table.stored().join(registered, "patient_id", "full")
-    table.rebase(everyone.select(*columns, F.coalesce(BATCH, F.lit(-1)).alias(BATCH)))
-    job.for_each_batch(evidence, lambda changed, batch_id: table.upsert(gaps_of(changed), batch_id))
+    if not everyone.where(F.struct(*columns) != F.struct(*schema.names)).isEmpty():
+        table.rebase(everyone.select(*columns, F.coalesce(BATCH, F.lit(-1)).alias(BATCH)))
+
+    def close_gaps(batch: DataFrame, batch_id: int) -> None:
+        changed = spill(batch)
+        concerned = sized_lookup(registered, changed.select("patient_id"), ["patient_id"], "semi")
+        table.upsert(changed.join(concerned, "patient_id", "left").select(*columns), batch_id)
+
+    job.for_each_batch(evidence, close_gaps)
     return table.read()
 
 

@@ -1,4 +1,4 @@
-"""Tables that a stream writes batch by batch. Writing a batch twice equals writing it once."""
+"""Tables that are written batch by batch. Writing a batch twice equals writing it once."""
 
 from __future__ import annotations
 
@@ -32,6 +32,10 @@ class BatchTable:
         for batch in filter(None, missed):
             self._show(**batch)
 
+    def next_id(self) -> int:
+        """The number of the batch that follows the last one written."""
+        return self._batches.last().get("batch_id", -1) + 1
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Add the batch's rows, unless they were added before the stream was stopped."""
         batch = self._batches.last()
@@ -89,8 +93,13 @@ class UpsertTable:
         self._changes = BatchTable(warehouse, f"{name}_changes", schema)
         self._define_view()
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Apply one batch, which has at most one row per key."""
+    def is_new(self) -> bool:
+        """Whether no batch has been applied yet."""
+        return self._changes.next_id() == 0
+
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Apply one batch, by default the next, which has at most one row per key."""
+        batch_id = self._changes.next_id() if batch_id is None else batch_id
         self._changes.write(rows, batch_id)
         if (batch_id + 1) % COMPACT_EVERY_BATCHES == 0:
             self.rebase(self.stored())
@@ -111,10 +120,8 @@ class UpsertTable:
     def _define_view(self) -> None:
         shown = _listed([name for name in self._columns if name != self._hidden])
         condition = f"WHERE NOT {quoted(self._hidden)}" if self._hidden else ""
-        self._warehouse.spark.sql(
-            f"CREATE OR REPLACE VIEW {self._warehouse.qualified(self._name)} AS "
-            f"SELECT {shown} FROM ({self._newest_rows()}) {condition}"
-        )
+        query = f"SELECT {shown} FROM ({self._newest_rows()}) {condition}"
+        self._warehouse.define_view(self._name, query)
 
     def _newest_rows(self) -> str:
         warehouse, columns = self._warehouse, _listed([*self._columns, BATCH])

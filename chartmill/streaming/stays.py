@@ -9,7 +9,8 @@ from chartmill.clinical import stays
 from chartmill.functions.temporal import MICROS_PER_HOUR, micros_between
 from chartmill.models.entities import ENCOUNTERS, OBSERVATIONS, STAY
 from chartmill.operators.changes import is_deletion
-from chartmill.operators.joins import salted_lookup
+from chartmill.operators.joins import hot_key_hashes, salted_lookup
+from chartmill.operators.tables import literal_table
 from chartmill.rules import MART, RuleSet
 from chartmill.sources.extracts import as_delivered
 from chartmill.sources.warehouse import Warehouse
@@ -18,13 +19,16 @@ from chartmill.streaming.runtime import CATCH_UP, Pace, StreamJob
 from chartmill.utilization.admissions import ADMISSION_COLUMNS, admissions_of
 
 BASELINES_TABLE = "los_alert_baselines"
+SALTING_TABLE = "inpatient_observations_salting"
 
-# The observations of one stay and day are spread over so many salts, and day numbers repeat after
-# so many days, which bounds the copies of a stay with a filler end date. Both shape the stream's
-# state, so they must not change while its checkpoint is in use.
-JOIN_SALTS = 4
+# A hot encounter's observations of one day are spread over so many salts by default. Day numbers
+# repeat after so many days, which bounds the copies of a stay with a filler end date; that shapes
+# the stream's state, so it must not change while a checkpoint is in use.
+JOIN_SALTS = 16
 JOIN_DAYS = 1_024
 
+_VISIT = ("encounter_id", "patient_id")
+
 
 def stream_los_alerts(
     spark: SparkSession,
@@ -59,26 +63,32 @@ def stream_los_alerts(
     return job.append(first_arrivals(alerts, "update_id"))
 
 
-def observations_during(admissions: DataFrame, observations: DataFrame) -> DataFrame:
+def observations_during(
+    admissions: DataFrame, observations: DataFrame, hot_hashes: list[int], salts: int
+) -> DataFrame:
     """Pair each observation with the admissions that it names and falls within, ends included.
 
     Adaptive execution does not rebalance a stateful join, so the key is made finer. An observation
     waits under its day and one salt, and an admission under all its days and all salts. Even with
-    one encounter id on countless stays, an observation then meets only the stays of its day.
+    one encounter id on countless stays, an observation then meets only the stays of its day. Only
+    visits with one of the ``hot_hashes`` have more than one salt.
     """
+    own_salts = F.when(F.hash(*_VISIT).isin(hot_hashes), salts).otherwise(1)
     time, start = F.col("observation_timestamp"), F.col("admitted_at")
     first_day = _day_number(start)
     last_day = F.least(_day_number(F.col("discharged_at")), first_day + JOIN_DAYS - 1)
     everywhere = (
         admissions.withColumn("day", F.explode(F.sequence(first_day, last_day)))
         .withColumn("day", F.pmod("day", JOIN_DAYS))
-        .withColumn("salt", F.explode(F.lit(list(range(JOIN_SALTS)))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), own_salts - 1)))
     )
-    somewhere = observations.withColumns(
-        {"day": F.pmod(_day_number(time), JOIN_DAYS), "salt": F.pmod(F.hash("*"), JOIN_SALTS)}
+    # The partition id separates copies of one row.
+    salt = F.pmod(F.hash(F.spark_partition_id(), "*"), own_salts)
+    somewhere = observations.dropna(subset=[*_VISIT, "observation_timestamp"]).withColumns(
+        {"day": F.pmod(_day_number(time), JOIN_DAYS), "salt": salt}
     )
     return (
-        somewhere.join(everywhere, ["encounter_id", "patient_id", "day", "salt"])
+        somewhere.join(everywhere, [*_VISIT, "day", "salt"])
         .where(time.between(start, F.col("discharged_at")))
         .select(
             "encounter_id",
@@ -97,14 +107,28 @@ def _day_number(time: Column) -> Column:
 
 
 def stream_inpatient_observations(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    salts: int = JOIN_SALTS,
+    warehouse: Warehouse | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Append results with their stay to ``inpatient_observations``, whichever arrives first."""
+    """Append results with their stay to ``inpatient_observations``, whichever arrives first.
+
+    The visits that are hot at the first start, and their number of ``salts``, are stored and then
+    kept, because the stream's state is filed under them.
+    """
     job = StreamJob("inpatient_observations", spark, data_dir, warehouse, pace)
-    visit = ["encounter_id", "patient_id"]
+    if not job.warehouse.exists(SALTING_TABLE):
+        so_far = as_delivered(job.extracts.arrived("observations"), OBSERVATIONS, _VISIT)
+        salting = [(hot_key_hashes(so_far, _VISIT), salts)]
+        schema = "hot_hashes array<int>, salts int"
+        job.warehouse.replace(SALTING_TABLE, literal_table(spark, salting, schema))
     result = ["observation_timestamp", "observation_code", "observation_value"]
     encounters = as_delivered(
-        job.source("encounters"), ENCOUNTERS, [*visit, "organization_id", *ADMISSION_COLUMNS]
+        job.source("encounters"), ENCOUNTERS, [*_VISIT, "organization_id", *ADMISSION_COLUMNS]
     )
-    observations = as_delivered(job.source("observations"), OBSERVATIONS, [*visit, *result])
-    return job.append(observations_during(admissions_of(encounters), observations))
+    observations = as_delivered(job.source("observations"), OBSERVATIONS, [*_VISIT, *result])
+    stored = job.warehouse.read(SALTING_TABLE).first()
+    return job.append(observations_during(admissions_of(encounters), observations, *stored))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chartmill.definitions import SqlDefinitions
 from chartmill.operators import joins
+from chartmill.sources.warehouse import Warehouse
 
 DEFINITIONS = SqlDefinitions()
 
@@ -127,6 +128,12 @@ def by_key(frame: DataFrame, *key: str) -> Mapping[Any, Any]:
     }
 
 
+def stored_rows(warehouse: Warehouse) -> int:
+    """The rows in all files of a local warehouse, current or not."""
+    files = Path(warehouse.location.removeprefix("file:")).rglob("*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run the query and return the physical plan that it ended up with."""
     frame.collect()

@@ -1,11 +1,14 @@
 """Merges end in the same tables however the changes are delivered."""
 
+from datetime import datetime
+
 import pytest
 
 from chartmill.plans import merging
 from chartmill.sources.warehouse import Warehouse
+from chartmill.streaming.sinks import UpsertTable
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, defined_rows, rows_of, write_tables
+from tests.support import assert_same_rows, defined_rows, rows_of, stored_rows, write_tables
 
 TABLES = awkward_tables()
 
@@ -38,17 +41,13 @@ def test_late_and_repeated_deliveries(spark, warehouse, tmp_path, awkward_dir, j
 
 
 def test_a_stopped_merge_can_be_run_again(spark, warehouse, awkward_dir, monkeypatch):
-    write = warehouse.write
-
-    def stop_at_versions(name, rows):
-        if name.startswith("versions_"):
-            raise OSError("stopped")
-        return write(name, rows)
+    def stop(table, rows):
+        raise OSError("stopped")
 
-    monkeypatch.setattr(warehouse, "write", stop_at_versions)
-    with pytest.raises(OSError, match="stopped"):
+    with monkeypatch.context() as patches, pytest.raises(OSError, match="stopped"):
+        patches.setattr(UpsertTable, "upsert", stop)
         merging.merge_encounter_updates(spark, awkward_dir, warehouse=warehouse)
-    assert warehouse.read(merging.ENCOUNTERS_TABLE).count() == len(TABLES["encounters"])
+    assert warehouse.read(f"{merging.ENCOUNTERS_TABLE}_newest").isEmpty()
     reopened = Warehouse(spark, warehouse.database)
     merged = merging.merge_encounter_updates(spark, awkward_dir, warehouse=reopened)
     assert_same_rows(merged.toArrow(), defined_rows("merge_encounter_updates", awkward_dir))
@@ -61,3 +60,35 @@ def test_incremental_scores_equal_a_full_computation(spark, warehouse, tmp_path,
     after = defined_rows("merge_encounter_updates", awkward_dir).to_pylist()
     expected = defined_rows("stream_readmission_risk", write_tables(tmp_path, encounters=after))
     assert_same_rows(warehouse.read(merging.SCORES_TABLE).toArrow(), expected.drop_null())
+
+
+@pytest.mark.parametrize(
+    ("job", "base", "rows_per_change"),
+    [
+        (merging.merge_encounter_updates, "encounter", 1),
+        (merging.merge_patient_updates, "patient", 1),
+        (merging.incremental_risk_refresh, "encounter", 2),
+    ],
+)
+def test_a_delivery_writes_only_its_news(spark, warehouse, tmp_path, job, base, rows_per_change):
+    def rows_after(*numbers):
+        visit = {"change_type": "upsert", "patient": "new", "reasoncode": "I10"}
+        changes = [
+            {"update_id": n, "changed_at": datetime(2025, 9, n), "id": f"new{n}", **visit}
+            for n in numbers
+        ]
+        job(spark, write_tables(tmp_path, **{f"{base}_updates": changes}), warehouse=warehouse)
+        return stored_rows(warehouse)
+
+    write_tables(tmp_path, **{f"{base}s": TABLES[f"{base}s"]})
+    first = rows_after(1)
+    assert (rows_after(1), rows_after(2)) == (first, first + rows_per_change)
+
+
+def test_patches_may_bring_other_columns_each_time(spark, warehouse):
+    stored = spark.createDataFrame([("p", "Oslo", "1")], "id string, city string, zip string")
+    for number, (column, value) in enumerate([("phone", "none"), ("city", None), ("zip", "2")]):
+        schema = f"id string, changed_at int, update_id int, {column} string"
+        updates = spark.createDataFrame([("p", number, number, value)], schema)
+        merged = merging.Patch(warehouse, "people", stored, updates).commit()
+    assert rows_of(merged) == [("p", None, "2", "none")]

@@ -14,7 +14,7 @@ from chartmill.streaming import sinks
 from chartmill.streaming.measures import stream_care_gaps, stream_readmission_risk
 from chartmill.streaming.runtime import STATE_SETTINGS, Pace
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, defined_rows, rows_of, write_tables
+from tests.support import assert_same_rows, defined_rows, rows_of, stored_rows, write_tables
 
 TABLES = awkward_tables()
 STREAMED = {
@@ -113,3 +113,14 @@ def test_care_gaps_follow_new_patients_and_a_new_date(spark, warehouse, tmp_path
     assert gaps(date(2025, 8, 6)) == [("early", 0)]
     write_tables(tmp_path, patients=[{"id": "late"}])
     assert gaps(date(2026, 8, 6)) == [("early", 1), ("late", 0)]
+    before = stored_rows(warehouse)
+    write_tables(tmp_path, observations=[screened[0] | {"date": "2026-01-01"}])
+    assert gaps(date(2026, 8, 6)) == [("early", 0), ("late", 0)]
+    assert stored_rows(warehouse) == before + 1
+
+
+def test_a_rejected_update_is_quarantined_once_across_batches(spark, warehouse, tmp_path):
+    for _ in range(2):
+        folder = write_tables(tmp_path, encounter_updates=[{"update_id": 7}])
+    JOBS["stream_encounter_upserts"](spark, folder, warehouse=warehouse, pace=Pace(1))
+    assert rows_of(warehouse.read("quarantine_current_encounters").select("update_id")) == [(7,)]
