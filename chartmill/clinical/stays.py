@@ -16,7 +16,7 @@ from chartmill.operators import statistics
 from chartmill.operators.ranking import first_rows
 from chartmill.rules import DETAIL, MART, RuleSet
 from chartmill.sources.extracts import Extracts
-from chartmill.sources.scratch import checkpoint
+from chartmill.sources.scratch import checkpoint, spill
 from chartmill.sources.warehouse import Warehouse, store
 
 VARIANCE_TABLE = "clinical_los_variance"
@@ -51,7 +51,7 @@ def stay_variance(encounters: DataFrame, rules: RuleSet) -> DataFrame:
     code has nothing to be compared with.
     """
     timed = encounters.dropna(subset=STAY).withColumns({c: whole_seconds(F.col(c)) for c in STAY})
-    stays = with_length(timed)
+    stays = spill(with_length(timed).select("patient_id", *PROCEDURE, LENGTH))
     return statistics.with_group_statistics(stays, PROCEDURE, LENGTH, null_is_group=False).select(
         "patient_id",
         "procedure_code",
@@ -93,7 +93,7 @@ def los_variance(
 ) -> DataFrame:
     """Replace ``clinical_los_variance``: every stay against its procedure's mean length."""
     encounters = Extracts(spark, data_dir).distinct(ENCOUNTERS, "patient_id", *PROCEDURE, *STAY)
-    return store(stay_variance(checkpoint(encounters), rules), VARIANCE_TABLE, warehouse)
+    return store(stay_variance(encounters, rules), VARIANCE_TABLE, warehouse)
 
 
 def stay_los_scores(spark: SparkSession, data_dir: str, *, rules: RuleSet = MART) -> DataFrame:

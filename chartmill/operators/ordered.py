@@ -1,8 +1,8 @@
 """Running aggregates over ordered groups, without putting a group into one task.
 
-A window partitioned by patient hands all of that patient's rows to one task. Here the sorted rows
-are instead cut into ranges of about equal size, so a large group spans many. Each range is scanned
-on its own, and one summary row per range carries the result across the cuts.
+A window partitioned by patient hands all of that patient's rows to one task. That is used only for
+ordinary groups. The sorted rows of hot groups are cut into ranges of about equal size. Each range
+is scanned on its own, and one summary row per range carries the result across the cuts.
 
 Sums, minima and maxima are enough for as-of joins, trailing windows, ranks, previous and next
 values and interval merging.
@@ -17,9 +17,9 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chartmill.operators.joins import lookup
+from chartmill.operators.joins import hot_key_hashes, lookup
 from chartmill.operators.tables import union_all
-from chartmill.sources.scratch import checkpoint
+from chartmill.sources.scratch import checkpoint, spill
 
 
 class Reach(Enum):
@@ -57,62 +57,68 @@ def least(value: Column | str, reach: Reach) -> Running:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows that were sorted and cut into ranges once, and can then be scanned repeatedly."""
+    """Rows that were put in order once, and can then be scanned repeatedly."""
 
-    _rows: DataFrame
     _by: tuple[str, ...]
+    _ordinary: DataFrame | None
+    _ranged: DataFrame | None
+    _is_scanned: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
         """Sort each group. With no ``by`` all rows are one group. Ties get a fixed order."""
+        # The hash also lets a cut fall among rows that tie.
+        order = [*order, F.xxhash64(*rows.columns)]
         if not by:
-            rows, by = rows.withColumn("_everything", F.lit(0)), ["_everything"]
-        # The hash lets a cut fall among rows that tie.
-        sort_key = [*by, *order, F.xxhash64(*rows.columns)]
-        placed = (
-            rows.repartitionByRange(*sort_key)
-            .sortWithinPartitions(*sort_key)
-            .withColumns(
-                {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-            )
-        )
-        # The cuts come from a sample. Saving the rows makes every reader and retry see the same.
-        return cls(checkpoint(placed), tuple(by))
+            return cls(("_all",), None, _cut(rows, order).withColumn("_all", F.lit(0)))
+        ordinary, ranged = spill(rows), None
+        if hot := hot_key_hashes(ordinary, by):
+            is_hot = F.hash(*by).isin(hot)
+            ordinary, ranged = ordinary.where(~is_hot), _cut(ordinary.where(is_hot), [*by, *order])
+        position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        return cls(tuple(by), ordinary.withColumn("_position", position), ranged)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all scanned columns."""
-        return self._rows.drop("_range", "_position", "_everything")
+        parts = (part for part in (self._ordinary, self._ranged) if part is not None)
+        return union_all(part.drop("_range", "_position", "_all") for part in parts)
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep only some rows for the following scans."""
-        return replace(self, _rows=self._rows.where(condition))
+        return self._changed(lambda rows: rows.where(condition), lambda rows: rows.where(condition))
 
     def scan(self, **columns: Running) -> OrderedGroups:
         """Add one column per running aggregate."""
+        scanned = self._changed(
+            lambda rows: rows.withColumns(_windows(self._by, columns)),
+            lambda rows: self._across_ranges(spill(rows) if self._is_scanned else rows, columns),
+        )
+        return replace(scanned, _is_scanned=True)
+
+    def _changed(self, *changes: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
+        parts = zip((self._ordinary, self._ranged), changes)
+        ordinary, ranged = (None if rows is None else change(rows) for rows, change in parts)
+        return replace(self, _ordinary=ordinary, _ranged=ranged)
+
+    def _across_ranges(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
         stretch = ["_range", *self._by]
-        within = self._rows.withColumns(
-            {
-                f"_within_{name}": running.aggregate(running.value).over(
-                    _frame(stretch, "_position", running.reach)
-                )
-                for name, running in columns.items()
-            }
+        within = rows.withColumns(
+            {f"_within_{name}": value for name, value in _windows(stretch, columns).items()}
         )
         # Only a group that straddles a cut carries anything: at most two rows per range.
-        carried = F.broadcast(self._carried(columns))
-        scanned = lookup(within, carried, stretch, match_nulls=True).select(
-            *self._rows.columns,
+        carried = F.broadcast(self._carried(rows, columns))
+        return lookup(within, carried, stretch, match_nulls=True).select(
+            *rows.columns,
             *(
                 running.combine(F.col(f"_within_{name}"), F.col(f"_carried_{name}")).alias(name)
                 for name, running in columns.items()
             ),
         )
-        return replace(self, _rows=scanned)
 
-    def _carried(self, columns: dict[str, Running]) -> DataFrame:
+    def _carried(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """What each range of a group that spans several takes over from the others."""
-        summaries = self._rows.groupBy("_range", *self._by).agg(
+        summaries = rows.groupBy("_range", *self._by).agg(
             *(running.aggregate(running.value).alias(name) for name, running in columns.items())
         )
         from_other_ranges = [
@@ -129,6 +135,24 @@ class OrderedGroups:
         )
 
 
+def _cut(rows: DataFrame, sort_key: Sequence[Column | str]) -> DataFrame:
+    placed = (
+        rows.repartitionByRange(*sort_key)
+        .sortWithinPartitions(*sort_key)
+        .withColumn("_range", F.spark_partition_id())
+        .withColumn("_position", F.monotonically_increasing_id())
+    )
+    # The cuts come from a sample. Saving the rows makes every reader and retry see the same.
+    return checkpoint(placed)
+
+
+def _windows(by: Sequence[str], columns: dict[str, Running]) -> dict[str, Column]:
+    return {
+        name: r.combine(r.aggregate(r.value).over(_frame(by, "_position", r.reach)), F.lit(None))
+        for name, r in columns.items()
+    }
+
+
 def _excluding_self(reach: Reach) -> Reach:
     return Reach.BEFORE if reach is Reach.THROUGH else reach
 

@@ -13,6 +13,9 @@ from chartmill.operators.ordered import OrderedGroups, Reach, greatest
 from chartmill.sources.extracts import Extracts
 from chartmill.utilization.admissions import ADMISSION_COLUMNS, admissions_of
 
+# A stay with a filler end date spans millions of days, which are listed in stretches of so many.
+_DAYS_PER_STRETCH = 4_096
+
 
 def episodes(stays: DataFrame) -> DataFrame:
     """Join each patient's positive stays that overlap or touch, directly or through others."""
@@ -60,9 +63,13 @@ def midnight_census(admissions: DataFrame) -> DataFrame:
         F.sum("patients").over(so_far).alias("patients_present"),
     )
     # Days are counted as numbers, because a sequence of dates goes through the session's zone.
-    day_numbers = F.sequence(F.unix_date("day"), F.unix_date("last_day"))
+    first, last = F.col("first_day"), F.unix_date("last_day")
+    day_numbers = F.sequence(first, F.least(first + _DAYS_PER_STRETCH - 1, last))
+    stretches = F.sequence(F.unix_date("day"), last, F.lit(_DAYS_PER_STRETCH))
     return (
         steady_spells.where(F.col("stays_present") > 0)
+        .withColumn("first_day", F.explode(stretches))
+        .repartition("organization_id", "first_day")
         .withColumn("day_number", F.explode(day_numbers))
         .withColumn("census_day", F.date_from_unix_date("day_number"))
         .select("organization_id", "census_day", "stays_present", "patients_present")
