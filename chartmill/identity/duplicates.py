@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.models.entities import PATIENTS
-from chartmill.operators.joins import tiled_join
+from chartmill.operators.graph import connected_components
+from chartmill.operators.joins import lookup, salted_lookup, tiled_join
 from chartmill.operators.similarity import near_texts
 from chartmill.sources.extracts import Extracts
-from chartmill.sources.scratch import checkpoint
+from chartmill.sources.scratch import checkpoint, spill
 
 
 def full_name() -> Column:
@@ -17,16 +18,19 @@ def full_name() -> Column:
     return F.lower(F.concat("first_name", F.lit(" "), "last_name")).alias("name")
 
 
+def _named_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    patients = Extracts(spark, data_dir).cleaned(
+        PATIENTS, "patient_id", "birth_date", "first_name", "last_name"
+    )
+    return patients.select("birth_date", full_name(), "patient_id")
+
+
 def duplicate_patient_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every pair of ids with equal birth dates and names at most two edits apart.
 
     Distinct names are matched first, and ids are attached only to the names that did match.
     """
-    patients = Extracts(spark, data_dir).cleaned(
-        PATIENTS, "patient_id", "birth_date", "first_name", "last_name"
-    )
-    named = patients.select("birth_date", full_name(), "patient_id")
-    people = checkpoint(named.dropna().distinct())
+    people = checkpoint(_named_patients(spark, data_dir).dropna().distinct())
     namesakes = people.groupBy("birth_date", "name").count().where(F.col("count") > 1)
     matches = near_texts(people, ["birth_date"], "name").union(
         namesakes.select("birth_date", "name", "name", F.lit(0))
@@ -42,3 +46,25 @@ def duplicate_patient_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .agg(F.min("distance").alias("name_distance"))
     )
+
+
+def duplicate_patient_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every id the group that chains of equal birth dates and near names connect it to.
+
+    All bearers of one name and birth date match each other, so one of them can stand for the rest.
+    A filler name then costs one link per bearer, not one per pair.
+    """
+    patients = _named_patients(spark, data_dir)
+    people, key = spill(patients.dropna().distinct()), ["birth_date", "name"]
+    firsts = spill(people.groupBy(*key).agg(F.min("patient_id").alias("first_id")))
+    near = near_texts(firsts, ["birth_date"], "name")
+    for side in "ab":
+        name = ["birth_date", f"text_{side}"]
+        near = lookup(near, firsts.toDF(*name, side), name)
+    namesakes = salted_lookup(people, firsts, key).select("patient_id", "first_id")
+    roots = connected_components(near.select("a", "b").union(namesakes)).toDF("patient_id", "root")
+    ids = patients.select("patient_id").dropna().distinct()
+    group_id = F.coalesce("root", "patient_id").alias("group_id")
+    members = spill(ids.join(roots, "patient_id", "left").select("patient_id", group_id))
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return salted_lookup(members, sizes, ["group_id"])

@@ -15,7 +15,7 @@ from chartmill.ingest import downloads, transforming
 from chartmill.learning import length_of_stay, readmission, risk_weights, segments
 from chartmill.measurements import readings, visits
 from chartmill.models import tables
-from chartmill.plans import history, merging, publishing
+from chartmill.plans import history, merging, publishing, review
 from chartmill.quality import integrity, plausibility, profiling
 from chartmill.streaming import loading as streamed_loading
 from chartmill.streaming import measures as streamed_measures
@@ -46,6 +46,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         integrity.foreign_key_orphans,
         integrity.observation_link_check,
         plausibility.conflicting_observations,
+        plausibility.conflicting_observation_values,
         plausibility.timeline_violations,
         risk.readmission_risk,
         risk.risk_score_at_encounter,
@@ -85,6 +86,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         visits.measurements_before_encounter,
         visits.encounter_observation_summary,
         duplicates.duplicate_patient_pairs,
+        duplicates.duplicate_patient_groups,
         papers.patient_identity_clusters,
         people.person_level_measures,
         linkage.probabilistic_patient_linkage,
@@ -94,6 +96,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         merging.merge_patient_updates,
         merging.incremental_risk_refresh,
         history.patient_history,
+        review.mart_changes_between_refreshes,
         streamed_loading.stream_extract_ingest,
         streamed_loading.stream_clean_observations,
         streamed_loading.stream_encounter_upserts,

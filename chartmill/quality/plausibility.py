@@ -9,33 +9,53 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.logic import any_of
 from chartmill.models.entities import ENCOUNTERS, LIFE, OBSERVATIONS, PATIENTS
-from chartmill.operators.cleaning import count_once
-from chartmill.operators.joins import salted_lookup
+from chartmill.operators.cleaning import ROW_DIGEST, count_once
+from chartmill.operators.joins import salted_lookup, sized_lookup
 from chartmill.operators.tables import labelled, union_all
 from chartmill.rules import EXTRACT_DATE
 from chartmill.sources.extracts import Extracts
+from chartmill.sources.scratch import spill
+
+_MEASUREMENT = ["patient_id", "code", "units", "observed_at"]
 
 
 def conflicting_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find different values for one patient, code, unit and time, which deduplication keeps."""
-    required = ["patient_id", "observation_code", "observation_timestamp", "observation_value"]
-    observations = Extracts(spark, data_dir).distinct(OBSERVATIONS, *required, "units")
     return (
-        observations.dropna(subset=required)
-        .groupBy(
-            "patient_id",
-            F.col("observation_code").alias("code"),
-            "units",
-            F.col("observation_timestamp").alias("observed_at"),
-        )
+        _conflicting_values(Extracts(spark, data_dir))
+        .groupBy(*_MEASUREMENT)
         .agg(
-            F.count("*").alias("row_count"),
-            F.sort_array(F.collect_set("observation_value")).alias("distinct_values"),
+            F.sum("row_count").alias("row_count"),
+            F.sort_array(F.collect_list("value")).alias("distinct_values"),
         )
-        .where(F.size("distinct_values") > 1)
     )
 
 
+def conflicting_observation_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each value of a conflicting measurement on its own row, however many there are."""
+    values = spill(_conflicting_values(Extracts(spark, data_dir)))
+    counts = values.groupBy(*_MEASUREMENT).agg(F.count("*").alias("distinct_count"))
+    return salted_lookup(values, counts, _MEASUREMENT, match_nulls=True)
+
+
+def _conflicting_values(extracts: Extracts) -> DataFrame:
+    """The ``row_count`` of each ``value`` of the measurements that have several.
+
+    Hashes show which those are, so that only their values, which may be long notes, are compared.
+    """
+    columns = ["observation_code", "units", "observation_timestamp", "observation_value"]
+    observations = (
+        extracts.digested(OBSERVATIONS, "patient_id", *columns)
+        .toDF(*_MEASUREMENT, "value", ROW_DIGEST)
+        .dropna(subset=["patient_id", "code", "observed_at", "value"])
+    )
+    differ = (F.min(F.xxhash64("value")) != F.max(F.xxhash64("value"))).alias("differ")
+    conflicts = observations.groupBy(*_MEASUREMENT).agg(differ).where("differ").drop("differ")
+    conflicting = sized_lookup(observations, conflicts, _MEASUREMENT, "semi", match_nulls=True)
+    copies = F.count("*").alias("row_count")
+    return count_once(conflicting).groupBy(*_MEASUREMENT, "value").agg(copies)
+
+
 def timeline_violations(
     spark: SparkSession, data_dir: str, *, as_of: date = EXTRACT_DATE
 ) -> DataFrame:
