@@ -138,6 +138,7 @@ def test_digest_tells_apart_values_that_concatenate_alike(spark):
         (date(1960, 8, 6), date(2025, 8, 6), 65),
         (date(1960, 8, 7), date(2025, 8, 6), 64),
         (date(1960, 2, 29), date(2025, 2, 28), 64),
+        (date(1960, 2, 29), date(2025, 3, 1), 65),
         (date(2026, 8, 5), date(2025, 8, 6), 0),
         (date(2026, 8, 6), date(2025, 8, 6), -1),
     ],
