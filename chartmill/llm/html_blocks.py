@@ -143,6 +143,9 @@ class _BlockParser(HTMLParser):
             breaks = False
         self._open.append(_Element(tag, dict(attrs), self._open[-1], len(self.blocks)))
         self._open_tags[tag] += 1
+        if tag == "h1" and self._open[-2].tag == "header" and self._open_tags["article"]:
+            # Of an article's own header, only the title belongs to the text.
+            self._open[-1].furniture -= 1
         if breaks:
             self._holders.append(self._open[-1])
         elif tag == "a":
@@ -197,7 +200,8 @@ class _BlockParser(HTMLParser):
 
     def _sum_up(self, element: _Element) -> None:
         """Score a container by its own text and half of each inner container's."""
-        if element.links > 1 and element.link_chars >= _MENU_LINK_SHARE * element.chars:
+        is_link_box = element.links > 1 or (element.tag == "div" and not element.has_title)
+        if is_link_box and element.link_chars > _MENU_LINK_SHARE * element.chars:
             element.furniture += 1
             for block in self.blocks[element.first :]:
                 block["furniture"] += 1

@@ -40,6 +40,10 @@ PAGES = {
         "<ul><li>i<li><a href=/>j</a></ul><table><tr><td>k<td>l</table></article>",
         f"lead\nH\n{A}\n{B}\ni\nj\nk\nl",
     ),
+    "own header": (
+        f"<article><header><h1>T</h1><p>{NOISE}</header><p>{A}<div><a href=/>{NOISE}</a></div>",
+        f"T\n{A}",
+    ),
     "table layout": (
         f"<table><tr><td><ul>{LINKS}</ul><td class=m>{A}<br><br>{B}<td>{NOISE}</table>",
         f"{A}\n{B}",
