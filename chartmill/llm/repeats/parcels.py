@@ -20,6 +20,8 @@ _ROW = pa.struct({"block": pa.int64(), "sender": pa.int64(), "arrays": pa.list_(
 # Bytes per value, and the number of rows of a matrix or 0 for a vector.
 _HEADER = "<BI"
 
+EMPTY_ARRAY = struct.pack(_HEADER, 1, 0) + zstandard.compress(b"")
+
 
 class Parcel(NamedTuple):
     """Vectors and matrices of non-negative integers that belong to a ``block``."""

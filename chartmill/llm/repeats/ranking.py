@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from chartmill.llm.batches import bounds_of
 from chartmill.llm.intermediate import Intermediate
 from chartmill.llm.repeats.keys import Comparison, count_below, sort, spread_standings, standings
-from chartmill.llm.repeats.parcels import Parcel, for_block, for_each
+from chartmill.llm.repeats.parcels import EMPTY_ARRAY, Parcel, for_block, for_each
 from chartmill.operators.joins import hinted_by_size, lookup
 
 MAX_WAYS = 1024
@@ -77,7 +77,9 @@ def _ranked(blocks: Blocks, step: _Pass) -> Blocks:
         hinted_by_size(splitters, blocks.count // step.width * step.ways * _BYTES_PER_SPLITTER),
         ["range"],
     )
-    pieces = for_each(informed.withColumn("arrays", F.concat("splitters", "arrays")), step.split)
+    # A range with too few keys to yield a sample is not split.
+    chosen = F.coalesce("splitters", F.array_repeat(F.lit(EMPTY_ARRAY), len(step.comparison)))
+    pieces = for_each(informed.withColumn("arrays", F.concat(chosen, "arrays")), step.split)
     if step.next_width == 1:
         return blocks.holding(for_block(own.union(for_block(pieces, step.rank)), step.conclude))
 
@@ -134,10 +136,12 @@ class _Pass(NamedTuple):
         for kind, ordered in enumerate(map(sort, self.keys_of(arrays))):
             keys = ordered.keys.compress(ordered.is_new, axis=1)
             cuts = [
-                count_below(keys, fields[kind][other], limits[fields[other][kind]])
+                cut
                 for other, limits in enumerate(splitters)
+                if limits.size
+                for cut in count_below(keys, fields[kind][other], limits[fields[other][kind]])
             ]
-            pieces.append(np.split(keys, np.sort(np.concatenate(cuts)), axis=1))
+            pieces.append(np.split(keys, sorted(cuts), axis=1))
         own_range, place = divmod(parcel.block, self.width)
         for narrower, kinds in enumerate(zip(*pieces), own_range * self.ways):
             if any(keys.size for keys in kinds):

@@ -48,9 +48,10 @@ def test_wide_keys_sort_like_tuples(rows):
     assert list(map(tuple, ordered.keys.T[ordered.is_new].tolist())) == sorted(set(rows))
 
 
-@pytest.mark.parametrize(("depth", "max_ways"), [(40, 1024), (21, 3)])
-def test_suffixes_are_ranked_in_order_across_blocks(spark, monkeypatch, depth, max_ways):
-    monkeypatch.setattr(ranking, "MAX_WAYS", max_ways)
+@pytest.mark.parametrize(("depth", "ways", "samples"), [(40, 1024, 64), (21, 3, 64), (8, 4, 0)])
+def test_suffixes_are_ranked_in_order_across_blocks(spark, monkeypatch, depth, ways, samples):
+    monkeypatch.setattr(ranking, "MAX_WAYS", ways)
+    monkeypatch.setattr(ranking, "_SAMPLES_PER_RANGE", samples)
     chance = random.Random(depth)
     words = [b"\0", b"a", b"\xff", b"ab" * 9, b"abc" * 11, b"a" * 30]
     texts = [b"".join(chance.choices(words, k=n * 7)) for n in range(11) if n != 4]
