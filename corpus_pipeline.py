@@ -7,6 +7,8 @@ empty table passes through as an empty table.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from chartmill.llm.jaccard.join import drop_near_duplicates
 from chartmill.llm.mixing import cycling_weights, plan_mix, repeated
 from chartmill.llm.pseudonyms import pseudonymize, session_key
 from chartmill.llm.quality_rules import judge, measure
+from chartmill.session import build_session
 
 
 def _exposing(docs: DataFrame, *names: str) -> DataFrame:
@@ -73,3 +76,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = saved.rows, saved
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
