@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartmill.errors import ConfigurationError
 from chartmill.functions.logic import flag, holds
 from chartmill.functions.temporal import years_before
 from chartmill.models.entities import ENCOUNTERS, OBSERVATIONS, OBSERVED, PATIENTS, REASON, Model
@@ -22,6 +23,7 @@ from chartmill.sources.extracts import Extracts
 from chartmill.sources.scratch import checkpoint
 
 MAX_LOOKBACK_YEARS = 100
+MAX_SCREENINGS = 10_000
 
 _TESTED_COLUMNS = ((ENCOUNTERS, REASON), (OBSERVATIONS, OBSERVED))
 _RULE = ["concept", "applies_to", "match_kind", "term"]
@@ -73,6 +75,8 @@ def site_care_gaps(spark: SparkSession, data_dir: str, *, as_of: date = EXTRACT_
         .agg(F.max("observation_timestamp").cast("date").alias("last_done"))
     )
     # Every patient needs the whole list, which grows with the site's rules and not with the data.
+    if screenings.count() > MAX_SCREENINGS:
+        raise ConfigurationError(f"A site may define at most {MAX_SCREENINGS} screenings.")
     schedule = screenings.agg(F.collect_list(F.struct("concept", "years"))).scalar()
     due = (
         extracts.cleaned(PATIENTS, "patient_id")

@@ -48,6 +48,25 @@ def test_single_steps(spark, run, warehouse, tmp_path):
     assert warehouse.read("staging_people").count() == database.count(spark, "staging_people") == 5
 
 
+def test_leftovers_are_listed_with_their_state(spark, run, warehouse, capsys):
+    replaced, current, abandoned = (warehouse.write("t", spark.range(1)) for _ in range(3))
+    warehouse.release(replaced)
+    warehouse.release(current)
+    assert run("leftovers") == cli.EXIT_OK
+    assert sorted(capsys.readouterr().out.splitlines()) == [
+        f"t\tabandoned\t{abandoned.folder}",
+        f"t\tsuperseded\t{replaced.folder}",
+    ]
+
+
+def test_the_typed_extracts_and_the_mart_go_to_a_database(spark, tmp_path):
+    database, folder = Database.embedded(spark), write_tables(tmp_path, **worked_example.TABLES)
+    options = ["--data-dir", folder, "--url", database.url, "--as-of=2025-08-06"]
+    assert cli.main(["load-jdbc", *options]) == cli.EXIT_OK
+    assert rows_of(database.read(spark, "clinical_analytics_mart")) == worked_example.MART
+    assert dict(database.read(spark, "staging_encounters").dtypes)["start"] == "date"
+
+
 def test_a_report_is_stored_under_its_name_and_takes_rules(run, warehouse, tmp_path):
     folder = write_tables(tmp_path, **worked_example.TABLES)
     rules = tmp_path / "rules.json"
