@@ -24,13 +24,17 @@ def sliced_udf(
         for values in batches:
             for rows in _slices(values):
                 yield compute(values[rows])
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(on_batches, from_arrow_type(returns))
 
 
 def sliced(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold one slice of the column each."""
-    return (batch[rows] for batch in batches for rows in _slices(batch[column]))
+    for batch in batches:
+        for rows in _slices(batch[column]):
+            yield batch[rows]
+        pa.default_memory_pool().release_unused()
 
 
 def _slices(values: pa.Array) -> Iterator[slice]:

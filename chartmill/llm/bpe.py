@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 import os
 import string
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -32,15 +33,15 @@ from chartmill.llm.corpus import read_table, whole_text, with_fields
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = "<|endoftext|>"
 
-# A worker remembers the ids of this many pieces, of up to this many characters.
-_REMEMBERED_PIECES = 600_000
-_LONGEST_REMEMBERED = 24
-_PIECES_PER_CALL = 500
+# A worker remembers the ids of this many bytes of pieces, and then forgets the newer half.
+_REMEMBERED_BYTES = 6 << 20
+_PIECES_PER_RUN = 200
 
 _INTEGERS = pa.list_(pa.int32())
 
 # Classes of bytes. The last holds the first UTF-8 bytes of all white space beyond ASCII.
 _SPACE, _BREAK, _LETTER, _STOP, _MAYBE_SPACE = 1, 2, 4, 8, 16
+_ANY_SPACE = _SPACE | _BREAK | _MAYBE_SPACE
 _MEMBERS = {
     _SPACE: b" ",
     _BREAK: b"\t\n\v\f\r",
@@ -90,11 +91,11 @@ class ByteLevelBpe:
         tokenizer = read_tokenizer(ranks_path)
         token_bytes = _token_bytes(tokenizer)
         self.end_of_text = len(token_bytes) - 2
-        self._codec = _Codec(spark.sparkContext.broadcast((tokenizer, token_bytes, {})))
+        self.codec = Codec(spark.sparkContext.broadcast((tokenizer, token_bytes, [])))
 
     def encode(self, text: Column | str) -> Column:
         """The ids of the whole text; none for an empty or null one."""
-        return sliced_udf(self._codec.encode, _INTEGERS)(whole_text(text))
+        return sliced_udf(self.codec.encode, _INTEGERS)(whole_text(text))
 
     def encode_with_offsets(self, text: Column | str) -> Column:
         """A struct of the ``ids`` and of each token's ``starts`` and ``ends`` in code points.
@@ -102,12 +103,12 @@ class ByteLevelBpe:
         Tokens that share the bytes of one character each span all of it.
         """
         tokens = pa.struct({"ids": _INTEGERS, "starts": _INTEGERS, "ends": _INTEGERS})
-        return sliced_udf(self._codec.encode_with_offsets, tokens)(whole_text(text))
+        return sliced_udf(self.codec.encode_with_offsets, tokens)(whole_text(text))
 
     def decode_bytes(self, ids: Column | str) -> Column:
         """The bytes of the tokens; none for a null list, U+FFFD for a null or unknown id."""
         known = F.coalesce(ids, F.array()).cast("array<int>")
-        return sliced_udf(self._codec.decode, pa.binary())(known)
+        return sliced_udf(self.codec.decode, pa.binary())(known)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of the tokens.
@@ -117,6 +118,16 @@ class ByteLevelBpe:
         """
         return F.make_valid_utf8(self.decode_bytes(ids).cast("string"))
 
+    def encode_and_decode(self, text: Column | str) -> Column:
+        """A struct of the ``ids`` and the bytes ``decoded`` from them, from a single worker."""
+        codec, both = self.codec, pa.struct({"ids": _INTEGERS, "decoded": pa.binary()})
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = codec.encode(texts)
+            return pa.StructArray.from_arrays([ids, codec.decode(ids)], fields=list(both))
+
+        return sliced_udf(there_and_back, both)(whole_text(text))
+
 
 def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
     """The bytes of each id, by reversing the byte table; then the end of text, and U+FFFD."""
@@ -130,10 +141,10 @@ def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
     return pa.array([*ranked, END_OF_TEXT.encode(), unknown], pa.binary())
 
 
-class _Codec:
-    """The work on one slice of a batch.
+class Codec:
+    """Encoding and decoding of Arrow arrays without nulls, for use inside a task.
 
-    Each worker loads the tokenizer and the tokens' bytes once, with an empty table in which it
+    Each worker loads the tokenizer and the tokens' bytes once, with an empty list in which it
     remembers encoded pieces from task to task.
     """
 
@@ -143,9 +154,7 @@ class _Codec:
     def encode(self, texts: pa.Array) -> pa.Array:
         data, bounds = flattened(texts)
         cuts = _safe_cuts(data, bounds)
-        pieces = byte_strings(data, cuts).dictionary_encode()
-        encoded = self._encode_pieces(python_values(pieces.dictionary.cast(pa.string())))
-        ids, piece_bounds = flattened(encoded.take(pieces.indices))
+        ids, piece_bounds = flattened(self._piece_ids(byte_strings(data, cuts)))
         return lists(ids.view(np.int32), piece_bounds[np.searchsorted(cuts, bounds)] // 4)
 
     def encode_with_offsets(self, texts: pa.Array) -> pa.Array:
@@ -153,8 +162,7 @@ class _Codec:
         ids, bounds = flattened(encoded)
         data, text_bounds = flattened(texts)
         begun = bounds_of((data & 0xC0) != 0x80).astype(np.int32)
-        _, token_bytes, _ = self._vocabulary.value
-        token_bounds = bounds_of(np.diff(flattened(token_bytes)[1])[ids])
+        token_bounds = self._token_bounds(ids)
         before_text = np.repeat(begun[text_bounds[:-1]], np.diff(bounds))
         starts = begun[token_bounds[:-1] + 1] - 1 - before_text
         ends = begun[token_bounds[1:]] - before_text
@@ -169,23 +177,42 @@ class _Codec:
         data, token_bounds = flattened(token_bytes.take(known.astype(np.int32)))
         return byte_strings(data, token_bounds[bounds])
 
-    def _encode_pieces(self, pieces: list[str]) -> pa.Array:
-        """The 32-bit ids of each piece, as bytes."""
-        tokenizer, _, known = self._vocabulary.value
-        if len(known) > _REMEMBERED_PIECES:
-            known.clear()
-        new = [piece for piece in pieces if piece not in known]
-        for first in range(0, len(new), _PIECES_PER_CALL):
-            some = new[first : first + _PIECES_PER_CALL]
-            tokens = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(tokens.word_ids, np.arange(len(some) + 1))
-            ids = byte_strings(np.array(tokens.ids, np.int32), bounds)
-            known.update(zip(some, python_values(ids)))
-        encoded = pa.array([known[piece] for piece in pieces], pa.binary())
-        for piece in new:
-            if len(piece) > _LONGEST_REMEMBERED:
-                del known[piece]
-        return encoded
+    def _piece_ids(self, pieces: pa.Array) -> pa.Array:
+        """The 32-bit ids of each piece, as bytes. Only pieces not seen before are encoded."""
+        _, _, memory = self._vocabulary.value
+        known, known_ids = memory or (pieces[:0], pieces[:0])
+        numbered = pa.concat_arrays([known, pieces]).dictionary_encode()
+        different = numbered.dictionary
+        ids = pa.concat_arrays([known_ids, self._merged(different[len(known) :])])
+        sizes, kept = flattened(different)[1][1:], len(different)
+        if kept and sizes[-1] > _REMEMBERED_BYTES:
+            kept = np.searchsorted(sizes, _REMEMBERED_BYTES // 2)
+        memory[:] = different[:kept], ids[:kept]
+        return ids.take(numbered.indices[len(known) :])
+
+    def _merged(self, pieces: pa.Array) -> pa.Array:
+        """Have the library encode the pieces, in runs where a space and a word mark each seam."""
+        # Spark gives a task one core, and the library would start a thread for every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer, _, _ = self._vocabulary.value
+        data, bounds = flattened(pieces)
+        classes, starts = _classes(data), bounds[:-1]
+        continues = (classes[starts] == _SPACE) & (classes[starts + 1] & _ANY_SPACE == 0)
+        continues &= np.diff(bounds) > 1
+        continues[::_PIECES_PER_RUN] = False
+        runs = byte_strings(data, np.append(starts[~continues], len(data))).cast(pa.string())
+        encoded = tokenizer.encode_batch_fast(python_values(runs), add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(run.ids for run in encoded), np.int32)
+        return byte_strings(ids, np.searchsorted(self._token_bounds(ids), bounds))
+
+    def _token_bounds(self, ids: np.ndarray) -> np.ndarray:
+        _, token_bytes, _ = self._vocabulary.value
+        return bounds_of(np.diff(flattened(token_bytes)[1])[ids])
+
+
+def _classes(data: np.ndarray) -> np.ndarray:
+    """The class of each byte, and 0 for the place after the last."""
+    return np.frombuffer(data.tobytes().translate(_CLASSES) + b"\0", np.uint8)
 
 
 def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -194,9 +221,9 @@ def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     The split pattern always starts a match at the last white space before a word, after it too
     unless it is a plain space, and at punctuation that follows a letter.
     """
-    classes = np.frombuffer(data.tobytes().translate(_CLASSES) + b"\0", np.uint8)
+    classes = _classes(data)
     this, following = classes[:-1], classes[1:]
-    before_word = (following & (_SPACE | _BREAK | _MAYBE_SPACE)) == 0
+    before_word = following & _ANY_SPACE == 0
     before_word[bounds[bounds > 0] - 1] = False
     cut = np.zeros(len(data) + 1, bool)
     cut[:-1] = before_word & ((this == _SPACE) | (this == _BREAK))
@@ -220,10 +247,10 @@ def tokenize(documents: DataFrame, bpe: ByteLevelBpe, offsets: bool = False) ->
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests that show whether they give its text back."""
-    bpe = ByteLevelBpe(spark)
-    return tokenize(read_table(spark, data_dir, "documents"), bpe).select(
+    documents = read_table(spark, data_dir, "documents")
+    return with_fields(documents, ByteLevelBpe(spark).encode_and_decode("text")).select(
         "doc_id",
-        "n_tokens",
+        F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode_bytes("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -9,19 +9,20 @@ tokens, which are packed side by side and so also come out shuffled.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.errors import ConfigurationError
 from chartmill.llm.batches import bounds_of, byte_strings, flattened, lists, sliced
-from chartmill.llm.bpe import ByteLevelBpe, tokenize
-from chartmill.llm.corpus import read_table
+from chartmill.llm.bpe import ByteLevelBpe
+from chartmill.llm.corpus import read_table, whole_text
+from chartmill.session import task_slots
 from chartmill.sources.scratch import new_folder
 
 SEQUENCE_LENGTH = 2048
@@ -63,13 +64,35 @@ def pack(tokenized: DataFrame, layout: Layout, shards: int, seed: int = 0) -> Da
     one length are taken in order of document and offset, so the result does not depend on how
     distinct rows are partitioned. An id that is null or outside the vocabulary is an error.
     """
+    ids = F.coalesce("ids", F.array()).cast("array<int>")
+    return _packed(tokenized, ids, lambda given: given, layout, shards, seed)
+
+
+def pack_texts(
+    documents: DataFrame, bpe: ByteLevelBpe, length: int = SEQUENCE_LENGTH, seed: int = 0
+) -> DataFrame:
+    """Encode and ``pack`` the texts in one step, with a shard for every few megabytes of them."""
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    layout, shards = Layout(bpe.end_of_text, length), size // TEXT_BYTES_PER_SHARD + 1
+    return _packed(documents, whole_text(), bpe.codec.encode, layout, shards, seed)
+
+
+def _packed(
+    documents: DataFrame,
+    content: Column,
+    ids_of: Callable[[pa.Array], pa.Array],
+    layout: Layout,
+    shards: int,
+    seed: int,
+) -> DataFrame:
     if shards < 1 or layout.length < 1:
         raise ConfigurationError("Packing needs at least one shard and one token per sequence.")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[bytes] = Counter()
-        for batch in sliced(batches, "ids"):
-            yield _pieces(batch, layout, shards, seed, seen)
+        for batch in sliced(batches, "content"):
+            tokenized = batch.append_column("ids", ids_of(batch["content"]))
+            yield _pieces(tokenized, layout, shards, seed, seen)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = 0
@@ -77,15 +100,10 @@ def pack(tokenized: DataFrame, layout: Layout, shards: int, seed: int = 0) -> Da
             yield (sequences := _sequences(lot, layout, done))
             done += sequences.num_rows
 
-    ids = F.coalesce("ids", F.array()).cast("array<int>").alias("ids")
-    pieces = tokenized.select(F.col("doc_id").cast("long"), ids).mapInArrow(split, _PIECES)
-    return pieces.groupBy("shard").applyInArrow(fill, _SEQUENCES)
-
-
-def shard_count(documents: DataFrame) -> int:
-    """How many shards give each about ``TEXT_BYTES_PER_SHARD`` of the texts."""
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return size // TEXT_BYTES_PER_SHARD + 1
+    rows = documents.select(F.col("doc_id").cast("long"), content.alias("content"))
+    pieces = rows.mapInArrow(split, _PIECES)
+    evenly = pieces.repartitionById(min(shards, task_slots(pieces.sparkSession)), "shard")
+    return evenly.groupBy("shard").applyInArrow(fill, _SEQUENCES)
 
 
 def _pieces(
@@ -215,7 +233,5 @@ def as_matrix(sequences: pa.Table, column: str, layout: Layout) -> np.ndarray:
 
 def packed_sequences(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """All documents as training sequences, written to ``folder`` or else to scratch space."""
-    documents = read_table(spark, data_dir, "documents")
-    bpe = ByteLevelBpe(spark)
-    sequences = pack(tokenize(documents, bpe), Layout(bpe.end_of_text), shard_count(documents))
+    sequences = pack_texts(read_table(spark, data_dir, "documents"), ByteLevelBpe(spark))
     return write_packed(sequences, folder or f"{new_folder(spark, 'packed')}/sequences")

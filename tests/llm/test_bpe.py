@@ -43,6 +43,14 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, bpe, encode):
         assert (row["n_tokens"], row["back"]) == (len(row["ids"]), row["text"] or "")
 
 
+def test_forgetting_remembered_pieces_changes_no_id(spark, bpe, encode, settings, monkeypatch):
+    monkeypatch.setattr("chartmill.llm.bpe._REMEMBERED_BYTES", 300)
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    texts = [*[None] * 20, *(prose(n % 40, 30) for n in range(200))]
+    for row in tokenize(documents(spark, texts), bpe).collect():
+        assert row.ids == encode(row.text or "")
+
+
 def test_offsets_equal_those_of_whole_texts_in_the_tokenizers_library(spark, bpe):
     library = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
     for row in tokenize(documents(spark, ODD_TEXTS + tricky_texts(300)), bpe, True).collect():
