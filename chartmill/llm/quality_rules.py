@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartmill.llm.corpus import WORD, boxed, read_table, unboxed, words
+from chartmill.llm.corpus import WORD, boxed, read_table, text_digest, unboxed, words
 from chartmill.operators.joins import lookup, sized_lookup
 from chartmill.sources.scratch import spill
 
@@ -143,6 +143,15 @@ def judge(
     return unboxed(judged, "unusual", "kept")
 
 
+def drop_rejected(documents: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
+    """The rows that ``judge`` keeps, with the same columns. No copy of the texts is saved."""
+    key = {"digest": text_digest(), "lang": F.col("lang"), "source": F.col("source")}
+    measured = measure(documents.withColumns(key).select(*key, "text")).drop("text")
+    rejected = judge(measured, signals).where(~F.col("kept")).select(*key).distinct()
+    rows = boxed(documents, **key)
+    return unboxed(sized_lookup(rows, rejected, list(key), "anti", match_nulls=True))
+
+
 def _limits(
     passed: DataFrame, signals: Sequence[Signal], fence: float, min_group_size: int
 ) -> DataFrame:
