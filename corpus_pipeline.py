@@ -18,7 +18,7 @@ from chartmill.llm.intermediate import Intermediate
 from chartmill.llm.jaccard.join import drop_near_duplicates
 from chartmill.llm.mixing import cycling_weights, plan_mix, repeated
 from chartmill.llm.pseudonyms import pseudonymize, session_key
-from chartmill.llm.quality_rules import judge, measure
+from chartmill.llm.quality_rules import drop_rejected
 from chartmill.session import build_session
 
 
@@ -29,8 +29,7 @@ def _exposing(docs: DataFrame, *names: str) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, which includes null and empty texts."""
-    measured = measure(_exposing(docs, "text", "lang", "source")).drop("text")
-    return unboxed(judge(measured).where("kept"))
+    return drop_rejected(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
