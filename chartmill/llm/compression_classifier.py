@@ -28,7 +28,7 @@ PASS_SCORE = 0.7
 
 # Texts are compressed in windows, so that the dictionary counts as much at the end as at the start.
 _WINDOW_BYTES = 2_048
-_DICTIONARY_BYTES = 32_768
+_DICTIONARY_BYTES = 16_384
 _LEVEL = 3
 _FOLDS = 4
 _RIDGE = 0.05
