@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chartmill.functions.text import digest, named, stripped, without_tokens
 from chartmill.models.entities import Model
 from chartmill.operators.cleaning import ROW_DIGEST, count_once
-from chartmill.operators.tables import fence
+from chartmill.operators.tables import fence, literal_table
 from chartmill.sources.csv_files import read_csv
 from chartmill.sources.files import exists
 
@@ -74,8 +74,10 @@ class Extracts:
 
     def arrived(self, table: str) -> DataFrame:
         """What a stream of the table would read now, which may be nothing yet."""
-        reader = self.spark.read.schema(STREAM_SCHEMAS[table])
-        return reader.parquet(f"{self.folder}/{table}.parquet")
+        schema, location = STREAM_SCHEMAS[table], f"{self.folder}/{table}.parquet"
+        if not exists(self.spark, location):
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(location)
 
     def as_delivered(self, model: Model, *columns: str) -> DataFrame:
         """The named model columns, untrimmed and with repeated rows."""
