@@ -17,9 +17,10 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture "
     "q rp rt ruby s samp small span strike strong sub sup time tt u var".split()
 )
-_PARAGRAPHS = frozenset(
-    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre summary tbody "
-    "tfoot th thead tr ul".split()
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS.union(
+    "blockquote caption dd dl dt figcaption figure li ol p pre summary tbody tfoot th thead tr "
+    "ul".split()
 )
 _FURNITURE = frozenset("aside footer form header menu nav".split())
 
@@ -71,11 +72,14 @@ class _Element:
     """An open element, and what has been seen in it so far."""
 
     chars = link_chars = links = 0
-    score = best_inside = 0.0
+    own = nested = best = 0.0
     has_title = False
 
     def __init__(self, tag: str, attributes: dict, parent: _Element | None, first: int) -> None:
-        self.tag, self.first = tag, first
+        self.tag, self.first, self.classes = tag, first, attributes.get("class")
+        if tag in _HEADINGS:
+            # A heading's id is made from its words, as in "side-effects".
+            attributes.pop("id", None)
         names, words = _names(attributes)
         self.is_article = tag in ("article", "main") or not words.isdisjoint(_ARTICLE_WORDS)
         self.path, self.depth, self.furniture = "/", 0, 0
@@ -178,7 +182,7 @@ class _BlockParser(HTMLParser):
             self.blocks.append({"text": text, "furniture": holder.furniture, "title_of": title_of})
             holder.chars += len(text)
             holder.link_chars += self._link_chars
-            holder.score += max(len(text) - self._link_chars, 1)
+            holder.own += max(len(text) - self._link_chars, 1)
         self._parts, self._link_chars = [], 0
 
     def _close_last(self) -> _Element:
@@ -199,33 +203,46 @@ class _BlockParser(HTMLParser):
         return marked or element.furniture == self._open_tags["form"]
 
     def _sum_up(self, element: _Element) -> None:
-        """Score a container by its own text and half of each inner container's."""
+        """Note a container, and pass the element's counts and half its score on to its parent."""
         is_link_box = element.links > 1 or (element.tag == "div" and not element.has_title)
         if is_link_box and element.link_chars > _MENU_LINK_SHARE * element.chars:
             element.furniture += 1
             for block in self.blocks[element.first :]:
                 block["furniture"] += 1
-        best = element.best_inside
+        size = len(self.blocks) - element.first
         if element.is_container and element.chars and self._may_be_article(element):
-            score = element.score * (_ARTICLE_FACTOR if element.is_article else 1)
-            if element.tag == "article":
-                score = max(score, best + 1)
-            if element.has_title:
-                score *= _ARTICLE_FACTOR
-            best = max(best, score)
-            self.containers.append(
-                {
-                    "path": element.path,
-                    "score": score * _FURNITURE_FACTOR**element.furniture,
-                    "furniture": element.furniture,
-                    "first": element.first,
-                    "size": len(self.blocks) - element.first,
-                }
-            )
+            self._note_container(element, size)
         if self._holders and (parent := self._holders[-1]).furniture == element.furniture:
-            parent.score += element.score * (_PASSED_UP if element.is_container else 1)
-            parent.best_inside = max(parent.best_inside, best)
+            score = (element.own + element.nested) * (_PASSED_UP if element.is_container else 1)
+            if element.is_container and size > 1:
+                parent.nested += score
+            else:
+                parent.own += score
+            parent.best = max(parent.best, element.best)
             parent.has_title |= element.tag == "h1"
             parent.chars += element.chars
             parent.link_chars += element.link_chars
             parent.links += element.links
+
+    def _note_container(self, element: _Element, size: int) -> None:
+        """A title or a telling name speaks for a container's own paragraphs, not for nested ones.
+
+        Containers at one path are ``kin``, that is parts of one text, if they have the very same
+        class, or are sections or mere paragraphs of one parent.
+        """
+        score = element.own * _ARTICLE_FACTOR ** (element.is_article + element.has_title)
+        score = max(score + element.nested, element.best + 1 if element.tag == "article" else 0)
+        element.best = max(element.best, score)
+        is_paragraph = element.tag == "div" and size == 1 and element.depth > 1
+        is_part = is_paragraph or element.tag == "section"
+        place = f"in {self._holders[-1].first}" if is_part else f"at {element.first}"
+        self.containers.append(
+            {
+                "path": element.path,
+                "kin": element.classes or place,
+                "score": score * _FURNITURE_FACTOR**element.furniture,
+                "furniture": element.furniture,
+                "first": element.first,
+                "size": size,
+            }
+        )

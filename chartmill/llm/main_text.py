@@ -27,6 +27,7 @@ _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]+)"
 _BLOCK = {"text": pa.string(), "furniture": pa.int32(), "title_of": pa.string()}
 _CONTAINER = {
     "path": pa.string(),
+    "kin": pa.string(),
     "score": pa.float64(),
     "furniture": pa.int32(),
     "first": pa.int32(),
@@ -60,9 +61,12 @@ def extract_main_text(
         compression="zstd",
     ).rows
     informed = sized_lookup(parsed, _winning_paths(parsed, min_votes, min_share), ["host"])
-    extracted = informed.withColumn("path", _best_path(F.col("votes"))).withColumn("text", _text())
-    counted = extracted.withColumn("n_chars", F.length("text").cast("long"))
-    return unboxed(counted, "text", "n_chars", "path")
+    extracted = (
+        informed.withColumn("best", _best_container(F.col("votes")))
+        .select("row", "best.path", _text().alias("text"))
+        .withColumn("n_chars", F.length("text").cast("long"))
+    )
+    return unboxed(extracted, "text", "n_chars", "path")
 
 
 def host_of(url: Column) -> Column:
@@ -76,7 +80,7 @@ def _parse_pages(pages: pa.Array) -> pa.Array:
 
 def _winning_paths(parsed: DataFrame, min_votes: int, min_share: float) -> DataFrame:
     """Each host's ``votes`` by winning path, of which there are at most 1 / ``min_share``."""
-    ballots = parsed.select("host", _best_path().alias("path")).where(F.col("host").isNotNull())
+    ballots = parsed.select("host", _best_container().path.alias("path")).dropna(subset="host")
     tallies = ballots.groupBy("host", "path").count().where(F.col("path").isNotNull())
     turnouts = tallies.groupBy("host").agg(F.sum("count").alias("turnout"))
     return (
@@ -87,17 +91,18 @@ def _winning_paths(parsed: DataFrame, min_votes: int, min_share: float) -> DataF
     )
 
 
-def _best_path(votes: Column | None = None) -> Column:
+def _best_container(votes: Column | None = None) -> Column:
     def merit(container: Column) -> Column:
         support = F.lit(0) if votes is None else F.zeroifnull(votes[container.path])
-        return F.struct(support, container.score, container.path.alias("path"))
+        return F.struct(support, container.score, container.alias("container"))
 
-    return F.array_max(F.transform("containers", merit)).path
+    return F.array_max(F.transform("containers", merit)).container
 
 
 def _text() -> Column:
-    """The blocks of the containers at ``path``, after the page's title if that lies above them."""
-    chosen = F.filter("containers", lambda container: container.path == F.col("path"))
+    """The blocks of the ``best`` container and its kin, after the title if that lies above them."""
+    best = F.col("best")
+    chosen = F.filter("containers", lambda own: (own.path == best.path) & (own.kin == best.kin))
 
     def own_blocks(container: Column, number: Column) -> Column:
         inside = F.slice("blocks", container.first + 1, container.size)

@@ -44,6 +44,17 @@ PAGES = {
         f"<article><header><h1>T</h1><p>{NOISE}</header><p>{A}<div><a href=/>{NOISE}</a></div>",
         f"T\n{A}",
     ),
+    "no classes": (
+        f"<div>{NOISE}</div><div><h1>T</h1><p>{A}<h2 id=side-effects>H</h2><p>{B}</div>"
+        f"<div><p>{C}<p>{NOISE}</div><div>{NOISE}</div>",
+        f"T\n{A}\nH\n{B}",
+    ),
+    "two parts": (
+        f"<main><h1>T</h1><div class=k><p>{A}<p>{B}<p>{C}</div><div class=u>{NOISE}</div>"
+        f"<div class=k><p>x</div><div class=v><div><p>{NOISE}</div><div><p>{NOISE}</div></div>",
+        f"T\n{A}\n{B}\n{C}\nx",
+    ),
+    "one long div": (f"<div><div>{A} {B}</div><div>x</div></div>", f"{A} {B}\nx"),
     "table layout": (
         f"<table><tr><td><ul>{LINKS}</ul><td class=m>{A}<br><br>{B}<td>{NOISE}</table>",
         f"{A}\n{B}",
