@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import ipaddress
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from string import digits
 from typing import NamedTuple
 
@@ -19,10 +20,22 @@ from chartmill.llm.feistel import Permutation
 # Dates are permuted among the days of these years.
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 
-_MONTHS = (
+# The names of the months.
+_ENGLISH = (
     "January February March April May June July August September October November December"
 ).split()
-_MONTH = "|".join(f"{name[:3]}(?:{name[3:]})?" for name in _MONTHS)
+_GERMAN = (
+    "Januar Februar März April Mai Juni Juli August September Oktober November Dezember"
+).split()
+_FRENCH = (
+    "janvier février mars avril mai juin juillet août septembre octobre novembre décembre"
+).split()
+_SPANISH = (
+    "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre"
+).split()
+
+_MONTH = "|".join(f"{name[:3]}(?:{name[3:]})?" for name in _ENGLISH)
+_ROW_OF_YEARS = re.compile("(?:(?:19|20)[0-9]{2}[ -]){3}(?:19|20)[0-9]{2}")
 _HEX = digits + "abcdef"
 
 # The parts of an IPv4 address, by their number of digits.
@@ -54,7 +67,7 @@ def _luhn_digit(payload: str) -> str:
 def _card(match: re.Match, permutation: Permutation) -> str | None:
     """The first digit, which names the industry, stays; the Luhn digit is recomputed."""
     number = _digits(match[0])
-    if _luhn_digit(number[:-1]) != number[-1]:
+    if _luhn_digit(number[:-1]) != number[-1] or _ROW_OF_YEARS.fullmatch(match[0]):
         return None
     payload = number[0] + permutation.string(number[1:-1])
     return _refilled(match[0], payload + _luhn_digit(payload))
@@ -121,10 +134,19 @@ def _ipv6(match: re.Match, permutation: Permutation) -> str | None:
     return image.upper() if match[0].isupper() else image
 
 
-def _date(match: re.Match, permutation: Permutation) -> str | None:
+def _ordinal_suffix(day: int, months: Sequence[str]) -> str:
+    if months == _FRENCH:
+        return "er" if day == 1 else ""
+    return "th" if 11 <= day <= 13 else {1: "st", 2: "nd", 3: "rd"}.get(day % 10, "th")
+
+
+def _date(
+    match: re.Match, permutation: Permutation, months: Sequence[str] = _ENGLISH
+) -> str | None:
     """Another day in the same notation. Numeric days and months keep their least width."""
     month = match["month"]
-    number = int(month) if month.isdigit() else [name[:3] for name in _MONTHS].index(month[:3]) + 1
+    shortened = [name[: len(month)] for name in months]
+    number = int(month) if month.isdigit() else shortened.index(month) + 1
     try:
         day = date(int(match["year"]), number, int(match["day"]))
     except ValueError:
@@ -138,8 +160,10 @@ def _date(match: re.Match, permutation: Permutation) -> str | None:
         month = str(day.month).zfill(width)
     else:
         width = 2 if match["day"].startswith("0") else 1
-        month = _MONTHS[day.month - 1][: None if month in _MONTHS else 3]
+        month = months[day.month - 1][: None if month in months else 3]
     fields = {"year": str(day.year), "month": month, "day": str(day.day).zfill(width)}
+    if match.groupdict().get("suffix") is not None:
+        fields["suffix"] = _ordinal_suffix(day.day, months)
     text = match[0]
     for name in sorted(fields, key=match.start, reverse=True):
         start, end = (place - match.start() for place in match.span(name))
@@ -166,7 +190,15 @@ def _alone(pattern: str) -> str:
     return rf"(?<![0-9A-Za-z])(?<![0-9][.-])(?:{pattern})(?![0-9A-Za-z]|[.-][0-9])"
 
 
+def _spelled_date(after_day: str, months: Sequence[str], before_year: str = " ") -> Kind:
+    """Dates of a day, one of these names and a year."""
+    month = f"(?P<month>{'|'.join(months)})"
+    pattern = _alone(f"{_DAY}{after_day}{month}{before_year}{_YEAR}")
+    return Kind("date", pattern, partial(_date, months=months))
+
+
 _YEAR = "(?P<year>[0-9]{4})"
+_SUFFIX = "(?P<suffix>st|nd|rd|th)?"
 _DAY, _MONTH_NUMBER = "(?P<day>[0-9]{1,2})", "(?P<month>[0-9]{1,2})"
 
 # Where matches overlap, the kind that comes first here wins.
@@ -198,14 +230,18 @@ KINDS = (
     Kind("date", _alone(f"{_MONTH_NUMBER}/{_DAY}/{_YEAR}"), _date),
     Kind("date", _alone(rf"{_DAY}([-./]){_MONTH_NUMBER}\2{_YEAR}"), _date),
     Kind("date", _alone(f"{_MONTH_NUMBER}-{_DAY}-{_YEAR}"), _date),
-    Kind("date", _alone(rf"(?P<month>{_MONTH})\.? {_DAY},? {_YEAR}"), _date),
-    Kind("date", _alone(rf"{_DAY} (?P<month>{_MONTH})\.?,? {_YEAR}"), _date),
+    Kind("date", _alone(rf"(?P<month>{_MONTH})\.? {_DAY}{_SUFFIX},? {_YEAR}"), _date),
+    Kind("date", _alone(rf"{_DAY}{_SUFFIX} (?:of )?(?P<month>{_MONTH})\.?,? {_YEAR}"), _date),
+    _spelled_date(r"\. ", _GERMAN),
+    _spelled_date("(?P<suffix>er|) ", _FRENCH),
+    _spelled_date(" de ", _SPANISH, " del? "),
     Kind(
         "phone",
         _alone(r"(?:\+?1[ .-]?)?(?P<value>(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})"),
         _phone,
     ),
     Kind("phone", _alone(r"\+[0-9]{1,3}(?P<value>[0-9]{10})"), _phone),
+    Kind("phone", _alone(r"\+[0-9]{2}(?P<value>[0-9]{8}|[0-9]{12,13})"), _phone),
     Kind(
         "phone",
         _alone(r"\+[0-9]{1,3}[ .-](?P<value>\(?[0-9]{1,4}\)?(?:[ .-][0-9]{2,8}){1,4})"),

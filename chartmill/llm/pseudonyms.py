@@ -43,6 +43,7 @@ def pseudonymize(
 
     ``inverse`` with the same key gives the values back. A date with a slash or dash that fits both
     orders of day and month is read as 12/31/2000 or 31-12-2000, so the other order may not return.
+    Nor may a pseudonym that by chance makes another valid value with the digits beside it.
     """
     if not key:
         raise ConfigurationError("Pseudonyms need a key.")
@@ -82,18 +83,32 @@ class _Rewriter:
         return {"text": "".join([*parts, text[copied:]]) if spans else None, "spans": spans}
 
     def _replacements(self, text: str) -> Iterator[tuple[int, int, str, str]]:
-        """The valid values that do not overlap one of an earlier kind."""
+        """The valid values that do not overlap an earlier one, or one of an earlier kind."""
         taken = bytearray(len(text))
         for line in _lines_with_clues(text):
             for kind, pattern, permutation in self._searches:
                 group = "value" if "value" in pattern.groupindex else 0
-                for match in pattern.finditer(text, *line):
+                for match in _readings(pattern, text, *line):
                     start, end = match.span(group)
                     if 1 not in taken[start:end] and (new := kind.replace(match, permutation)):
                         taken[start:end] = b"\1" * (end - start)
                         yield start, end, kind.name, new
 
 
+def _readings(pattern: re.Pattern, text: str, start: int, end: int) -> Iterator[re.Match]:
+    """All matches, overlapping ones too, and after each the shorter ones that end at a space.
+
+    A value that is written in groups may follow a year or be followed by a currency. The first
+    match then fails its check, and must not hide the value.
+    """
+    while match := pattern.search(text, start, end):
+        start = match.start() + 1
+        while match:
+            yield match
+            space = text.rfind(" ", *match.span())
+            match = pattern.fullmatch(text, match.start(), space) if space > 0 else None
+
+
 def _lines_with_clues(text: str) -> Iterator[tuple[int, int]]:
     for rest in re.finditer(f"(?:{_CLUE}).*", text):
         yield text.rfind("\n", 0, rest.start()) + 1, rest.end()
