@@ -24,7 +24,7 @@ _PARAGRAPHS = _HEADINGS.union(
 )
 _FURNITURE = frozenset("aside footer form header menu nav".split())
 
-# Words in a class, id or role that mark furniture, and words that mark the article.
+# Words in a class, id or role that mark furniture, that name a text, and that mark the article.
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner "
     "breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie "
@@ -33,10 +33,13 @@ _FURNITURE_WORDS = frozenset(
     "reply respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
     "topbar widget".split()
 )
-_ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
+_TEXT_WORDS = frozenset("article entry post story".split())
+_ARTICLE_WORDS = _TEXT_WORDS.union("body content main text".split())
 
-# Classes that describe the state or topic of an element, not its purpose.
+# Classes that describe the state or topic of an element, not its purpose, and the like ending of
+# a name such as "page-with-sidebar".
 _MODIFIER = re.compile("(?:has|with|without|no|is|tag|category|author)[-_]")
+_MODIFYING_END = re.compile(r"[-_](?:has|with|without|no)[-_]\S*")
 _SERIAL = re.compile("(?<![0-9A-Za-z])(?:[0-9a-f]{6,}|[0-9]+)(?![0-9A-Za-z])|[0-9]{3,}")
 
 # An open element that ends where one of these starts.
@@ -82,6 +85,9 @@ class _Element:
             attributes.pop("id", None)
         names, words = _names(attributes)
         self.is_article = tag in ("article", "main") or not words.isdisjoint(_ARTICLE_WORDS)
+        self.is_named = bool(names) or self.is_article
+        self.is_header = tag == "header" or words & _FURNITURE_WORDS == {"header"}
+        self.names_a_text = not words.isdisjoint(_TEXT_WORDS)
         self.path, self.depth, self.furniture = "/", 0, 0
         self.unread = self.in_link = self.in_code = False
         self.is_container = parent is None
@@ -110,7 +116,8 @@ def _names(attributes: dict) -> tuple[list[str], set[str]]:
         [name for name in (attributes.get(key) or "").split() if not _MODIFIER.match(name)]
         for key in ("class", "id", "role")
     )
-    words = re.findall("[A-Z]?[a-z]+|[A-Z]+", _SERIAL.sub("", " ".join(classes + ids + roles)))
+    purposes = _MODIFYING_END.sub("", " ".join(classes + ids + roles))
+    words = re.findall("[A-Z]?[a-z]+|[A-Z]+", _SERIAL.sub("", purposes))
     general = {_SERIAL.sub("*", name) for name in classes or ids}
     return sorted(general), {word.lower() for word in words}
 
@@ -147,7 +154,7 @@ class _BlockParser(HTMLParser):
             breaks = False
         self._open.append(_Element(tag, dict(attrs), self._open[-1], len(self.blocks)))
         self._open_tags[tag] += 1
-        if tag == "h1" and self._open[-2].tag == "header" and self._open_tags["article"]:
+        if tag == "h1" and self._heads_article(self._open[-2]):
             # Of an article's own header, only the title belongs to the text.
             self._open[-1].furniture -= 1
         if breaks:
@@ -175,6 +182,10 @@ class _BlockParser(HTMLParser):
         while self._open:
             self._close_last()
 
+    def _heads_article(self, element: _Element) -> bool:
+        is_own = element.names_a_text or self._open_tags["article"] > 0
+        return element.is_header and is_own and not element.in_code
+
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             holder = self._holders[-1]
@@ -191,7 +202,7 @@ class _BlockParser(HTMLParser):
         if element is self._holders[-1]:
             self._end_block()
             self._holders.pop()
-            if len(self.blocks) > element.first:
+            if len(self.blocks) > element.first or element.is_named:
                 self._sum_up(element)
         return element
 
@@ -203,14 +214,18 @@ class _BlockParser(HTMLParser):
         return marked or element.furniture == self._open_tags["form"]
 
     def _sum_up(self, element: _Element) -> None:
-        """Note a container, and pass the element's counts and half its score on to its parent."""
+        """Note a container, and pass the element's counts and half its score on to its parent.
+
+        A named container is noted even if it is empty, as its host may keep the articles there.
+        """
         is_link_box = element.links > 1 or (element.tag == "div" and not element.has_title)
         if is_link_box and element.link_chars > _MENU_LINK_SHARE * element.chars:
             element.furniture += 1
             for block in self.blocks[element.first :]:
                 block["furniture"] += 1
         size = len(self.blocks) - element.first
-        if element.is_container and element.chars and self._may_be_article(element):
+        is_candidate = element.is_container and (element.chars or element.is_named)
+        if is_candidate and self._may_be_article(element):
             self._note_container(element, size)
         if self._holders and (parent := self._holders[-1]).furniture == element.furniture:
             score = (element.own + element.nested) * (_PASSED_UP if element.is_container else 1)
@@ -219,7 +234,7 @@ class _BlockParser(HTMLParser):
             else:
                 parent.own += score
             parent.best = max(parent.best, element.best)
-            parent.has_title |= element.tag == "h1"
+            parent.has_title |= element.tag == "h1" and size > 0
             parent.chars += element.chars
             parent.link_chars += element.link_chars
             parent.links += element.links
@@ -231,7 +246,8 @@ class _BlockParser(HTMLParser):
         class, or are sections or mere paragraphs of one parent.
         """
         score = element.own * _ARTICLE_FACTOR ** (element.is_article + element.has_title)
-        score = max(score + element.nested, element.best + 1 if element.tag == "article" else 0)
+        is_whole = element.tag == "article" and element.chars
+        score = max(score + element.nested, element.best + 1 if is_whole else 0)
         element.best = max(element.best, score)
         is_paragraph = element.tag == "div" and size == 1 and element.depth > 1
         is_part = is_paragraph or element.tag == "section"

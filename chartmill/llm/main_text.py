@@ -48,8 +48,9 @@ def extract_main_text(
     feeds. A page without one of its host's winning paths, or without a host in its ``url``, uses
     its own best container; ties go to the higher score, then to the greater path.
 
-    Null or empty HTML gives an empty text and a null path. Pages of any length are read whole, and
-    each of several equal rows votes and is extracted.
+    Null or empty HTML gives an empty text and a null path. A page that leaves the winning container
+    empty has no article, whatever surrounds it, and a page without text does not vote. Pages of any
+    length are read whole, and each of several equal rows votes and is extracted.
     """
     if not 0 < min_share <= 1:
         raise ConfigurationError("The share of votes must be above 0 and at most 1.")
@@ -80,7 +81,9 @@ def _parse_pages(pages: pa.Array) -> pa.Array:
 
 def _winning_paths(parsed: DataFrame, min_votes: int, min_share: float) -> DataFrame:
     """Each host's ``votes`` by winning path, of which there are at most 1 / ``min_share``."""
-    ballots = parsed.select("host", _best_container().path.alias("path")).dropna(subset="host")
+    choices = parsed.dropna(subset="host").select("host", _best_container().alias("best"))
+    path = F.when(F.col("best.score") > 0, F.col("best.path"))
+    ballots = choices.select("host", path.alias("path"))
     tallies = ballots.groupBy("host", "path").count().where(F.col("path").isNotNull())
     turnouts = tallies.groupBy("host").agg(F.sum("count").alias("turnout"))
     return (

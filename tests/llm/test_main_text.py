@@ -44,6 +44,16 @@ PAGES = {
         f"<article><header><h1>T</h1><p>{NOISE}</header><p>{A}<div><a href=/>{NOISE}</a></div>",
         f"T\n{A}",
     ),
+    "named header": (
+        f"<div class=site-header><h1>S</h1></div><div class=k><div class=entry-header><h1>T</h1>"
+        f"<p>{NOISE}</div><p>{A}<p>{B}</div>",
+        f"T\n{A}\n{B}",
+    ),
+    "wrapper named after its layout": (
+        f"<div class=page-with-sidebar><div class=k><p>{A}<p>{B}</div><div class=sidebar>{C}</div>",
+        f"{A}\n{B}",
+    ),
+    "empty placeholders": (f"<article></article><div class=main></div><div><p>{A}</div>", A),
     "no classes": (
         f"<div>{NOISE}</div><div><h1>T</h1><p>{A}<h2 id=side-effects>H</h2><p>{B}</div>"
         f"<div><p>{C}<p>{NOISE}</div><div>{NOISE}</div>",
@@ -96,6 +106,15 @@ def test_a_host_outvotes_a_misleading_page_and_may_have_several_templates(spark,
     assert extracted(spark, usual + other + probes) == [A] * 30 + [C] * 4 + ["brief", B, B]
 
 
+def test_an_empty_winning_container_gives_no_text_and_empty_pages_do_not_vote(spark):
+    def page(article):
+        return "//example.org/", f"<div class=q>{article}</div><div class=z><p>{NOISE}</div>"
+
+    shells = [("//example.org/app", "<div id=app></div>")] * 40
+    pages = [page(f"<p>{A}")] * 3 + [page(""), page(f"<div class=ad>{B}</div>")]
+    assert extracted(spark, pages + shells) == [A] * 3 + [""] * 42
+
+
 def test_repeated_rows_clashing_columns_and_an_empty_table(spark):
     pages = spark.createDataFrame([(None, "//h", "<p>a")] * 2, PAGE)
     rows = extract_main_text(with_clashes(pages, "host", "blocks", "votes", "text")).collect()
