@@ -34,7 +34,7 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = NEAR_CO
     A component holds the rows that links connect, and is named by their least ``doc_id``; null ids
     are passed over unless there is no other. Repeated rows are copies of each other.
     """
-    with_digests = Intermediate(documents.select("doc_id", text_digest().alias("digest"))).rows
+    with_digests = _ids_and_digests(documents)
     alone = F.col("n_shingles") == 0
     return salted_lookup(with_digests, _grouped_texts(documents, similarity), ["digest"]).select(
         "doc_id",
@@ -58,9 +58,7 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = NEAR_COPY) -> D
 
     A family of n near copies has about n²/2 links; ``group_near_duplicates`` does not list them.
     """
-    texts, saved = _texts_and_sets(documents, similarity)
-    sets = saved.rows.withColumn("component", F.col("text_id"))
-    links = _links_between_components(sets, similarity)
+    texts, links = _texts_and_links(documents, similarity)
     for end in "ab":
         links = lookup(links, texts.select("text_id", "doc_id").toDF(end, f"id_{end}"), [end])
     ids = F.sort_array(F.array("id_a", "id_b"))
@@ -68,6 +66,32 @@ def similar_pairs(documents: DataFrame, similarity: Similarity = NEAR_COPY) -> D
     return links.select(ids[0], ids[1], jaccard).toDF("doc_id_a", "doc_id_b", "jaccard")
 
 
+def count_links(documents: DataFrame, similarity: Similarity = NEAR_COPY) -> DataFrame:
+    """Every row's ``doc_id`` and ``n_links``: how many other rows it links to, copies included.
+
+    Copies are counted, never paired. Links between different texts cost as in ``similar_pairs``.
+    """
+    texts, links = _texts_and_links(documents, similarity)
+    both_ways = links.selectExpr("stack(2, a, b, b, a) AS (text_id, partner)")
+    partners = texts.selectExpr("text_id AS partner", "copies")
+    near = lookup(both_ways, partners, ["partner"]).groupBy("text_id").sum("copies")
+    n_links = F.when(F.col("size") > 0, F.col("copies") - 1 + F.zeroifnull("near")).otherwise(0)
+    counts = texts.join(near.toDF("text_id", "near"), "text_id", "left").select(
+        "digest", n_links.alias("n_links")
+    )
+    return salted_lookup(_ids_and_digests(documents), counts, ["digest"]).drop("digest")
+
+
+def _ids_and_digests(documents: DataFrame) -> DataFrame:
+    return Intermediate(documents.select("doc_id", text_digest().alias("digest"))).rows
+
+
+def _texts_and_links(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    texts, saved = _texts_and_sets(documents, similarity)
+    sets = saved.rows.withColumn("component", F.col("text_id"))
+    return texts, _links_between_components(sets, similarity)
+
+
 def _texts_and_sets(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, Intermediate]:
     if similarity.words < 1 or not 0 < similarity.percent <= 100:
         raise ConfigurationError("Shingles need a word, and the threshold is 1 to 100 percent.")

@@ -8,6 +8,7 @@ import pytest
 
 from chartmill.llm.jaccard import forest, subtrees
 from chartmill.llm.jaccard.join import (
+    count_links,
     drop_near_duplicates,
     group_near_duplicates,
     near_duplicate_groups,
@@ -75,6 +76,12 @@ def test_pairs_equal_brute_force(spark, texts, small_trees, similarity):
     assert rows_of(similar_pairs(documents(spark, distinct), similarity)) == expected
 
 
+def test_link_counts_equal_brute_force(spark, texts):
+    ends = Counter(end for pair in all_links(texts) for end in pair)
+    given = with_clashes(documents(spark, texts), "n_links", "copies")
+    assert rows_of(count_links(given)) == [(number, ends[number]) for number in range(len(texts))]
+
+
 def test_a_large_family_needs_about_one_link_per_member(spark):
     tokens = list(range(100))
     rows = [(0, n, False, 100, tokens[: n % 90] + tokens[n % 90 + 5 :]) for n in range(400)]
@@ -103,6 +110,10 @@ def test_an_empty_table(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
 
 
+def test_link_counts_of_an_empty_table(spark):
+    assert count_links(documents(spark, [])).collect() == []
+
+
 def test_the_sample_corpus(spark, sample_dir):
     given = sorted(sample_rows(sample_dir), key=lambda row: row["doc_id"])
     expected = all_groups([row["text"] for row in given])
