@@ -32,7 +32,6 @@ from chartmill.plans.progress import Progress
 from chartmill.plans.publishing import KeyCheck, check_keys, offered_tables
 from chartmill.rules import DETAIL, MART, RuleSet
 from chartmill.session import concurrently
-from chartmill.sources.csv_files import read_csv
 from chartmill.sources.extracts import CORE_TABLES
 from chartmill.sources.warehouse import STAGING, STRUCTURED, TRANSFORMED, Draft, Warehouse
 
@@ -177,8 +176,7 @@ def _load_sources(
     """Load the sources side by side. Each is a step, so a restart repeats only the failed ones."""
 
     def write(source: str) -> list[Draft]:
-        rows = read_csv(warehouse.spark, sources[source])
-        return [staging.write_staging(warehouse, source, rows, typing).draft]
+        return [staging.write_csv_staging(warehouse, source, sources[source], typing).draft]
 
     def load(source: str) -> None:
         run.step(f"load {source}", lambda: write(source))

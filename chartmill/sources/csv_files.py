@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,18 +27,36 @@ def read_csv(spark: SparkSession, location: str) -> DataFrame:
     with more fields than the header, or a file with another header is a ``MalformedSourceError``.
     The files are parsed once, now, and the rows saved on shared storage.
     """
+    with open_csv(spark, location) as rows:
+        return rows
+
+
+@contextmanager
+def open_csv(spark: SparkSession, location: str, *, one_pass: bool = False) -> Iterator[DataFrame]:
+    """The rows of ``read_csv``, for use within the block.
+
+    A caller that makes just ``one_pass`` over all rows gets them without a saved copy, unless a
+    record runs over the end of a block. Malformed text is then found during that pass.
+    """
     try:
         with fixed_blocks(spark):
             labels, pieces, has_fragments = scan_files(spark, location)
             names = safe_names(labels)
-            saved = spill(_parsed(pieces, names))
-        if not has_fragments:
-            return saved.drop("_fragment")
-        mended = spill(_parsed(_joined(saved.select("_fragment.*").dropna(subset="text")), names))
+            parsed = _parsed(pieces, names)
+            if has_fragments:
+                yield _mended(spill(parsed), names)
+            else:
+                rows = parsed.drop("_fragment")
+                yield rows if one_pass else spill(rows)
     except SparkRuntimeException as error:
         if problem := (error.getMessageParameters() or {}).get("errorMessage"):
             raise MalformedSourceError(f"{location} has {problem}.") from None
         raise
+
+
+def _mended(saved: DataFrame, names: list[str]) -> DataFrame:
+    """The whole records, and those that are put together from the fragments."""
+    mended = spill(_parsed(_joined(saved.select("_fragment.*").dropna(subset="text")), names))
     return saved.where(F.isnull("_fragment")).drop("_fragment").union(mended.drop("_fragment"))
 
 

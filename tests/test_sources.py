@@ -15,6 +15,7 @@ from chartmill.errors import ConfigurationError, EmptySourceError, MalformedSour
 from chartmill.ingest.staging import InferredColumns, TextColumns, stage_csv, stage_in_database
 from chartmill.plans.cleanup import clean_up, leftovers, storage_report
 from chartmill.plans.database_load import control_totals
+from chartmill.sources import csv_files
 from chartmill.sources.csv_files import read_csv, write_csv
 from chartmill.sources.jdbc import Database
 from chartmill.sources.scratch import new_folder, shared_folder
@@ -127,11 +128,22 @@ def test_staging_replaces_schema_and_rows_together(warehouse, tmp_path):
     assert staged == [("02134", 12, "NULL"), ("02135", None, None)]
 
 
+def test_text_is_staged_without_a_copy_and_by_the_same_grammar(warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "spill", lambda rows: pytest.fail("The rows were saved twice."))
+    stage_csv({"s": csv_file(tmp_path, 'a,b\n1,NA\r\n2,"x\r\ny"\r\n')}, warehouse, TextColumns())
+    for records in ('1,"a"b\n', "1,2,3\n", '1,5" nail\n2,6" nail\n'):
+        malformed = csv_file(tmp_path, "a,b\n" + records, "malformed.csv")
+        with pytest.raises(MalformedSourceError):
+            stage_csv({"s": malformed}, warehouse, TextColumns())
+    assert rows_of(warehouse.read("staging_s")) == [("1", None), ("2", "x\r\ny")]
+
+
+@pytest.mark.parametrize("typing", [TextColumns(), InferredColumns()])
 @pytest.mark.parametrize("content", ["", "a,b\n"])
-def test_an_empty_source_leaves_its_table_alone(warehouse, tmp_path, content):
+def test_an_empty_source_leaves_its_table_alone(warehouse, tmp_path, content, typing):
     stage_csv({"s": csv_file(tmp_path, "a\n x \n")}, warehouse, TextColumns())
     with pytest.raises(EmptySourceError):
-        stage_csv({"s": csv_file(tmp_path, content, "empty.csv")}, warehouse, TextColumns())
+        stage_csv({"s": csv_file(tmp_path, content, "empty.csv")}, warehouse, typing)
     assert rows_of(warehouse.read("staging_s")) == [(" x ",)]
 
 
