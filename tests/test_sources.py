@@ -18,7 +18,7 @@ from chartmill.plans.database_load import control_totals
 from chartmill.sources import csv_files
 from chartmill.sources.csv_files import read_csv, write_csv
 from chartmill.sources.jdbc import Database
-from chartmill.sources.scratch import new_folder, shared_folder
+from chartmill.sources.scratch import new_folder, shared_folder, spill
 from chartmill.sources.warehouse import Warehouse
 from tests.support import by_key, in_order, rows_of
 
@@ -138,6 +138,29 @@ def test_text_is_staged_without_a_copy_and_by_the_same_grammar(warehouse, tmp_pa
     assert rows_of(warehouse.read("staging_s")) == [("1", None), ("2", "x\r\ny")]
 
 
+def test_staging_text_saves_only_the_records_that_cross_a_block(
+    warehouse, settings, tmp_path, monkeypatch
+):
+    settings("spark.sql.files.maxPartitionBytes", 100)
+    saved = []
+
+    def recording(rows):
+        saved.append(spill(rows))
+        return saved[-1]
+
+    monkeypatch.setattr(csv_files, "spill", recording)
+    note, plain = "line\n" * 50, "1,x\n" * 60
+    csv_file(tmp_path, f'a,b\n{plain}2,"{note}"\r\n{plain}', "first.csv")
+    csv_file(tmp_path, f"a,b\n{plain}", "second.csv")
+    stage_csv({"s": str(tmp_path)}, warehouse, TextColumns())
+    assert sum(rows.count() for rows in saved) == 1
+    for record in (f'2,"{note}"x\n', f'2,"{note}",3\n', '2,"a"b\n'):
+        csv_file(tmp_path, f"a,b\n{plain}{record}", "second.csv")
+        with pytest.raises(MalformedSourceError):
+            stage_csv({"s": str(tmp_path)}, warehouse, TextColumns())
+    assert rows_of(warehouse.read("staging_s")) == [("1", "x")] * 180 + [("2", note)]
+
+
 @pytest.mark.parametrize("typing", [TextColumns(), InferredColumns()])
 @pytest.mark.parametrize("content", ["", "a,b\n"])
 def test_an_empty_source_leaves_its_table_alone(warehouse, tmp_path, content, typing):
