@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.functions.codegen import planned_apart
 from chartmill.functions.text import named
 from chartmill.operators.tables import partial_sketches
 from chartmill.session import task_slots
@@ -25,6 +26,9 @@ from chartmill.sources.scratch import checkpoint_and_measure
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 ROWS_PER_TILE = 256
 
+# The most 64-bit words in the filter of ``sift``, however many hashes it stands for.
+SIEVE_WORDS = 1 << 20
+
 # Rows are cut into equal slices, one per task within these bounds. A key is hot if it fills whole
 # slices, and those hold at least the given number of rows.
 HOT_KEY_SLICES, MAX_SLICES = 500, 16_000
@@ -105,6 +109,41 @@ def sized_lookup(
     return join(rows, hinted_by_size(saved, size_bytes), on, how, match_nulls=match_nulls)
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal none of the ``keys`` in the columns of that table. Null equals nothing.
+
+    Where the keys are too many to broadcast, only the rows that may match one are shuffled.
+    """
+    on = keys.columns
+    saved, size_bytes = _saved_with_size(keys)
+    hinted = hinted_by_size(saved, size_bytes)
+    if size_bytes <= BROADCAST_LIMIT_BYTES:
+        return lookup(rows, hinted, on, "anti")
+    clear, doubtful = sift(rows, F.xxhash64(*on), saved.select(F.xxhash64(*on)))
+    return clear.unionByName(salted_lookup(doubtful, hinted, on, "anti"))
+
+
+def sift(rows: DataFrame, row_hash: Column, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose 64-bit ``row_hash`` is surely none of the ``hashes``, and the other rows.
+
+    No row is shuffled: each part scans the rows against a broadcast Bloom filter of bounded size.
+    The more hashes there are, the more rows fall into the second part by chance.
+    """
+    word = F.pmod("_sieve_hash", F.lit(SIEVE_WORDS))
+    places = (f"int(shiftright(_sieve_hash, {shift}) & 63)" for shift in (46, 52, 58))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    sieve = (
+        hashes.toDF("_sieve_hash")
+        .groupBy(word.alias("_sieve_word"))
+        .agg(F.bit_or(bits).alias("_sieve_bits"))
+    )
+    hashed = rows.withColumn("_sieve_hash", planned_apart(row_hash))
+    tested = hashed.join(F.broadcast(sieve), word == F.col("_sieve_word"), "left")
+    is_caught = F.zeroifnull("_sieve_bits").bitwiseAND(bits) == bits
+    added = ["_sieve_hash", *sieve.columns]
+    return tested.where(~is_caught).drop(*added), tested.where(is_caught).drop(*added)
+
+
 def hinted_by_size(table: DataFrame, size_bytes: float) -> DataFrame:
     """Mark a table of known size for a broadcast join if it is within the limit, else a shuffle."""
     return table.hint("broadcast" if size_bytes <= BROADCAST_LIMIT_BYTES else "merge")

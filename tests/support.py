@@ -142,6 +142,22 @@ def final_plan(frame: DataFrame) -> str:
     return printed.getvalue().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(frame: DataFrame, column: str) -> int:
+    """Run the query and count the rows that its shuffles moved with this column in them."""
+
+    def moved(node: Any) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return moved(node.plan())
+        children = node.children()
+        below = sum(moved(children.apply(n)) for n in range(children.size()))
+        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
+            return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    frame.collect()
+    return moved(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def _kind(data_type: pa.DataType) -> str:
     if pa.types.is_list(data_type):
         return f"list of {_kind(data_type.value_type)}"

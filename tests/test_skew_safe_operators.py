@@ -220,3 +220,14 @@ def test_long_rule_lists_match_like_short_ones(spark, awkward_dir, monkeypatch):
     inline = matches()
     monkeypatch.setattr(matching, "INLINE_RULE_LIMIT", 2)
     assert matches() == inline
+
+
+@pytest.mark.parametrize("words", [1, joins.SIEVE_WORDS])
+def test_keys_are_left_out_exactly_however_full_the_sieve(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    rows = [(key, 1) for key in [None, None, *[3] * 50, *range(300)]]
+    keys = [(key,) for key in [None, 3, *range(0, 400, 3)]]
+    kept = joins.without_keys(
+        spark.createDataFrame(rows, "key int, value int"), spark.createDataFrame(keys, "key int")
+    )
+    assert rows_of(kept) == in_order(row for row in rows if row[0] is None or row[0] % 3)
