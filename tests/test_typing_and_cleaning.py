@@ -9,11 +9,12 @@ from pyspark.sql.types import StructType
 
 from chartmill.errors import SchemaError
 from chartmill.functions.parsing import YES_NO
-from chartmill.operators.cleaning import clean_table
+from chartmill.operators import joins
+from chartmill.operators.cleaning import clean_table, distinct_rows
 from chartmill.operators.coercion import coerce
 from chartmill.operators.inference import infer_column_types, infer_types
 from chartmill.operators.tables import align_to, literal_table
-from tests.support import rows_of
+from tests.support import final_plan, rows_of, shuffled_rows
 
 COLUMNS = [
     ([None, " ", "NA"], "VARCHAR(10)"),
@@ -77,6 +78,33 @@ def test_cleaning_collapses_spellings_and_is_idempotent(spark):
     assert rows_of(clean_table(cleaned)) == rows_of(cleaned)
 
 
+@pytest.mark.parametrize("words", [1, joins.SIEVE_WORDS])
+def test_distinct_rows_are_exact_even_where_hashes_agree(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    same_hash = [("a", None, None), (None, "a", None)]
+    equal = [("b", "b", number) for number in (0.0, -0.0, float("nan"), -float("nan"), None, None)]
+    many = [(str(n % 200), "c", 1.0) for n in range(300)]
+    rows = spark.createDataFrame([*same_hash, *equal, *many], "hash string, count string, n double")
+    found, expected = distinct_rows(rows).collect(), rows.distinct().collect()
+    assert len(found) == 205 and sorted(map(str, found)) == sorted(map(str, expected))
+
+
+def test_distinct_rows_of_a_wide_table(spark):
+    rows = spark.range(5).selectExpr(*(f"nullif(trim(id % 4 + {n}), '-') c{n}" for n in range(60)))
+    assert rows_of(distinct_rows(rows)) == [tuple(map(str, range(n, n + 60))) for n in range(4)]
+
+
+def test_distinct_rows_follow_a_collation(spark):
+    rows = literal_table(spark, [("a",), ("A",), ("b",)], "text string")
+    assert distinct_rows(rows.select(F.collate("text", "UTF8_LCASE").alias("text"))).count() == 2
+
+
+def test_rows_without_a_copy_are_not_shuffled_and_hashes_are_counted_once(spark):
+    rows = distinct_rows(spark.range(1_000, numPartitions=2).selectExpr("string(id % 990) AS note"))
+    assert shuffled_rows(rows, "note") == 20
+    assert final_plan(rows).count("Exchange hashpartitioning(hash#") == 1
+
+
 def test_alignment_drops_fills_and_casts(spark):
     rows = literal_table(spark, [("1", "a", "b")], "ID string, a string, b string")
     aligned = align_to(rows, StructType.fromDDL("id int, b string, c date"))
