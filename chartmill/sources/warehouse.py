@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from chartmill.errors import SchemaError
 from chartmill.functions.text import quoted, sql_literal
-from chartmill.session import concurrently
+from chartmill.session import concurrently, table_codec
 from chartmill.sources.files import Journal, hadoop_path, list_names, make_folder, unique_name
 from chartmill.sources.scratch import new_folder
 
@@ -116,7 +116,7 @@ class Warehouse:
         """Write the next contents of a table without showing them yet."""
         folder = f"{self.location}/{unique_name(name)}"
         self._written.add(folder)
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=table_codec(self.spark))
         stored = self.spark.read.schema(rows.schema).parquet(folder)
         return Draft(name, folder, _column_list(rows.schema), stored.count())
 

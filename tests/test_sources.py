@@ -230,6 +230,17 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
 
 
+def test_tables_take_zstandard_unless_the_session_says_otherwise(warehouse, settings, tmp_path):
+    def codecs():
+        rows = read_csv(warehouse.spark, csv_file(tmp_path, "a\n1\n"))
+        files = [*rows.inputFiles(), *warehouse.replace("t", rows).inputFiles()]
+        return {file.split(".")[-2] for file in files}
+
+    assert codecs() == {"zstd"}
+    settings("spark.sql.parquet.compression.codec", "snappy")
+    assert codecs() == {"snappy"}
+
+
 def test_a_failed_write_replaces_no_table(spark, warehouse):
     warehouse.replace_all({"a": spark.range(1), "b": spark.range(2)})
     failing = spark.range(1).select(F.raise_error(F.lit("disk full")).cast("int").alias("id"))
