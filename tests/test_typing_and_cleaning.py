@@ -105,6 +105,13 @@ def test_rows_without_a_copy_are_not_shuffled_and_hashes_are_counted_once(spark)
     assert final_plan(rows).count("Exchange hashpartitioning(hash#") == 1
 
 
+def test_cleaning_groups_only_the_rows_that_have_a_copy(spark):
+    notes = spark.range(1_000, numPartitions=2).selectExpr("rpad(id % 990, 3 + id % 7) AS note")
+    cleaned = clean_table(notes)
+    assert shuffled_rows(cleaned, "note") == 20
+    assert rows_of(cleaned) == sorted((str(n),) for n in range(990))
+
+
 def test_alignment_drops_fills_and_casts(spark):
     rows = literal_table(spark, [("1", "a", "b")], "ID string, a string, b string")
     aligned = align_to(rows, StructType.fromDDL("id int, b string, c date"))
