@@ -48,6 +48,14 @@ def test_csv_values_survive_writing_and_reading(spark, tmp_path):
     assert rows_of(read_csv(spark, str(tmp_path / "out"))) == in_order(rows)
 
 
+def test_gzipped_csv_files_hold_the_same_values(spark, tmp_path):
+    rows, folder = [*zip(TRICKY, reversed(TRICKY)), (None, None)], tmp_path / "out"
+    table = spark.createDataFrame(rows, "a string, b string").coalesce(1)
+    write_csv(table, str(folder), rows_per_file=5, gzip=True)
+    assert [file.suffix for file in folder.glob("part-*")] == [".gz"] * 3
+    assert rows_of(read_csv(spark, str(folder))) == in_order(rows)
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_large_file_is_cut_inside_values(spark, settings, tmp_path, line_end):
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
